@@ -18,6 +18,9 @@ from casebook.operators.columns import require_columns, select_present, text_col
 from casebook.operators.profile import per_column
 from casebook.schema import ANALYSIS_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, ROW_ID
 
+# Cleaning tolerates any absent column but these.
+DATE_FILTER_COLUMNS = ("imonth", "iday")
+
 CONVERSION_OUTCOMES = ("blank", "unreadable", "truncated", "zero", "other")
 
 
@@ -39,7 +42,7 @@ def clean(raw: DataFrame, keep: Sequence[str] = (ROW_ID,)) -> DataFrame:
 
     ``keep`` names bookkeeping columns that are carried along in front, if present.
     """
-    require_columns(raw, ["imonth", "iday"])
+    require_columns(raw, DATE_FILTER_COLUMNS)
     typed = convert_numbers(select_present(raw, [*keep, *ANALYSIS_COLUMNS]))
     return typed.where(has_complete_date())
 

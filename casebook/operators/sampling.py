@@ -18,9 +18,9 @@ TEST = "test"
 _CUTOFF_STEPS = 200
 
 
-def incident_key() -> Column:
+def incident_key(event_id: str = EVENT_ID) -> Column:
     """What keeps the records of one incident together; a record without eventid stands alone."""
-    return F.coalesce(EVENT_ID, ROW_ID)
+    return F.coalesce(event_id, ROW_ID)
 
 
 def split_label(key: Column, train_share: float = 0.8, seed: int = SEED) -> Column:

@@ -9,8 +9,10 @@ from casebook.functions.text import is_filled, names_where
 from casebook.operators.duplicates import first_per_key, last_per_key
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, ROW_ID
 
+UPDATE_ID = "update_id"
+
 # The later edit wins, and between edits of the same instant the higher delivery number.
-VERSION_ORDER = ("changed_at", "update_id")
+VERSION_ORDER = ("changed_at", UPDATE_ID)
 
 
 def is_withdrawn() -> Column:
@@ -23,6 +25,16 @@ def has_event_id() -> Column:
     return is_filled(F.col(EVENT_ID))
 
 
+def without_withdrawals(updates: DataFrame) -> DataFrame:
+    """The updates that carry a version of their incident."""
+    return updates.where(~is_withdrawn())
+
+
+def without_redeliveries(updates: DataFrame) -> DataFrame:
+    """Each update once. On a stream this remembers every delivery number, and nothing else."""
+    return updates.dropDuplicates([UPDATE_ID])
+
+
 def first_records(incidents: DataFrame) -> DataFrame:
     """The analysis fields of the earliest loaded record of each incident."""
     identified = incidents.where(has_event_id()).select(ROW_ID, *ANALYSIS_COLUMNS)
@@ -38,7 +50,7 @@ def as_unedited(records: DataFrame) -> DataFrame:
     """Give starting records the version columns, with a version that any update beats."""
     return records.withColumns(
         {
-            "update_id": F.lit(None).cast("bigint"),
+            UPDATE_ID: F.lit(None).cast("bigint"),
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "withdrawn": F.lit(False),
         }
@@ -59,7 +71,8 @@ def changes_made_by(winners: DataFrame, release: DataFrame) -> DataFrame:
     """
     fields = [name for name in release.columns if name != EVENT_ID]
     old = F.col("_old")
-    compared = winners.join(release.select(EVENT_ID, F.struct(*fields).alias("_old")), EVENT_ID, "left")
+    stored = release.select(EVENT_ID, F.struct(*fields).alias("_old"))
+    compared = winners.join(stored, EVENT_ID, "left")
     in_both = old.isNotNull() & ~is_withdrawn()
     differing = names_where({name: ~F.col(name).eqNullSafe(old[name]) for name in fields})
     kind = (

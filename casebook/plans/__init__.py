@@ -1,6 +1,9 @@
-"""Batch jobs that put the operators to work on a folder of incident tables.
+"""Jobs that put the operators to work on a folder of incident tables.
 
 Every job is a function of ``(spark, data_dir)`` that returns its main result. Jobs that store
 something also take ``output_dir``; without it they write to a new folder under
 ``spark.checkpoint.dir``.
+
+Beside most modules lies a ``*_sql`` module. It states the same results in DuckDB's SQL, and the
+tests compare the two.
 """

@@ -23,7 +23,7 @@ from casebook.functions.text import text_array
 from casebook.operators.joins import Lookup, attach
 from casebook.operators.ordering import with_running_totals
 from casebook.schema import ROW_ID
-from casebook.sources.landing import delivery_number, distinct_names, status_of, storable_names
+from casebook.sources.landing import delivery_number, field_names, status_of, storable_names
 from casebook.sources.scratch import pin
 
 CSV_FILES = "*.csv"
@@ -145,11 +145,6 @@ def read_chunks(
     return chunks.withColumn("header", split_fields(F.col("header")))
 
 
-def header_names(chunks: DataFrame) -> list[str]:
-    """Every column name that some file declares."""
-    return distinct_names(chunks, F.col("header"))
-
-
 def _records(chunks: DataFrame, names: Column) -> DataFrame:
     """One row per data record, with its ``fields`` and the ``positions`` of ``names`` in them."""
     per_file = {
@@ -189,6 +184,12 @@ def as_columns(chunks: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """A folder's records, with the usual fields and any others that some header names."""
+    chunks = read_chunks(spark, folder, only)
+    return as_columns(chunks, field_names(chunks, F.col("header")))
+
+
 def as_json_lines(chunks: DataFrame) -> DataFrame:
     """Each sound record as a JSON object of its header's names, and the others as delivered."""
     is_sound = F.col("fields").isNotNull()

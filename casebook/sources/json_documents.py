@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.schema import ROW_ID
-from casebook.sources.landing import delivery_number, distinct_names, status_of, storable_names
+from casebook.sources.landing import delivery_number, field_names, status_of, storable_names
 
 JSON_LINES_FILES = "*.jsonl"
 
@@ -47,7 +47,7 @@ def flatten_documents(lines: DataFrame) -> DataFrame:
         F.when(F.size(objects) == 2, F.get(objects, 0)).alias("members"),
         _document_id(F.col("line")).alias("id"),
     )
-    names = [name for name in distinct_names(parsed, F.map_keys("members")) if name != ROW_ID]
+    names = [name for name in field_names(parsed, F.map_keys("members")) if name != ROW_ID]
     # Reversed, so that the last of two members with one name is the one found.
     documents = parsed.withColumns(
         {"keys": F.reverse(F.map_keys("members")), "texts": F.reverse(F.map_values("members"))}

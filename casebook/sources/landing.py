@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casebook.schema import DELIVERED_COLUMNS, ROW_ID
-from casebook.sources.outputs import replace_folders
+from casebook.sources.outputs import replace_table
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
@@ -19,8 +18,8 @@ QUARANTINED = "quarantined"
 # More names than this mean that data is being read as column names.
 MAX_COLUMNS = 10_000
 
-_SOURCE_COLUMNS = ("file_id", "file_name")
-_RESERVED = (*_SOURCE_COLUMNS, ROW_ID, "status", "raw_record", "batch")
+SOURCE_COLUMNS = ("file_id", "file_name")
+_RESERVED = (*SOURCE_COLUMNS, ROW_ID, "status", "raw_record", "batch")
 
 
 def delivery_number(file_name: Column) -> Column:
@@ -33,13 +32,12 @@ def status_of(is_sound: Column) -> Column:
     return F.when(is_sound, LOADED).otherwise(QUARANTINED).alias("status")
 
 
-def distinct_names(df: DataFrame, names: Column) -> list[str]:
-    """All the names in an array column: the known fields in their usual order, then the rest."""
+def field_names(df: DataFrame, names: Column) -> list[str]:
+    """The usual fields of a delivery, followed by all other names in an array column."""
     found = df.select(F.explode(names)).distinct().limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files use more than {MAX_COLUMNS} different column names")
-    seen = {name for (name,) in found}
-    return [name for name in DELIVERED_COLUMNS if name in seen] + sorted(seen - {*DELIVERED_COLUMNS})
+    return [*DELIVERED_COLUMNS, *sorted({name for (name,) in found} - {*DELIVERED_COLUMNS})]
 
 
 def storable_names(names: Iterable[str]) -> dict[str, str]:
@@ -58,9 +56,9 @@ def storable_names(names: Iterable[str]) -> dict[str, str]:
     return stored
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short name for the present state of some files, from their paths, sizes and times."""
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short name for the state of the files at ``path``, from their names, sizes and times."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
 
@@ -78,13 +76,7 @@ class Intake:
     @classmethod
     def store(cls, records: DataFrame, path: str) -> Intake:
         """Replace what is stored at ``path`` by ``records``."""
-        replace_folders(records, path, "status")
-        return cls.open(records.sparkSession, path, records.schema)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: StructType) -> Intake:
-        """The records stored at ``path``."""
-        return cls(spark.read.schema(schema).parquet(path))
+        return cls(replace_table(records, path, by="status"))
 
     @property
     def loaded(self) -> DataFrame:
@@ -95,7 +87,7 @@ class Intake:
     def quarantined(self) -> DataFrame:
         """The malformed records as they were delivered, each with its file."""
         malformed = self.records.where(F.col("status") == QUARANTINED)
-        return malformed.select(*_SOURCE_COLUMNS, "raw_record")
+        return malformed.select(*SOURCE_COLUMNS, "raw_record")
 
     def counts(self) -> dict[str, int]:
         """The number of records loaded and quarantined."""

@@ -9,26 +9,27 @@ from posixpath import join
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from casebook.concurrency import run_together
-from casebook.sources.folders import write_json
+from casebook.sources.folders import Progress, make_folder, write_json
 from casebook.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def replace_folders(df: DataFrame, path: str, *by: str, file_format: str = "parquet") -> None:
     """Replace everything at ``path`` by ``df``, in one folder per value of the ``by`` columns."""
     writer = df.write.format(file_format).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy(*by).save(path)
 
 
+def replace_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` by ``df`` and return the stored rows."""
+    replace_folders(df, path, *([by] if by else []))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Outputs:
     """The output folder of one job: named Parquet tables and small JSON reports."""
 
@@ -51,13 +52,22 @@ class Outputs:
         """A subfolder for outputs that belong together."""
         return Outputs(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A table written earlier."""
-        return self.spark.read.parquet(self.path(name))
-
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table and return the stored rows."""
-        return replace_table(df, self.path(name))
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored table. Given its ``schema``, one that is not written yet reads as empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        make_folder(self.spark, self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def write(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace a table, in one folder per value of ``by``, and return the stored rows."""
+        return replace_table(df, self.path(name), by)
+
+    def write_once(self, name: str, df: DataFrame) -> DataFrame:
+        """Like :meth:`write`, but a table that an earlier run has finished is kept."""
+        progress = Progress(self.spark, self.path(join("progress", name)))
+        progress.once("written", partial(replace_folders, df, self.path(name)))
+        return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time."""

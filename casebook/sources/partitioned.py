@@ -14,7 +14,6 @@ from casebook.functions.dates import key_period
 from casebook.schema import EVENT_ID
 from casebook.sources.folders import Progress, make_folder
 from casebook.sources.outputs import replace_folders, replace_table
-from casebook.sources.scratch import pin
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -99,13 +98,14 @@ class PartitionedTable:
     ) -> list[int]:
         """Apply a change exactly once, and return the partitions it touched.
 
-        ``changes()`` has one row per changed key. The stored rows with these keys are removed,
-        and ``new_rows(changes)`` are put in, so leaving a key out of them deletes it.
+        ``changes()`` has one row per changed key, stored or pinned since it is read repeatedly.
+        The rows with these keys are removed and ``new_rows(changes)`` are put in, so leaving a
+        key out of them deletes it.
         """
         for interrupted in self._interrupted():
             self._publish(interrupted)
         touched = self._progress.once(
-            f"{change_id}.staged", lambda: self._stage(pin(changes()), new_rows)
+            f"{change_id}.staged", lambda: self._stage(changes(), new_rows)
         )
         self._publish(change_id)
         return touched

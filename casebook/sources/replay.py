@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.sources.folders import make_folder, qualified
+from casebook.sources.scratch import new_folder
 from casebook.sources.tables import read_table
 
 
@@ -47,10 +48,23 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def in_arrival_order(table: DataFrame, arrived_at: str, n_deliveries: int) -> list[DataFrame]:
-    """Cut a table into consecutive deliveries of about equal size; each row is in exactly one."""
-    arrival = F.unix_seconds(F.col(arrived_at).cast("timestamp"))
-    fractions = [n / n_deliveries for n in range(1, n_deliveries)]
-    cuts = table.agg(F.percentile_approx(arrival, fractions)).first()[0] if fractions else None
-    delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
-    return [table.where(delivery == number) for number in range(n_deliveries)]
+def unpack_archive(spark: SparkSession, data_dir: str, suffix: str) -> str:
+    """Unpack the archived files whose name ends in ``suffix`` into a new shared folder."""
+    return unpack_files(archived_files(spark, data_dir, suffix), new_folder(spark, "landing"))
+
+
+def _arrival(arrived_at: str) -> Column:
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), arrived_at)
+
+
+def arrival_cuts(table: DataFrame, arrived_at: str, n_parts: int) -> list[int]:
+    """The instants, in seconds, that cut a table into consecutive parts of about equal size."""
+    fractions = [part / n_parts for part in range(1, n_parts + 1)]
+    cuts = table.agg(F.percentile_approx(_arrival(arrived_at), fractions)).first()[0]
+    return (cuts or [])[:-1]
+
+
+def arrived_between(table: DataFrame, arrived_at: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """The parts before, between and after the ``cuts``. Each row is in exactly one."""
+    part = sum(((_arrival(arrived_at) > cut).cast("int") for cut in cuts), F.lit(0))
+    return [table.where(part == number) for number in range(len(cuts) + 1)]
