@@ -48,7 +48,7 @@ def toggles_quoting(line: Column) -> Column:
 
 
 def field_positions(header: Column, names: Column) -> Column:
-    """The zero-based place of each name in a header: its last if repeated, past the end if absent."""
+    """The index of each name in a header: its last if repeated, past the end if absent."""
     return F.transform(
         names, lambda name: F.size(header) - F.array_position(F.reverse(header), name).cast("int")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ _DIGITS = r"\A[0-9]{1,18}\z"
 
 def finite(number: Column) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def _as_double(text: Column) -> Column:
@@ -27,10 +27,10 @@ def parse_decimal(text: Column) -> Column:
     return finite(_as_double(text))
 
 
-def parse_integer(text: Column) -> Column:
-    """A decimal truncated toward zero; null if it is unreadable or beyond 64 bits."""
+def truncated(number: Column) -> Column:
+    """A double without its fraction, as a BIGINT; null if it is NaN or beyond 64 bits."""
     # The cast clamps 2**63 to the largest BIGINT. Stepping up and down turns that one to null.
-    return F.try_add(_as_double(text).try_cast("bigint"), F.lit(1)) - 1
+    return F.try_add(number.try_cast("bigint"), F.lit(1)) - 1
 
 
 def lenient_decimal(text: Column, fill: float = 0.0) -> Column:
@@ -39,8 +39,8 @@ def lenient_decimal(text: Column, fill: float = 0.0) -> Column:
 
 
 def lenient_integer(text: Column, fill: int = 0) -> Column:
-    """Like :func:`parse_integer`, with ``fill`` for what cannot be read."""
-    return F.coalesce(parse_integer(text), F.lit(fill))
+    """A decimal truncated toward zero; ``fill`` if it cannot be read or is beyond 64 bits."""
+    return F.coalesce(truncated(_as_double(text)), F.lit(fill))
 
 
 def parse_digits(text: Column) -> Column:

@@ -20,6 +20,17 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def spelling_key(text: Column) -> Column:
+    """What spellings of one name share: lower case, single spaces and no garbled accents.
+
+    Accents are garbled when UTF-8 is read as Latin-1. Text that is valid UTF-8 when written back
+    as Latin-1 has suffered this, and is read again.
+    """
+    as_delivered = F.when(text.rlike(r"\A[\x00-\xff]*+\z"), F.encode(text, "ISO-8859-1"))
+    mended = F.coalesce(F.try_validate_utf8(as_delivered.cast("string")), text)
+    return F.lower(F.trim(F.regexp_replace(mended, r"\s++", " ")))
+
+
 def outcome_label(success: Column) -> Column:
     """The label of outcome 1 or 0; null for any other value."""
     return F.when(success == 1, SUCCEEDED).when(success == 0, FAILED)

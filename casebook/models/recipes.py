@@ -65,7 +65,15 @@ FOREST = {
     "minWeightFractionPerNode": 0.001,
     "cacheNodeIds": True,
 }
-BOOSTING = {"maxIter": 200, "maxDepth": 5, "stepSize": 0.1, "seed": SEED, "minInstancesPerNode": 10}
+# The least gain keeps rounding errors in equal residuals from passing for a useful split.
+BOOSTING = {
+    "maxIter": 200,
+    "maxDepth": 5,
+    "stepSize": 0.1,
+    "seed": SEED,
+    "minInstancesPerNode": 10,
+    "minInfoGain": 1e-12,
+}
 
 SUCCESS_FOREST = Recipe(
     "forest_success_classifier",

@@ -50,7 +50,7 @@ def threshold_table(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def bounded_threshold_table(scores: DataFrame, by: Sequence[str], bits: int = 10) -> DataFrame:
-    """A threshold table of fewer than ``2 ** (bits + 1)`` rows per group, whatever the input.
+    """A threshold table of at most ``2 ** (bits + 1) + 1`` rows per group, whatever the input.
 
     Scores are binned at quantiles of the positive rows, each quantile being a bin of its own. A
     bin between two of them then holds about ``2 ** -bits`` of the positives at most. That bounds

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.dates import has_complete_date
-from casebook.functions.numbers import (
-    lenient_decimal,
-    lenient_integer,
-    parse_decimal,
-    parse_integer,
-)
+from casebook.functions.numbers import lenient_decimal, lenient_integer, parse_decimal, truncated
+from casebook.functions.text import is_filled
 from casebook.operators.columns import require_columns, select_present, text_columns
-from casebook.operators.profile import per_column
+from casebook.operators.profile import for_every_column, stacked
 from casebook.schema import ANALYSIS_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, ROW_ID
 
 # Cleaning tolerates any absent column but these.
@@ -47,18 +43,6 @@ def clean(raw: DataFrame, keep: Sequence[str] = (ROW_ID,)) -> DataFrame:
     return typed.where(has_complete_date())
 
 
-def _conversion_outcome(text: Column, to_integer: bool) -> Column:
-    number = parse_decimal(text)
-    converted = parse_integer(text) if to_integer else number
-    return (
-        F.when(text.isNull() | (text == ""), "blank")
-        .when(converted.isNull(), "unreadable")
-        .when(F.lit(to_integer) & (converted != number), "truncated")
-        .when(converted == 0, "zero")
-        .otherwise("other")
-    )
-
-
 def conversion_audit(
     raw: DataFrame,
     integers: Collection[str] = INTEGER_COLUMNS,
@@ -70,9 +54,21 @@ def conversion_audit(
     lose their fraction. Each value falls in exactly one count.
     """
     names = [name for name in text_columns(raw) if name in integers or name in decimals]
-    outcomes = raw.select(*(_conversion_outcome(F.col(c), c in integers).alias(c) for c in names))
-    return per_column(
-        outcomes,
-        names,
-        lambda outcome: {f"n_{kind}": F.count_if(outcome == kind) for kind in CONVERSION_OUTCOMES},
+    text, number, converted = F.col("value"), F.col("number"), F.col("converted")
+    to_integer = F.col("place").isin([place for place, c in enumerate(names) if c in integers])
+    outcome = (
+        F.when(~is_filled(text), "blank")
+        .when(converted.isNull(), "unreadable")
+        .when(converted != number, "truncated")
+        .when(converted == 0, "zero")
+        .otherwise("other")
+    )
+    counts = (
+        stacked(raw, names, "string")
+        .withColumn("number", parse_decimal(text))
+        .withColumn("converted", F.when(to_integer, truncated(number)).otherwise(number))
+        .select("place", outcome.alias("outcome"))
+        .groupBy("place")
+        .agg(*(F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in CONVERSION_OUTCOMES))
     )
+    return for_every_column(counts, names).fillna(0)

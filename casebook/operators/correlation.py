@@ -6,10 +6,10 @@ columns are present.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.numbers import finite
@@ -32,15 +32,25 @@ def correlated_by_default(df: DataFrame) -> list[str]:
 
 
 def _side_by_side(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], value_type: str, by: Sequence[str] = ()
+    df: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    convert: Callable[[Column], Column],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Each row's two values, ``x`` and ``y``, for every numbered ``pair`` of columns."""
-    cells = [
-        F.struct(F.lit(index), column(a).alias("x"), column(b).alias("y"))
-        for index, (a, b) in enumerate(pairs)
-    ]
-    typed = F.array(*cells).cast(f"array<struct<pair: int, x: {value_type}, y: {value_type}>>")
-    return df.select(*by, F.inline(typed))
+    """Each row's two converted values, ``x`` and ``y``, for every numbered ``pair`` of columns.
+
+    The pairs are a constant list of places in one array per row. Unlike an expression per pair,
+    this keeps the generated code small enough for the JVM to compile, for any number of columns.
+    """
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    values = F.array(*(convert(column(name)) for name in names), convert(F.lit(None)))
+    places = (f"({n}, {names.index(a)}, {names.index(b)})" for n, (a, b) in enumerate(pairs))
+    listed = F.expr(f"array({', '.join(places)})").cast("array<struct<pair: int, a: int, b: int>>")
+    return (
+        df.select(*by, values.alias("values"))
+        .select("*", F.inline(listed))
+        .select(*by, "pair", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
+    )
 
 
 def _named(figures: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
@@ -57,8 +67,6 @@ def _named(figures: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[st
 
 def _pearson(df: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str]) -> DataFrame:
     pairs = list(pairs)
-    names = dict.fromkeys(name for pair in pairs for name in pair)
-    numbers = df.select(*by, *(finite(column(name).cast("double")).alias(name) for name in names))
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
     # Spark's corr raises on a constant column, and rounding can leave a constant with a tiny
@@ -67,7 +75,7 @@ def _pearson(df: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str])
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
     figures = (
-        _side_by_side(numbers, pairs, "double", by)
+        _side_by_side(df, pairs, lambda values: finite(values.cast("double")), by)
         .groupBy(*by, "pair")
         .agg(F.count_if(both).alias("n"), F.when(varies, finite(clamped)).alias("r"))
     )
@@ -117,9 +125,8 @@ def cramers_v(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Empty cells add nothing to that sum, so only the combinations that occur are ever built.
     """
     pairs = list(combinations(names, 2))
-    categories = df.select(*(column(name).cast("string") for name in names))
     cells = pin(
-        _side_by_side(categories, pairs, "string")
+        _side_by_side(df, pairs, lambda values: values.cast("string"))
         .where((F.col("x") != "") & (F.col("y") != ""))
         .groupBy("pair", "x", "y")
         .count()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from casebook.functions.text import column, is_filled
+from casebook.functions.text import column, is_filled, text_array
 from casebook.operators.columns import category_columns
 from casebook.operators.joins import Lookup, attach
 from casebook.operators.ordering import with_positions
@@ -24,7 +24,7 @@ def _categories(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The distinct values as text, with the day number that puts dates in calendar order."""
     dates = [name for name in names if isinstance(df.schema[name].dataType, DateType)]
     day = F.unix_date(F.when(F.col("column_name").isin(dates), F.col("value")).cast("date"))
-    values = distinct_values(df, names)
+    values = distinct_values(df, names).withColumn("column_name", F.get(text_array(names), "place"))
     return values.select("column_name", day.alias("day"), F.col("value").alias("category"))
 
 

@@ -49,14 +49,14 @@ def _repeated_keys(df: DataFrame, key: str, *figures: Column) -> DataFrame:
     return pin(counted.where(F.col("_n") > 1).drop("_n"))
 
 
-def flag_repeats(df: DataFrame, key: str, row_id: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row with a smaller ``row_id`` has the same non-null key.
+def with_first_id(df: DataFrame, key: str, row_id: str, name: str) -> DataFrame:
+    """Add ``name``: the smallest ``row_id`` with the row's key, or its own if the key is null.
 
     Only the keys are grouped; the wide rows meet just the keys that repeat.
     """
-    repeated = _repeated_keys(df, key, F.min(row_id).alias("_first_id"))
-    is_later = F.coalesce(F.col(row_id) > F.col("_first_id"), F.lit(False))
-    return attach(df, Lookup(repeated, [key])).select(*df.columns, is_later.alias(flag))
+    repeated = _repeated_keys(df, key, F.min(row_id).alias(name))
+    first_id = F.coalesce(name, row_id).alias(name)
+    return attach(df, Lookup(repeated, [key])).select(*map(column, df.columns), first_id)
 
 
 def compare_repeats(df: DataFrame, key: str, row_id: str | None = None) -> DataFrame:
@@ -65,11 +65,11 @@ def compare_repeats(df: DataFrame, key: str, row_id: str | None = None) -> DataF
     ``row_id`` is left out of the comparison; its smallest value is returned as ``first_id``.
     """
     compared = [name for name in df.columns if name not in (key, row_id)]
-    first_id = [F.min(row_id).alias(row_id)] if row_id else []
+    repeated = _repeated_keys(df, key, *([F.min(row_id).alias("first_id")] if row_id else []))
     versions = (
-        having_keys(df, _repeated_keys(df, key))
+        having_keys(df, repeated.select(key))
         .groupBy(key, *map(column, compared))
-        .agg(F.count("*").alias("_copies"), *first_id)
+        .agg(F.count("*").alias("_copies"))
     )
 
     def varies(values: Column) -> Column:
@@ -78,7 +78,6 @@ def compare_repeats(df: DataFrame, key: str, row_id: str | None = None) -> DataF
     summary = versions.groupBy(key).agg(
         F.sum("_copies").alias("n_rows"),
         F.count("*").alias("n_versions"),
-        *first_id,
         names_where({name: varies(column(name)) for name in compared}).alias("differing_columns"),
     )
-    return summary.withColumnRenamed(row_id, "first_id") if row_id else summary
+    return summary.join(repeated, key) if row_id else summary

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.functions.coordinates import is_latitude, is_longitude
 from casebook.operators.components import component_roots
 from casebook.operators.joins import Lookup, attach
 from casebook.sources.scratch import pin
@@ -13,15 +14,14 @@ from casebook.sources.scratch import pin
 def dense_cells(incidents: DataFrame, cells_per_degree: int = 8, min_rows: int = 3) -> DataFrame:
     """The map cells with at least ``min_rows`` incidents. A coordinate of 0 means missing."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    on_the_map = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    y = F.when(is_latitude(latitude), F.floor(latitude * cells_per_degree))
+    x = F.when(is_longitude(longitude), F.floor(longitude * cells_per_degree))
+    # Rows off the map go uncounted. Filtering them out would convert every coordinate repeatedly.
     return (
-        incidents.where(on_the_map & (latitude != 0) & (longitude != 0))
-        .groupBy(
-            F.floor(latitude * cells_per_degree).alias("cell_y"),
-            F.floor(longitude * cells_per_degree).alias("cell_x"),
-        )
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_rows)
+        incidents.select(y.alias("cell_y"), x.alias("cell_x"))
+        .groupBy("cell_y", "cell_x")
+        .agg(F.count(F.col("cell_y") + F.col("cell_x")).alias("n"))
+        .where(F.col("n") >= max(min_rows, 1))
     )
 
 

@@ -103,10 +103,8 @@ def _dominant_values(df: DataFrame, keys: Sequence[Column]) -> list[list]:
     """Per key, its at most ``1 / DOMINANT_SHARE`` dominant values, from one sketching scan."""
     if not keys:
         return []
-    sketches = [
-        F.call_function("approx_top_k", key, F.lit(int(1 / DOMINANT_SHARE)), F.lit(_SKETCH_COUNTERS))
-        for key in keys
-    ]
+    places, counters = F.lit(int(1 / DOMINANT_SHARE)), F.lit(_SKETCH_COUNTERS)
+    sketches = [F.call_function("approx_top_k", key, places, counters) for key in keys]
     n_rows, *frequent = df.agg(F.count("*"), *sketches).first()
     enough = max(2, n_rows * DOMINANT_SHARE)
     return [[value for value, count in counts if count >= enough] for counts in frequent]

@@ -36,15 +36,15 @@ def per_column(
 
 
 def stacked(df: DataFrame, names: Sequence[str], value_type: str) -> DataFrame:
-    """The named columns on top of each other, as ``(column_name, value)``."""
-    cells = [F.struct(F.lit(name), column(name).cast(value_type).alias("value")) for name in names]
-    typed = F.array(*cells).cast(f"array<struct<column_name: string, value: {value_type}>>")
-    return df.select(F.inline(typed))
+    """The named columns on top of each other: each ``value`` with the ``place`` of its name."""
+    values = F.array(*(column(name).cast(value_type) for name in names))
+    return df.select(F.posexplode(values.cast(f"array<{value_type}>")).alias("place", "value"))
 
 
-def _for_every_column(figures: DataFrame, names: Sequence[str]) -> DataFrame:
-    listed = literal_table(figures.sparkSession, [[name] for name in names], "column_name string")
-    return listed.join(figures, "column_name", "left")
+def for_every_column(figures: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn figures per ``place`` into one row per name, with nulls where there are none."""
+    listed = literal_table(figures.sparkSession, enumerate(names), "place int, column_name string")
+    return listed.join(figures, "place", "left").drop("place")
 
 
 def missing_counts(
@@ -123,15 +123,15 @@ def describe_numbers(df: DataFrame) -> DataFrame:
     counts = (
         stacked(df, names, "double")
         .where(finite(value).isNotNull())
-        .groupBy("column_name", "value")
+        .groupBy("place", "value")
         .agg(F.count("*").alias("copies"))
         .withColumn("mass", value * copies)
     )
-    ranked = with_running_totals(counts, ["value"], ["copies", "mass"], by=["column_name"])
+    ranked = with_running_totals(counts, ["value"], ["copies", "mass"], by=["place"])
     mean = F.col("total_mass") / F.col("total_copies")
     varies = F.min(value) < F.max(value)
     squares = F.when(varies, F.sum(copies * (value - mean) ** 2)).otherwise(0.0)
-    figures = ranked.groupBy("column_name").agg(
+    figures = ranked.groupBy("place").agg(
         F.sum(copies).alias("n"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("std"),
@@ -139,11 +139,11 @@ def describe_numbers(df: DataFrame) -> DataFrame:
         *(_exact_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()),
         F.max(value).alias("max_value"),
     )
-    return _for_every_column(figures, names).fillna({"n": 0})
+    return for_every_column(figures, names).fillna({"n": 0})
 
 
 def distinct_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every ``(column_name, value)`` that occurs, as text, other than null and ``''``."""
+    """Every ``(place, value)`` that occurs, as text, other than null and ``''``."""
     return stacked(df, names, "string").where(is_filled(F.col("value"))).distinct()
 
 
@@ -152,18 +152,18 @@ def domains(df: DataFrame, show_all_up_to: int = 20, otherwise_show: int = 15) -
     names = text_columns(df)
     values = distinct_values(df, names)
     # Spark applies a filter on row_number before the shuffle too, so each task sends few values.
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
+    rank = F.row_number().over(Window.partitionBy("place").orderBy("value"))
     previews = (
-        values.withColumn("place", place)
-        .where(F.col("place") <= max(show_all_up_to, otherwise_show))
-        .groupBy("column_name")
+        values.withColumn("rank", rank)
+        .where(F.col("rank") <= max(show_all_up_to, otherwise_show))
+        .groupBy("place")
         .agg(F.sort_array(F.collect_list("value")).alias("first"))
     )
-    figures = values.groupBy("column_name").count().join(previews, "column_name")
+    figures = values.groupBy("place").count().join(previews, "place")
     n_distinct = F.coalesce("count", F.lit(0))
     length = F.when(n_distinct <= show_all_up_to, show_all_up_to).otherwise(otherwise_show)
     preview = F.slice(F.coalesce("first", F.array()), 1, length)
-    return _for_every_column(figures, names).select(
+    return for_every_column(figures, names).select(
         "column_name",
         n_distinct.alias("n_distinct"),
         F.size(preview).cast("bigint").alias("n_shown"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.numbers import finite
@@ -37,12 +37,15 @@ def regression_summary(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def _band(n_bands: int) -> Column:
+    return F.least(F.floor(F.col("predicted") * n_bands), F.lit(n_bands - 1))
+
+
 def calibration_bands(scores: DataFrame, by: Sequence[str] = (), n_bands: int = 10) -> DataFrame:
     """How far probabilities are from 0/1 outcomes, per score band and overall (band -1)."""
     actual, predicted = F.col("actual"), F.col("predicted")
-    band = F.least(F.floor(predicted * n_bands), F.lit(n_bands - 1))
     return (
-        scores.withColumn("band", F.explode(F.array(band, F.lit(ALL_BANDS))))
+        scores.withColumn("band", F.explode(F.array(_band(n_bands), F.lit(ALL_BANDS))))
         .groupBy(*by, "band")
         .agg(
             F.count("*").alias("n"),
@@ -51,3 +54,26 @@ def calibration_bands(scores: DataFrame, by: Sequence[str] = (), n_bands: int =
             *_squared_errors(actual, predicted),
         )
     )
+
+
+def score_drift(scores: DataFrame, by: Sequence[str], period: str, n_bands: int = 10) -> DataFrame:
+    """Per group and ``period``: the errors, and how far the scores are from the group's usual.
+
+    ``drift`` is the share of the period's scores that would have to change band to be spread like
+    those of all periods together, from 0 to 1. The windows run over counts per period and band.
+    """
+    actual, predicted, n = F.col("actual"), F.col("predicted"), F.col("n")
+    cells = scores.groupBy(*by, period, _band(n_bands).alias("band")).agg(
+        F.count("*").alias("n"),
+        F.sum(predicted).alias("mean_predicted"),
+        F.sum(actual).alias("positive_rate"),
+        F.sum((predicted - actual) ** 2).alias("mse"),
+    )
+
+    def total(*keys: str) -> Column:
+        return F.sum(n).over(Window.partitionBy(*by, *keys))
+
+    excess = F.greatest(n / total(period) - total("band") / total(), F.lit(0.0))
+    means = ((F.sum(c) / F.sum(n)).alias(c) for c in ("mean_predicted", "positive_rate", "mse"))
+    figures = F.sum(n).alias("n"), *means, F.sum("excess").alias("drift")
+    return cells.withColumn("excess", excess).groupBy(*by, period).agg(*figures)

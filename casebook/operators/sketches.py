@@ -47,7 +47,8 @@ def quantile_estimates(
         },
     )
     rows = summaries.select("*", F.posexplode(F.lit(list(fractions))).alias("index", "fraction"))
-    return rows.select("column_name", "fraction", "n", F.get("estimates", "index").alias("estimate"))
+    estimate = F.get("estimates", "index").alias("estimate")
+    return rows.select("column_name", "fraction", "n", estimate)
 
 
 def frequent_values(

@@ -61,16 +61,16 @@ def activity_spells(incidents: DataFrame, key: str, max_gap_days: int = 365) ->
     The calendar is divided into periods too short to hold such a gap. Incidents are summed per
     period first, and spells are then found among the periods.
     """
-    dated = incidents.withColumn("date", incident_date()).dropna(subset=[key, "date"])
+    dated = incidents.where(F.col(key).isNotNull()).withColumn("date", incident_date())
     period = F.floor(F.unix_date("date") / (max_gap_days + 1))
-    activity = pin(
-        dated.groupBy(key, period.alias("period"), "country_txt").agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("n"),
-            F.count_if(F.col("success") == 1).alias("n_success"),
-        )
+    per_period = dated.groupBy(key, period.alias("period"), "country_txt").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("n"),
+        F.count_if(F.col("success") == 1).alias("n_success"),
     )
+    # Undated rows go only now: a filter before the grouping would work out every date twice.
+    activity = pin(per_period.where(F.col("first_date").isNotNull()))
     extent = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
     by_period = Window.partitionBy(key).orderBy("period")
     gap = F.datediff("first_date", F.lag("last_date").over(by_period))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from casebook.functions.text import is_filled, names_where
 from casebook.operators.duplicates import first_per_key, last_per_key
+from casebook.operators.ordering import with_running_totals
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, ROW_ID
+from casebook.sources.scratch import pin
 
 UPDATE_ID = "update_id"
 
@@ -85,3 +87,32 @@ def changes_made_by(winners: DataFrame, release: DataFrame) -> DataFrame:
         .select(EVENT_ID, kind.alias("change_kind"), "changed_columns")
         .where(F.col("change_kind").isNotNull())
     )
+
+
+def version_history(updates: DataFrame) -> DataFrame:
+    """Each distinct update as a numbered version, with when it held and the fields it changed.
+
+    Versions are numbered by ranges and meet their neighbours by number, so an incident with
+    millions of edits is spread over the cluster like any other.
+    """
+    fields = [name for name in ANALYSIS_COLUMNS if name != EVENT_ID]
+    edits = without_redeliveries(updates.where(has_event_id())).select(
+        EVENT_ID, *VERSION_ORDER, is_withdrawn().alias("withdrawn"), F.struct(*fields).alias("new")
+    )
+    counted = with_running_totals(edits.withColumn("n", F.lit(1)), VERSION_ORDER, ["n"], [EVENT_ID])
+    versions, number = pin(counted.withColumnRenamed("running_n", "version")), F.col("version")
+    earlier = versions.select(EVENT_ID, (number + 1).alias("version"), F.col("new").alias("old"))
+    later = versions.select(
+        EVENT_ID, (number - 1).alias("version"), F.col("changed_at").alias("valid_to")
+    )
+    old, new = F.col("old"), F.col("new")
+    differing = names_where({c: old.isNotNull() & ~new[c].eqNullSafe(old[c]) for c in fields})
+    key = [EVENT_ID, "version"]
+    return versions.join(earlier, key, "left").join(later, key, "left").select(
+        *key,
+        UPDATE_ID,
+        "withdrawn",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        differing.alias("changed_columns"),
+    )

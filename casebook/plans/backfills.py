@@ -12,12 +12,12 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import read_clean, read_updates
 from casebook.plans.modelling import save_outcome_model
 from casebook.sources.folders import Progress
 from casebook.sources.outputs import Outputs, replace_table
 from casebook.sources.replay import archived_files, arrival_cuts, arrived_between, unpack_files
-from casebook.sources.tables import read_incidents, read_table
+from casebook.sources.tables import read_incidents
 from casebook.streaming.ingest import CsvIngest
 from casebook.streaming.job import StreamJob
 from casebook.streaming.reports import DailyQuality, YearlyTrend
@@ -49,7 +49,7 @@ def _replay_updates(data_dir: str, make_job: JobFactory, outputs: Outputs) -> Da
     def deliver(updates: DataFrame, folder: str, number: int) -> None:
         replace_table(updates, join(folder, f"delivery-{number}"))
 
-    archive = read_table(outputs.spark, data_dir, "incident_updates")
+    archive = read_updates(outputs.spark, data_dir)
     return _replay(archive, "received_at", deliver, make_job, outputs)
 
 

@@ -12,11 +12,6 @@ from casebook.sources.outputs import Outputs
 from casebook.sources.tables import read_incidents
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean incidents as a view of the raw table: only the columns used are converted."""
-    return clean(read_incidents(spark, data_dir))
-
-
 def store_clean(raw: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace the clean table, and report its rows and the analysis columns that were absent."""
     stored = outputs.write("clean", clean(raw))

@@ -13,7 +13,7 @@ from casebook.operators.correlation import (
     pearson_matrix,
     pearson_pairs,
 )
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import read_clean
 from casebook.schema import MEASURES
 from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import facts_with

@@ -17,12 +17,10 @@ from casebook.operators.dictionaries import (
     new_entries,
 )
 from casebook.operators.versions import UPDATE_ID, without_redeliveries, without_withdrawals
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import feed_state, read_clean, read_updates
 from casebook.schema import ROW_ID, TEXT_COLUMNS
 from casebook.sources.folders import Progress
-from casebook.sources.landing import fingerprint
 from casebook.sources.outputs import Outputs
-from casebook.sources.tables import read_table, table_path
 from casebook.warehouse.analytic import facts_with
 from casebook.warehouse.star import read_exported
 
@@ -33,7 +31,7 @@ DELIVERY_CATEGORIES = (
 
 
 def _delivered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    updates = without_withdrawals(read_table(spark, data_dir, "incident_updates"))
+    updates = without_withdrawals(read_updates(spark, data_dir))
     return updates.select(UPDATE_ID, *DELIVERY_CATEGORIES)
 
 
@@ -86,7 +84,7 @@ def extend_category_dictionaries(
     """Give the feed's new values the next free codes after those of the clean table."""
     outputs = Outputs.for_job(spark, "extend_category_dictionaries", output_dir)
     extend_dictionaries(outputs, read_clean(spark, data_dir), DELIVERY_CATEGORIES, "start")
-    edition = f"feed-{fingerprint(spark, table_path(data_dir, 'incident_updates'))}"
+    edition = f"feed-{feed_state(spark, data_dir)}"
     updates = _delivered_categories(spark, data_dir)
     entries = extend_dictionaries(outputs, updates, DELIVERY_CATEGORIES, edition)
     return entries.withColumn("is_new", F.col("edition") != "start").drop("edition")

@@ -2,20 +2,22 @@
 
 from casebook.models.features import CODED_COLUMNS, MODEL_COLUMNS
 from casebook.plans.encoding import DELIVERY_CATEGORIES
-from casebook.plans.shared_sql import CLEAN, DELIVERED, union_all
+from casebook.plans.shared_sql import CLEAN, DELIVERED
 from casebook.plans.warehouse_reports_sql import EXTRACT_ANALYTIC_TABLE
 from casebook.schema import TEXT_COLUMNS
 
 
 def _code(name: str) -> str:
     is_filled = f"{name}::VARCHAR <> ''"
-    return f"if({is_filled}, dense_rank() OVER (PARTITION BY {is_filled} ORDER BY {name}) - 1, NULL)"
+    rank = f"dense_rank() OVER (PARTITION BY {is_filled} ORDER BY {name})"
+    return f"if({is_filled}, {rank} - 1, NULL)"
 
 
 def _values(source: str, names: tuple[str, ...]) -> str:
     return f"""(
     SELECT DISTINCT column_name, category
-    FROM {source} UNPIVOT (category FOR column_name IN ({", ".join(names)})) WHERE category <> '')"""
+    FROM {source} UNPIVOT (category FOR column_name IN ({", ".join(names)}))
+    WHERE category <> '')"""
 
 
 def _saved_code(name: str) -> str:

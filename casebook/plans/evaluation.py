@@ -13,7 +13,7 @@ from casebook.operators.classification import (
     threshold_table,
     usable_scores,
 )
-from casebook.operators.regression import calibration_bands, regression_summary
+from casebook.operators.regression import calibration_bands, regression_summary, score_drift
 from casebook.sources.tables import read_table
 from casebook.warehouse.analytic import with_region
 from casebook.warehouse.star import read_exported
@@ -77,3 +77,9 @@ def model_quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = with_region(_scores(spark, data_dir), read_exported(spark, data_dir))
     summary = classifier_summary(threshold_table(scores, by), by)
     return summary.select(*by, "n", "n_positive", "auc", "mse")
+
+
+def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's errors and the shift of its scores per week, to tell when to retrain."""
+    monday = F.trunc(F.col("scored_at").cast("date"), "week")
+    return score_drift(_scores(spark, data_dir).withColumn("week", monday), _MODEL, "week")

@@ -102,3 +102,24 @@ WITH places AS (
 )
 SELECT * EXCLUDE (n_negative) FROM {rank_sum_auc("placed", "model_name, region_txt")}
 """
+
+WEEKLY_SCORE_DRIFT = f"""
+WITH banded AS (
+    SELECT *, date_trunc('week', scored_at)::DATE AS week, least(floor(10 * predicted), 9) AS band
+    FROM {SCORES}
+), usual AS (
+    SELECT model_name, band AS usual_band,
+           count(*) / sum(count(*)) OVER (PARTITION BY model_name) AS usual_share
+    FROM banded GROUP BY model_name, band
+), gaps AS (
+    SELECT model_name, week, abs(avg(if(band = usual_band, 1, 0)) - usual_share) AS gap
+    FROM banded JOIN usual USING (model_name) GROUP BY model_name, week, usual_band, usual_share
+)
+SELECT * FROM (
+    SELECT model_name, week, count(*) AS n, avg(predicted) AS mean_predicted,
+           avg(actual) AS positive_rate, {_MSE} AS mse
+    FROM banded GROUP BY model_name, week
+)
+JOIN (SELECT model_name, week, sum(gap) / 2 AS drift FROM gaps GROUP BY ALL)
+USING (model_name, week)
+"""

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.cleaning import DATE_FILTER_COLUMNS
+from casebook.operators.duplicates import with_first_id
 from casebook.schema import ANALYSIS_COLUMNS, DELIVERED_COLUMNS, EVENT_ID, ROW_ID
 from casebook.sources import csv_files, json_documents
 from casebook.sources.folders import make_folder
-from casebook.sources.landing import LOADED, Intake, delivery_number
+from casebook.sources.landing import LOADED, SOURCE_COLUMNS, Intake, delivery_number
 from casebook.sources.outputs import Outputs, replace_folders
 from casebook.sources.replay import archived_files, unpack_archive
+from casebook.sources.scratch import pin
+from casebook.sources.tables import read_table
 
 
 def _store(records: DataFrame, outputs: Outputs) -> Intake:
@@ -95,3 +98,20 @@ def absent_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered CSV file: the analysis columns it lacks, and if it can be cleaned or loaded."""
     files = archived_files(spark, data_dir, ".csv")
     return csv_files.check_headers(files, ANALYSIS_COLUMNS, essential=DATE_FILTER_COLUMNS)
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose bytes were delivered before, whatever their name, and so load twice.
+
+    Files are compared by their SHA-256 digest, which keeps their contents out of the shuffle.
+    """
+    files = read_table(spark, data_dir, "incident_files").select(
+        *SOURCE_COLUMNS,
+        F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
+        F.sha2("file_bytes", 256).alias("digest"),
+        F.struct("arrived_at", "file_id").alias("arrival"),
+    )
+    marked = with_first_id(pin(files), "digest", "arrival", "first")
+    return marked.where(F.col("arrival") != F.col("first")).select(
+        *SOURCE_COLUMNS, "n_bytes", F.col("first.file_id").alias("first_file_id")
+    )

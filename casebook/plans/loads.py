@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.rankings import count_by
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import feed_state, read_clean, read_updates
 from casebook.sources.landing import fingerprint
 from casebook.sources.outputs import Outputs
-from casebook.sources.tables import read_table, table_path
+from casebook.sources.tables import table_path
 from casebook.warehouse.analytic import flatten
 from casebook.warehouse.audit import round_trip_loss
 from casebook.warehouse.conform import load_violations
@@ -17,6 +17,7 @@ from casebook.warehouse.dimensions import build_dimension, with_member_ids
 from casebook.warehouse.keys import table_summary
 from casebook.warehouse.merge import merge_updates
 from casebook.warehouse.refresh import Refresh
+from casebook.warehouse.repair import repaired
 from casebook.warehouse.star import LOCATION, read_exported
 from casebook.warehouse.store import Warehouse
 
@@ -99,6 +100,15 @@ def merge_updates_into_warehouse(
     warehouse = Warehouse(spark, outputs.root)
     if not warehouse.exists():
         warehouse.copy_from(read_exported(spark, data_dir), "copy")
-    load_id = f"merge-{fingerprint(spark, table_path(data_dir, 'incident_updates'))}"
-    merge_updates(warehouse, read_table(spark, data_dir, "incident_updates"), load_id)
+    merge_updates(warehouse, read_updates(spark, data_dir), f"merge-{feed_state(spark, data_dir)}")
     return flatten(warehouse.read())
+
+
+def repair_warehouse_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy the stored warehouse without its repeated and dangling keys, and audit the copy."""
+    warehouse = Warehouse(spark, Outputs.for_job(spark, "repair_warehouse_keys", output_dir).root)
+    if not warehouse.includes("repair"):
+        warehouse.create().append(repaired(read_exported(spark, data_dir)), "repair")
+    return table_summary(warehouse.read())

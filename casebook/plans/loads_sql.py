@@ -97,3 +97,25 @@ UNION ALL
 SELECT eventid, {_READ_BACK}
 FROM {_conformed(cleaned("winners", "withdrawn"))} WHERE withdrawn IS NOT TRUE
 """
+
+_DISTINCT_MEMBERS = union_all(
+    f"""
+    SELECT '{dimension.name}', count(*), max(id) FROM (
+        SELECT min({dimension.id}) AS id
+        FROM {dimension.export_name} GROUP BY {", ".join(dimension.attributes)}
+    )
+    """
+    for dimension in DIMENSIONS
+)
+
+REPAIR_WAREHOUSE_KEYS = f"""
+WITH links AS (
+    SELECT DISTINCT id_ataque, weaptype1_txt, weapsubtype1_txt
+    FROM dw_puente_usa JOIN dw_arma USING (id_arma) SEMI JOIN dw_fact_ataques USING (id_ataque)
+), sizes(table_name, n_rows, max_id) AS (
+    {_DISTINCT_MEMBERS}
+    UNION ALL SELECT 'FACT_ATAQUES', count(DISTINCT id_ataque), max(id_ataque) FROM dw_fact_ataques
+    UNION ALL SELECT 'PUENTE_USA', count(*), max(id_ataque) FROM links
+)
+SELECT table_name, n_rows, n_rows AS n_keys, max_id, 0::BIGINT AS n_orphans FROM sizes
+"""

@@ -32,7 +32,7 @@ from casebook.operators.sampling import (
     split_label,
     with_oversampling,
 )
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import read_clean
 from casebook.schema import EVENT_ID, ROW_ID
 from casebook.sources.outputs import Outputs
 from casebook.sources.tables import literal_table

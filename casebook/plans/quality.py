@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from casebook.functions.numbers import lenient_integer
 from casebook.operators import profile, sketches
 from casebook.operators.columns import text_columns
+from casebook.operators.consistency import doubtful_positions, variant_spellings
 from casebook.operators.duplicates import compare_repeats, count_duplicates
 from casebook.operators.versions import has_event_id
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import read_clean
 from casebook.schema import EVENT_ID, ROW_ID
 from casebook.sources.tables import read_incidents
 
+NAME_COLUMNS = ("country_txt", "provstate", "city", "gname")
+
 # The text columns whose number of values grows with the table.
-OPEN_ENDED_COLUMNS = ("country_txt", "provstate", "city", "gname", "corp1", "target1")
+OPEN_ENDED_COLUMNS = (*NAME_COLUMNS, "corp1", "target1")
 
 
 def _raw_year() -> Column:
@@ -40,7 +43,24 @@ def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated incident key, with the columns in which its records disagree, if any."""
-    return compare_repeats(read_incidents(spark, data_dir).where(has_event_id()), EVENT_ID, ROW_ID)
+    identified = read_incidents(spark, data_dir).where(has_event_id())
+    repeats = compare_repeats(identified, EVENT_ID, ROW_ID)
+    return repeats.select(EVENT_ID, "n_rows", "n_versions", "first_id", "differing_columns")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt names of places and groups, each with the spelling that most records use.
+
+    Reports and dimensions compare text exactly, so every variant splits off rows of its own.
+    """
+    return variant_spellings(read_incidents(spark, data_dir), NAME_COLUMNS)
+
+
+def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean incidents whose coordinates are impossible, incomplete or far from their city."""
+    place = ["country_txt", "provstate", "city", "latitude", "longitude"]
+    doubtful = doubtful_positions(read_clean(spark, data_dir).select(ROW_ID, *place))
+    return doubtful.select(ROW_ID, *doubtful.drop(ROW_ID).columns)
 
 
 def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,31 @@ CATEGORY_DOMAINS = f"WITH clean AS {CLEAN} " + union_all(
     """
     for name in TEXT_COLUMNS
 )
+
+MISPLACED_COORDINATES = f"""
+WITH placed AS (
+    SELECT _id, country_txt, provstate, city, latitude, longitude,
+           abs(latitude) <= 90 AND abs(longitude) <= 180 AS possible,
+           possible AND latitude <> 0 AND longitude <> 0 AS mapped
+    FROM {CLEAN}
+), usual AS (
+    SELECT country_txt, provstate, city, latitude AS usual_latitude, longitude AS usual_longitude
+    FROM placed WHERE mapped AND city NOT IN ('', 'Unknown')
+    GROUP BY country_txt, provstate, city, latitude, longitude
+    QUALIFY row_number() OVER (
+        PARTITION BY country_txt, provstate, city ORDER BY count(*) DESC, latitude, longitude
+    ) = 1
+), measured AS (
+    SELECT *, if(mapped AND usual_latitude IS NOT NULL, 2 * 6371 * asin(least(1, sqrt(
+        sin(radians(usual_latitude - latitude) / 2) ** 2
+        + cos(radians(latitude)) * cos(radians(usual_latitude))
+          * sin(radians(usual_longitude - longitude) / 2) ** 2
+    ))), NULL) AS distance_km
+    FROM placed LEFT JOIN usual USING (country_txt, provstate, city)
+)
+SELECT * EXCLUDE (possible, mapped),
+       CASE WHEN NOT possible THEN 'out_of_range'
+            WHEN (latitude = 0) <> (longitude = 0) THEN 'half_missing'
+            WHEN distance_km > 100 THEN 'far_from_city' END AS problem
+FROM measured WHERE problem IS NOT NULL
+"""

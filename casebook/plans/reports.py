@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casebook.operators.hotspots import connect_cells, dense_cells
 from casebook.operators.rankings import folded_shares, shares, top_by_outcome
 from casebook.operators.trends import activity_spells, year_over_year, yearly_outcomes
-from casebook.plans.cleaning import read_clean
+from casebook.plans.inputs import read_clean
 from casebook.schema import UNKNOWN
 
 

@@ -15,20 +15,15 @@ from casebook.operators.versions import (
     has_event_id,
     newer_than_stored,
     newest_updates,
+    version_history,
     without_withdrawals,
 )
+from casebook.plans.inputs import feed_state, read_updates
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID
-from casebook.sources.landing import fingerprint
 from casebook.sources.outputs import Outputs
 from casebook.sources.partitioned import BY_YEAR, PartitionedTable
 from casebook.sources.scratch import pin
-from casebook.sources.tables import read_incidents, read_table, table_path
-
-
-def _read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The updates, and a name under which these very files are applied only once."""
-    change_id = fingerprint(spark, table_path(data_dir, "incident_updates"))
-    return read_table(spark, data_dir, "incident_updates"), change_id
+from casebook.sources.tables import read_incidents
 
 
 def start_incident_table(incidents: DataFrame, path: str) -> PartitionedTable:
@@ -62,7 +57,8 @@ def upsert_incident_updates(
     Records and updates without an eventid cannot be matched, and are quarantined.
     """
     outputs = Outputs.for_job(spark, "upsert_incident_updates", output_dir)
-    incidents, (updates, change_id) = read_incidents(spark, data_dir), _read_feed(spark, data_dir)
+    incidents, updates = read_incidents(spark, data_dir), read_updates(spark, data_dir)
+    change_id = feed_state(spark, data_dir)
     outputs.section("quarantine").write_all(
         {
             "incidents": incidents.where(~has_event_id()),
@@ -84,7 +80,7 @@ def rewrite_changed_years(
     outputs = Outputs.for_job(spark, "rewrite_changed_years", output_dir)
     rows = clean(first_records(read_incidents(spark, data_dir)))
     table = PartitionedTable(spark, outputs.path("clean"), rows.schema, BY_YEAR).create(rows)
-    updates, change_id = _read_feed(spark, data_dir)
+    updates, change_id = read_updates(spark, data_dir), feed_state(spark, data_dir)
     before = outputs.write_once(
         f"years_before/change={change_id}",
         table.read().groupBy("iyear").agg(F.count("*").alias("rows_before")),
@@ -101,7 +97,12 @@ def rewrite_changed_years(
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that the feed adds, removes or changes, with the fields that change."""
-    winners = pin(newest_updates(read_table(spark, data_dir, "incident_updates")))
+    winners = pin(newest_updates(read_updates(spark, data_dir)))
     # Only incidents that the feed mentions can differ, so the others are never grouped.
     mentioned = having_keys(read_incidents(spark, data_dir), winners.select(EVENT_ID))
     return changes_made_by(winners, first_records(mentioned))
+
+
+def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident's edits in order, to tell what was known about it at any past moment."""
+    return version_history(read_updates(spark, data_dir))

@@ -39,3 +39,13 @@ SELECT coalesce(was.eventid, now.eventid) AS eventid,
 FROM {_OLD_RELEASE} AS was FULL JOIN ({UPSERT_INCIDENT_UPDATES}) AS now ON was.eventid = now.eventid
 WHERE len({_DIFFERING}) > 0
 """
+
+_EDITED = sorted_names({c: f"{c} IS DISTINCT FROM lag({c}) OVER edits" for c in ANALYSIS_COLUMNS})
+
+INCIDENT_HISTORY = f"""
+SELECT eventid, row_number() OVER edits AS version, update_id, withdrawn IS TRUE AS withdrawn,
+       changed_at AS valid_from, lead(changed_at) OVER edits AS valid_to,
+       if(row_number() OVER edits > 1, {_EDITED}, []) AS changed_columns
+FROM (SELECT DISTINCT * FROM incident_updates WHERE eventid <> '')
+WINDOW edits AS (PARTITION BY eventid ORDER BY changed_at, update_id)
+"""

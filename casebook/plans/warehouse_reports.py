@@ -11,7 +11,20 @@ from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import casualty_totals, facts_with, flatten, weapon_totals
 from casebook.warehouse.audit import member_use, usage_summary
 from casebook.warehouse.keys import dangling_foreign_keys, repeated_primary_keys
-from casebook.warehouse.star import read_exported
+from casebook.warehouse.star import read_exported, run_sql
+
+# Facts are summed per day before they meet the calendar, so the join is small on both sides.
+_BY_CALENDAR_MONTH = """
+WITH days AS (
+    SELECT id_tiempo, count(*) AS n, count_if(success = 1) AS n_success, sum(nkill) AS killed
+    FROM {FACT_ATAQUES} GROUP BY id_tiempo
+)
+SELECT bigint(month(fecha)) AS month, sum(n) AS n, sum(n_success) AS n_success,
+       coalesce(sum(killed), 0) AS killed, count(DISTINCT fecha) AS active_days
+FROM days JOIN {TIEMPO} USING (id_tiempo)
+WHERE fecha IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
 
 
 def extract_analytic_table(
@@ -49,6 +62,11 @@ def top_groups_per_country(spark: SparkSession, data_dir: str, top_n: int = 10)
     return top_within(counts, "country_txt", "gname", top_n)
 
 
+def seasonal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents, deaths and days with incidents per calendar month, over all years."""
+    return run_sql(read_exported(spark, data_dir), _BY_CALENDAR_MONTH)
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that are stored more than once, and whether their rows agree."""
     return repeated_primary_keys(read_exported(spark, data_dir))

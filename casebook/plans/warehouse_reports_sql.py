@@ -55,6 +55,12 @@ WHERE country_txt IS NOT NULL AND gname <> 'Unknown'
 GROUP BY country_txt, gname QUALIFY rank <= 10
 """
 
+SEASONAL_TOTALS = f"""
+SELECT month(fecha) AS month, count(*) AS n, {count_where("success = 1")} AS n_success,
+       coalesce(sum(nkill), 0)::BIGINT AS killed, count(DISTINCT fecha) AS active_days
+FROM {DESCRIBED_FACTS} WHERE fecha IS NOT NULL GROUP BY 1
+"""
+
 PRIMARY_KEY_VIOLATIONS = union_all(
     f"""
     SELECT '{table.export_name}' AS table_name, {table.id} AS key_id,

@@ -177,7 +177,7 @@ def as_columns(chunks: DataFrame, names: Sequence[str]) -> DataFrame:
         F.concat_ws(":", "file_name", *place).alias(ROW_ID),
         *(
             F.expr(f"get(fields, positions[{index}])").alias(stored)
-            for index, stored in enumerate(storable_names(names).values())
+            for index, stored in enumerate(storable_names(names))
         ),
         F.when(~is_sound, F.col("record")).alias("raw_record"),
         status_of(is_sound),
@@ -194,7 +194,8 @@ def as_json_lines(chunks: DataFrame) -> DataFrame:
     """Each sound record as a JSON object of its header's names, and the others as delivered."""
     is_sound = F.col("fields").isNotNull()
     values = F.transform("positions", lambda position: F.get("fields", position))
-    line = F.when(is_sound, F.to_json(F.map_from_arrays("names", values))).otherwise(F.col("record"))
+    document = F.to_json(F.map_from_arrays("names", values))
+    line = F.when(is_sound, document).otherwise(F.col("record"))
     records = _records(chunks, F.array_distinct("header"))
     return records.select(line.alias("line"), status_of(is_sound), "file_name")
 

@@ -5,25 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.functions.text import text_array
 from casebook.schema import ROW_ID
 from casebook.sources.landing import delivery_number, field_names, status_of, storable_names
 
 JSON_LINES_FILES = "*.jsonl"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "casebook: end of line"
 
 
-def _members(line: Column) -> Column:
-    """A line's members as a map of text, or null unless the line is exactly one JSON object."""
-    # from_json stops reading after the first value. Inside an array, whatever follows the object
-    # has to be read too, so a document with a cut-off one glued to it does not pass.
-    wrapped = F.concat(F.lit("["), line, F.lit(",{}]"))
-    return F.from_json(wrapped, "array<map<string, string>>", _STRICT)
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add a line's ``members`` as a map of text, or null unless it is exactly one JSON object."""
+    # from_json stops after the first value, and would accept a document with a cut-off one glued
+    # to it. So the line is read inside an array, in which the next value has to be the end mark.
+    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_MARK}": null}}]'))
+    objects = F.from_json(wrapped, "array<map<string, string>>", _STRICT)
+    is_whole = F.map_contains_key(F.get("objects", 1), _END_MARK)
+    members = F.when(is_whole, F.get("objects", 0)).alias("members")
+    return lines.withColumn("objects", objects).select(*lines.columns, members)
 
 
-def _document_id(line: Column) -> Column:
-    """``_id`` itself if it is a string, or its ``$oid`` if it is an object."""
-    return F.from_json(line, f"{ROW_ID} variant", _STRICT)[ROW_ID]
+def _id_text(member: Column) -> Column:
+    """An id itself if it is a string, its ``$oid`` if it is an object, and otherwise null."""
+    as_string = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return as_string.otherwise(F.try_variant_get(member, "$['$oid']", "string"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,28 +46,26 @@ def flatten_documents(lines: DataFrame) -> DataFrame:
     A first scan finds the member names of all documents, however rare. Strings are decoded and
     other values kept as JSON text. A line that is not one complete object is quarantined.
     """
-    objects = F.col("objects")
-    parsed = lines.withColumn("objects", _members(F.col("line"))).select(
-        "file_name",
-        "line",
-        F.when(F.size(objects) == 2, F.get(objects, 0)).alias("members"),
-        _document_id(F.col("line")).alias("id"),
-    )
+    parsed = _with_members(lines)
     names = [name for name in field_names(parsed, F.map_keys("members")) if name != ROW_ID]
-    # Reversed, so that the last of two members with one name is the one found.
+
+    def member(name: Column) -> Column:
+        return F.get("texts", F.array_position("keys", name).cast("int") - 1)
+
     documents = parsed.withColumns(
-        {"keys": F.reverse(F.map_keys("members")), "texts": F.reverse(F.map_values("members"))}
-    )
+        {
+            "id": F.from_json("line", f"{ROW_ID} variant", _STRICT)[ROW_ID],
+            # Reversed, so that the last of two members with one name is the one found.
+            "keys": F.reverse(F.map_keys("members")),
+            "texts": F.reverse(F.map_values("members")),
+        }
+    ).withColumn("fields", F.transform(text_array(names), member))
     is_sound = F.col("members").isNotNull()
-    document_id = F.when(F.schema_of_variant("id") == "STRING", F.col("id").cast("string"))
     return documents.select(
         delivery_number(F.col("file_name")).alias("file_id"),
         "file_name",
-        document_id.otherwise(F.try_variant_get("id", "$['$oid']", "string")).alias(ROW_ID),
-        *(
-            F.get("texts", F.array_position("keys", name).cast("int") - 1).alias(stored)
-            for name, stored in storable_names(names).items()
-        ),
+        _id_text(F.col("id")).alias(ROW_ID),
+        *(F.get("fields", i).alias(name) for i, name in enumerate(storable_names(names))),
         F.when(~is_sound, F.col("line")).alias("raw_record"),
         status_of(is_sound),
     )

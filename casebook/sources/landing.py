@@ -40,19 +40,19 @@ def field_names(df: DataFrame, names: Column) -> list[str]:
     return [*DELIVERED_COLUMNS, *sorted({name for (name,) in found} - {*DELIVERED_COLUMNS})]
 
 
-def storable_names(names: Iterable[str]) -> dict[str, str]:
+def storable_names(names: Iterable[str]) -> list[str]:
     """A column name for each delivered name.
 
     Spark cannot store two columns that differ only in case, so a name that clashes with a known
     field, a bookkeeping column or an earlier name gets a numeric suffix.
     """
     taken = {"", *_RESERVED, *DELIVERED_COLUMNS}
-    stored = {}
+    stored = []
     for name in names:
         candidates = (f"{name}_{n}" if n > 1 else name for n in count(1))
         free = (candidate for candidate in candidates if candidate.lower() not in taken)
-        stored[name] = name if name in DELIVERED_COLUMNS else next(free)
-        taken.add(stored[name].lower())
+        stored.append(name if name in DELIVERED_COLUMNS else next(free))
+        taken.add(stored[-1].lower())
     return stored
 
 

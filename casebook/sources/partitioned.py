@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from casebook.functions.dates import key_period
+from casebook.operators.joins import having_keys, lacking_keys
 from casebook.schema import EVENT_ID
-from casebook.sources.folders import Progress, make_folder
-from casebook.sources.outputs import replace_folders, replace_table
+from casebook.sources.folders import Progress, list_names, make_folder
+from casebook.sources.outputs import replace_folders
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named ``name``, whose non-null integer value is derived from the column ``source``."""
+    """Folders named ``name``, whose non-null integer value derives from the column ``source``."""
 
     name: str
     source: str
@@ -83,7 +84,7 @@ class PartitionedTable:
         rows = self._stored()
         for change_id in self._interrupted():
             untouched = rows.where(~self._is_in(self._progress.result(f"{change_id}.staged")))
-            rows = untouched.unionByName(self.partitioning.label(self._staged()))
+            rows = untouched.unionByName(self._staged())
         return rows.select(*self.schema.names)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
@@ -111,17 +112,18 @@ class PartitionedTable:
         return touched
 
     def _stage(self, changes: DataFrame, new_rows: Transform) -> list[int]:
-        keys, source = changes.select(self.key), self.partitioning.source
+        partitioning, keys, stored = self.partitioning, changes.select(self.key), self._stored()
         arriving = new_rows(changes).select(*self.schema.names)
-        stored = self._stored()
-        if source == self.key:
-            touched = self.partitioning.values(keys)
+        if partitioning.source == self.key:
+            touched = partitioning.values(keys)
         else:
-            leaving = stored.join(keys, self.key, "left_semi")
-            touched = self.partitioning.values(leaving.select(source).union(arriving.select(source)))
+            leaving = having_keys(stored, keys).select(*self.schema.names)
+            touched = partitioning.values(leaving.union(arriving))
         if touched:
-            staying = stored.where(self._is_in(touched)).join(keys, self.key, "left_anti")
-            replace_table(staying.select(*self.schema.names).union(arriving), self._staging)
+            # The rows that stay are grouped by partition already, so only the new ones are moved.
+            staying = lacking_keys(stored.where(self._is_in(touched)), keys)
+            rows = staying.unionByName(partitioning.arrange(arriving))
+            replace_folders(rows, self._staging, partitioning.name)
         return touched
 
     def _publish(self, change_id: str) -> None:
@@ -130,11 +132,12 @@ class PartitionedTable:
             if not touched:
                 return
             staged = self._staged()
-            writer = self.partitioning.arrange(staged).write.partitionBy(name).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            writer = staged.write.partitionBy(name).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self.path)
             # A dynamic overwrite does not visit partitions for which it has no rows.
-            for emptied in set(touched).difference(self.partitioning.values(staged)):
-                replace_table(staged.drop(name).limit(0), join(self.path, f"{name}={emptied}"))
+            folders = {f"{name}={value}" for value in touched}
+            for emptied in folders.difference(list_names(self.spark, self._staging)):
+                replace_folders(staged.drop(name).limit(0), join(self.path, emptied))
 
         self._progress.once(f"{change_id}.published", overwrite)
 
@@ -147,9 +150,12 @@ class PartitionedTable:
         return F.col(self.partitioning.name).isin(list(partitions))
 
     def _staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._staging)
+        return self._partitions(self._staging)
 
     def _stored(self) -> DataFrame:
+        return self._partitions(self.path)
+
+    def _partitions(self, path: str) -> DataFrame:
         name = self.partitioning.name
         in_files = StructType([field for field in self.schema if field.name != name])
-        return self.spark.read.schema(in_files.add(name, LongType())).parquet(self.path)
+        return self.spark.read.schema(in_files.add(name, LongType())).parquet(path)

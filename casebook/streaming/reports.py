@@ -76,7 +76,8 @@ class YearlyTrend(StreamJob):
 
     def _record(self, tallies: DataFrame, batch_id: int) -> None:
         moves = self.outputs.write(f"moves/batch={batch_id}", _net(tallies))
-        self.outputs.write("report", label_yearly_counts(_net(self.outputs.read("moves", moves.schema))))
+        all_moves = self.outputs.read("moves", moves.schema)
+        self.outputs.write("report", label_yearly_counts(_net(all_moves)))
 
     def result(self) -> DataFrame:
         return self.outputs.read("report")

@@ -9,7 +9,7 @@ from casebook.operators.profile import per_column
 from casebook.schema import EVENT_ID
 from casebook.sources.tables import literal_table
 from casebook.warehouse.keys import foreign_keys, stack
-from casebook.warehouse.star import DIMENSIONS, INCIDENT_NAMES, Star
+from casebook.warehouse.star import DIMENSIONS, FACTS, INCIDENT_NAMES, Star
 
 
 def _members(star: Star) -> DataFrame:
@@ -24,7 +24,7 @@ def _members(star: Star) -> DataFrame:
 def member_use(star: Star) -> DataFrame:
     """Each dimension member with ``n_rows``, the fact or bridge rows that point at it."""
     member = ["table_name", "key_id"]
-    pointers = foreign_keys(star).where(F.col("table_name").isin([d.export_name for d in DIMENSIONS]))
+    pointers = foreign_keys(star).where(F.col("table_name") != FACTS.export_name)
     uses = pointers.groupBy(*member).agg(F.count("*").alias("n_rows"))
     return _members(star).select(*member).join(uses, member, "left").fillna({"n_rows": 0})
 

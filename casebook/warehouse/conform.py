@@ -9,7 +9,7 @@ from casebook.functions.dates import incident_date
 from casebook.functions.numbers import parse_digits
 from casebook.functions.text import is_filled, names_where
 from casebook.operators.columns import require_columns
-from casebook.operators.duplicates import flag_repeats
+from casebook.operators.duplicates import with_first_id
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, MEASURES, ROW_ID
 from casebook.warehouse.star import DIMENSIONS, FACTS
 
@@ -35,10 +35,10 @@ def _with_key_rules(incidents: DataFrame) -> tuple[DataFrame, dict[str, Column]]
     require_columns(incidents, REQUIRED_COLUMNS)
     event_id = F.col(EVENT_ID)
     numbered = incidents.withColumn("_number", parse_digits(event_id))
-    return flag_repeats(numbered, "_number", ROW_ID, "_repeat"), {
+    return with_first_id(numbered, "_number", ROW_ID, "_first_id"), {
         "missing_eventid": ~is_filled(event_id),
         "bad_eventid": is_filled(event_id) & F.col("_number").isNull(),
-        "repeated_eventid": F.col("_repeat"),
+        "repeated_eventid": F.col(ROW_ID) > F.col("_first_id"),
     }
 
 

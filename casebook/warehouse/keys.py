@@ -69,12 +69,12 @@ def repeated_primary_keys(star: Star) -> DataFrame:
 def dangling_foreign_keys(star: Star) -> DataFrame:
     """The ids that point at no row of their parent table, with the rows that carry them."""
     parents = {parent: star[parent] for table in star for parent in table.parents}
+    stored = _primary_keys(parents).select("table_name", "key_id").distinct()
     return (
         foreign_keys(star)
         .groupBy("child_table", "key_column", "table_name", "key_id")
         .agg(F.count("*").alias("n_rows"))
-        .join(_primary_keys(parents).select("table_name", "key_id").distinct(),
-              ["table_name", "key_id"], "left_anti")
+        .join(stored, ["table_name", "key_id"], "left_anti")
         .select("child_table", "key_column", F.col("key_id").alias("missing_id"), "n_rows")
     )
 
@@ -97,7 +97,8 @@ def assert_keys_hold(star: Star, added: Star | None = None) -> None:
         .alias("fault")
     )
     verdicts = stack(evidence).groupBy("table_name", "key_id", "second_id").agg(fault)
-    if faults := verdicts.where(F.col("fault").isNotNull()).take(_EXAMPLES_IN_ERROR):
+    faulty = verdicts.where(F.col("fault").isNotNull()).orderBy("table_name", "key_id")
+    if faults := faulty.take(_EXAMPLES_IN_ERROR):
         examples = (f"key {f.key_id} of {f.table_name} is {f.fault}" for f in faults)
         raise KeyViolationError("; ".join(examples))
 
@@ -125,5 +126,5 @@ def table_summary(star: Star) -> DataFrame:
             F.count_if("orphan").alias("n_orphans"),
         )
     )
-    names = literal_table(figures.sparkSession, [[table.name] for table in star], "table_name string")
+    names = literal_table(figures.sparkSession, [[t.name] for t in star], "table_name string")
     return names.join(figures, "table_name", "left").fillna(0, ["n_rows", "n_keys", "n_orphans"])

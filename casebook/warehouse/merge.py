@@ -12,7 +12,7 @@ from casebook.functions.numbers import parse_digits
 from casebook.operators.cleaning import clean
 from casebook.operators.duplicates import last_per_key
 from casebook.operators.joins import having_keys, lacking_keys
-from casebook.operators.versions import VERSION_ORDER, is_withdrawn
+from casebook.operators.versions import VERSION_ORDER, without_withdrawals
 from casebook.schema import EVENT_ID
 from casebook.sources.outputs import replace_table
 from casebook.sources.scratch import pin
@@ -41,7 +41,8 @@ def _match_members(incidents: DataFrame, dimension: Table, stored: DataFrame) ->
     """The members that the incidents use, each with its smallest stored id or with null."""
     wanted = natural_keys(incidents, dimension)
     candidates = stack([having_keys(stored, wanted), wanted])
-    return pin(candidates.groupBy(*dimension.attributes).agg(F.min(dimension.id).alias(dimension.id)))
+    smallest_id = F.min(dimension.id).alias(dimension.id)
+    return pin(candidates.groupBy(*dimension.attributes).agg(smallest_id))
 
 
 def _write_new_rows(load: Load, star: Star, incidents: DataFrame) -> Folders:
@@ -69,8 +70,9 @@ def _write_surviving_rows(load: Load, base: Release, changed: DataFrame) -> Fold
     periods = BY_FACT_PERIOD.values(changed)
     spared = {t.name: base.without_periods(t, periods) for t in (FACTS, BRIDGE)}
     touched = {name: sorted({*base.folders[name]} - {*kept}) for name, kept in spared.items()}
+    stored = load.warehouse.read(touched)
     rewritten = Load(load.warehouse, f"{load.id}/surviving").write(
-        {t: partial(lacking_keys, rows, changed) for t, rows in load.warehouse.read(touched).items()}
+        {table: partial(lacking_keys, rows, changed) for table, rows in stored.items()}
     )
     return base.folders | {name: spared[name] + rewritten[name] for name in spared}
 
@@ -91,7 +93,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, load_id: str) -> Non
     numbered = updates.withColumn(FACTS.id, parse_digits(F.col(EVENT_ID)))
     is_usable = F.col(FACTS.id).isNotNull()
     winners = pin(last_per_key(numbered.where(is_usable), FACTS.id, VERSION_ORDER))
-    incidents = conform(clean(winners.where(~is_withdrawn())))
+    incidents = conform(clean(without_withdrawals(winners)))
     unusable = numbered.where(~is_usable).drop(FACTS.id)
     added, kept, _ = run_together(
         warehouse.spark,

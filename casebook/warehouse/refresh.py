@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casebook.concurrency import run_together
 from casebook.operators.columns import require_columns
 from casebook.sources.landing import LOADED, QUARANTINED, status_of
 from casebook.sources.outputs import replace_folders
@@ -41,8 +42,7 @@ class Refresh:
 
     def write_dimensions(self) -> Folders:
         """The first half of a refresh: create the tables if absent and build the dimensions."""
-        self.warehouse.create()
-        accepted = self.accepted()
+        _, accepted = run_together(self.warehouse.spark, [self.warehouse.create, self.accepted])
         return self.load.write({d: partial(build_dimension, accepted, d) for d in DIMENSIONS})
 
     def run(self) -> None:
@@ -62,8 +62,8 @@ class Refresh:
         path = self.load.path("incidents")
 
         def write() -> dict:
-            judged = with_rejection_reason(self.incidents)
-            screened = judged.select("*", status_of(F.col("reason").isNull()))
+            checked = with_rejection_reason(self.incidents)
+            screened = checked.select("*", status_of(F.col("reason").isNull()))
             replace_folders(screened, path, "status")
             return screened.schema.jsonValue()
 

@@ -85,3 +85,9 @@ def read_exported(spark: SparkSession, data_dir: str, *tables: Table) -> Star:
         table: spark.read.schema(table.schema).parquet(table_path(data_dir, table.export_name))
         for table in tables or TABLES
     }
+
+
+def run_sql(star: Star, query: str, **args: object) -> DataFrame:
+    """Run Spark SQL on a star. Write tables as in ``{GRUPO}`` and arguments as in ``:year``."""
+    tables = {table.name: rows for table, rows in star.items()}
+    return star[FACTS].sparkSession.sql(query, args=args, **tables)

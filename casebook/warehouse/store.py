@@ -102,15 +102,10 @@ class Warehouse:
         return Release(**read_json(self.spark, join(self.root, "releases", files[-1])))
 
     def read(self, folders: Folders | None = None) -> Star:
-        """The tables of the newest release, or those in ``folders``, with their declared schemas."""
+        """The tables of the newest release, or those in ``folders``, in their declared types."""
         folders = self.current().folders if folders is None else folders
         return {t: self._read(t, folders[t.name]) for t in TABLES if t.name in folders}
 
-    def sql(self, query: str, **args: object) -> DataFrame:
-        """Run Spark SQL on the newest release. Name its tables in braces, as in ``{GRUPO}``."""
-        tables = {table.name: rows for table, rows in self.read().items()}
-        return self.spark.sql(query, args=args, **tables)
-
     def create(self) -> Warehouse:
         """Create the eight tables, empty, unless the warehouse exists."""
         if not self.exists():

@@ -1,12 +1,17 @@
-"""Comparing results with expected rows and with DuckDB."""
+"""Comparing results with expected rows and with DuckDB, and looking at what jobs leave behind."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "timestamp": "timestamp_ntz"}
@@ -59,3 +64,49 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_rows(result, expected.fetchall())
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def pairwise_auc(actual: Iterable[float], scores: Iterable[float]) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    actual, scores = np.array(list(actual)), np.array(list(scores))
+    margins = np.subtract.outer(scores[actual == 1], scores[actual == 0])
+    return float(np.sign(margins).mean() + 1) / 2
+
+
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """The plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def report(folder: Path, name: str) -> dict:
+    """The figures that a job reported."""
+    return json.loads((folder / f"{name}.json").read_text())
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the time at which each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+@contextmanager
+def crash_in(owner: object, name: str, when: Callable[..., bool] = lambda *args: True) -> Iterator:
+    """Expect the enclosed job to fail, as a function raises right after it has done its work."""
+    function = getattr(owner, name)
+
+    def crashing(*args, **kwargs):
+        result = function(*args, **kwargs)
+        if when(*args):
+            raise RuntimeError("simulated crash")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(owner, name, crashing)
+        yield
