@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casebook.functions.numbers import finite
 from casebook.models.features import missing_value_fills
 from casebook.models.recipes import Recipe, Task
-from casebook.sources.folders import read_json, write_json
+from casebook.sources.folders import claim, read_json, write_json
 from casebook.sources.scratch import pin
 
 # Trees grow one level per job, so very small tasks cost more to start than to run.
@@ -61,6 +61,7 @@ class Model:
         """Store the trees together with the handling of missing values."""
         is_fitted = self.trees is not None
         if is_fitted:
+            claim(spark, join(path, "trees"))
             self.trees.write().overwrite().save(join(path, "trees"))
         description = {"task": self.task.value, "fills": dict(self.fills), "fitted": is_fitted}
         write_json(spark, join(path, "model.json"), description)

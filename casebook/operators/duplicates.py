@@ -6,8 +6,10 @@ the shuffle as one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,20 @@ def count_duplicates(df: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("duplicates", F.col("total_rows") - F.col("distinct_keys"))
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One of the rows of each key, for tables and streams in which these rows are all alike.
+
+    Spark thins out a table's copies before it shuffles them, but not a stream's. There, each task
+    drops the copies that it sees together, so a flood of one row does not swamp one partition.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates([key])
+
+
 def _one_per_key(
     df: DataFrame, key: str, order: Sequence[str], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:

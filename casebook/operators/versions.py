@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.text import is_filled, names_where
-from casebook.operators.duplicates import first_per_key, last_per_key
+from casebook.operators.duplicates import drop_copies, first_per_key, last_per_key
 from casebook.operators.ordering import with_running_totals
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, ROW_ID
 from casebook.sources.scratch import pin
@@ -34,7 +34,7 @@ def without_withdrawals(updates: DataFrame) -> DataFrame:
 
 def without_redeliveries(updates: DataFrame) -> DataFrame:
     """Each update once. On a stream this remembers every delivery number, and nothing else."""
-    return updates.dropDuplicates([UPDATE_ID])
+    return drop_copies(updates, UPDATE_ID)
 
 
 def first_records(incidents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from posixpath import basename, dirname, join
+from posixpath import basename, dirname, join, split
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,6 +72,19 @@ def commit_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(path)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as an output that may be replaced; raise if it holds somebody else's files.
+
+    The mark lies beside the folder, where it outlasts both an overwrite and a crash.
+    """
+    parent, name = split(path.rstrip("/"))
+    mark = join(parent, ".casebook", name)
+    if not exists(spark, mark):
+        if list_names(spark, path):
+            raise FileExistsError(f"{path} was not written by casebook, so it is not replaced")
+        make_folder(spark, mark)
+
+
 class Progress:
     """A durable record of finished steps, which lets a stopped job carry on where it left off."""
 

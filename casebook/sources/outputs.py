@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casebook.concurrency import run_together
-from casebook.sources.folders import Progress, make_folder, write_json
+from casebook.sources.folders import Progress, claim, make_folder, write_json
 from casebook.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 
 def replace_folders(df: DataFrame, path: str, *by: str, file_format: str = "parquet") -> None:
-    """Replace everything at ``path`` by ``df``, in one folder per value of the ``by`` columns."""
+    """Replace the output at ``path`` by ``df``, in one folder per value of the ``by`` columns."""
+    claim(df.sparkSession, path)
     writer = df.write.format(file_format).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy(*by).save(path)
 

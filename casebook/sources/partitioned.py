@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructType
 from casebook.functions.dates import key_period
 from casebook.operators.joins import having_keys, lacking_keys
 from casebook.schema import EVENT_ID
-from casebook.sources.folders import Progress, list_names, make_folder
+from casebook.sources.folders import Progress, claim, list_names
 from casebook.sources.outputs import replace_folders
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -71,9 +71,8 @@ class PartitionedTable:
         """Start the table with ``rows``, or empty. A table that was started before is kept."""
 
         def write() -> None:
-            if rows is None:
-                make_folder(self.spark, self.path)
-            else:
+            claim(self.spark, self.path)
+            if rows is not None:
                 replace_folders(self.partitioning.arrange(rows), self.path, self.partitioning.name)
 
         self._progress.once("created", write)
@@ -137,7 +136,7 @@ class PartitionedTable:
             # A dynamic overwrite does not visit partitions for which it has no rows.
             folders = {f"{name}={value}" for value in touched}
             for emptied in folders.difference(list_names(self.spark, self._staging)):
-                replace_folders(staged.drop(name).limit(0), join(self.path, emptied))
+                staged.drop(name).limit(0).write.parquet(join(self.path, emptied), "overwrite")
 
         self._progress.once(f"{change_id}.published", overwrite)
 

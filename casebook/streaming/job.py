@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casebook.sources.outputs import Outputs
+from casebook.sources.scratch import on_one_machine
 from casebook.sources.tables import SCHEMAS
 
 # Keeps the first batch after a long stop to a size that is cheap to retry.
@@ -28,12 +29,16 @@ _SETTINGS_LOCK = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them as it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Each partition opens a store of its own, and streams do not merge small partitions.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -64,13 +69,22 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
         writer = self.writer().option("checkpointLocation", self.outputs.path("checkpoint"))
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _store_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Put a batch in its own folder of a table, which a retry replaces, and read it back.
+
+        The rows come back in the job's session. Unlike the stream's, it has adaptive execution.
+        """
+        folder = f"{table}/batch={batch_id}"
+        self.outputs.write(folder, rows)
+        return self.outputs.read(folder, rows.schema)
+
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet files of incident updates that arrive anywhere under a folder, as a stream."""

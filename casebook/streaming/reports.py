@@ -58,7 +58,7 @@ class YearlyTrend(StreamJob):
     def _seed(self, incidents: DataFrame) -> None:
         records = incidents.where(has_event_id()).select(ROW_ID, EVENT_ID, *_DATED_OUTCOME)
         first = as_unedited(first_per_key(convert_numbers(records), EVENT_ID, [ROW_ID]))
-        stored = self.outputs.write(f"placements/batch={_STARTING_BATCH}", _placements(first))
+        stored = self._store_batch("placements", _placements(first), _STARTING_BATCH)
         self._record(_tally(stored, 1), _STARTING_BATCH)
 
     def writer(self) -> DataStreamWriter:
@@ -67,7 +67,7 @@ class YearlyTrend(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Read only earlier batches and replace only this one's folders, so a retry is safe."""
-        arrived = self.outputs.write(f"placements/batch={batch_id}", newest_updates(batch))
+        arrived = self._store_batch("placements", newest_updates(batch), batch_id)
         earlier = self.outputs.read("placements", arrived.schema).where(F.col("batch") < batch_id)
         history = having_keys(earlier.drop("batch"), arrived.select(EVENT_ID))
         before = pin(last_per_key(history, EVENT_ID, VERSION_ORDER))
@@ -75,7 +75,7 @@ class YearlyTrend(StreamJob):
         self._record(_tally(after, 1).unionByName(_tally(before, -1)), batch_id)
 
     def _record(self, tallies: DataFrame, batch_id: int) -> None:
-        moves = self.outputs.write(f"moves/batch={batch_id}", _net(tallies))
+        moves = self._store_batch("moves", _net(tallies), batch_id)
         all_moves = self.outputs.read("moves", moves.schema)
         self.outputs.write("report", label_yearly_counts(_net(all_moves)))
 

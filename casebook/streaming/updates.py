@@ -19,7 +19,6 @@ from casebook.operators.versions import (
 )
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID
 from casebook.sources.partitioned import PartitionedTable
-from casebook.sources.scratch import pin
 from casebook.sources.tables import text_schema
 from casebook.streaming.job import StreamJob, read_feed
 
@@ -53,8 +52,8 @@ class ScoredUpdates(StreamJob):
         return without_redeliveries(table).writeStream.foreachBatch(self._score)
 
     def _score(self, table: DataFrame, batch_id: int) -> None:
-        scores = self.scorer.score(pin(table), UPDATE_ID, OUTCOME)
-        self.outputs.write(f"scores/batch={batch_id}", scores)
+        stored = self._store_batch("model_columns", table, batch_id)
+        self._store_batch("scores", self.scorer.score(stored, UPDATE_ID, OUTCOME), batch_id)
 
     def result(self) -> DataFrame:
         schema = f"{UPDATE_ID} bigint, {OUTCOME} bigint, score double"
@@ -82,9 +81,8 @@ class CurrentIncidents(StreamJob):
         return changed.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        # Every batch must be consumed for its state to be saved, also one that was applied before.
-        changed = pin(changed)
-        self._table().upsert(f"batch-{batch_id}", lambda: changed, without_withdrawals)
+        changes = self._store_batch("changes", changed, batch_id)
+        self._table().upsert(f"batch-{batch_id}", lambda: changes, without_withdrawals)
 
     def result(self) -> DataFrame:
         return self._table().read()

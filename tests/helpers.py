@@ -75,8 +75,9 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 def pairwise_auc(actual: Iterable[float], scores: Iterable[float]) -> float:
     """The area under the ROC curve, by comparing every positive with every negative."""
     actual, scores = np.array(list(actual)), np.array(list(scores))
-    margins = np.subtract.outer(scores[actual == 1], scores[actual == 0])
-    return float(np.sign(margins).mean() + 1) / 2
+    positives = scores[actual == 1]
+    margins = [np.sign(positives - negative).mean() for negative in scores[actual == 0]]
+    return float(np.mean(margins) + 1) / 2
 
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:

@@ -13,6 +13,7 @@ from casebook.catalog import JOBS
 from casebook.concurrency import run_together
 from casebook.plans.cleaning_sql import CLEAN_INCIDENTS, INCIDENT_DATES
 from casebook.sources.folders import Progress
+from casebook.sources.outputs import Outputs
 from casebook.sources.scratch import new_folder, pin, shared_folder
 from tests.helpers import assert_matches_sql
 
@@ -32,6 +33,15 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_files_that_others_wrote_are_never_replaced(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    spark.range(3).write.parquet(outputs.path("theirs"))
+    with pytest.raises(FileExistsError):
+        outputs.write("theirs", spark.range(1))
+    assert outputs.read("theirs").count() == 3
+    assert [outputs.write("ours", spark.range(n)).count() for n in (2, 1)] == [2, 1]
+
+
 def test_only_finished_steps_are_remembered(spark, tmp_path):
     with pytest.raises(ZeroDivisionError):
         Progress(spark, str(tmp_path)).once("step", lambda: 1 / 0)
@@ -62,5 +72,5 @@ def test_the_command_line_lists_every_job(capsys):
 )
 def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path, name, sql, folders):
     cli.main(["run", name, odd_dir, str(tmp_path)])
-    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == folders
+    assert {path.name for path in tmp_path.glob("[!.]*/")} == folders
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql, odd_dir)

@@ -13,7 +13,7 @@ from casebook.streaming.ingest import CsvIngest
 from casebook.streaming.reports import DailyQuality, YearlyTrend
 from casebook.streaming.updates import CleanUpdates, CurrentIncidents
 from tests.helpers import assert_matches_sql, assert_rows, crash_in
-from tests.tables import csv_bytes, frame, incident, odd_tables, update, write_file
+from tests.tables import csv_bytes, frame, incident, odd_tables, update, write_file, write_tables
 
 
 @pytest.fixture
@@ -63,6 +63,15 @@ def test_shuffled_overlapping_deliveries_and_a_crash(
     assert_matches_sql(new_job().result(), sql, data_dir)
 
 
+def test_a_flood_of_redeliveries_is_thinned_out_before_it_meets_the_state(spark, folders, deliver):
+    deliver([update(1, 1)] * 5000 + [update(2, 2)])
+    job = CleanUpdates(spark, *folders)
+    stream = job.start(availableNow=True)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert_rows(job.result().select("update_id"), [(1,), (2,)])
+
+
 def test_a_late_old_version_does_not_revive_a_withdrawn_incident(spark, folders, deliver):
     job = CurrentIncidents(spark, *folders)
     history = [
