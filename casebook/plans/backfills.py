@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casebook.plans.inputs import read_clean, read_updates
 from casebook.plans.modelling import save_outcome_model
-from casebook.sources.folders import Progress
 from casebook.sources.outputs import Outputs, replace_table
 from casebook.sources.replay import archived_files, arrival_cuts, arrived_between, unpack_files
 from casebook.sources.tables import read_incidents
@@ -36,11 +35,11 @@ def _replay(
     outputs: Outputs,
 ) -> DataFrame:
     """Deliver each part of the archive once, letting the job catch up after every part."""
-    source_dir, progress = outputs.path("arrivals"), Progress(outputs.spark, outputs.path("replay"))
+    source_dir = outputs.path("arrivals")
     job = make_job(outputs.spark, source_dir, outputs.root)
-    cuts = progress.once("cuts", partial(arrival_cuts, archive, arrived_at, N_PARTS))
+    cuts = outputs.progress.once("cuts", partial(arrival_cuts, archive, arrived_at, N_PARTS))
     for number, part in enumerate(arrived_between(archive, arrived_at, cuts)):
-        progress.once(f"part-{number}", partial(deliver, part, source_dir, number))
+        outputs.progress.once(f"part-{number}", partial(deliver, part, source_dir, number))
         job.catch_up()
     return job.result()
 
@@ -109,5 +108,5 @@ def stream_score_updates(
     """
     outputs = Outputs.for_job(spark, "stream_score_updates", output_dir)
     train = partial(save_outcome_model, read_clean(spark, data_dir), outputs)
-    model_dir = Progress(spark, outputs.path("progress")).once("model", train)
+    model_dir = outputs.progress.once("model", train)
     return _replay_updates(data_dir, partial(ScoredUpdates, model_dir=model_dir), outputs)

@@ -19,7 +19,6 @@ from casebook.operators.dictionaries import (
 from casebook.operators.versions import UPDATE_ID, without_redeliveries, without_withdrawals
 from casebook.plans.inputs import feed_state, read_clean, read_updates
 from casebook.schema import ROW_ID, TEXT_COLUMNS
-from casebook.sources.folders import Progress
 from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import facts_with
 from casebook.warehouse.star import read_exported
@@ -43,17 +42,16 @@ def extend_dictionaries(
     Stored editions are never written again, so codes that models rely on cannot change. An
     edition counts only once it is complete, so one that was cut short leaves no gap.
     """
-    progress = Progress(outputs.spark, outputs.path("editions"))
     schema = "column_name string, category string, code bigint, edition string"
 
     def stored() -> DataFrame:
-        complete = F.col("edition").isin(sorted(progress.finished()))
+        complete = F.col("edition").isin(sorted(outputs.progress.finished()))
         return outputs.read("dictionaries", schema).where(complete)
 
     def append() -> None:
         outputs.write(f"dictionaries/edition={edition}", new_entries(stored(), df, names))
 
-    progress.once(edition, append)
+    outputs.progress.once(edition, append)
     return stored()
 
 

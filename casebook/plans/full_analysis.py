@@ -23,11 +23,10 @@ from casebook.plans.correlation import store_correlations
 from casebook.plans.ingest import load_csv_folder
 from casebook.plans.reports import top_countries, top_groups
 from casebook.schema import DETAIL_COLUMNS, EVENT_ID, ROW_ID
-from casebook.sources.folders import Progress
 from casebook.sources.landing import LOADED, QUARANTINED, SOURCE_COLUMNS, Intake, fingerprint
 from casebook.sources.outputs import Outputs
-from casebook.sources.replay import unpack_archive
-from casebook.sources.tables import literal_table
+from casebook.sources.replay import archived_files, unpack_files
+from casebook.sources.tables import literal_table, table_path
 from casebook.warehouse.analytic import flatten
 from casebook.warehouse.refresh import Refresh
 from casebook.warehouse.star import FACTS
@@ -62,7 +61,6 @@ class Analysis:
         self.recipes = dict(zip(MODEL_STAGES, recipes, strict=True))
         self.outputs = Outputs(spark, output_dir).section(f"input-{fingerprint(spark, input_dir)}")
         self.warehouse = Warehouse(spark, self.outputs.path("warehouse"))
-        self._progress = Progress(spark, self.outputs.path("progress"))
 
     def run(self) -> DataFrame:
         """Finish all stages, and return the rows or the held-out metric of each."""
@@ -86,7 +84,7 @@ class Analysis:
 
     def _stage(self, name: str, work: Callable[[], Any]) -> Any:
         try:
-            return self._progress.once(name, work)
+            return self.outputs.progress.once(name, work)
         except Exception as error:
             raise StageError(f"The {name} stage failed: {error}") from error
 
@@ -150,4 +148,7 @@ def run_full_analysis(
 ) -> DataFrame:
     """Take the delivered CSV files through checks, reports, warehouse, correlations and models."""
     outputs = Outputs.for_job(spark, "run_full_analysis", output_dir)
-    return Analysis(spark, unpack_archive(spark, data_dir, ".csv"), outputs.root).run()
+    # The archive is unpacked only once, so that a restart finds the same files.
+    landing = f"landing-{fingerprint(spark, table_path(data_dir, 'incident_files'))}"
+    unpack = partial(unpack_files, archived_files(spark, data_dir, ".csv"), outputs.path(landing))
+    return Analysis(spark, outputs.progress.once(landing, unpack), outputs.root).run()

@@ -128,13 +128,12 @@ def read_chunks(
 
     In files above ``max_whole_file_bytes``, a record may span up to ``lines_per_piece`` lines.
     """
+    named = F.lit(True) if only is None else F.col("_metadata.file_name").isin(list(only))
 
     def scan(whole: bool) -> DataFrame:
         files = spark.read.text(folder, wholetext=whole, lineSep="\n", pathGlobFilter=CSV_FILES)
         # Conditions on file metadata prune the listing, so each file is opened by one scan only.
-        wanted = (F.col("_metadata.file_size") <= max_whole_file_bytes) == whole
-        if only is not None:
-            wanted &= F.col("_metadata.file_name").isin(list(only))
+        wanted = named & ((F.col("_metadata.file_size") <= max_whole_file_bytes) == whole)
         split = F.col("_metadata.file_block_start").alias("split")
         return files.where(wanted).select("_metadata.file_name", split, "value")
 

@@ -97,6 +97,10 @@ class Progress:
         names = list_names(self.spark, self.folder)
         return {name.removesuffix(".json") for name in names if name.endswith(".json")}
 
+    def is_finished(self, step: str) -> bool:
+        """Whether one step is on record as finished."""
+        return exists(self.spark, self._record(step))
+
     def result(self, step: str) -> Any:
         """What a finished step returned."""
         return read_json(self.spark, self._record(step))
@@ -106,7 +110,7 @@ class Progress:
 
         Work that is cut short is done again from its start, so it must replace its own output.
         """
-        if exists(self.spark, self._record(step)):
+        if self.is_finished(step):
             return self.result(step)
         result = work()
         commit_json(self.spark, self._record(step), result)

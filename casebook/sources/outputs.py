@@ -32,11 +32,12 @@ def replace_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
 
 
 class Outputs:
-    """The output folder of one job: named Parquet tables and small JSON reports."""
+    """The output folder of one job: named Parquet tables, small JSON reports, its progress."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.progress = Progress(spark, self.path("progress"))
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> Outputs:
@@ -66,8 +67,7 @@ class Outputs:
 
     def write_once(self, name: str, df: DataFrame) -> DataFrame:
         """Like :meth:`write`, but a table that an earlier run has finished is kept."""
-        progress = Progress(self.spark, self.path(join("progress", name)))
-        progress.once("written", partial(replace_folders, df, self.path(name)))
+        self.progress.once(name, partial(replace_folders, df, self.path(name)))
         return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

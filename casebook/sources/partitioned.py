@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import join
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import LongType, StructType
 from casebook.functions.dates import key_period
 from casebook.operators.joins import having_keys, lacking_keys
 from casebook.schema import EVENT_ID
-from casebook.sources.folders import Progress, claim, list_names
+from casebook.sources.folders import Progress, claim, commit_json, exists, list_names, read_json
 from casebook.sources.outputs import replace_folders
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -44,6 +45,11 @@ BY_KEY_PERIOD = Partitioning("period", EVENT_ID, key_period)
 BY_YEAR = Partitioning("iyear", "iyear")
 
 
+class _Change(NamedTuple):
+    id: str
+    touched: list[int]
+
+
 class PartitionedTable:
     """A table with one row per ``key``, changed by one writer at a time.
 
@@ -65,6 +71,7 @@ class PartitionedTable:
         self.partitioning = partitioning
         self.key = key
         self._staging = join(path, "_changes", "staged")
+        self._staged_change = join(self._staging, "_change.json")
         self._progress = Progress(spark, join(path, "_changes", "progress"))
 
     def create(self, rows: DataFrame | None = None) -> PartitionedTable:
@@ -80,18 +87,14 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows. A change that was interrupted is seen whole, through its staged copy."""
-        rows = self._stored()
-        for change_id in self._interrupted():
-            untouched = rows.where(~self._is_in(self._progress.result(f"{change_id}.staged")))
-            rows = untouched.unionByName(self._staged())
-        return rows.select(*self.schema.names)
+        return self._current().select(*self.schema.names)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of just those partitions that can hold one of ``keys``."""
-        if self.partitioning.source != self.key or self._interrupted():
+        if self.partitioning.source != self.key:
             return self.read()
         nearby = self._is_in(self.partitioning.values(keys))
-        return self._stored().where(nearby).select(*self.schema.names)
+        return self._current().where(nearby).select(*self.schema.names)
 
     def upsert(
         self, change_id: str, changes: Callable[[], DataFrame], new_rows: Transform = lambda df: df
@@ -102,58 +105,55 @@ class PartitionedTable:
         The rows with these keys are removed and ``new_rows(changes)`` are put in, so leaving a
         key out of them deletes it.
         """
-        for interrupted in self._interrupted():
+        if interrupted := self._interrupted():
             self._publish(interrupted)
-        touched = self._progress.once(
-            f"{change_id}.staged", lambda: self._stage(changes(), new_rows)
-        )
-        self._publish(change_id)
-        return touched
-
-    def _stage(self, changes: DataFrame, new_rows: Transform) -> list[int]:
-        partitioning, keys, stored = self.partitioning, changes.select(self.key), self._stored()
+        if not self._progress.is_finished(change_id):
+            self._publish(self._stage(change_id, changes(), new_rows))
+        return self._progress.result(change_id)
+
+    def _stage(self, change_id: str, changes: DataFrame, new_rows: Transform) -> _Change:
+        partitioning, keys, stored = self.partitioning, changes.select(self.key), self._current()
         arriving = new_rows(changes).select(*self.schema.names)
         if partitioning.source == self.key:
-            touched = partitioning.values(keys)
+            affected = keys
         else:
-            leaving = having_keys(stored, keys).select(*self.schema.names)
-            touched = partitioning.values(leaving.union(arriving))
-        if touched:
-            # The rows that stay are grouped by partition already, so only the new ones are moved.
-            staying = lacking_keys(stored.where(self._is_in(touched)), keys)
-            rows = staying.unionByName(partitioning.arrange(arriving))
-            replace_folders(rows, self._staging, partitioning.name)
-        return touched
-
-    def _publish(self, change_id: str) -> None:
-        def overwrite() -> None:
-            touched, name = self._progress.result(f"{change_id}.staged"), self.partitioning.name
-            if not touched:
-                return
-            staged = self._staged()
+            affected = having_keys(stored, keys).select(*self.schema.names).union(arriving)
+        change = _Change(change_id, partitioning.values(affected))
+        # The rows that stay are grouped by partition already, so only the new ones are moved.
+        staying = lacking_keys(stored.where(self._is_in(change.touched)), keys)
+        rows = staying.unionByName(partitioning.arrange(arriving))
+        replace_folders(rows, self._staging, partitioning.name)
+        commit_json(self.spark, self._staged_change, change)
+        return change
+
+    def _publish(self, change: _Change) -> None:
+        def overwrite() -> list[int]:
+            staged, name = self._partitions(self._staging), self.partitioning.name
             writer = staged.write.partitionBy(name).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path)
+            writer.parquet(self.path, "overwrite")
             # A dynamic overwrite does not visit partitions for which it has no rows.
-            folders = {f"{name}={value}" for value in touched}
+            folders = {f"{name}={value}" for value in change.touched}
             for emptied in folders.difference(list_names(self.spark, self._staging)):
                 staged.drop(name).limit(0).write.parquet(join(self.path, emptied), "overwrite")
+            return change.touched
 
-        self._progress.once(f"{change_id}.published", overwrite)
+        self._progress.once(change.id, overwrite)
 
-    def _interrupted(self) -> list[str]:
-        steps = self._progress.finished()
-        staged = (step.removesuffix(".staged") for step in steps if step.endswith(".staged"))
-        return [change_id for change_id in staged if f"{change_id}.published" not in steps]
+    def _interrupted(self) -> _Change | None:
+        if not exists(self.spark, self._staged_change):
+            return None
+        change = _Change(*read_json(self.spark, self._staged_change))
+        return None if self._progress.is_finished(change.id) else change
+
+    def _current(self) -> DataFrame:
+        rows = self._partitions(self.path)
+        if change := self._interrupted():
+            return rows.where(~self._is_in(change.touched)).union(self._partitions(self._staging))
+        return rows
 
     def _is_in(self, partitions: Sequence[int]) -> Column:
         return F.col(self.partitioning.name).isin(list(partitions))
 
-    def _staged(self) -> DataFrame:
-        return self._partitions(self._staging)
-
-    def _stored(self) -> DataFrame:
-        return self._partitions(self.path)
-
     def _partitions(self, path: str) -> DataFrame:
         name = self.partitioning.name
         in_files = StructType([field for field in self.schema if field.name != name])

@@ -29,12 +29,14 @@ _SETTINGS_LOCK = Lock()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    settings = dict(_STATE_SETTINGS)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream copies them as it starts."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # By default, Spark starts a task per new file just to look up its size.
+    settings = _STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if on_one_machine(spark):
         # Each partition opens a store of its own, and streams do not merge small partitions.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = cores
     with _SETTINGS_LOCK:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
@@ -69,7 +71,7 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
         writer = self.writer().option("checkpointLocation", self.outputs.path("checkpoint"))
-        with _state_settings(self.spark):
+        with _stream_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

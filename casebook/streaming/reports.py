@@ -22,7 +22,6 @@ from casebook.operators.versions import (
     without_redeliveries,
 )
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, ROW_ID
-from casebook.sources.folders import Progress
 from casebook.sources.scratch import pin
 from casebook.streaming.job import StreamJob, read_feed
 
@@ -53,7 +52,7 @@ class YearlyTrend(StreamJob):
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str, incidents: DataFrame):
         super().__init__(spark, source_dir, output_dir)
-        Progress(spark, self.outputs.path("progress")).once("start", lambda: self._seed(incidents))
+        self.outputs.progress.once("start", lambda: self._seed(incidents))
 
     def _seed(self, incidents: DataFrame) -> None:
         records = incidents.where(has_event_id()).select(ROW_ID, EVENT_ID, *_DATED_OUTCOME)
@@ -126,7 +125,7 @@ class DailyQuality(StreamJob):
         return self._days().writeStream.outputMode("complete").foreachBatch(self._store)
 
     def _store(self, days: DataFrame, batch_id: int) -> None:
-        self.outputs.write("daily_quality", days.hint("rebalance"))
+        self.outputs.write("daily_quality", days)
 
     def result(self) -> DataFrame:
         return self.outputs.read("daily_quality", self._days().schema)

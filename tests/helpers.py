@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -98,15 +98,13 @@ def data_files(folder: Path) -> dict[Path, int]:
 
 
 @contextmanager
-def crash_in(owner: object, name: str, when: Callable[..., bool] = lambda *args: True) -> Iterator:
+def crash_in(owner: object, name: str) -> Iterator[None]:
     """Expect the enclosed job to fail, as a function raises right after it has done its work."""
     function = getattr(owner, name)
 
     def crashing(*args, **kwargs):
-        result = function(*args, **kwargs)
-        if when(*args):
-            raise RuntimeError("simulated crash")
-        return result
+        function(*args, **kwargs)
+        raise RuntimeError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(owner, name, crashing)

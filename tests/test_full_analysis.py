@@ -59,7 +59,8 @@ def test_an_analysis_stops_on_an_error_and_restarts_without_repeating_work(spark
     assert_matches_sql(countries, TOP_COUNTRIES_BY_OUTCOME, same_records)
 
 
-def test_no_files_give_zero_rows_and_no_metrics(spark, empty_dir):
-    summary = figures(full_analysis.run_full_analysis(spark, empty_dir))
+def test_no_files_give_zero_rows_and_no_metrics(spark, empty_dir, tmp_path):
+    summary = figures(full_analysis.run_full_analysis(spark, empty_dir, str(tmp_path)))
+    assert figures(full_analysis.run_full_analysis(spark, empty_dir, str(tmp_path))) == summary
     assert [summary.pop(stage) for stage in ("correlation", *MODEL_STAGES)] == [55, *[None] * 3]
     assert list(summary.values()) == [0] * 7

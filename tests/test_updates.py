@@ -10,7 +10,7 @@ from casebook.sources import partitioned
 from casebook.sources.partitioned import PartitionedTable
 from casebook.sources.tables import read_incidents
 from tests.helpers import assert_matches_sql, assert_rows, crash_in, data_files, query
-from tests.tables import incident, update, write_tables
+from tests.tables import frame, incident, update, write_tables
 
 
 def test_batches_may_come_in_any_order_and_more_than_once(spark, odd_dir, tmp_path):
@@ -37,6 +37,19 @@ def test_a_crashed_rewrite_is_finished_by_the_next_run(spark, odd_dir, tmp_path,
     assert_matches_sql(years, updates_sql.REWRITE_CHANGED_YEARS, odd_dir)
 
 
+def test_an_interrupted_change_is_read_whole_and_finished_before_the_next(spark, tmp_path):
+    def apply(change_id, *feed):
+        updates.apply_updates(table, frame(spark, "incident_updates", list(feed)), change_id)
+
+    records = frame(spark, "incidents", [incident(number) for number in range(3)])
+    table = updates.start_incident_table(records, str(tmp_path))
+    with crash_in(PartitionedTable, "_stage"):
+        apply("first", update(1, 0, city="Lima"), update(2, 1, withdrawn=True))
+    assert_rows(updates.live_incidents(table).select("city"), [("Lima",), ("x",)])
+    apply("second", update(3, 2, city="Quito"))
+    assert_rows(updates.live_incidents(table).select("city"), [("Lima",), ("Quito",)])
+
+
 def test_only_touched_years_are_rewritten_and_emptied_ones_are_cleared(spark, tmp_path):
     def rewrite(feed):
         records = [incident(number) for number in range(4)]
