@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,24 @@ from casebook.session import build_session
 from casebook.sources.outputs import Outputs
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casebook", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting, such as spark.driver.memory=8g",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job on a folder of tables")
@@ -34,12 +50,12 @@ def _headline(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "")
 
 
-def _list_jobs() -> None:
-    width = max(map(len, JOBS))
+def _job_list() -> str:
+    width, lines = max(map(len, JOBS)), []
     for module in MODULES:
-        print(f"\n{_headline(module)}")
-        for name, job in jobs_of(module).items():
-            print(f"  {name:{width}}  {_headline(job)}")
+        lines.append(f"\n{_headline(module)}\n")
+        lines += [f"  {name:{width}}  {_headline(job)}\n" for name, job in jobs_of(module).items()]
+    return "".join(lines)
 
 
 def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
@@ -53,11 +69,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv`` and show the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        _list_jobs()
+        sys.stdout.write(_job_list())
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("casebook").setLevel(logging.INFO)
-    spark = build_session(args.local_cores)
+    spark = build_session(args.local_cores, dict(args.conf))
     if args.command == "analyse":
         Analysis(spark, args.input_dir, args.output_dir).run().show()
     else:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.concurrency import run_together
@@ -26,7 +26,6 @@ from casebook.operators.regression import regression_summary
 from casebook.operators.sampling import TEST, TRAIN, incident_key, split_label
 from casebook.schema import EVENT_ID, ROW_ID
 from casebook.sources.outputs import Outputs
-from casebook.sources.tables import literal_table
 
 # The predictor ``eventid`` is a number. This column keeps the text that it was read from.
 EVENT_TEXT = "eventid_text"
@@ -46,8 +45,8 @@ class Trial:
     predictions: DataFrame
 
 
-def importance_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
-    """The predictors of each named model, ranked, and scaled so that the strongest has 1."""
+def store_importances(models: Mapping[str, Model], outputs: Outputs) -> DataFrame:
+    """Write the predictors of each named model, ranked, and scaled so that the strongest has 1."""
     rows = []
     for model_name, model in models.items():
         shares = model.importances()
@@ -57,7 +56,7 @@ def importance_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFr
             share = shares[predictor]
             rows.append((model_name, predictor, share, share / largest, rank))
     schema = "model_name string, predictor string, importance double, scaled double, rank bigint"
-    return literal_table(spark, rows, schema)
+    return outputs.write_rows("importances", rows, schema)
 
 
 def _evaluate_estimates(held_out: DataFrame, outputs: Outputs) -> dict[str, Any]:
@@ -137,16 +136,11 @@ class Experiment:
         rows = scored.unionByName(recipe.labelled(self.side(TRAIN)), allowMissingColumns=True)
         if recipe.task is Task.CLASS:
             rows = self._with_class_names(rows, recipe.target)
-        stored = outputs.write_all(
-            {
-                "predictions": rows.drop(*recipe.predictors),
-                "importances": importance_table(outputs.spark, {recipe.name: model}),
-            }
-        )
-        held_out = stored["predictions"].where(F.col("split") == TEST)
-        metrics = _EVALUATIONS[recipe.task](held_out, outputs)
+        predictions = outputs.write("predictions", rows.drop(*recipe.predictors))
+        store_importances({recipe.name: model}, outputs)
+        metrics = _EVALUATIONS[recipe.task](predictions.where(F.col("split") == TEST), outputs)
         outputs.report("metrics", **metrics)
-        return Trial(model, metrics, stored["predictions"])
+        return Trial(model, metrics, predictions)
 
     def _with_class_names(self, rows: DataFrame, target: str) -> DataFrame:
         names = ["actual", "predicted"]

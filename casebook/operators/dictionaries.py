@@ -43,9 +43,10 @@ def fit_dictionaries(df: DataFrame, names: Sequence[str] | None = None) -> DataF
 def new_entries(dictionaries: DataFrame, df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Entries for the values of ``df`` that have no code yet, continuing each column's codes."""
     unseen = _categories(df, names).join(dictionaries, ["column_name", "category"], "left_anti")
+    # One row per column, so it is safe to broadcast.
     next_codes = dictionaries.groupBy("column_name").agg((F.max("code") + 1).alias("next_code"))
     code = F.col("code") + F.coalesce("next_code", F.lit(0))
-    entries = _numbered(unseen).join(next_codes, "column_name", "left")
+    entries = _numbered(unseen).join(F.broadcast(next_codes), "column_name", "left")
     return entries.select("column_name", "category", code.alias("code"))
 
 

@@ -1,4 +1,7 @@
-"""Hotspots: chains of touching map cells in which incidents recur."""
+"""Hotspots: chains of touching map cells in which incidents recur.
+
+Incidents are counted per cell first. Everything after that is bounded by the size of the map.
+"""
 
 from __future__ import annotations
 

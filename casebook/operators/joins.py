@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +40,19 @@ class Lookup:
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join each lookup to ``rows``, in order. The result is that of plain left joins."""
-    small = _fit_in_broadcast(rows.sparkSession, [lookup.table for lookup in lookups])
-    shuffled = [lookup for lookup, fits in zip(lookups, small) if not fits]
-    dominant = iter(_dominant_values(rows, [_key_hash(lookup) for lookup in shuffled]))
-    for lookup, fits in zip(lookups, small):
-        if fits:
-            rows = rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
-        else:
-            rows = _salted_join(rows, lookup, next(dominant))
-    return rows
+    """Left-join each lookup to ``rows``. The rows that result are those of plain left joins.
+
+    Small lookups that swap text for numbers are joined before the shuffles and those that bring
+    in text after them, so that the rows travel at their narrowest.
+    """
+    fits = _fit_in_broadcast(rows.sparkSession, [lookup.table for lookup in lookups])
+    small = [lookup for lookup, is_small in zip(lookups, fits) if is_small]
+    large = [lookup for lookup, is_small in zip(lookups, fits) if not is_small]
+    dominant = _dominant_values(rows, [_key_hash(lookup) for lookup in large])
+    rows = reduce(_broadcast_join, filterfalse(_brings_text, small), rows)
+    for lookup, hashes in zip(large, dominant):
+        rows = _salted_join(rows, lookup, hashes)
+    return reduce(_broadcast_join, filter(_brings_text, small), rows)
 
 
 def with_membership(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
@@ -73,13 +77,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
+def _variable_width(table: DataFrame) -> list[str]:
+    fixed_width = (NumericType, BooleanType, DateType)
+    return [field.name for field in table.schema if not isinstance(field.dataType, fixed_width)]
+
+
+def _brings_text(lookup: Lookup) -> bool:
+    return any(name not in lookup.on for name in _variable_width(lookup.table))
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    variable = [
-        F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-        for field in table.schema
-        if not isinstance(field.dataType, (NumericType, BooleanType, DateType))
-    ]
-    return sum(variable, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
+    texts = (column(name).cast("string") for name in _variable_width(table))
+    return F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * (len(table.columns) + 1)
 
 
 def _fit_in_broadcast(spark: SparkSession, tables: Sequence[DataFrame]) -> list[bool]:
@@ -110,6 +119,10 @@ def _dominant_values(df: DataFrame, keys: Sequence[Column]) -> list[list]:
     return [[value for value, count in counts if count >= enough] for counts in frequent]
 
 
+def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    return rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, dominant_hashes: Sequence[int]) -> DataFrame:
     """Shuffle join in which each side's dominant keys are spread, and copied on the other side."""
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

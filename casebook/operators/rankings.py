@@ -27,7 +27,8 @@ def top_by_outcome(df: DataFrame, key: str, top_n: int, exclude: str | None = No
     totals = counts.groupBy(key).agg(F.sum("n").alias("total"))
     leaders = top_ranked(totals, [-F.col("total"), F.col(key)], top_n)
     outcome = outcome_label(F.col("success")).alias("outcome")
-    return counts.join(F.broadcast(leaders), key).select("rank", key, "success", outcome, "n")
+    report = counts.join(F.broadcast(leaders), key).select("rank", key, "success", outcome, "n")
+    return report.orderBy("rank", F.desc("success"))
 
 
 def shares(df: DataFrame, key: str) -> DataFrame:

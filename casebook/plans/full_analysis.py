@@ -26,7 +26,7 @@ from casebook.schema import DETAIL_COLUMNS, EVENT_ID, ROW_ID
 from casebook.sources.landing import LOADED, QUARANTINED, SOURCE_COLUMNS, Intake, fingerprint
 from casebook.sources.outputs import Outputs
 from casebook.sources.replay import archived_files, unpack_files
-from casebook.sources.tables import literal_table, table_path
+from casebook.sources.tables import table_path
 from casebook.warehouse.analytic import flatten
 from casebook.warehouse.refresh import Refresh
 from casebook.warehouse.star import FACTS
@@ -79,8 +79,7 @@ class Analysis:
         counts["correlation"] = metrics.pop("correlation")
         rows = [(stage, n, None) for stage, n in counts.items()]
         rows += [(stage, None, metric) for stage, metric in metrics.items()]
-        summary = literal_table(self.spark, rows, "stage string, n_rows bigint, metric double")
-        return self.outputs.write("summary", summary)
+        return self.outputs.write_rows("summary", rows, "stage string, n_rows long, metric double")
 
     def _stage(self, name: str, work: Callable[[], Any]) -> Any:
         try:

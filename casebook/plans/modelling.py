@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.models import recipes
-from casebook.models.experiment import EVENT_TEXT, SPLIT_KEY, Experiment, importance_table
+from casebook.models.experiment import EVENT_TEXT, SPLIT_KEY, Experiment, store_importances
 from casebook.models.features import OUTCOME, TARGET_TYPE, from_warehouse
 from casebook.models.recipes import Recipe
 from casebook.models.scoring import Scorer
 from casebook.models.selection import (
+    Step,
     eliminate_predictors,
     held_out_auc,
     out_of_fold_scores,
@@ -35,7 +36,6 @@ from casebook.operators.sampling import (
 from casebook.plans.inputs import read_clean
 from casebook.schema import EVENT_ID, ROW_ID
 from casebook.sources.outputs import Outputs
-from casebook.sources.tables import literal_table
 from casebook.warehouse.star import read_exported
 
 # One training row in this many validates the choice of predictors.
@@ -128,8 +128,7 @@ def variable_importance(
 ) -> DataFrame:
     """The ten predictors, ranked by their importance in each of the three standard models."""
     experiment = _experiment(spark, data_dir, "variable_importance", output_dir)
-    models = experiment.fit_all(recipes.STANDARD_RECIPES)
-    return experiment.outputs.write("importances", importance_table(spark, models))
+    return store_importances(experiment.fit_all(recipes.STANDARD_RECIPES), experiment.outputs)
 
 
 def save_outcome_model(
@@ -194,15 +193,17 @@ def select_predictors(
     steps = eliminate_predictors(
         recipes.SUCCESS_FOREST, training.where(~validates), training.where(validates)
     )
-    selected = max(number for number, step in enumerate(steps) if step.accepted)
-    test_areas = {n: held_out_auc(steps[n].recipe, steps[n].model, testing) for n in {0, selected}}
-    rows = [
-        (n, s.dropped, s.reason, list(s.recipe.predictors), s.auc, s.accepted, test_areas.get(n))
-        for n, s in enumerate(steps)
-    ]
+    selected = next(step for step in reversed(steps) if step.accepted)
+
+    def row(number: int, step: Step) -> tuple:
+        is_compared = number == 0 or step is selected
+        test_auc = held_out_auc(step.recipe, step.model, testing) if is_compared else None
+        change = step.dropped, step.reason, list(step.recipe.predictors)
+        return number, *change, step.auc, step.accepted, step is selected, test_auc
+
     schema = (
         "step bigint, dropped string, reason string, predictors array<string>, "
-        "validation_auc double, accepted boolean, test_auc double"
+        "validation_auc double, accepted boolean, selected boolean, test_auc double"
     )
-    history = literal_table(spark, rows, schema).withColumn("selected", F.col("step") == selected)
-    return experiment.outputs.write("selection", history)
+    rows = [row(number, step) for number, step in enumerate(steps)]
+    return experiment.outputs.write_rows("selection", rows, schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from posixpath import join
 from typing import Any
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from casebook.concurrency import run_together
 from casebook.sources.folders import Progress, claim, make_folder, write_json
 from casebook.sources.scratch import new_folder
+from casebook.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,10 @@ class Outputs:
         """Replace a table, in one folder per value of ``by``, and return the stored rows."""
         return replace_table(df, self.path(name), by)
 
+    def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> DataFrame:
+        """Replace a table by a handful of rows, in one file so that they keep their order."""
+        return self.write(name, literal_table(self.spark, rows, schema).coalesce(1))
+
     def write_once(self, name: str, df: DataFrame) -> DataFrame:
         """Like :meth:`write`, but a table that an earlier run has finished is kept."""
         self.progress.once(name, partial(replace_folders, df, self.path(name)))
@@ -77,5 +82,5 @@ class Outputs:
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them in ``<name>.json``."""
-        log.info("%s: %s", name, figures)
+        log.info("%s: %s", self.path(name), figures)
         write_json(self.spark, self.path(f"{name}.json"), figures)

@@ -15,12 +15,14 @@ from tests.tables import odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        # Each task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
     }
-    session = build_session(os.cpu_count(), settings)
+    session = build_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.models import recipes
-from casebook.models.experiment import SPLIT_KEY, Experiment, importance_table
+from casebook.models.experiment import SPLIT_KEY, Experiment, store_importances
 from casebook.models.features import from_incidents
 from casebook.models.scoring import Scorer
 from casebook.models.selection import eliminate_predictors, next_to_drop, out_of_fold_scores
@@ -80,7 +80,8 @@ def test_one_class_or_none_gives_a_model_without_splits(
     spark, experiment, tmp_path, recipe, training_rows
 ):
     model = fit(recipe, experiment.encoded.where(training_rows))
-    assert importance_table(spark, {"m": model}).where("importance + scaled = 0").count() == 10
+    importances = store_importances({"m": model}, Outputs(spark, str(tmp_path)))
+    assert importances.where("importance + scaled = 0").count() == 10
     model.save(spark, str(tmp_path))
     scores = model.load(spark, str(tmp_path)).predict(experiment.encoded).toPandas().predicted
     assert scores.nunique() == 1 and scores.between(0, 1).all()

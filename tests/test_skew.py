@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,25 @@ def test_running_totals_equal_window_sums(grouped):
     assert largest_task(totals) < N_ROWS / 4
 
 
+def failing_once(df):
+    """The same rows, from tasks that die on their first attempt after passing some of them on."""
+
+    def interrupt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("simulated loss of an executor")
+
+    return df.mapInArrow(interrupt, df.schema)
+
+
+def test_retried_tasks_lose_and_repeat_nothing(cluster, skewed):
+    table = cluster.range(4000).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    joined = attach(failing_once(skewed), Lookup(table, ["key"]))
+    numbered = failing_once(with_positions(failing_once(joined), ["id"], "position"))
+    assert_rows(numbered, skewed.join(table, "key", "left").withColumn("position", F.col("id")))
+
+
 def test_components_equal_a_plain_search(spark):
     random = Random(3)
     chain = random.sample(range(1000, 1200), 200)
