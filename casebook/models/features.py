@@ -13,17 +13,12 @@ from casebook.operators.dictionaries import encode, fit_dictionaries
 from casebook.schema import DETAIL_COLUMNS, EVENT_ID, MEASURES
 from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import flatten
-from casebook.warehouse.star import DIMENSIONS, INCIDENT_NAMES, Star
+from casebook.warehouse.star import ATTRIBUTES, INCIDENT_NAMES, Star
 
 OUTCOME = "success"
 TARGET_TYPE = "targtype1_txt"
 
-MODEL_ATTRIBUTES = [
-    name
-    for dimension in DIMENSIONS
-    for name in dimension.attributes
-    if INCIDENT_NAMES.get(name, name) not in DETAIL_COLUMNS
-]
+MODEL_ATTRIBUTES = tuple(c for c in ATTRIBUTES if INCIDENT_NAMES.get(c, c) not in DETAIL_COLUMNS)
 MODEL_COLUMNS = (EVENT_ID, *MEASURES, *MODEL_ATTRIBUTES)
 CODED_COLUMNS = tuple(name for name in MODEL_ATTRIBUTES if name != "suicide")
 PREDICTORS = tuple(name for name in MODEL_COLUMNS if name not in (OUTCOME, TARGET_TYPE))

@@ -53,9 +53,8 @@ def connect_cells(cells: DataFrame) -> DataFrame:
     links = strips.join(reach, ["cell_y", "cell_x"]).select("strip", "southern_strip")
     roots = component_roots(links).withColumnRenamed("node", "strip")
     hotspot = F.coalesce("root", "strip")
-    placed = strips.join(roots, "strip", "left").select(
-        *cells.columns, hotspot["y"].alias("hotspot_y"), hotspot["x"].alias("hotspot_x")
-    )
+    corner = hotspot["y"].alias("hotspot_y"), hotspot["x"].alias("hotspot_x")
+    placed = pin(strips.join(roots, "strip", "left").select(*cells.columns, *corner))
     name = ["hotspot_y", "hotspot_x"]
     totals = placed.groupBy(*name).agg(
         F.count("*").alias("hotspot_cells"), F.sum("n").alias("hotspot_rows")

@@ -8,7 +8,7 @@ shuffle, with the rows of dominant keys spread over all partitions by a salt.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import filterfalse
@@ -49,26 +49,29 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     small = [lookup for lookup, is_small in zip(lookups, fits) if is_small]
     large = [lookup for lookup, is_small in zip(lookups, fits) if not is_small]
     dominant = _dominant_values(rows, [_key_hash(lookup) for lookup in large])
+    if large:
+        # The first column is usually the row's own key. Using all would keep Spark from pruning.
+        distinguishing = [rows.columns[0], *(name for lookup in lookups for name in lookup.on)]
+        rows = rows.withColumn("_salt", _salt(rows.sparkSession, distinguishing))
     rows = reduce(_broadcast_join, filterfalse(_brings_text, small), rows)
     for lookup, hashes in zip(large, dominant):
         rows = _salted_join(rows, lookup, hashes)
-    return reduce(_broadcast_join, filter(_brings_text, small), rows)
-
-
-def with_membership(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's key is among the distinct ``keys``."""
-    marked = attach(rows, Lookup(keys.withColumn(flag, F.lit(True)), keys.columns))
-    return marked.select(*map(column, rows.columns), F.col(flag).isNotNull().alias(flag))
+    return reduce(_broadcast_join, filter(_brings_text, small), rows.drop("_salt"))
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is among the distinct ``keys``: a semi-join that tolerates skew."""
-    return with_membership(rows, keys, "_listed").where("_listed").drop("_listed")
+    return _filter_by_match(rows, keys, F.isnotnull)
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not among the distinct ``keys``: an anti-join that tolerates skew."""
-    return with_membership(rows, keys, "_listed").where("NOT _listed").drop("_listed")
+    return _filter_by_match(rows, keys, F.isnull)
+
+
+def _filter_by_match(rows: DataFrame, keys: DataFrame, keep: Callable[[str], Column]) -> DataFrame:
+    marked = attach(rows, Lookup(keys.withColumn("_listed", F.lit(True)), keys.columns))
+    return marked.where(keep("_listed")).select(*map(column, rows.columns))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -123,22 +126,29 @@ def _broadcast_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
 
 
+def _n_salts(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt(spark: SparkSession, names: Sequence[str]) -> Column:
+    """A salt that, unlike a random one, is the same when a task is retried.
+
+    It includes the row's input partition, which parts even identical copies.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *map(column, names)), _n_salts(spark))
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, dominant_hashes: Sequence[int]) -> DataFrame:
     """Shuffle join in which each side's dominant keys are spread, and copied on the other side."""
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def spread(dominant: Column) -> Column:
-        # Unlike a random salt, the input partition of a row is the same when a task is retried,
-        # and unlike a hash of the row it also separates identical copies.
-        return F.when(dominant, F.spark_partition_id() % n_salts).otherwise(0)
+    spark = rows.sparkSession
 
     def copied(dominant: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(dominant, n_salts - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), F.when(dominant, _n_salts(spark) - 1).otherwise(0)))
 
     table, salts, wanted = lookup.table, [], F.lit(True)
     if dominant_hashes:
         busy = _key_hash(lookup).isin(dominant_hashes)
-        rows = rows.withColumn("_row_salt", spread(busy))
+        rows = rows.withColumn("_row_salt", F.when(busy, F.col("_salt")).otherwise(0))
         table = table.withColumn("_row_salt", copied(busy))
         salts.append("_row_salt")
     if not lookup.unique:
@@ -146,7 +156,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup, dominant_hashes: Sequence[int]
         (repeated,) = _dominant_values(lookup.table.where(key.isNotNull()), [key])
         if repeated:
             crowded = key.isNotNull() & key.isin(repeated)
-            table = table.withColumns({"_table_salt": spread(crowded), "_matched": F.lit(True)})
+            spread = F.when(crowded, _salt(spark, lookup.table.columns)).otherwise(0)
+            table = table.withColumns({"_table_salt": spread, "_matched": F.lit(True)})
             rows = rows.withColumn("_table_salt", copied(crowded))
             salts.append("_table_salt")
             # These keys are known to match, so a copy that found nothing under its salt is spare.

@@ -17,7 +17,7 @@ from casebook.plans.inputs import read_clean
 from casebook.schema import MEASURES
 from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import facts_with
-from casebook.warehouse.star import read_exported
+from casebook.warehouse.star import FACTS, LOCATION, read_exported
 
 HIGH_CORRELATION = 0.4
 
@@ -49,7 +49,7 @@ def correlation_analysis(
 
 def correlation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the fact measures within each country, which pooling can hide."""
-    facts = facts_with(read_exported(spark, data_dir), "country_txt")
+    facts = facts_with(read_exported(spark, data_dir, FACTS, LOCATION), "country_txt")
     return pearson_pairs(facts, MEASURES, by=["country_txt"])
 
 

@@ -21,7 +21,7 @@ from casebook.plans.inputs import feed_state, read_clean, read_updates
 from casebook.schema import ROW_ID, TEXT_COLUMNS
 from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import facts_with
-from casebook.warehouse.star import read_exported
+from casebook.warehouse.star import FACTS, TARGET, read_exported
 
 # The columns in which newly delivered incidents are coded.
 DELIVERY_CATEGORIES = (
@@ -111,5 +111,5 @@ def prepare_model_table(
 
 def target_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legend of the modelling table's numeric target: each code with its target type."""
-    facts = facts_with(read_exported(spark, data_dir), TARGET_TYPE)
+    facts = facts_with(read_exported(spark, data_dir, FACTS, TARGET), TARGET_TYPE)
     return listing(fit_dictionaries(facts, [TARGET_TYPE]), TARGET_TYPE)

@@ -16,7 +16,7 @@ from casebook.operators.classification import (
 from casebook.operators.regression import calibration_bands, regression_summary, score_drift
 from casebook.sources.tables import read_table
 from casebook.warehouse.analytic import with_region
-from casebook.warehouse.star import read_exported
+from casebook.warehouse.star import FACTS, LOCATION, read_exported
 
 _MODEL = ["model_name"]
 
@@ -74,7 +74,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's ROC area and Brier score per warehouse region, to show where it fails."""
     by = [*_MODEL, "region_txt"]
-    scores = with_region(_scores(spark, data_dir), read_exported(spark, data_dir))
+    scores = with_region(_scores(spark, data_dir), read_exported(spark, data_dir, FACTS, LOCATION))
     summary = classifier_summary(threshold_table(scores, by), by)
     return summary.select(*by, "n", "n_positive", "auc", "mse")
 

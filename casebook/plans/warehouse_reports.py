@@ -11,7 +11,16 @@ from casebook.sources.outputs import Outputs
 from casebook.warehouse.analytic import casualty_totals, facts_with, flatten, weapon_totals
 from casebook.warehouse.audit import member_use, usage_summary
 from casebook.warehouse.keys import dangling_foreign_keys, repeated_primary_keys
-from casebook.warehouse.star import read_exported, run_sql
+from casebook.warehouse.star import (
+    BRIDGE,
+    FACTS,
+    GROUP,
+    LOCATION,
+    TIME,
+    WEAPON,
+    read_exported,
+    run_sql,
+)
 
 # Facts are summed per day before they meet the calendar, so the join is small on both sides.
 _BY_CALENDAR_MONTH = """
@@ -39,19 +48,19 @@ def extract_analytic_table(
 
 def casualty_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents, casualties and damage by region, country and year, with subtotals."""
-    return casualty_totals(read_exported(spark, data_dir))
+    return casualty_totals(read_exported(spark, data_dir, FACTS, LOCATION, TIME))
 
 
 def weapon_totals_through_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and deaths per weapon type, in full and shared so that nothing counts twice."""
-    return weapon_totals(read_exported(spark, data_dir))
+    return weapon_totals(read_exported(spark, data_dir, FACTS, BRIDGE, WEAPON))
 
 
 def top_groups_per_country(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The most active named groups of every country, with their outcomes and their share."""
-    facts = facts_with(read_exported(spark, data_dir), "country_txt", "gname")
     counts = (
-        facts.where(F.col("country_txt").isNotNull() & (F.col("gname") != UNKNOWN))
+        facts_with(read_exported(spark, data_dir, FACTS, LOCATION, GROUP), "country_txt", "gname")
+        .where(F.col("country_txt").isNotNull() & (F.col("gname") != UNKNOWN))
         .groupBy("country_txt", "gname")
         .agg(
             F.count("*").alias("n"),
@@ -64,7 +73,7 @@ def top_groups_per_country(spark: SparkSession, data_dir: str, top_n: int = 10)
 
 def seasonal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents, deaths and days with incidents per calendar month, over all years."""
-    return run_sql(read_exported(spark, data_dir), _BY_CALENDAR_MONTH)
+    return run_sql(read_exported(spark, data_dir, FACTS, TIME), _BY_CALENDAR_MONTH)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

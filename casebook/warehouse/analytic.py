@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from casebook.schema import MEASURES
 from casebook.sources.scratch import pin
 from casebook.warehouse.dimensions import NARROWING_ORDER
 from casebook.warehouse.star import (
+    ATTRIBUTES,
     BRIDGE,
-    DIMENSIONS,
     FACTS,
     INCIDENT_NAMES,
     LOCATION,
@@ -22,37 +24,36 @@ from casebook.warehouse.star import (
 )
 
 
-def _by_id(star: Star, dimension: Table, attributes: list[str] | None = None) -> Lookup:
-    columns = attributes or dimension.attributes
-    return Lookup(star[dimension].select(dimension.id, *columns), [dimension.id])
+def _by_id(star: Star, dimension: Table, attributes: Sequence[str]) -> Lookup:
+    return Lookup(star[dimension].select(dimension.id, *attributes), [dimension.id])
 
 
-def facts_with(star: Star, *attributes: str) -> DataFrame:
-    """Every fact row with the named attributes. Only these columns are read and joined."""
-    lookups = [
+def _lookups(star: Star, attributes: Collection[str]) -> list[Lookup]:
+    """The facts' dimensions that hold any of the attributes, the widest last."""
+    return [
         _by_id(star, dimension, wanted)
         for dimension in reversed(NARROWING_ORDER)
         if (wanted := [name for name in dimension.attributes if name in attributes])
     ]
-    return attach(star[FACTS], *lookups)
 
 
-def flatten(star: Star, attributes: list[str] | None = None) -> DataFrame:
+def facts_with(star: Star, *attributes: str) -> DataFrame:
+    """Every fact row with the named attributes. Only these columns are read and joined."""
+    return attach(star[FACTS], *_lookups(star, attributes))
+
+
+def flatten(star: Star, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The analytic table: each fact row with its attributes, once per weapon or once without.
 
     Nothing is deduplicated, and an id that is null or dangling gives null attributes. Naming the
     ``attributes`` that are needed keeps more dimensions small enough to broadcast.
     """
-    wanted = {
-        dimension: [c for c in dimension.attributes if attributes is None or c in attributes]
-        for dimension in DIMENSIONS
-    }
-    weapons = attach(star[BRIDGE], _by_id(star, WEAPON)).select(FACTS.id, *wanted[WEAPON])
-    # The widest attributes are joined last, so that they pass through the fewest shuffles.
-    dimensions = (_by_id(star, d, wanted[d]) for d in reversed(NARROWING_ORDER) if wanted[d])
-    joined = attach(star[FACTS], Lookup(weapons, [FACTS.id], unique=False), *dimensions)
-    columns = [FACTS.id, *MEASURES, *(name for names in wanted.values() for name in names)]
-    return joined.select(*columns).withColumnsRenamed(INCIDENT_NAMES)
+    of_weapons = [name for name in WEAPON.attributes if name in attributes]
+    weapons = attach(star[BRIDGE], _by_id(star, WEAPON, of_weapons)).drop(WEAPON.id)
+    # Weapons come last. They can multiply a fact, and its copies would skew every later join.
+    lookups = [*_lookups(star, attributes), Lookup(weapons, [FACTS.id], unique=False)]
+    joined = attach(star[FACTS], *lookups)
+    return joined.select(FACTS.id, *MEASURES, *attributes).withColumnsRenamed(INCIDENT_NAMES)
 
 
 def casualty_totals(star: Star) -> DataFrame:

@@ -11,7 +11,7 @@ from casebook.functions.text import is_filled, names_where
 from casebook.operators.columns import require_columns
 from casebook.operators.duplicates import with_first_id
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, MEASURES, ROW_ID
-from casebook.warehouse.star import DIMENSIONS, FACTS
+from casebook.warehouse.star import ATTRIBUTES, FACTS
 
 REQUIRED_COLUMNS = (ROW_ID, *ANALYSIS_COLUMNS)
 
@@ -26,8 +26,7 @@ def conform(incidents: DataFrame) -> DataFrame:
             "subgname": F.col("gsubname"),
         }
     )
-    attributes = (name for dimension in DIMENSIONS for name in dimension.attributes)
-    return converted.select(FACTS.id, *MEASURES, *attributes)
+    return converted.select(FACTS.id, *MEASURES, *ATTRIBUTES)
 
 
 def _with_key_rules(incidents: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

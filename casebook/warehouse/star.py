@@ -72,6 +72,7 @@ BRIDGE = Table(
 
 DIMENSIONS = (TIME, LOCATION, GROUP, METHOD, TARGET, WEAPON)
 TABLES = (*DIMENSIONS, FACTS, BRIDGE)
+ATTRIBUTES = tuple(name for dimension in DIMENSIONS for name in dimension.attributes)
 
 # Warehouse columns that go by another name in incident records.
 INCIDENT_NAMES = {"id_ataque": "eventid", "subgname": "gsubname"}

@@ -52,6 +52,22 @@ def test_reports_read_only_the_columns_they_use(spark, sample_dir, name, columns
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("casualty_rollup", ["dw_ubicacion", "dw_tiempo"]),
+        ("top_groups_per_country", ["dw_ubicacion", "dw_grupo"]),
+        ("weapon_totals_through_bridge", ["dw_puente_usa", "dw_arma"]),
+        ("correlation_by_country", ["dw_ubicacion"]),
+        ("model_quality_by_region", ["dw_ubicacion", "prediction_log"]),
+    ],
+)
+def test_reports_need_only_the_tables_they_use(spark, odd_dir, tmp_path, name, tables):
+    for table in ["dw_fact_ataques", *tables]:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{odd_dir}/{table}.parquet")
+    assert JOBS[name](spark, str(tmp_path)).collect()
+
+
 def test_filters_on_the_prediction_log_reach_the_files(spark, sample_dir):
     assert "EqualTo(task,regression)" in plan_of(JOBS["regression_metrics"](spark, sample_dir))
 
