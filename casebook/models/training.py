@@ -19,7 +19,7 @@ from casebook.sources.folders import claim, read_json, write_json
 from casebook.sources.scratch import pin
 
 # Trees grow one level per job, so very small tasks cost more to start than to run.
-_MIN_ROW_VISITS_PER_TASK = 40_000
+_MIN_ROW_VISITS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 _WITHOUT_EVIDENCE = {Task.PROBABILITY: 0.5, Task.NUMBER: 0.0, Task.CLASS: None}

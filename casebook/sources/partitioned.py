@@ -19,6 +19,8 @@ from casebook.sources.outputs import replace_folders
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_CREATED = "created"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -82,7 +84,7 @@ class PartitionedTable:
             if rows is not None:
                 replace_folders(self.partitioning.arrange(rows), self.path, self.partitioning.name)
 
-        self._progress.once("created", write)
+        self._progress.once(_CREATED, write)
         return self
 
     def read(self) -> DataFrame:
@@ -96,6 +98,10 @@ class PartitionedTable:
         nearby = self._is_in(self.partitioning.values(keys))
         return self._current().where(nearby).select(*self.schema.names)
 
+    def applied_changes(self) -> set[str]:
+        """The ids of the changes that are finished."""
+        return self._progress.finished() - {_CREATED}
+
     def upsert(
         self, change_id: str, changes: Callable[[], DataFrame], new_rows: Transform = lambda df: df
     ) -> list[int]:

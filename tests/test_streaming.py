@@ -12,7 +12,7 @@ from casebook.sources.tables import read_incidents
 from casebook.streaming.ingest import CsvIngest
 from casebook.streaming.reports import DailyQuality, YearlyTrend
 from casebook.streaming.updates import CleanUpdates, CurrentIncidents
-from tests.helpers import assert_matches_sql, assert_rows, crash_in
+from tests.helpers import assert_matches_sql, assert_rows, crash_in, data_files
 from tests.tables import csv_bytes, frame, incident, odd_tables, update, write_file, write_tables
 
 
@@ -90,6 +90,22 @@ def test_a_late_old_version_does_not_revive_a_withdrawn_incident(spark, folders,
         stream.stop()
 
 
+def test_small_batches_show_at_once_and_are_merged_together(spark, folders, deliver, tmp_path):
+    def cities_after(*versions):
+        deliver(list(versions))
+        job = CurrentIncidents(spark, *folders, merge_share=0.6)
+        job.catch_up()
+        return sorted(row.city for row in job.result().collect())
+
+    table = tmp_path / "output" / "current"
+    assert cities_after(*(update(n, n, city="a") for n in range(5))) == list("aaaaa")
+    files = data_files(table)
+    assert cities_after(update(5, 0, city="b"), update(6, 1, withdrawn=True)) == list("aaab")
+    assert data_files(table) == files
+    assert cities_after(update(7, 0, city="c"), update(8, 2, city="d")) == list("aacd")
+    assert_rows(spark.read.parquet(str(table)).select("city"), "aacd")
+
+
 def test_a_corrected_incident_leaves_its_old_group(spark, folders, deliver):
     job = YearlyTrend(spark, *folders, frame(spark, "incidents", [incident(0), incident(1)]))
     assert_rows(job.result(), [(2000, 1, "Exitoso", 1), (2001, 1, "Exitoso", 1)])
