@@ -12,31 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.functions.csv_text import (
-    field_positions,
-    first_record,
-    split_fields,
-    split_records,
-    toggles_quoting,
-)
+from casebook.functions.csv_text import field_positions, first_record, split_fields, split_records
 from casebook.functions.text import text_array
-from casebook.operators.joins import Lookup, attach
-from casebook.operators.ordering import with_running_totals
 from casebook.schema import ROW_ID
 from casebook.sources.landing import delivery_number, field_names, status_of, storable_names
-from casebook.sources.scratch import pin
+from casebook.sources.large_csv import cut_into_chunks
 
 CSV_FILES = "*.csv"
 LATIN_1 = "ISO-8859-1"
 MAX_WHOLE_FILE_BYTES = 16 * 1024**2
-LINES_PER_PIECE = 10_000
 
-_PIECE = ["file_name", "split", "run"]
 
-
-def _whole_files(files: DataFrame, encoding: str) -> DataFrame:
-    text = F.decode(F.col("value").cast("binary"), encoding)
-    return files.select("file_name", text.alias("text")).select(
+def _whole_files(files: DataFrame) -> DataFrame:
+    return files.select(
         "file_name",
         F.lit(0).cast("bigint").alias("chunk"),
         "text",
@@ -45,89 +33,14 @@ def _whole_files(files: DataFrame, encoding: str) -> DataFrame:
     )
 
 
-def _piece_boundaries(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """For each piece: its number, and which of its lines belong to records shared with others.
-
-    A piece starts inside a record if an odd number of the file's earlier lines toggle quoting.
-    """
-    toggle = F.when(F.col("toggles"), F.col("serial"))
-    pieces = lines.groupBy(*_PIECE).agg(
-        F.lit(1).alias("pieces"),
-        F.count("*").alias("n_lines"),
-        F.count(toggle).alias("toggles"),
-        F.min(toggle).alias("first_toggle"),
-        F.max(toggle).alias("last_toggle"),
-        F.max("serial").alias("last_line"),
-    )
-    counted = with_running_totals(pieces, ["split", "run"], ["pieces", "toggles"], ["file_name"])
-    after = F.col("running_toggles")
-    before = after - F.col("toggles")
-    # No record is longer than a full piece, so an unclosed quote cannot swallow a whole file.
-    short_piece_end = F.when(F.col("n_lines") < lines_per_piece, F.col("last_line"))
-    head_end = F.coalesce("first_toggle", short_piece_end)
-    return counted.select(
-        *_PIECE,
-        F.col("running_pieces").alias("piece"),
-        F.when(before.bitwiseAND(1) == 1, head_end).alias("head_end"),
-        before.alias("head_record"),
-        F.when(after.bitwiseAND(1) == 1, F.col("last_toggle")).alias("tail_start"),
-        after.alias("tail_record"),
-    )
-
-
-def _join_lines(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """One chunk per piece, and one for each record that crosses from one piece into another."""
-    serial = F.col("serial")
-    owner = (
-        F.when(serial <= F.col("head_end"), -F.col("head_record"))
-        .when(serial >= F.col("tail_start"), -F.col("tail_record"))
-        .otherwise(F.col("piece"))
-    )
-    place = F.col("piece") * lines_per_piece + F.pmod(serial, lines_per_piece)
-    in_order = F.sort_array(F.collect_list(F.struct(place, "line")))["line"]
-    return lines.groupBy("file_name", owner.alias("owner")).agg(
-        F.min(place).alias("chunk"),
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"),
-    )
-
-
-def _cut_files(files: DataFrame, encoding: str, lines_per_piece: int) -> DataFrame:
-    """Chunks of files that Spark reads line by line, in as many splits as it likes."""
-    numbered = files.select(
-        "file_name",
-        "split",
-        F.monotonically_increasing_id().alias("serial"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
-    )
-    # The line numbers depend on how splits are packed into tasks, so they are pinned.
-    run = F.expr(f"serial div {lines_per_piece}")
-    lines = pin(numbered.withColumns({"run": run, "toggles": toggles_quoting(F.col("line"))}))
-    placed = attach(lines, Lookup(pin(_piece_boundaries(lines, lines_per_piece)), _PIECE))
-    chunks = pin(_join_lines(placed, lines_per_piece))
-    openings = chunks.select("file_name", "chunk", first_record(F.col("text")).alias("header"))
-    headers = (
-        openings.where(F.col("header").isNotNull())
-        .groupBy("file_name")
-        .agg(F.min("chunk").alias("header_chunk"), F.min_by("header", "chunk").alias("header"))
-    )
-    holds_header = F.col("chunk") == F.col("header_chunk")
-    return attach(chunks, Lookup(pin(headers), ["file_name"])).select(
-        "file_name", "chunk", "text", "header", holds_header.alias("holds_header")
-    )
-
-
 def read_chunks(
     spark: SparkSession,
     folder: str,
     only: Sequence[str] | None = None,
     encoding: str = LATIN_1,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
-    """The ``*.csv`` files of a folder, or ``only`` those named, as chunks of whole records.
-
-    In files above ``max_whole_file_bytes``, a record may span up to ``lines_per_piece`` lines.
-    """
+    """The ``*.csv`` files of a folder, or ``only`` those named, as chunks of whole records."""
     named = F.lit(True) if only is None else F.col("_metadata.file_name").isin(list(only))
 
     def scan(whole: bool) -> DataFrame:
@@ -135,12 +48,13 @@ def read_chunks(
         # Conditions on file metadata prune the listing, so each file is opened by one scan only.
         wanted = named & ((F.col("_metadata.file_size") <= max_whole_file_bytes) == whole)
         split = F.col("_metadata.file_block_start").alias("split")
-        return files.where(wanted).select("_metadata.file_name", split, "value")
+        text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
+        return files.where(wanted).select("_metadata.file_name", split, text)
 
-    chunks = _whole_files(scan(whole=True), encoding)
+    chunks = _whole_files(scan(whole=True))
     oversized = scan(whole=False)
     if not oversized.isEmpty():
-        chunks = chunks.unionByName(_cut_files(oversized, encoding, lines_per_piece))
+        chunks = chunks.unionByName(cut_into_chunks(oversized.withColumnRenamed("text", "line")))
     return chunks.withColumn("header", split_fields(F.col("header")))
 
 

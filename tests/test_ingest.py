@@ -12,6 +12,7 @@ import pytest
 from casebook.plans import ingest
 from casebook.plans.backfills import stream_ingest_csv_files
 from casebook.schema import ANALYSIS_COLUMNS, DELIVERED_COLUMNS
+from casebook.sources import large_csv
 from casebook.sources.csv_files import as_columns, read_chunks
 from casebook.sources.outputs import Outputs
 from tests.helpers import assert_rows, query, report
@@ -144,18 +145,46 @@ def test_very_long_fields_arrive_whole(spark, landing, tmp_path):
     assert_rows(intake.loaded.select("note", "city"), [(note, "Lima")])
 
 
-def test_large_files_are_cut_between_records_and_keep_their_order(spark, landing):
+def in_small_pieces(spark, landing, broadcast_limit="10mb"):
+    """The chunks of a folder whose files count as large from 100 bytes on."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    return read_chunks(session, str(landing), max_whole_file_bytes=100)
+
+
+def records_in_order(chunks):
+    records = as_columns(chunks, ["a", "b", "c"]).orderBy("_id").select("a", "b", "c")
+    return [tuple(record) for record in records.collect()]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
+def test_large_files_are_cut_between_records_and_keep_their_order(spark, landing, broadcast_limit):
     random = Random(1)
-    pieces = ["a", "é", ",", '"', "\n", "\r\n", '",', ',"']
+    parts = ["a", "é", ",", '"', "\n", "\r\n", '",', ',"']
     rows = [
-        (str(n), *("".join(random.choices(pieces, k=random.randrange(5))) for _ in "bc"))
+        (str(n), *("".join(random.choices(parts, k=random.randrange(5))) for _ in "bc"))
         for n in range(1500)
     ]
-    (landing / "large.csv").write_bytes(b"\n" + csv_bytes([("a", "b", "c"), *rows]))
+    (landing / "large.csv").write_bytes(b"\n" * 90 + csv_bytes([("a", "b", "c"), *rows]))
+    (landing / "other.csv").write_bytes(csv_bytes([("c", "b", "a"), *rows[:99]], "\n").rstrip())
     (landing / "small.csv").write_bytes(csv_bytes([("c", "b", "a"), ("3", "2", "1")]))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    chunks = read_chunks(session, str(landing), max_whole_file_bytes=100, lines_per_piece=40)
+    chunks = in_small_pieces(spark, landing, broadcast_limit)
     assert max(len(chunk.text) for chunk in chunks.collect()) < 2000
-    records = as_columns(chunks, ["a", "b", "c"]).orderBy("_id").select("a", "b", "c")
-    assert [tuple(record) for record in records.collect()] == [*rows, ("1", "2", "3")]
+    assert records_in_order(chunks) == [*rows, *(row[::-1] for row in rows[:99]), ("1", "2", "3")]
+
+
+def test_a_record_may_span_many_splits(spark, landing):
+    rows = [("1", "x", "y"), ("2", 'looks,like,a ""record""\n' * 600, "z"), ("3", "x", "y")]
+    (landing / "large.csv").write_bytes(csv_bytes([("a", "b", "c"), *rows]))
+    assert records_in_order(in_small_pieces(spark, landing)) == rows
+
+
+def test_stray_quotes_do_not_swallow_the_rest_of_a_large_file(spark, landing, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_LINES", 200)
+    rows = [("0", '5" pipe', "x"), ("1", '"open', "x"), *((str(n), "b", "c") for n in range(900))]
+    (landing / "large.csv").write_text("\n".join(map(",".join, [("a", "b", "c"), *rows])))
+    chunks = in_small_pieces(spark, landing)
+    assert max(len(chunk.text) for chunk in chunks.collect()) < 2000
+    assert records_in_order(chunks) == rows
