@@ -11,15 +11,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 9
 
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit ``actions`` at once, so that small jobs fill the cores that large ones leave idle.
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
+) -> list[Result]:
+    """Run ``actions`` side by side, so that small jobs fill the cores that others leave idle.
 
     Results come back in order. A failure is raised after all the actions have ended, so nothing
     is still writing when the caller sees it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

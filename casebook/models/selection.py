@@ -38,7 +38,9 @@ def out_of_fold_scores(
         return pin(scored.withColumn("max_depth", F.lit(depth).cast("bigint")))
 
     trials = [partial(score, depth, fold) for depth, fold in product(depths, range(n_folds))]
-    return reduce(DataFrame.unionByName, run_together(encoded.sparkSession, trials))
+    # Each fit caches its own copy of the rows, so only a few run at a time.
+    scores = run_together(encoded.sparkSession, trials, at_once=3)
+    return reduce(DataFrame.unionByName, scores)
 
 
 @dataclass(frozen=True)

@@ -58,3 +58,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All the tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -16,11 +16,6 @@ from casebook.schema import DELIVERED_COLUMNS
 from tests.helpers import assert_rows, query
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_distinct_values(spark, data_dir):
     counts = ", ".join(f"count(DISTINCT nullif({name}, ''))" for name in DELIVERED_COLUMNS)
     years = f"(SELECT *, coalesce({integer('iyear')}, 0) AS year FROM incidents)"

@@ -19,11 +19,6 @@ from tests.helpers import assert_rows, query, report
 from tests.tables import csv_bytes
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"
