@@ -22,6 +22,9 @@ from casebook.warehouse.keys import foreign_keys, stack
 from casebook.warehouse.star import BRIDGE, DIMENSIONS, FACTS, Star, Table
 from casebook.warehouse.store import BY_FACT_PERIOD, Folders, Load, Release, Warehouse
 
+# Ids this close to the 64-bit limit are placeholders. There is no room to count on from them.
+_PLACEHOLDER_IDS_FROM = 2**63 - 2**40
+
 
 def _free_ids(star: Star) -> dict[Table, int]:
     """Per dimension, the first id above all that are stored or pointed at.
@@ -32,7 +35,7 @@ def _free_ids(star: Star) -> dict[Table, int]:
         star[d].select(F.lit(d.export_name).alias("table_name"), F.col(d.id).alias("key_id"))
         for d in DIMENSIONS
     )
-    in_use = stack([foreign_keys(star), *members])
+    in_use = stack([foreign_keys(star), *members]).where(F.col("key_id") < _PLACEHOLDER_IDS_FROM)
     highest = dict(in_use.groupBy("table_name").max("key_id").collect())
     return {d: max(highest.get(d.export_name, 0), 0) + 1 for d in DIMENSIONS}
 

@@ -146,6 +146,13 @@ def test_a_merge_reuses_members_avoids_dangling_ids_and_spares_other_periods(spa
     assert_rows(quarantine.select("update_id"), [(3,)])
 
 
+def test_a_placeholder_at_the_top_of_the_id_range_leaves_room_for_new_members(spark, warehouse):
+    stored = STORED | {FACTS: [{"id_ataque": int(event_id(2)), "id_grupo": 2**63 - 1}]}
+    warehouse.copy_from(star_of(spark, stored), "copy")
+    merge_updates(warehouse, frame(spark, "incident_updates", [update(1, 5, gname="new")]), "merge")
+    assert_rows(warehouse.read()[FACTS].select("id_grupo"), [(2**63 - 1,), (8,)])
+
+
 def test_a_crashed_merge_applies_nothing_twice(spark, odd_dir, tmp_path):
     def merge():
         return loads.merge_updates_into_warehouse(spark, odd_dir, str(tmp_path))
