@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.joins import Lookup, attach
 from casebook.sources.scratch import pin
 
 
@@ -18,9 +19,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of every node to the smallest node it knows."""
+    """Link the larger neighbours of every node to the smallest node it knows.
+
+    Most edges of a large component end at its centre, so this join has to tolerate skew.
+    """
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    linked = edges.join(lowest, "low", "left")
+    linked = attach(edges, Lookup(lowest, ["low"]))
     return linked.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

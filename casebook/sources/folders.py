@@ -52,9 +52,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create or replace a small JSON file."""
-    content = json.dumps(value, indent=2).encode()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -63,6 +62,11 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create or replace a small JSON file."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
 def commit_json(spark: SparkSession, path: str, value: Any) -> None:
     """Make a new JSON file appear whole or not at all; raise if the name is already taken."""
     draft = join(dirname(path), f".{basename(path)}.{uuid.uuid4().hex}")
