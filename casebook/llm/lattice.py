@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Longer words would take the sums below out of the range of floats.
-MAX_WORD_BYTES = 72
+# With probabilities from 1e-9 to 1, longer words would take the sums out of the range of floats.
+MAX_WORD_BYTES = 64
 # Every byte multiplies a path's probability by this, which keeps the sums in mid-range.
-_GAIN = 5000.0
+_GAIN = 30_000.0
 # Not a byte of any UTF-8 text, so no piece reaches across it.
 _STOP = b"\xff"
 

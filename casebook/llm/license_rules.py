@@ -36,11 +36,11 @@ class Rule(NamedTuple):
 
 # Abbreviations in the patterns below.
 _PARTS = {
+    "<GPL>": "(?<!lesser )(?<!library )(?<!affero )(?:(?:general public <L>|gpl) <FSF><V>|gplv?)",
+    "<LGPL>": "(?:(?:(?:lesser|library) (?:general public <L>|gpl)|lgpl) <FSF><V>|lgplv?)",
+    "<AGPL>": "(?:(?:affero (?:general public <L>|gpl)|agpl) <FSF><V>|agplv?)",
     "<L>": "licen[cs]e",
     "<V>": "(?:version |ver |v ?)?",
-    "<GPL>": "(?<!lesser )(?<!library )(?<!affero )(?:general public licen[cs]e |gpl ?)",
-    "<LGPL>": "(?:(?:lesser|library) (?:general public licen[cs]e|gpl) |lgpl ?)",
-    "<AGPL>": "(?:affero (?:general public licen[cs]e|gpl) |agpl ?)",
     "<FSF>": "(?:as published by the free software foundation )?(?:either )?",
     "<LATER>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?later(?: version)?",
     "<CC>": "creative commons (?:licen[cs]e )?attribution",
@@ -163,20 +163,20 @@ _VERSIONS = _rules(
     ("apache-1.1", "apache", "apache (?:software )?<L> <V>1 1"),
     ("apache-2.0", "apache", "apache (?:software )?<L> <V>2(?: 0)?"),
     ("apache-2.0", "apache", "apache <V>2(?: 0)? <L>d?|(?:<L>|identifier|under) apache <V>2 0"),
-    ("gpl-1.0", "general gpl gplv1 gpl1", "<GPL><FSF><V>1(?: 0)?"),
-    ("gpl-2.0", "general gpl gplv2 gpl2", "<GPL><FSF><V>2(?: 0)?"),
-    ("gpl-3.0", "general gpl gplv3 gpl3", "<GPL><FSF><V>3(?: 0)?"),
+    ("gpl-1.0", "general gpl gplv1 gpl1", "<GPL>1(?: 0)?"),
+    ("gpl-2.0", "general gpl gplv2 gpl2", "<GPL>2(?: 0)?"),
+    ("gpl-3.0", "general gpl gplv3 gpl3", "<GPL>3(?: 0)?"),
     ("gpl-2.0", "general", "version 2 of the gnu general public <L>"),
     ("gpl-3.0", "general", "version 3 of the gnu general public <L>"),
-    ("gpl-2.0-or-later", "general gpl gplv2 gpl2", "<GPL><FSF><V>2(?: 0)? <LATER>"),
-    ("gpl-3.0-or-later", "general gpl gplv3 gpl3", "<GPL><FSF><V>3(?: 0)? <LATER>"),
-    ("lgpl-2.0", "lesser library lgpl lgplv2 lgpl2", "<LGPL><FSF><V>2(?: 0)?"),
-    ("lgpl-2.1", "lesser library lgpl lgplv2 lgpl2", "<LGPL><FSF><V>2 1"),
-    ("lgpl-3.0", "lesser library lgpl lgplv3 lgpl3", "<LGPL><FSF><V>3(?: 0)?"),
-    ("lgpl-2.1-or-later", "lesser library lgpl lgplv2 lgpl2", "<LGPL><FSF><V>2 1 <LATER>"),
-    ("lgpl-3.0-or-later", "lesser library lgpl lgplv3 lgpl3", "<LGPL><FSF><V>3(?: 0)? <LATER>"),
-    ("agpl-3.0", "affero agpl agplv3 agpl3", "<AGPL><FSF><V>3(?: 0)?"),
-    ("agpl-3.0-or-later", "affero agpl agplv3 agpl3", "<AGPL><FSF><V>3(?: 0)? <LATER>"),
+    ("gpl-2.0-or-later", "general gpl gplv2 gpl2", "<GPL>2(?: 0)? <LATER>"),
+    ("gpl-3.0-or-later", "general gpl gplv3 gpl3", "<GPL>3(?: 0)? <LATER>"),
+    ("lgpl-2.0", "lesser library lgpl lgplv2 lgpl2", "<LGPL>2(?: 0)?"),
+    ("lgpl-2.1", "lesser library lgpl lgplv2 lgpl2", "<LGPL>2 1"),
+    ("lgpl-3.0", "lesser library lgpl lgplv3 lgpl3", "<LGPL>3(?: 0)?"),
+    ("lgpl-2.1-or-later", "lesser library lgpl lgplv2 lgpl2", "<LGPL>2 1 <LATER>"),
+    ("lgpl-3.0-or-later", "lesser library lgpl lgplv3 lgpl3", "<LGPL>3(?: 0)? <LATER>"),
+    ("agpl-3.0", "affero agpl agplv3 agpl3", "<AGPL>3(?: 0)?"),
+    ("agpl-3.0-or-later", "affero agpl agplv3 agpl3", "<AGPL>3(?: 0)? <LATER>"),
     ("gfdl-1.2", "documentation gfdl", "(?:free documentation <L>|gfdl) <V>1 2"),
     ("gfdl-1.3", "documentation gfdl", "(?:free documentation <L>|gfdl) <V>1 3"),
     ("mpl-1.1", "mozilla mpl", "(?:mozilla public <L>|mpl) <V>1 1"),

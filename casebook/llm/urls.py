@@ -106,11 +106,12 @@ def _match_by_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _match_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The trie as a table: each distinct URL is joined to all the nodes that its walks can pass."""
-    host, path = F.col("host"), F.col("path")
+    host, path, rules = F.col("host"), F.col("path"), pin(rules)
 
     def ancestors(text: Column, separator: str, direction: int) -> Column:
-        parts = F.split(text, f"[{separator}]")
-        depths = F.sequence(F.lit(0), F.size(parts))
+        n_parts = F.size(F.split(text, f"[{separator}]"))
+        deepest_rule = rules.agg(F.max(n_parts)).first()[0] or 0
+        depths = F.sequence(F.lit(0), F.least(n_parts, F.lit(deepest_rule)))
         cut = partial(F.call_function, "substring_index", text, F.lit(separator))
         return F.explode(F.array_distinct(F.transform(depths, lambda n: cut(direction * n))))
 
@@ -127,7 +128,7 @@ def _match_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .select(F.struct(host, path).alias("url"), F.concat("domain", "folder").alias("node"))
     )
     fits = F.concat(F.lit("."), "url.host").endswith(F.concat(F.lit("."), "rule_host"))
-    fitting = attach(walks, Lookup(pin(nodes), ["node"], unique=False)).where(
+    fitting = attach(walks, Lookup(nodes, ["node"], unique=False)).where(
         fits & F.col("url.path").startswith(F.col("rule_path"))
     )
     best = fitting.groupBy("url.host", "url.path").agg(F.max("match").alias("match"))
