@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 _QUOTED_REST = r'[^"]*+(?:""[^"]*+)*+'
 _QUOTED = f'"{_QUOTED_REST}"'
 _FIELD = f"(?:{_QUOTED})?+[^,]*+"
-# A quote opens a field only at the field's start. Anywhere else it is an ordinary character.
+# A quote opens a field only at the field's start, and only if a later quote closes it. Any other
+# is an ordinary character.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_OPENS_OR_CLOSES = rf'(?<![^,])"{_QUOTED_REST}\z|\A{_QUOTED_REST}"(?:,|\r?\z)'
+# A record with its line end, provided that every field which it opens is also closed.
+_CLOSED_RECORD = rf'(?:[^"\n]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])")*+\n'
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def file_text(content: Column, encoding: str) -> Column:
+    """A whole file as a line reader sees it: without a byte-order mark, and with a last line end."""
+    n = len(_BYTE_ORDER_MARK)
+    start = F.when(F.substring(content, 1, n) == F.lit(_BYTE_ORDER_MARK), n + 1).otherwise(1)
+    return F.concat(F.decode(F.substr(content, start), encoding), F.lit("\n"))
 
 
 def split_records(text: Column) -> Column:
@@ -41,10 +51,20 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def toggles_quoting(line: Column) -> Column:
-    """Whether a line is the first or the last of a record that spans several lines."""
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return (n_quotes.bitwiseAND(1) == 1) & line.rlike(_OPENS_OR_CLOSES)
+def ends_in_quotes(lines: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open after some whole lines, each with its line end."""
+    open_field = f'{_QUOTED_REST}"' if starts_in_quotes else ""
+    return ~lines.rlike(rf"\A{open_field}(?:{_CLOSED_RECORD})*+\z")
+
+
+def closes_quotes(lines: Column) -> Column:
+    """Whether lines that start inside a quoted field hold its closing quote."""
+    return lines.rlike(rf'\A{_QUOTED_REST}"')
+
+
+def rest_of_record(lines: Column) -> Column:
+    """Of lines that start inside a quoted field, those up to its record's end; null without one."""
+    return F.regexp_substr(lines, F.lit(rf'\A{_QUOTED_REST}"{_CLOSED_RECORD}'))
 
 
 def field_positions(header: Column, names: Column) -> Column:

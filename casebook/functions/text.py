@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from casebook.schema import FAILED, SUCCEEDED
 
 
+def quoted(name: str) -> str:
+    """A column's name as it is written in SQL."""
+    return name if name.isidentifier() and name.isascii() else f"`{name.replace('`', '``')}`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def is_filled(text: Column) -> Column:

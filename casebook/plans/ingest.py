@@ -6,51 +6,64 @@ folder, which they first unpack into a landing folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.cleaning import DATE_FILTER_COLUMNS
 from casebook.operators.duplicates import with_first_id
+from casebook.operators.sampling import repeat_rows
 from casebook.schema import ANALYSIS_COLUMNS, DELIVERED_COLUMNS, EVENT_ID, ROW_ID
 from casebook.sources import csv_files, json_documents
-from casebook.sources.folders import make_folder
-from casebook.sources.landing import LOADED, SOURCE_COLUMNS, Intake, delivery_number
+from casebook.sources.landing import LOADED, QUARANTINED, SOURCE_COLUMNS, Intake, delivery_number
 from casebook.sources.outputs import Outputs, replace_folders
 from casebook.sources.replay import archived_files, unpack_archive
 from casebook.sources.scratch import pin
 from casebook.sources.tables import read_table
 
+JSON_PART_BYTES = 128 * 1024**2
 
-def _store(records: DataFrame, outputs: Outputs) -> Intake:
-    intake = Intake.store(records, outputs.path("records"))
+
+def _reported(intake: Intake, outputs: Outputs) -> Intake:
     outputs.report("ingest", **intake.counts())
     return intake
 
 
 def load_csv_folder(folder: str, outputs: Outputs) -> Intake:
     """Replace the raw table and its quarantine by the records of a folder's CSV files."""
-    return _store(csv_files.read_records(outputs.spark, folder), outputs)
+    chunks = csv_files.read_chunks(outputs.spark, folder)
+    return _reported(csv_files.store_records(chunks, outputs.path("records")).intake, outputs)
 
 
 def load_dump_folder(folder: str, outputs: Outputs) -> Intake:
     """Replace the raw table and its quarantine by the documents of a folder's JSON Lines files."""
-    lines = json_documents.read_lines(outputs.spark, folder)
-    return _store(json_documents.flatten_documents(lines), outputs)
+    documents = json_documents.flatten_documents(json_documents.read_lines(outputs.spark, folder))
+    return _reported(Intake.store(documents, outputs.path("records")), outputs)
+
 
+def _digest(line: str) -> Column:
+    return F.unhex(F.sha2(line, 256)).alias("digest")
 
-def convert_csv_folder(folder: str, outputs: Outputs) -> DataFrame:
+
+def convert_csv_folder(
+    folder: str, outputs: Outputs, part_bytes: int = JSON_PART_BYTES
+) -> DataFrame:
     """Rewrite a folder's CSV files as JSON Lines, and return the stored lines with their file.
 
-    Each file gets a subfolder of its own, so a document holds nothing but its record's fields.
+    The lines of many small files share a part of about ``part_bytes``. A document holds nothing but
+    its record's fields, so the table ``sources`` tells, by a line's SHA-256 digest, how many copies
+    of it came from which file. Malformed records go to ``quarantine``.
     """
-    spark = outputs.spark
-    lines = csv_files.as_json_lines(csv_files.read_chunks(spark, folder))
-    replace_folders(lines, outputs.path("json"), "status", "file_name", file_format="text")
-    converted = outputs.path(f"json/status={LOADED}")
-    make_folder(spark, converted)
-    source = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*)/[^/]*\z", 1)
-    stored = spark.read.text(converted, lineSep="\n", recursiveFileLookup=True)
-    return stored.select(delivery_number(source).alias("file_id"), stored.value.alias("json_line"))
+    lines = pin(csv_files.as_json_lines(csv_files.read_chunks(outputs.spark, folder)))
+    sound, malformed = (lines.where(F.col("status") == s) for s in (LOADED, QUARANTINED))
+    n_parts = (sound.agg(F.sum(F.octet_length("line"))).first()[0] or 0) // part_bytes + 1
+    replace_folders(sound.select("line").coalesce(n_parts), outputs.path("json"), file_format="text")
+    origins = sound.groupBy(_digest("line"), "file_name").agg(F.count("*").alias("copies"))
+    tables = outputs.write_all({"sources": origins, "quarantine": malformed.drop("status")})
+    stored = outputs.spark.read.text(outputs.path("json"), lineSep="\n")
+    distinct = stored.select("value", _digest("value")).dropDuplicates(["digest"])
+    traced = repeat_rows(distinct.join(tables["sources"], "digest"))
+    file_id = delivery_number(F.col("file_name")).alias("file_id")
+    return traced.select(file_id, F.col("value").alias("json_line"))
 
 
 def ingest_csv_files(

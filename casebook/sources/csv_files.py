@@ -2,20 +2,35 @@
 
 Files are read as *chunks*: runs of whole records that carry their file's header. A file of
 ordinary size is one chunk and is never shuffled. A larger one is cut at record boundaries, even
-though quoted fields may span lines, so that no single task has to read all of it.
+though quoted fields may span lines, so that no single task has to read all of it. One grammar
+finds these boundaries and the records, so a file's size never changes what is read from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.functions.csv_text import field_positions, first_record, split_fields, split_records
+from casebook.functions.csv_text import (
+    field_positions,
+    file_text,
+    first_record,
+    split_fields,
+    split_records,
+)
 from casebook.functions.text import text_array
-from casebook.schema import ROW_ID
-from casebook.sources.landing import delivery_number, field_names, status_of, storable_names
+from casebook.schema import DELIVERED_COLUMNS, ROW_ID
+from casebook.sources.landing import (
+    Intake,
+    delivery_number,
+    field_names,
+    status_of,
+    storable_names,
+    with_other_names,
+)
 from casebook.sources.large_csv import cut_into_chunks
 
 CSV_FILES = "*.csv"
@@ -35,21 +50,19 @@ def _whole_files(files: DataFrame) -> DataFrame:
 
 def read_chunks(
     spark: SparkSession,
-    folder: str,
-    only: Sequence[str] | None = None,
+    paths: str | list[str],
     encoding: str = LATIN_1,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The ``*.csv`` files of a folder, or ``only`` those named, as chunks of whole records."""
-    named = F.lit(True) if only is None else F.col("_metadata.file_name").isin(list(only))
+    """The ``*.csv`` files of a folder, or those in a list, as chunks of whole records."""
 
     def scan(whole: bool) -> DataFrame:
-        files = spark.read.text(folder, wholetext=whole, lineSep="\n", pathGlobFilter=CSV_FILES)
+        files = spark.read.text(paths, wholetext=whole, lineSep="\n", pathGlobFilter=CSV_FILES)
         # Conditions on file metadata prune the listing, so each file is opened by one scan only.
-        wanted = named & ((F.col("_metadata.file_size") <= max_whole_file_bytes) == whole)
+        wanted = (F.col("_metadata.file_size") <= max_whole_file_bytes) == whole
         split = F.col("_metadata.file_block_start").alias("split")
-        text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
-        return files.where(wanted).select("_metadata.file_name", split, text)
+        text = (file_text if whole else F.decode)(F.col("value").cast("binary"), encoding)
+        return files.where(wanted).select("_metadata.file_name", split, text.alias("text"))
 
     chunks = _whole_files(scan(whole=True))
     oversized = scan(whole=False)
@@ -97,10 +110,31 @@ def as_columns(chunks: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """A folder's records, with the usual fields and any others that some header names."""
-    chunks = read_chunks(spark, folder, only)
-    return as_columns(chunks, field_names(chunks, F.col("header")))
+class StoredRecords(NamedTuple):
+    """A raw table with its quarantine, and the ``names`` that its fields have in the headers."""
+
+    intake: Intake
+    names: list[str]
+
+
+def store_records(
+    chunks: DataFrame, path: str, known: Sequence[str] = DELIVERED_COLUMNS
+) -> StoredRecords:
+    """Replace ``path`` by the records, with the ``known`` fields and all that some header names.
+
+    Deliveries nearly always share their fields, so those of one file are taken to be all. The load
+    itself watches for others, and only if there are any are the files read again.
+    """
+    header, seen = F.col("header"), Observation()
+    one_header = chunks.select(header).where(header.isNotNull()).take(1)
+    names = with_other_names(known, (name for row in one_header for name in row.header))
+    has_others = F.size(F.array_except(header, text_array(names))) > 0
+    watched = chunks.observe(seen, F.count_if(has_others).alias("others"))
+    intake = Intake.store(as_columns(watched, names), path)
+    if seen.get["others"]:
+        names = field_names(chunks, header, known)
+        intake = Intake.store(as_columns(chunks, names), path)
+    return StoredRecords(intake, names)
 
 
 def as_json_lines(chunks: DataFrame) -> DataFrame:
@@ -117,7 +151,7 @@ def check_headers(
     files: DataFrame, wanted: Sequence[str], essential: Sequence[str], encoding: str = LATIN_1
 ) -> DataFrame:
     """Compare the header in each row's ``file_bytes`` with the wanted column names."""
-    record = first_record(F.decode("file_bytes", encoding)).alias("record")
+    record = first_record(file_text(F.col("file_bytes"), encoding)).alias("record")
     header = F.coalesce(split_fields(F.col("record")), F.array()).alias("header")
     absent = F.array_except(text_array(wanted), "header")
     return files.select("file_id", record).select("file_id", header).select(

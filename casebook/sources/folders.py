@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from posixpath import basename, dirname, join, split
@@ -22,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally, and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -89,6 +95,10 @@ def claim(spark: SparkSession, path: str) -> None:
         make_folder(spark, mark)
 
 
+class ChangedInputError(ValueError):
+    """An output folder holds work that was done on other input than the present one."""
+
+
 class Progress:
     """A durable record of finished steps, which lets a stopped job carry on where it left off."""
 
@@ -120,5 +130,12 @@ class Progress:
         commit_json(self.spark, self._record(step), result)
         return result
 
+    def bind_to(self, input_state: str) -> None:
+        """Record what the steps work on, and raise if earlier ones worked on something else."""
+        if self.once("input", lambda: input_state) != input_state:
+            raise ChangedInputError(
+                f"The input has changed since {dirname(self.folder)} was started; use a new folder"
+            )
+
     def _record(self, step: str) -> str:
         return join(self.folder, f"{step}.json")

@@ -13,13 +13,29 @@ JSON_LINES_FILES = "*.jsonl"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "casebook: end of line"
+_NUMBER_MARK = "casebook: number "
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DECIMAL = r"-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]}])"
+_UP_TO_DECIMAL = rf'\G((?:{_STRING}|[\s,:\[]++|(?!{_DECIMAL})[^"\s,:\[]++)*+)({_DECIMAL})'
+
+
+def _mark_decimals(line: Column) -> Column:
+    """Turn decimals into marked strings, since ``from_json`` would round them to doubles."""
+    marked = F.regexp_replace(line, _UP_TO_DECIMAL, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(line.rlike(rf"[\s,:\[]{_DECIMAL}"), marked).otherwise(line)
+
+
+def _unmark_decimals(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_NUMBER_MARK}([-+.0-9eE]++)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
 
 
 def _with_members(lines: DataFrame) -> DataFrame:
     """Add a line's ``members`` as a map of text, or null unless it is exactly one JSON object."""
     # from_json stops after the first value, and would accept a document with a cut-off one glued
     # to it. So the line is read inside an array, in which the next value has to be the end mark.
-    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_MARK}": null}}]'))
+    ending = F.lit(f',{{"{_END_MARK}": null}}]')
+    wrapped = F.concat(F.lit("["), _mark_decimals(F.col("line")), ending)
     objects = F.from_json(wrapped, "array<map<string, string>>", _STRICT)
     is_whole = F.map_contains_key(F.get("objects", 1), _END_MARK)
     members = F.when(is_whole, F.get("objects", 0)).alias("members")
@@ -44,7 +60,8 @@ def flatten_documents(lines: DataFrame) -> DataFrame:
     """The documents as text columns, ready for :class:`~casebook.sources.landing.Intake`.
 
     A first scan finds the member names of all documents, however rare. Strings are decoded and
-    other values kept as JSON text. A line that is not one complete object is quarantined.
+    other values kept as JSON text, with numbers as they were written. A line that is not one
+    complete object is quarantined.
     """
     parsed = _with_members(lines)
     names = [name for name in field_names(parsed, F.map_keys("members")) if name != ROW_ID]
@@ -57,7 +74,7 @@ def flatten_documents(lines: DataFrame) -> DataFrame:
             "id": F.from_json("line", f"{ROW_ID} variant", _STRICT)[ROW_ID],
             # Reversed, so that the last of two members with one name is the one found.
             "keys": F.reverse(F.map_keys("members")),
-            "texts": F.reverse(F.map_values("members")),
+            "texts": F.transform(F.reverse(F.map_values("members")), _unmark_decimals),
         }
     ).withColumn("fields", F.transform(text_array(names), member))
     is_sound = F.col("members").isNotNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -32,12 +32,18 @@ def status_of(is_sound: Column) -> Column:
     return F.when(is_sound, LOADED).otherwise(QUARANTINED).alias("status")
 
 
-def field_names(df: DataFrame, names: Column) -> list[str]:
-    """The usual fields of a delivery, followed by all other names in an array column."""
-    found = df.select(F.explode(names)).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
+def with_other_names(known: Sequence[str], found: Iterable[str]) -> list[str]:
+    """The ``known`` names, followed by the others that were ``found`` in sorted order."""
+    names = [*known, *sorted({*found} - {*known})]
+    if len(names) > MAX_COLUMNS:
         raise ValueError(f"The files use more than {MAX_COLUMNS} different column names")
-    return [*DELIVERED_COLUMNS, *sorted({name for (name,) in found} - {*DELIVERED_COLUMNS})]
+    return names
+
+
+def field_names(df: DataFrame, names: Column, known: Sequence[str] = DELIVERED_COLUMNS) -> list[str]:
+    """The ``known`` fields of a delivery, followed by all other names in an array column."""
+    found = df.select(F.explode(names)).distinct().limit(MAX_COLUMNS + 1).collect()
+    return with_other_names(known, (name for (name,) in found))
 
 
 def storable_names(names: Iterable[str]) -> list[str]:
@@ -56,9 +62,9 @@ def storable_names(names: Iterable[str]) -> list[str]:
     return stored
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short name for the state of the files at ``path``, from their names, sizes and times."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short name for the state of the files at ``paths``, from their names, sizes and times."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
 

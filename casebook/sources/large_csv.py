@@ -1,8 +1,9 @@
 """Dividing a large CSV file among tasks, even though its quoted fields may span lines.
 
-Spark reads the file line by line, in as many splits as it likes, and each task gathers its lines
-into *pieces*. A piece starts inside a record if an odd number of the file's earlier lines toggle
-quoting. Only the lines of such shared records are regrouped; all others stay where they are.
+Spark reads the file line by line, in as many splits as it likes, and each task joins its lines into
+*pieces*. A piece may start inside or outside quotes, so it reports how it would end in both cases,
+and a window over these reports settles which applies. A piece that starts inside a record hands
+the rest of that record back to the piece in which it began. No other text moves.
 """
 
 from __future__ import annotations
@@ -10,93 +11,81 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.csv_text import first_record, toggles_quoting
+from casebook.functions.csv_text import closes_quotes, ends_in_quotes, first_record, rest_of_record
 from casebook.operators.joins import Lookup, attach
-from casebook.operators.ordering import with_running_totals
 from casebook.sources.scratch import pin
 
-# A quote that stays open for longer than this is a stray one. The lines after it are read as
-# records, so that one damaged field cannot pull the rest of a file into a single task.
-MAX_RECORD_LINES = 100_000
-
 _PIECE = ["file_name", "split", "serial"]
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive ``lines``, each with a flag in ``toggles``, made without a shuffle."""
+    """The ``text`` of runs of consecutive lines, made without a shuffle."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Arrow keeps the order of the rows only when it groups them in one thread.
             splits = pa.table(batch).group_by(["file_name", "split"], use_threads=False)
-            yield from splits.aggregate([("line", "list"), ("toggles", "list")]).to_batches()
+            yield from splits.aggregate([("line", "list")]).to_batches()
 
-    flagged = lines.withColumn("toggles", toggles_quoting(F.col("line")))
-    schema = "file_name string, split bigint, lines array<string>, toggles array<boolean>"
-    return flagged.mapInArrow(gather, schema).withColumn("serial", F.monotonically_increasing_id())
+    runs = lines.mapInArrow(gather, "file_name string, split bigint, lines array<string>")
+    text = F.concat(F.array_join("lines", "\n"), F.lit("\n")).alias("text")
+    return runs.select("file_name", "split", F.monotonically_increasing_id().alias("serial"), text)
 
 
-def _boundaries(pieces: DataFrame) -> DataFrame:
-    """Each piece's number, and its lines at the ``head`` and ``tail`` that are in shared records.
+def _starts(pieces: DataFrame) -> DataFrame:
+    """Per piece, whether it ``continues`` a record, and the ``chunk`` that its own records make up.
 
-    A shared record is known by the number of toggles up to its first line.
+    The windows run over a few flags per piece, and a piece holds thousands of lines.
     """
+    text = F.col("text")
     outlines = pieces.select(
         *_PIECE,
-        F.lit(1).alias("pieces"),
-        F.size("lines").alias("n_lines"),
-        F.size(F.array_remove("toggles", False)).alias("n_toggles"),
-        F.array_position("toggles", True).alias("through_first"),
-        F.array_position(F.reverse("toggles"), True).alias("from_last"),
+        ends_in_quotes(text, starts_in_quotes=False).alias("from_outside"),
+        ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
+        closes_quotes(text).alias("closes"),
+        rest_of_record(text).isNotNull().alias("ends_record"),
     )
-    counted = with_running_totals(pin(outlines), _PIECE[1:], ["pieces", "n_toggles"], _PIECE[:1])
-    after = F.col("running_n_toggles")
-    before = after - F.col("n_toggles")
-    enclosed = F.when(F.col("n_toggles") == 0, F.col("n_lines"))
-    is_plausible = F.sum(enclosed).over(Window.partitionBy("file_name", before)) <= MAX_RECORD_LINES
-    head = F.coalesce(F.when(is_plausible, enclosed), "through_first")
-    return counted.select(
-        *_PIECE,
-        F.col("running_pieces").alias("piece"),
-        (before.bitwiseAND(1) * head).cast("int").alias("head"),
-        (after.bitwiseAND(1) * F.col("from_last")).cast("int").alias("tail"),
-        before.alias("head_record"),
-        after.alias("tail_record"),
+    in_file = Window.partitionBy("file_name").orderBy("split", "serial")
+    backwards = Window.partitionBy("file_name").orderBy(F.desc("split"), F.desc("serial"))
+    # A piece that ends alike either way starts a run. Each later one keeps the state or flips it.
+    run = F.count_if(F.col("from_outside") == F.col("from_inside")).over(in_file)
+    in_run = Window.partitionBy("file_name", "run").orderBy("split", "serial")
+    # A quote that nothing closes is an ordinary character.
+    continues = F.lag("open", default=False).over(in_file) & F.bool_or("closes").over(backwards)
+    has_own_records = ~F.col("continues") | F.col("ends_record")
+    return (
+        outlines.withColumn("run", run)
+        .withColumn("open", F.count_if("from_outside").over(in_run) % 2 == 1)
+        .withColumn("continues", continues)
+        .select(*_PIECE, "continues", F.count_if(has_own_records).over(in_file).alias("chunk"))
     )
 
 
-def _text(lines: Column) -> Column:
-    return F.concat(F.array_join(lines, "\n"), F.lit("\n")).alias("text")
-
-
 def _chunks(pieces: DataFrame) -> DataFrame:
-    """A chunk with each piece's own records, and between two of them the record they share."""
-    head, tail, piece = F.col("head"), F.col("tail"), F.col("piece")
-    body_end = F.size("lines") - tail
-    ends = F.array(
-        F.struct(F.col("head_record").alias("record"), F.slice("lines", 1, head)),
-        F.struct(F.col("tail_record").alias("record"), F.slice("lines", body_end + 1, tail)),
+    """Each piece's own records, the last of them completed from the pieces that follow."""
+    rest = F.col("rest")
+    cut = pieces.withColumn(
+        "rest", F.when(F.col("continues"), rest_of_record(F.col("text"))).otherwise("")
     )
-    in_order = F.sort_array(F.collect_list(F.struct(piece, "lines")))["lines"]
-    shared = (
-        pieces.select("file_name", piece, F.inline(ends).alias("record", "lines"))
-        .where(F.size("lines") > 0)
-        .groupBy("file_name", "record")
-        .agg((2 * F.min(piece) + 1).alias("chunk"), _text(F.flatten(in_order)))
-        .drop("record")
+    handed_back = F.struct("split", "serial", F.coalesce(rest, "text").alias("text"))
+    endings = (
+        cut.where("continues")
+        .groupBy("file_name", (F.col("chunk") - rest.isNotNull().cast("int")).alias("chunk"))
+        .agg(F.array_join(F.sort_array(F.collect_list(handed_back))["text"], "").alias("ending"))
     )
-    body = _text(F.slice("lines", head + 1, body_end - head))
-    return pieces.select("file_name", (2 * piece).alias("chunk"), body).union(pin(shared))
+    completed = attach(cut.where(rest.isNotNull()), Lookup(pin(endings), ["file_name", "chunk"]))
+    text = F.concat_ws("", F.substr("text", F.length(rest) + 1), "ending")
+    return completed.select("file_name", "chunk", text.alias("text"))
 
 
 def cut_into_chunks(lines: DataFrame) -> DataFrame:
     """From a scan's ``(file_name, split, line)``, runs of whole records with their header."""
     # Pieces depend on how the scan is divided into splits and batches, so they are pinned.
     pieces = pin(_pieces(lines))
-    chunks = _chunks(attach(pieces, Lookup(pin(_boundaries(pieces)), _PIECE)))
+    chunks = _chunks(attach(pieces, Lookup(pin(_starts(pieces)), _PIECE)))
     headers = (
         chunks.select("file_name", "chunk", first_record(F.col("text")).alias("header"))
         .withColumn("chunk", F.when(F.col("header").isNotNull(), F.col("chunk")))

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casebook.functions.text import quoted
 from casebook.schema import ANALYSIS_COLUMNS
 
 
 def text_schema(names: Iterable[str]) -> str:
     """The schema in which all of ``names`` are text."""
-    return ", ".join(f"{name} string" for name in names)
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 SCHEMAS = {

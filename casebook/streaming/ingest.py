@@ -7,39 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casebook.schema import DELIVERED_COLUMNS, EVENT_ID, ROW_ID
-from casebook.sources.csv_files import CSV_FILES, read_records
-from casebook.sources.landing import LOADED, QUARANTINED, Intake
+from casebook.sources.csv_files import CSV_FILES, read_chunks, store_records
+from casebook.sources.folders import without_wildcards
+from casebook.sources.landing import LOADED, QUARANTINED, Intake, storable_names
 from casebook.sources.tables import text_schema
 from casebook.streaming.job import MAX_FILES_PER_BATCH, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORD_SCHEMA = "file_id bigint, " + text_schema(
-    ["file_name", ROW_ID, *DELIVERED_COLUMNS, "raw_record", "status"]
-)
 
 
 class CsvIngest(StreamJob):
     """Appends the records of each new CSV file to the raw table or the quarantine, exactly once.
 
-    The stream decides which files make up a batch. Their bytes are read by the batch reader,
+    The stream decides which files make up a batch. Just these are opened by the batch reader,
     which can divide a very large file among tasks where a streaming source cannot.
     """
 
     def writer(self) -> DataStreamWriter:
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         files = files.options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        names = files.load(self.source_dir).select("_metadata.file_name")
-        return names.writeStream.foreachBatch(self._load)
+        return files.load(self.source_dir).select("path").writeStream.foreachBatch(self._load)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        names = [name for (name,) in files.collect()]
-        records = read_records(self.spark, self.source_dir, only=names)
-        # A batch that is run again replaces its own folder.
-        Intake.store(records, self.outputs.path(f"records/batch={batch_id}"))
+        def store() -> list[str]:
+            paths = [without_wildcards(path) for (path,) in files.collect()]
+            folder = self.outputs.path(f"records/batch={batch_id}")
+            known = self._names_after(batch_id - 1)
+            return store_records(read_chunks(self.spark, paths), folder, known).names
+
+        self.outputs.progress.once(f"batch-{batch_id}", store)
+
+    def _names_after(self, batch_id: int) -> list[str]:
+        """The fields of the raw table once a batch is loaded. Later ones only add to the list."""
+        if batch_id < 0:
+            return list(DELIVERED_COLUMNS)
+        return self.outputs.progress.result(f"batch-{batch_id}")
 
     def intake(self) -> Intake:
-        """The raw table and the quarantine."""
-        return Intake(self.outputs.read("records", _RECORD_SCHEMA).drop("batch"))
+        """The raw table, with every field that some header has named, and the quarantine."""
+        n_batches = sum(step.startswith("batch-") for step in self.outputs.progress.finished())
+        fields = storable_names(self._names_after(n_batches - 1))
+        texts = text_schema(["file_name", ROW_ID, *fields, "raw_record", "status"])
+        return Intake(self.outputs.read("records", f"file_id bigint, {texts}").drop("batch"))
 
     def result(self) -> DataFrame:
         """Per file that had records: those loaded, those quarantined, and its distinct eventids."""

@@ -12,11 +12,10 @@ import pytest
 from casebook.plans import ingest
 from casebook.plans.backfills import stream_ingest_csv_files
 from casebook.schema import ANALYSIS_COLUMNS, DELIVERED_COLUMNS
-from casebook.sources import large_csv
-from casebook.sources.csv_files import as_columns, read_chunks
+from casebook.sources.csv_files import MAX_WHOLE_FILE_BYTES, as_columns, read_chunks
 from casebook.sources.outputs import Outputs
 from tests.helpers import assert_rows, query, report
-from tests.tables import csv_bytes
+from tests.tables import csv_bytes, delivered_file, write_tables
 
 
 @pytest.fixture
@@ -176,10 +175,69 @@ def test_a_record_may_span_many_splits(spark, landing):
     assert records_in_order(in_small_pieces(spark, landing)) == rows
 
 
-def test_stray_quotes_do_not_swallow_the_rest_of_a_large_file(spark, landing, monkeypatch):
-    monkeypatch.setattr(large_csv, "MAX_RECORD_LINES", 200)
+def test_stray_quotes_do_not_swallow_the_rest_of_a_large_file(spark, landing):
     rows = [("0", '5" pipe', "x"), ("1", '"open', "x"), *((str(n), "b", "c") for n in range(900))]
     (landing / "large.csv").write_text("\n".join(map(",".join, [("a", "b", "c"), *rows])))
     chunks = in_small_pieces(spark, landing)
     assert max(len(chunk.text) for chunk in chunks.collect()) < 2000
     assert records_in_order(chunks) == rows
+
+
+def test_any_bytes_give_the_same_records_whole_and_in_pieces(spark, landing):
+    random = Random(3)
+    marks = ["a", ",", "\n", "\r\n", "\r", '""', '"', ',"', '",']
+    for number in range(40):
+        weights = [9, 6, 9, 2, 1, 1, *[random.choice([0.01, 0.1, 2])] * 3]
+        start = random.choice(["", "\xef\xbb\xbf"]) + random.choice(["a,b\n", '"a",b\n'])
+        text = start + "".join(random.choices(marks, weights, k=2000))
+        (landing / f"{number}.csv").write_bytes(text.encode("latin-1"))
+    whole, cut = (
+        as_columns(chunks, ["a", "b"]).orderBy("_id").drop("_id").collect()
+        for chunks in (read_chunks(spark, str(landing)), in_small_pieces(spark, landing))
+    )
+    assert whole == cut and len(whole) > 5000
+
+
+def test_files_above_the_size_limit_match_pythons_reader(spark, tmp_path):
+    records = "".join(f'{n},{"x" * 200},"two\nlines"\n' for n in range(1, 85_001))
+    firsts = ['0,5" pipe,"two\nlines"\n', '0,long,"' + "1,2,3\n" * 130_000 + '"\n', "0,mark,x\n"]
+    texts = [f"eventid,city,note\n{first}{records}" for first in firsts]
+    contents = [text.encode(code) for text, code in zip(texts, ["ascii", "ascii", "utf-8-sig"])]
+    assert min(map(len, contents)) > MAX_WHOLE_FILE_BYTES
+    files = [delivered_file(n, ".csv", content) for n, content in enumerate(contents)]
+    data_dir = write_tables(tmp_path / "data", incident_files=files)
+    loaded = ingest.ingest_csv_files(spark, data_dir, str(tmp_path))
+    rows = loaded.select("file_id", "eventid", "city", "note").toArrow().to_pydict().values()
+    usual_limit = csv.field_size_limit(10**7)
+    parsed = [list(csv.reader(io.StringIO(text)))[1:] for text in texts]
+    csv.field_size_limit(usual_limit)
+    assert sorted(zip(*rows)) == sorted((n, *row) for n, file in enumerate(parsed) for row in file)
+    assert report(tmp_path, "ingest") == {"loaded": 3 * 85_001, "quarantined": 0}
+
+
+def test_fields_that_only_some_headers_name_are_all_stored(spark, landing, tmp_path):
+    for name in ("first", "second"):
+        (landing / f"{name}.csv").write_text(f"city,{name}\nLima,x\n")
+    intake = ingest.load_csv_folder(str(landing), Outputs(spark, str(tmp_path)))
+    assert_rows(intake.loaded.select("first", "second"), [("x", None), (None, "x")])
+
+
+def test_json_parts_follow_the_bytes_and_not_the_number_of_files(spark, landing, tmp_path):
+    for number in range(60):
+        (landing / f"drop_{number}.csv").write_text("city\nLima\nLima\ntoo,long\n")
+    outputs = Outputs(spark, str(tmp_path))
+    for part_bytes, n_parts in [(10**6, 1), (1000, 2)]:
+        lines = ingest.convert_csv_folder(str(landing), outputs, part_bytes)
+        assert_rows(lines, [(number, '{"city":"Lima"}') for number in range(60)] * 2)
+        assert len(list(tmp_path.glob("json/part-*"))) == n_parts
+    assert_rows(outputs.read("quarantine"), [("too,long", f"drop_{n}.csv") for n in range(60)])
+
+
+def test_json_numbers_keep_their_digits(spark, landing, tmp_path):
+    values = ["12345678.90", "0.12345678901234567890123", "1e400", "-0.0", "9" * 30, '[1.50,"2.50"]']
+    lines = [f'{{"note": "a \\": 1.50, b", "nkill": {value} }}' for value in values]
+    broken = ['{"nkill": 01.5}', '{"nkill": 1.}', '{"nkill": 1.5.5}', "{1.5: 2.5}"]
+    (landing / "dump.jsonl").write_text("\n".join(lines + broken))
+    intake = ingest.load_dump_folder(str(landing), Outputs(spark, str(tmp_path)))
+    assert_rows(intake.loaded.select("note", "nkill"), [('a ": 1.50, b', v) for v in values])
+    assert_rows(intake.quarantined.select("raw_record"), zip(broken))
