@@ -2,6 +2,9 @@
 
 The archive is replayed in arrival order, in a few parts. After each part the job is started from
 its saved progress and stopped again, so a backfill takes the same path as a scheduled run.
+
+An output folder belongs to one state of the input tables. A stopped backfill carries on in it, and
+one on changed tables raises :class:`~casebook.sources.folders.ChangedInputError`.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans.inputs import read_clean, read_updates
+from casebook.plans.inputs import read_clean, read_updates, state_of
 from casebook.plans.modelling import save_outcome_model
 from casebook.sources.outputs import Outputs, replace_table
 from casebook.sources.replay import archived_files, arrival_cuts, arrived_between, unpack_files
@@ -24,6 +27,8 @@ from casebook.streaming.updates import CleanUpdates, CurrentIncidents, ScoredUpd
 
 N_PARTS = 2
 
+_FILES, _FEED, _RAW = "incident_files", "incident_updates", "incidents"
+
 JobFactory = Callable[[SparkSession, str, str], StreamJob]
 
 
@@ -44,6 +49,14 @@ def _replay(
     return job.result()
 
 
+def _bound_outputs(
+    spark: SparkSession, data_dir: str, job: str, output_dir: str | None, *tables: str
+) -> Outputs:
+    outputs = Outputs.for_job(spark, job, output_dir)
+    outputs.progress.bind_to(f"{job}-{state_of(spark, data_dir, *tables)}")
+    return outputs
+
+
 def _replay_updates(data_dir: str, make_job: JobFactory, outputs: Outputs) -> DataFrame:
     def deliver(updates: DataFrame, folder: str, number: int) -> None:
         replace_table(updates, join(folder, f"delivery-{number}"))
@@ -60,7 +73,7 @@ def stream_ingest_csv_files(
     def deliver(files: DataFrame, folder: str, number: int) -> None:
         unpack_files(files, folder)
 
-    outputs = Outputs.for_job(spark, "stream_ingest_csv_files", output_dir)
+    outputs = _bound_outputs(spark, data_dir, "stream_ingest_csv_files", output_dir, _FILES)
     archive = archived_files(spark, data_dir, ".csv")
     counts = _replay(archive, "arrived_at", deliver, CsvIngest, outputs).drop("file_name")
     return archive.select("file_id").join(counts, "file_id", "left").fillna(0)
@@ -70,7 +83,7 @@ def stream_clean_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the update feed into a typed table, without withdrawals and redeliveries."""
-    outputs = Outputs.for_job(spark, "stream_clean_updates", output_dir)
+    outputs = _bound_outputs(spark, data_dir, "stream_clean_updates", output_dir, _FEED)
     return _replay_updates(data_dir, CleanUpdates, outputs)
 
 
@@ -78,7 +91,7 @@ def stream_current_incidents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the update feed into a table of each incident's newest version."""
-    outputs = Outputs.for_job(spark, "stream_current_incidents", output_dir)
+    outputs = _bound_outputs(spark, data_dir, "stream_current_incidents", output_dir, _FEED)
     return _replay_updates(data_dir, CurrentIncidents, outputs)
 
 
@@ -86,7 +99,7 @@ def stream_yearly_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the yearly outcome report current while updates move and withdraw incidents."""
-    outputs = Outputs.for_job(spark, "stream_yearly_trend", output_dir)
+    outputs = _bound_outputs(spark, data_dir, "stream_yearly_trend", output_dir, _FEED, _RAW)
     trend = partial(YearlyTrend, incidents=read_incidents(spark, data_dir))
     return _replay_updates(data_dir, trend, outputs)
 
@@ -95,7 +108,7 @@ def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the feed's late, withdrawn and incomplete updates per day of editing."""
-    outputs = Outputs.for_job(spark, "stream_daily_quality", output_dir)
+    outputs = _bound_outputs(spark, data_dir, "stream_daily_quality", output_dir, _FEED)
     return _replay_updates(data_dir, DailyQuality, outputs)
 
 
@@ -106,7 +119,7 @@ def stream_score_updates(
 
     A restart keeps the saved model, so that all stored scores come from the same one.
     """
-    outputs = Outputs.for_job(spark, "stream_score_updates", output_dir)
+    outputs = _bound_outputs(spark, data_dir, "stream_score_updates", output_dir, _FEED, _RAW)
     train = partial(save_outcome_model, read_clean(spark, data_dir), outputs)
     model_dir = outputs.progress.once("model", train)
     return _replay_updates(data_dir, partial(ScoredUpdates, model_dir=model_dir), outputs)

@@ -19,6 +19,11 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_updates")
 
 
+def state_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A name for the present files of some tables, which changes when they do."""
+    return fingerprint(spark, *(table_path(data_dir, table) for table in tables))
+
+
 def feed_state(spark: SparkSession, data_dir: str) -> str:
     """A name for the feed's present files, under which they are applied only once."""
-    return fingerprint(spark, table_path(data_dir, "incident_updates"))
+    return state_of(spark, data_dir, "incident_updates")

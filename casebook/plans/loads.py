@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.rankings import count_by
-from casebook.plans.inputs import feed_state, read_clean, read_updates
-from casebook.sources.landing import fingerprint
+from casebook.plans.inputs import feed_state, read_clean, read_updates, state_of
 from casebook.sources.outputs import Outputs
-from casebook.sources.tables import table_path
 from casebook.warehouse.analytic import flatten
 from casebook.warehouse.audit import round_trip_loss
 from casebook.warehouse.conform import load_violations
@@ -18,14 +16,14 @@ from casebook.warehouse.keys import table_summary
 from casebook.warehouse.merge import merge_updates
 from casebook.warehouse.refresh import Refresh
 from casebook.warehouse.repair import repaired
-from casebook.warehouse.star import LOCATION, read_exported
+from casebook.warehouse.star import LOCATION, TABLES, read_exported
 from casebook.warehouse.store import Warehouse
 
 
 def _refresh(data_dir: str, outputs: Outputs) -> Refresh:
     """The refresh from the present raw table. The same files give the same load, to carry on."""
     spark = outputs.spark
-    load_id = f"refresh-{fingerprint(spark, table_path(data_dir, 'incidents'))}"
+    load_id = f"refresh-{state_of(spark, data_dir, 'incidents')}"
     return Refresh(Warehouse(spark, outputs.root), read_clean(spark, data_dir), load_id)
 
 
@@ -107,8 +105,13 @@ def merge_updates_into_warehouse(
 def repair_warehouse_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Copy the stored warehouse without its repeated and dangling keys, and audit the copy."""
+    """Copy the stored warehouse without its repeated and dangling keys, and audit the copy.
+
+    A copy that was made from other files than the present ones is replaced.
+    """
     warehouse = Warehouse(spark, Outputs.for_job(spark, "repair_warehouse_keys", output_dir).root)
-    if not warehouse.includes("repair"):
-        warehouse.create().append(repaired(read_exported(spark, data_dir)), "repair")
+    load_id = f"repair-{state_of(spark, data_dir, *(table.export_name for table in TABLES))}"
+    if not warehouse.includes(load_id):
+        warehouse.reset()
+        warehouse.append(repaired(read_exported(spark, data_dir)), load_id)
     return table_summary(warehouse.read())

@@ -19,6 +19,9 @@ from casebook.sources.outputs import replace_folders
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# More values than this mean that junk is being taken for folder names.
+MAX_PARTITIONS = 1_000_000
+
 _CREATED = "created"
 
 
@@ -36,7 +39,10 @@ class Partitioning:
 
     def values(self, df: DataFrame) -> list[int]:
         """The partitions that the rows of ``df`` fall in."""
-        return sorted(value for (value,) in self.label(df).select(self.name).distinct().collect())
+        found = self.label(df).select(self.name).distinct().limit(MAX_PARTITIONS + 1).collect()
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"{self.source} would make more than {MAX_PARTITIONS} partitions")
+        return sorted(value for (value,) in found)
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Group the rows for writing. Spark splits a large partition over several tasks."""
@@ -47,6 +53,16 @@ BY_KEY_PERIOD = Partitioning("period", EVENT_ID, key_period)
 BY_YEAR = Partitioning("iyear", "iyear")
 
 
+def by_key_bucket(buckets_per_period: int) -> Partitioning:
+    """Each key period divided by the keys' hashes, so that a small change rewrites little of it."""
+
+    def bucket(key: Column) -> Column:
+        first = key_period(key).cast("bigint") * buckets_per_period
+        return first + F.pmod(F.xxhash64(key), buckets_per_period)
+
+    return Partitioning("bucket", EVENT_ID, bucket)
+
+
 class _Change(NamedTuple):
     id: str
     touched: list[int]
@@ -95,12 +111,7 @@ class PartitionedTable:
         """The rows of just those partitions that can hold one of ``keys``."""
         if self.partitioning.source != self.key:
             return self.read()
-        nearby = self._is_in(self.partitioning.values(keys))
-        return self._current().where(nearby).select(*self.schema.names)
-
-    def applied_changes(self) -> set[str]:
-        """The ids of the changes that are finished."""
-        return self._progress.finished() - {_CREATED}
+        return self._current(self.partitioning.values(keys)).select(*self.schema.names)
 
     def upsert(
         self, change_id: str, changes: Callable[[], DataFrame], new_rows: Transform = lambda df: df
@@ -118,15 +129,15 @@ class PartitionedTable:
         return self._progress.result(change_id)
 
     def _stage(self, change_id: str, changes: DataFrame, new_rows: Transform) -> _Change:
-        partitioning, keys, stored = self.partitioning, changes.select(self.key), self._current()
+        partitioning, keys = self.partitioning, changes.select(self.key)
         arriving = new_rows(changes).select(*self.schema.names)
         if partitioning.source == self.key:
             affected = keys
         else:
-            affected = having_keys(stored, keys).select(*self.schema.names).union(arriving)
+            affected = having_keys(self.read(), keys).union(arriving)
         change = _Change(change_id, partitioning.values(affected))
         # The rows that stay are grouped by partition already, so only the new ones are moved.
-        staying = lacking_keys(stored.where(self._is_in(change.touched)), keys)
+        staying = lacking_keys(self._current(change.touched), keys)
         rows = staying.unionByName(partitioning.arrange(arriving))
         replace_folders(rows, self._staging, partitioning.name)
         commit_json(self.spark, self._staged_change, change)
@@ -151,16 +162,20 @@ class PartitionedTable:
         change = _Change(*read_json(self.spark, self._staged_change))
         return None if self._progress.is_finished(change.id) else change
 
-    def _current(self) -> DataFrame:
-        rows = self._partitions(self.path)
+    def _current(self, only: Sequence[int] | None = None) -> DataFrame:
+        rows = self._partitions(self.path, only)
         if change := self._interrupted():
-            return rows.where(~self._is_in(change.touched)).union(self._partitions(self._staging))
+            spared = rows.where(~F.col(self.partitioning.name).isin(change.touched))
+            return spared.union(self._partitions(self._staging, only))
         return rows
 
-    def _is_in(self, partitions: Sequence[int]) -> Column:
-        return F.col(self.partitioning.name).isin(list(partitions))
-
-    def _partitions(self, path: str) -> DataFrame:
+    def _partitions(self, path: str, only: Sequence[int] | None = None) -> DataFrame:
+        """The rows under ``path``. Of other partitions than ``only``, no file is even listed."""
         name = self.partitioning.name
-        in_files = StructType([field for field in self.schema if field.name != name])
-        return self.spark.read.schema(in_files.add(name, LongType())).parquet(path)
+        schema = StructType([field for field in self.schema if field.name != name])
+        reader = self.spark.read.schema(schema.add(name, LongType()))
+        if only is None:
+            return reader.parquet(path)
+        folders = {f"{name}={value}" for value in only}.intersection(list_names(self.spark, path))
+        paths = [join(path, folder) for folder in sorted(folders)]
+        return reader.option("basePath", path).parquet(*paths)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,13 +11,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from casebook.sources.outputs import Outputs
+from casebook.sources.partitioned import PartitionedTable, by_key_bucket
 from casebook.sources.scratch import on_one_machine
 from casebook.sources.tables import SCHEMAS
 
 # Keeps the first batch after a long stop to a size that is cheap to retry.
 MAX_FILES_PER_BATCH = 10_000
+# A keyed table gets one bucket in each year for so many shuffle partitions.
+SHUFFLE_PARTITIONS_PER_BUCKET = 200
 
 # Rows count however late they come, so state never expires and has to live outside the heap.
 _STATE_SETTINGS = {
@@ -78,6 +83,16 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _keyed_table(self, name: str, schema: StructType) -> PartitionedTable:
+        """A table by incident, of which a batch reads and rewrites only the buckets it touches.
+
+        Like the stream's state, it is divided by the shuffle partitions at the job's first start.
+        """
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = math.ceil(n_partitions / SHUFFLE_PARTITIONS_PER_BUCKET)
+        buckets = by_key_bucket(self.outputs.progress.once(f"{name}-buckets", lambda: wanted))
+        return PartitionedTable(self.spark, self.outputs.path(name), schema, buckets)
+
     def _store_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Put a batch in its own folder of a table, which a retry replaces, and read it back.
 

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from casebook.functions.dates import has_complete_date
 from casebook.functions.numbers import lenient_integer
 from casebook.operators.cleaning import convert_numbers
-from casebook.operators.duplicates import first_per_key, last_per_key
-from casebook.operators.joins import having_keys
+from casebook.operators.duplicates import first_per_key
 from casebook.operators.trends import label_yearly_counts
 from casebook.operators.versions import (
     UPDATE_ID,
@@ -22,7 +21,6 @@ from casebook.operators.versions import (
     without_redeliveries,
 )
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, ROW_ID
-from casebook.sources.scratch import pin
 from casebook.streaming.job import StreamJob, read_feed
 
 _DATED_OUTCOME = ["iyear", "imonth", "iday", "success"]
@@ -46,37 +44,37 @@ def _net(tallies: DataFrame) -> DataFrame:
 class YearlyTrend(StreamJob):
     """Keeps the yearly outcome report of ``incidents`` current while the feed corrects them.
 
-    A batch looks up where its own incidents stood before and records how they moved; the report
-    is the sum of all moves. What a batch writes grows with the batch and not with the table.
+    A keyed table holds each incident's present place in the report. A batch looks up its own
+    incidents there, adds their net move to the counts of the batch before, and updates the table.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str, incidents: DataFrame):
         super().__init__(spark, source_dir, output_dir)
-        self.outputs.progress.once("start", lambda: self._seed(incidents))
-
-    def _seed(self, incidents: DataFrame) -> None:
         records = incidents.where(has_event_id()).select(ROW_ID, EVENT_ID, *_DATED_OUTCOME)
-        first = as_unedited(first_per_key(convert_numbers(records), EVENT_ID, [ROW_ID]))
-        stored = self._store_batch("placements", _placements(first), _STARTING_BATCH)
-        self._record(_tally(stored, 1), _STARTING_BATCH)
+        first = _placements(as_unedited(first_per_key(convert_numbers(records), EVENT_ID, [ROW_ID])))
+        self.placements = self._keyed_table("placements", first.schema).create(first)
+        self.outputs.progress.once(
+            "start", lambda: self._publish(_tally(self.placements.read(), 1), _STARTING_BATCH)
+        )
 
     def writer(self) -> DataStreamWriter:
         placements = _placements(read_feed(self.spark, self.source_dir))
         return placements.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Read only earlier batches and replace only this one's folders, so a retry is safe."""
-        arrived = self._store_batch("placements", newest_updates(batch), batch_id)
-        earlier = self.outputs.read("placements", arrived.schema).where(F.col("batch") < batch_id)
-        history = having_keys(earlier.drop("batch"), arrived.select(EVENT_ID))
-        before = pin(last_per_key(history, EVENT_ID, VERSION_ORDER))
-        after = last_per_key(before.unionByName(arrived), EVENT_ID, VERSION_ORDER)
-        self._record(_tally(after, 1).unionByName(_tally(before, -1)), batch_id)
-
-    def _record(self, tallies: DataFrame, batch_id: int) -> None:
-        moves = self._store_batch("moves", _net(tallies), batch_id)
-        all_moves = self.outputs.read("moves", moves.schema)
-        self.outputs.write("report", label_yearly_counts(_net(all_moves)))
+        arrived = self._store_batch("changes", newest_updates(batch), batch_id)
+        nearby = self.placements.read_around(arrived).select(EVENT_ID, F.struct("*").alias("old"))
+        old_version = F.struct(*(F.col(f"old.{name}").alias(name) for name in VERSION_ORDER))
+        newer = arrived.join(nearby, EVENT_ID, "left").where(F.struct(*VERSION_ORDER) > old_version)
+        # The moves are fixed before the table changes, so a retry counts the same ones.
+        moves = self.outputs.write_once(f"moves/batch={batch_id}", newer)
+        self.placements.upsert(str(batch_id), lambda: moves)
+        net_move = _tally(moves, 1).union(_tally(moves.select("old.*"), -1))
+        self._publish(self.outputs.read(f"counts/batch={batch_id - 1}").union(net_move), batch_id)
+
+    def _publish(self, tallies: DataFrame, batch_id: int) -> None:
+        counts = self._store_batch("counts", _net(tallies), batch_id)
+        self.outputs.write("report", label_yearly_counts(counts))
 
     def result(self) -> DataFrame:
         return self.outputs.read("report")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +10,6 @@ from pyspark.sql.types import StructType
 from casebook.models.features import OUTCOME, from_incidents
 from casebook.models.scoring import Scorer
 from casebook.operators.cleaning import clean
-from casebook.operators.duplicates import last_per_key
-from casebook.operators.joins import lacking_keys
 from casebook.operators.versions import (
     UPDATE_ID,
     VERSION_ORDER,
@@ -22,8 +18,6 @@ from casebook.operators.versions import (
     without_withdrawals,
 )
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID
-from casebook.sources.partitioned import PartitionedTable
-from casebook.sources.scratch import pin
 from casebook.sources.tables import text_schema
 from casebook.streaming.job import StreamJob, read_feed
 
@@ -32,10 +26,6 @@ def _clean_updates(feed: DataFrame) -> DataFrame:
     return clean(without_withdrawals(feed), keep=[UPDATE_ID])
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    return pin(last_per_key(changes, EVENT_ID, ["batch"]))
-
-
 class CleanUpdates(StreamJob):
     """Appends every usable update, typed, to a table. A redelivery is dropped however late."""
 
@@ -73,21 +63,14 @@ class CurrentIncidents(StreamJob):
     """Keeps a table with the newest version of every incident that is not withdrawn.
 
     The stream's state remembers withdrawals too, so a late old version cannot revive one.
-
-    Every batch stores its changes, and :meth:`result` shows them at once. They are merged into
-    the table's partitions when they add up to ``merge_share`` of its rows, so the cost of
-    rewriting stays in proportion to the feed however large the table grows.
+    Every batch is merged into the Parquet table ``current``, which any reader can use as it is.
     """
 
     _SCHEMA = f"{text_schema(ANALYSIS_COLUMNS)}, {UPDATE_ID} bigint, n_versions bigint"
 
-    def __init__(
-        self, spark: SparkSession, source_dir: str, output_dir: str, merge_share: float = 0.1
-    ):
+    def __init__(self, spark: SparkSession, source_dir: str, output_dir: str):
         super().__init__(spark, source_dir, output_dir)
-        self.merge_share = merge_share
-        schema = StructType.fromDDL(self._SCHEMA)
-        self.table = PartitionedTable(spark, self.outputs.path("current"), schema).create()
+        self.table = self._keyed_table("current", StructType.fromDDL(self._SCHEMA)).create()
 
     def writer(self) -> DataStreamWriter:
         feed = without_redeliveries(read_feed(self.spark, self.source_dir).where(has_event_id()))
@@ -98,20 +81,8 @@ class CurrentIncidents(StreamJob):
         return changed.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self._store_batch("changes", changed, batch_id)
-        unmerged = self._unmerged()
-        if unmerged.count() >= self.merge_share * self.table.read().count():
-            self.table.upsert(str(batch_id), partial(_latest, unmerged), without_withdrawals)
-
-    def _unmerged(self) -> DataFrame:
-        last_merged = max(map(int, self.table.applied_changes()), default=-1)
-        changes = self.outputs.read("changes", f"{self._SCHEMA}, withdrawn boolean, batch bigint")
-        return changes.where(F.col("batch") > last_merged)
+        stored = self._store_batch("changes", changed, batch_id)
+        self.table.upsert(str(batch_id), lambda: stored, without_withdrawals)
 
     def result(self) -> DataFrame:
-        unmerged, merged = self._unmerged(), self.table.read()
-        if unmerged.isEmpty():
-            return merged
-        changes = _latest(unmerged)
-        unchanged = lacking_keys(merged, changes.select(EVENT_ID))
-        return unchanged.union(without_withdrawals(changes).select(*merged.columns))
+        return self.table.read()

@@ -115,6 +115,8 @@ class Warehouse:
     def reset(self) -> None:
         """Empty all eight tables at once. The next load numbers its members from 1 again."""
         load = Load(self, "empty")
+        if self.exists() and self.current().loads == [load.id]:
+            return
 
         def write_empty_tables() -> None:
             empty = {t.name: literal_table(self.spark, [], t.schema) for t in TABLES}

@@ -7,7 +7,10 @@ from random import Random
 
 import pytest
 
+from casebook.catalog import jobs_of
 from casebook.plans import backfills, backfills_sql
+from casebook.sources.csv_files import read_chunks
+from casebook.sources.folders import ChangedInputError, Progress
 from casebook.sources.tables import read_incidents
 from casebook.streaming.ingest import CsvIngest
 from casebook.streaming.reports import DailyQuality, YearlyTrend
@@ -90,20 +93,47 @@ def test_a_late_old_version_does_not_revive_a_withdrawn_incident(spark, folders,
         stream.stop()
 
 
-def test_small_batches_show_at_once_and_are_merged_together(spark, folders, deliver, tmp_path):
-    def cities_after(*versions):
-        deliver(list(versions))
-        job = CurrentIncidents(spark, *folders, merge_share=0.6)
-        job.catch_up()
-        return sorted(row.city for row in job.result().collect())
-
-    table = tmp_path / "output" / "current"
-    assert cities_after(*(update(n, n, city="a") for n in range(5))) == list("aaaaa")
+def test_one_withdrawal_reaches_the_stored_table_and_rewrites_one_bucket(
+    spark, folders, deliver, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("casebook.streaming.job.SHUFFLE_PARTITIONS_PER_BUCKET", 4)
+    job, table = CurrentIncidents(spark, *folders), tmp_path / "output" / "current"
+    deliver([update(n, n) for n in range(1000)])
+    job.catch_up()
     files = data_files(table)
-    assert cities_after(update(5, 0, city="b"), update(6, 1, withdrawn=True)) == list("aaab")
-    assert data_files(table) == files
-    assert cities_after(update(7, 0, city="c"), update(8, 2, city="d")) == list("aacd")
-    assert_rows(spark.read.parquet(str(table)).select("city"), "aacd")
+    deliver([update(1000, 7, withdrawn=True)])
+    job.catch_up()
+    assert_rows(spark.read.parquet(str(table)).select("update_id"), zip({*range(1000)} - {7}))
+    rewritten = files.keys() - data_files(table).keys()
+    assert [len({path.parent.name for path in paths}) for paths in (files, rewritten)] == [8, 1]
+
+
+def test_a_small_batch_reads_only_its_own_bucket_of_placements(spark, folders, deliver, tmp_path):
+    job = YearlyTrend(spark, *folders, frame(spark, "incidents", [incident(n) for n in range(3)]))
+    for path in data_files(tmp_path / "output" / "placements"):
+        if path.parent.name != "bucket=2001":
+            path.write_text("Corrupted for the test, so that any read of this file fails.")
+    deliver([update(1, 1, iyear="2002")])
+    job.catch_up()
+    assert_rows(job.result(), [(2000, 1, "Exitoso", 1), (2002, 1, "Exitoso", 2)])
+
+
+def test_a_batch_opens_only_its_own_files_and_keeps_their_extra_fields(
+    spark, folders, tmp_path, monkeypatch
+):
+    def recording(*args):
+        chunks = read_chunks(*args)
+        listed.append(len(chunks.inputFiles()))
+        return chunks
+
+    listed, job = [], CsvIngest(spark, *folders)
+    monkeypatch.setattr("casebook.streaming.ingest.read_chunks", recording)
+    for name, field in [("a", "desk"), ("[a]", "Desk"), ("{a}*", "a.b")]:
+        (tmp_path / "feed" / f"{name}.csv").write_text(f"city,{field}\nLima,x\n")
+        job.catch_up()
+    assert listed == [1, 1, 1]
+    stored = job.intake().loaded.select("desk", "Desk_2", "`a.b`")
+    assert_rows(stored, [("x", None, None), (None, "x", None), (None, None, "x")])
 
 
 def test_a_corrected_incident_leaves_its_old_group(spark, folders, deliver):
@@ -133,3 +163,12 @@ def test_a_repeated_backfill_changes_neither_result_nor_session(spark, odd_dir,
         days = backfills.stream_daily_quality(spark, odd_dir, str(tmp_path))
         assert_matches_sql(days, backfills_sql.STREAM_DAILY_QUALITY, odd_dir)
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", jobs_of(backfills))
+def test_a_backfill_refuses_a_folder_that_was_started_on_a_smaller_archive(spark, tmp_path, name):
+    run = partial(jobs_of(backfills)[name], spark, output_dir=str(tmp_path / "output"))
+    with crash_in(Progress, "bind_to"):
+        run(write_tables(tmp_path / "data"))
+    with pytest.raises(ChangedInputError, match="use a new folder"):
+        run(write_tables(tmp_path / "data", **odd_tables()))
