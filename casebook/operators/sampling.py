@@ -6,6 +6,7 @@ the same key always stay together.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from casebook.schema import EVENT_ID, ROW_ID, SEED
 TRAIN = "train"
 TEST = "test"
 
-_CUTOFF_STEPS = 200
+_DRAW_STEPS = 1024
 
 
 def incident_key(event_id: str = EVENT_ID) -> Column:
@@ -38,21 +39,22 @@ def with_oversampling(df: DataFrame, label: str, row_id: str, seed: int = SEED)
 
     ``weight`` is the size of the larger class over that of the row's own, and ``copies`` is the
     weight rounded down or up. The rows with the lowest draws are rounded up, and only as many as
-    the class needs, so the totals agree closely even for small classes.
+    the class needs, so the totals agree closely even for small classes. The cutoff comes from exact
+    counts per step of the draw, so it does not depend on how the rows are partitioned.
     """
     labelled = df.where(F.col(label).isin(0, 1))
-    draw = uniform_draw(F.col(row_id), seed, "oversample")
-    steps = [step / _CUTOFF_STEPS for step in range(_CUTOFF_STEPS + 1)]
-    figures = F.count("*").alias("n"), F.percentile_approx(draw, steps).alias("cutoffs")
-    classes = labelled.groupBy(label).agg(*figures).collect()
+    draw = F.floor(uniform_draw(F.col(row_id), seed, "oversample") * _DRAW_STEPS)
+    counts = np.zeros((2, _DRAW_STEPS), np.int64)
+    for value, step, n in labelled.groupBy(label, draw).count().collect():
+        counts[int(value), step] = n
+    rare, (n_rare, n_common) = counts.sum(axis=1).argmin(), sorted(counts.sum(axis=1).tolist())
     weight, copies = F.lit(1.0), F.lit(1).cast("bigint")
-    if len(classes) == 2:
-        rare, common = sorted(classes, key=lambda row: row.n)
-        whole, remainder = divmod(common.n, rare.n)
-        rounded_up = draw < rare.cutoffs[round(remainder / rare.n * _CUTOFF_STEPS)]
-        is_rare = F.col(label) == rare[label]
-        weight = F.when(is_rare, common.n / rare.n).otherwise(weight)
-        copies = F.when(is_rare, rounded_up.cast("bigint") + whole).otherwise(copies)
+    if n_rare:
+        whole, remainder = divmod(n_common, n_rare)
+        cutoff = np.abs(np.append(0, counts[rare].cumsum()) - remainder).argmin()
+        is_rare = F.col(label) == int(rare)
+        weight = F.when(is_rare, n_common / n_rare).otherwise(weight)
+        copies = F.when(is_rare, (draw < int(cutoff)).cast("bigint") + whole).otherwise(copies)
     return labelled.withColumns({"weight": weight, "copies": copies})
 
 
