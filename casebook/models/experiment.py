@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casebook.concurrency import run_together
 from casebook.models.features import from_incidents, store_encoded
 from casebook.models.recipes import Recipe, Task
+from casebook.models.scoring import Scorer
 from casebook.models.training import Model, fit
 from casebook.operators.classification import (
     classifier_summary,
@@ -124,14 +125,18 @@ class Experiment:
         fits = {recipe.name: partial(self.fit, recipe) for recipe in recipes}
         return dict(zip(fits, run_together(self.outputs.spark, fits.values())))
 
-    def run(self, recipe: Recipe) -> Trial:
+    def run(self, recipe: Recipe, reload: bool = False) -> Trial:
         """Fit a recipe, score every test row, and write the findings under the recipe's name.
 
-        These are the predictions, the importances and the metrics; for classifiers also the
-        confusion matrix, and for probabilities the ROC curve. Classes are given as text.
+        These are the ``model`` for :meth:`Scorer.load`, the predictions, the importances and the
+        metrics; for classifiers also the confusion matrix, and for probabilities the ROC curve.
+        Classes are given as text. With ``reload``, the saved copy of the model does the scoring.
         """
         outputs = self.outputs.section(recipe.name)
         model = self.fit(recipe)
+        Scorer(model, self.dictionaries).save(outputs.path("model"), recipe.target)
+        if reload:
+            model = Scorer.load(outputs.spark, outputs.path("model")).model
         scored = model.predict(recipe.labelled(self.side(TEST)))
         rows = scored.unionByName(recipe.labelled(self.side(TRAIN)), allowMissingColumns=True)
         if recipe.task is Task.CLASS:

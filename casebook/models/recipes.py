@@ -55,16 +55,8 @@ class Recipe:
         return encoded.where(is_known).withColumn("actual", target.cast("double"))
 
 
-# At depth 20 a tree could grow a million leaves, and every task receives every tree. A leaf must
-# hold a thousandth of the rows, so a forest stays the same few megabytes however large the table.
-FOREST = {
-    "numTrees": 50,
-    "maxDepth": 20,
-    "seed": SEED,
-    "minInstancesPerNode": 10,
-    "minWeightFractionPerNode": 0.001,
-    "cacheNodeIds": True,
-}
+# Only the depth limits a tree: it has at most a million leaves, and at most one per training row.
+FOREST = {"numTrees": 50, "maxDepth": 20, "seed": SEED, "cacheNodeIds": True}
 # The least gain keeps rounding errors in equal residuals from passing for a useful split.
 BOOSTING = {
     "maxIter": 200,

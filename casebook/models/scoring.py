@@ -20,10 +20,10 @@ class Scorer:
     model: Model
     dictionaries: DataFrame
 
-    def save(self, path: str) -> None:
-        """Store the model and the dictionaries of its predictors in one folder."""
+    def save(self, path: str, *targets: str) -> None:
+        """Store the model and the dictionaries of its predictors and ``targets`` in one folder."""
         spark = self.dictionaries.sparkSession
-        needed = self.dictionaries.where(F.col("column_name").isin(list(self.model.fills)))
+        needed = self.dictionaries.where(F.col("column_name").isin(*self.model.fills, *targets))
         Outputs(spark, path).write("dictionaries", needed)
         self.model.save(spark, path)
 

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from casebook.functions.numbers import finite
 from casebook.models.features import missing_value_fills
 from casebook.models.recipes import Recipe, Task
+from casebook.schema import ROW_ID
 from casebook.sources.folders import claim, read_json, write_json
 from casebook.sources.scratch import pin
 
-# Trees grow one level per job, so very small tasks cost more to start than to run.
-_MIN_ROW_VISITS_PER_TASK = 20_000
+# Each task reports on every open node, so more tasks mean more work in all. Their number grows with
+# the square root of the rows until this many rows fill a task.
+_ROWS_FOR_ONE_TASK = 5_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 _WITHOUT_EVIDENCE = {Task.PROBABILITY: 0.5, Task.NUMBER: 0.0, Task.CLASS: None}
@@ -75,28 +77,36 @@ class Model:
 
 
 def class_weight(actual: Column, n_rows: int, n_ones: float) -> Column:
-    """The weight that gives classes 0 and 1 each half of the total."""
-    return n_rows / (2 * F.when(actual == 1, n_ones).otherwise(n_rows - n_ones))
+    """The weight that gives classes 0 and 1 each half of the total.
+
+    Its last bits are cleared so that all sums of weights are exact. The order in which tasks add
+    them up then cannot break a tie between two splits.
+    """
+    weight = n_rows / (2 * F.when(actual == 1, n_ones).otherwise(n_rows - n_ones).cast("double"))
+    step = math.ulp(8.0 * n_rows)
+    return F.rint(weight / step) * step
 
 
-def _task_count(spark: SparkSession, n_rows: int, trees_per_pass: int) -> int:
-    worth_starting = math.ceil(n_rows * trees_per_pass / _MIN_ROW_VISITS_PER_TASK)
-    needed = math.ceil(n_rows / _MAX_ROWS_PER_TASK)
-    return max(needed, min(worth_starting, spark.sparkContext.defaultParallelism))
+def _task_count(n_rows: int) -> int:
+    return math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
 
 
 def fit(recipe: Recipe, training: DataFrame) -> Model:
-    """Grow a recipe's trees on those of the encoded ``training`` rows whose target is known."""
+    """Grow a recipe's trees on those of the encoded ``training`` rows whose target is known.
+
+    A forest draws its samples per task and in row order. So the rows are dealt to tasks by their
+    hash, sorted and pinned: they get the same draws on any cluster, from any layout of the input,
+    and again when a lost executor's share is recomputed halfway through a fit.
+    """
     fills, actual = missing_value_fills(recipe.predictors), F.col("actual")
-    rows = recipe.labelled(training).select(_filled(fills).alias("values"), actual)
+    place = F.xxhash64(*{ROW_ID}.intersection(training.columns), _filled(fills)).alias("place")
+    rows = recipe.labelled(training).select(place, _filled(fills).alias("values"), actual)
     n_rows, n_ones, highest = rows.agg(F.count("*"), F.count_if(actual == 1), F.max(actual)).first()
     if n_rows == 0:
         return Model(recipe.task, fills, None)
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, int(highest) + 1)}}
-    n_tasks = _task_count(training.sparkSession, n_rows, recipe.settings.get("numTrees", 1))
-    # A forest draws its samples in row order. Sorted and pinned, the rows get the same draws on
-    # every run, and again when a lost executor's share is recomputed halfway through a fit.
-    examples = pin(rows.repartition(n_tasks).sortWithinPartitions("values", "actual")).select(
+    dealt = rows.repartition(_task_count(n_rows), "place").sortWithinPartitions(*rows.columns)
+    examples = pin(dealt).select(
         array_to_vector(F.col("values")).alias("features"),
         actual.alias("label", metadata={} if recipe.task is Task.NUMBER else classes),
         (class_weight(actual, n_rows, n_ones) if recipe.balanced else F.lit(1.0)).alias("weight"),

@@ -67,6 +67,34 @@ def test_a_fit_depends_neither_on_layout_nor_on_held_out_labels(experiment):
     )
 
 
+def test_a_fit_in_several_tasks_depends_neither_on_layout_nor_on_cores(spark, monkeypatch):
+    columns = [f"pmod(hash(id, {n}), 30) AS {name}" for n, name in enumerate(["nkill", "nwound"])]
+    rows = spark.range(40_000).selectExpr("id", *columns, "int(pmod(hash(id), 7) > 1) AS success")
+    recipe, scores = replace(FOREST.tuned(maxDepth=12), predictors=["nkill", "nwound"]), []
+    for cores, layout in [(2, rows.coalesce(1)), (64, rows.repartition(7, "nkill"))]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(fit(recipe, layout).predict(rows.where("id < 2000")).collect())
+    assert scores[0] == scores[1]
+
+
+def test_only_its_depth_keeps_a_forest_from_learning_fine_detail(spark):
+    cell = ["id % 16 AS a", "id div 16 % 16 AS b", "id div 256 % 16 AS c"]
+    rows = spark.range(8192).selectExpr(*cell, "pmod(hash(id % 4096), 20) AS targtype1_txt")
+    one_tree = recipes.TARGET_CODE_FOREST.tuned(numTrees=1, bootstrap=False)
+    model = fit(replace(one_tree, predictors=["a", "b", "c"]), rows)
+    (tree,) = model.trees.stages[-1].trees
+    assert tree.depth == 20 and tree.numNodes > 5000
+    assert model.predict(rows).where("predicted = targtype1_txt").count() > 0.75 * 8192
+
+
+@pytest.mark.parametrize("recipe", [FOREST, BOOSTING], ids=["forest", "boosting"])
+def test_a_training_run_saves_a_model_that_gives_its_scores_again(spark, experiment, odd_dir, recipe):
+    held_out = experiment.run(recipe).predictions.where("split = 'test'").select("_id", "predicted")
+    scorer = Scorer.load(spark, experiment.outputs.path(f"{recipe.name}/model"))
+    scores = scorer.score(from_incidents(read_clean(spark, odd_dir), "_id"), "_id")
+    assert_rows(scores.join(held_out, "_id", "left_semi"), held_out)
+
+
 @pytest.mark.parametrize(("balanced", "expected"), [(True, 0.5), (False, 0.9)])
 def test_balancing_gives_both_classes_the_same_weight(spark, balanced, expected):
     rows = spark.range(500).selectExpr("0 AS nkill", "int(id >= 50) AS success")
@@ -118,7 +146,7 @@ def test_streamed_scores_equal_batch_scores_despite_a_crash(spark, experiment, t
 def test_folds_are_scored_by_models_that_never_saw_them(spark):
     columns = [f"id AS {SPLIT_KEY}", "id % 30 AS nkill", "id div 30 AS nwound"]
     noise = spark.range(900).selectExpr(*columns, "pmod(hash(id), 2) AS success")
-    memoriser = replace(FOREST.tuned(minInstancesPerNode=1), predictors=["nkill", "nwound"])
+    memoriser = replace(FOREST, predictors=["nkill", "nwound"])
     scores = out_of_fold_scores(memoriser, noise, F.col(SPLIT_KEY), [14], 3).toPandas()
     assert sorted(scores[SPLIT_KEY]) == list(range(900))
     assert pairwise_auc(scores.success, scores.predicted) == pytest.approx(0.5, abs=0.07)
