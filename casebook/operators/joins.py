@@ -94,17 +94,27 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * (len(table.columns) + 1)
 
 
+def _file_bytes(table: DataFrame) -> int:
+    """The size of a table's files if it is just these, unfiltered; otherwise 0."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.relation().sizeInBytes() if plan.nodeName() == "LogicalRelation" else 0
+
+
 def _fit_in_broadcast(spark: SparkSession, tables: Sequence[DataFrame]) -> list[bool]:
-    """Compare each table's uncompressed size, measured in one job, with the session's limit."""
+    """Compare each table's uncompressed size with the session's limit.
+
+    A table whose files exceed the limit is not read. The others are measured together in one job.
+    """
     limit = _broadcast_limit(spark)
-    if limit <= 0 or not tables:
-        return [False] * len(tables)
-    widths = [
-        table.select(F.lit(index).alias("table"), _row_bytes(table).alias("bytes"))
+    widths = {
+        index: table.select(F.lit(index).alias("table"), _row_bytes(table).alias("bytes"))
         for index, table in enumerate(tables)
-    ]
-    sizes = dict(reduce(DataFrame.union, widths).groupBy("table").sum("bytes").collect())
-    return [sizes.get(index, 0) <= limit for index in range(len(tables))]
+        if limit > 0 and _file_bytes(table) <= limit
+    }
+    if not widths:
+        return [False] * len(tables)
+    sizes = dict(reduce(DataFrame.union, widths.values()).groupBy("table").sum("bytes").collect())
+    return [index in widths and sizes.get(index, 0) <= limit for index in range(len(tables))]
 
 
 def _key_hash(lookup: Lookup) -> Column:
