@@ -18,6 +18,7 @@ from casebook.plans import (
     ingest,
     loads,
     modelling,
+    publishing,
     quality,
     reports,
     updates,
@@ -35,6 +36,7 @@ MODULES = (
     loads,
     warehouse_reports,
     updates,
+    publishing,
     encoding,
     correlation,
     modelling,
@@ -56,4 +58,10 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
+def options_of(job: Job) -> dict[str, int | float | str]:
+    """The plain arguments that a job takes besides its folders, each with its default."""
+    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, int | float | str)}
+
+
 JOBS = {name: job for module in MODULES for name, job in jobs_of(module).items()}

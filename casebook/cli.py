@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.catalog import JOBS, MODULES, jobs_of
+from casebook.catalog import JOBS, MODULES, Job, jobs_of, options_of
 from casebook.plans.full_analysis import Analysis
 from casebook.session import build_session
 from casebook.sources.outputs import Outputs
@@ -23,6 +23,16 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.add_argument("data_dir", help="the folder that holds the Parquet tables")
+    parser.add_argument("output_dir", help="where the job's tables and its result are written")
+    for name, default in options_of(job).items():
+        is_switch = isinstance(default, bool)
+        kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": type(default)}
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, default=default, help=f"default: {default}", **kind)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casebook", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
@@ -37,9 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job on a folder of tables")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
-    run.add_argument("data_dir", help="the folder that holds the Parquet tables")
-    run.add_argument("output_dir", help="where the job's tables and its result are written")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job", help="a name from the list")
+    for name, job in JOBS.items():
+        _add_job_arguments(jobs.add_parser(name, description=_headline(job)), job)
     analyse = commands.add_parser("analyse", help="run the whole analysis on CSV files")
     analyse.add_argument("input_dir", help="the folder that holds the CSV files")
     analyse.add_argument("output_dir", help="where everything is written; reuse it to restart")
@@ -58,11 +68,10 @@ def _job_list() -> str:
     return "".join(lines)
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
-    job = JOBS[name]
-    stores = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, data_dir, output_dir) if stores else job(spark, data_dir)
-    return Outputs(spark, output_dir).write("result", result)
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = JOBS[args.job]
+    given = {name: getattr(args, name) for name in inspect.signature(job).parameters if name in args}
+    return Outputs(spark, args.output_dir).write("result", job(spark, **given))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -77,4 +86,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "analyse":
         Analysis(spark, args.input_dir, args.output_dir).run().show()
     else:
-        _run_job(spark, args.job, args.data_dir, args.output_dir).show()
+        _run_job(spark, args).show()

@@ -39,12 +39,15 @@ def store_correlations(
 
 
 def correlation_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = HIGH_CORRELATION,
 ) -> DataFrame:
     """Pearson's r for each pair of columns of the modelling table, with the strong pairs ranked."""
     outputs = Outputs.for_job(spark, "correlation_analysis", output_dir)
     encoded, _ = store_encoded(from_warehouse(read_exported(spark, data_dir)), outputs)
-    return store_correlations(encoded, outputs)
+    return store_correlations(encoded, outputs, threshold)
 
 
 def correlation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

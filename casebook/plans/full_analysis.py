@@ -16,12 +16,10 @@ from casebook.models.recipes import STANDARD_RECIPES, Recipe, Task
 from casebook.operators import profile
 from casebook.operators.columns import drop_columns
 from casebook.operators.duplicates import count_duplicates
-from casebook.operators.rankings import folded_shares
-from casebook.operators.trends import yearly_outcomes
 from casebook.plans.cleaning import store_clean
 from casebook.plans.correlation import store_correlations
 from casebook.plans.ingest import load_csv_folder
-from casebook.plans.reports import top_countries, top_groups
+from casebook.plans.reports import store_reports
 from casebook.schema import DETAIL_COLUMNS, EVENT_ID, ROW_ID
 from casebook.sources.landing import LOADED, QUARANTINED, SOURCE_COLUMNS, Intake, fingerprint
 from casebook.sources.outputs import Outputs
@@ -108,15 +106,7 @@ class Analysis:
         )
 
     def _report(self) -> None:
-        incidents = self.outputs.read("clean")
-        self.outputs.section("reports").write_all(
-            {
-                "top_countries": top_countries(incidents),
-                "top_groups": top_groups(incidents),
-                "weapon_shares": folded_shares(incidents, "weaptype1_txt"),
-                "yearly_trend": yearly_outcomes(incidents),
-            }
-        )
+        store_reports(self.outputs.read("clean"), self.outputs.section("reports"))
 
     def _load(self) -> dict[str, int]:
         refresh = Refresh(self.warehouse, self.outputs.read("clean"), "refresh")

@@ -1,20 +1,31 @@
 """Splitting and balancing the clean incidents, and training and using tree models on them.
 
-A training job writes its predictions, metrics, importances and, where they apply, its confusion
-matrix and ROC curve to a folder named after the model. It returns every labelled incident with
-its side of the split, and with a prediction if it was held out.
+A training job writes its model, predictions, metrics, importances and, where they apply, its
+confusion matrix and ROC curve to a folder named after the model. It returns every labelled incident
+with its side of the split, and with a prediction if it was held out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.models import recipes
+from casebook.concurrency import run_together
+from casebook.models import backtest, recipes
 from casebook.models.experiment import EVENT_TEXT, SPLIT_KEY, Experiment, store_importances
-from casebook.models.features import OUTCOME, TARGET_TYPE, from_warehouse
+from casebook.models.features import (
+    OUTCOME,
+    PREDICTORS,
+    TARGET_TYPE,
+    from_incidents,
+    from_warehouse,
+    store_encoded,
+)
+from casebook.models.permutation import permutation_losses
 from casebook.models.recipes import Recipe
 from casebook.models.scoring import Scorer
 from casebook.models.selection import (
@@ -24,6 +35,7 @@ from casebook.models.selection import (
     out_of_fold_scores,
     roc_areas,
 )
+from casebook.operators.projection import LOADINGS, Components
 from casebook.operators.sampling import (
     TEST,
     TRAIN,
@@ -33,6 +45,7 @@ from casebook.operators.sampling import (
     split_label,
     with_oversampling,
 )
+from casebook.plans.correlation import HIGH_CORRELATION, store_correlations
 from casebook.plans.inputs import read_clean
 from casebook.schema import EVENT_ID, ROW_ID
 from casebook.sources.outputs import Outputs
@@ -131,6 +144,84 @@ def variable_importance(
     return store_importances(experiment.fit_all(recipes.STANDARD_RECIPES), experiment.outputs)
 
 
+def permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[Recipe] = recipes.STANDARD_RECIPES,
+) -> DataFrame:
+    """Each standard model's predictors, ranked by the held-out quality lost in shuffling them."""
+    experiment = _experiment(spark, data_dir, "permutation_importance", output_dir)
+
+    def ranking(recipe: Recipe) -> list[tuple]:
+        losses = permutation_losses(recipe, experiment.fit(recipe), experiment.side(TEST))
+        return [(recipe.name, *loss, rank) for rank, loss in enumerate(losses, start=1)]
+
+    rankings = run_together(spark, [partial(ranking, recipe) for recipe in models])
+    schema = (
+        "model_name string, predictor string, n_test bigint, baseline double, shuffled double, "
+        "loss double, rank bigint"
+    )
+    return experiment.outputs.write_rows("permutation_importance", chain(*rankings), schema)
+
+
+def time_ordered_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_folds: int = 5,
+    model: Recipe = recipes.SUCCESS_FOREST,
+) -> DataFrame:
+    """Score each fifth of the years with an outcome forest that knows only the years before."""
+    outputs = Outputs.for_job(spark, "time_ordered_backtest", output_dir)
+    labelled = read_clean(spark, data_dir).where(F.col(OUTCOME).isin(0, 1))
+    table = from_incidents(labelled, ROW_ID, F.col(EVENT_ID).alias(EVENT_TEXT), "iyear")
+    folds = outputs.write("model_columns", backtest.with_year_folds(table, n_folds), by="fold")
+    scores = backtest.score_by_earlier_folds(model, folds, ROW_ID, EVENT_TEXT, "iyear", OUTCOME)
+    stored = outputs.write("scores", scores.withColumnRenamed(EVENT_TEXT, EVENT_ID))
+    judged = stored.withColumnsRenamed({OUTCOME: "actual", "score": "predicted"})
+    outputs.write_rows("folds", backtest.fold_report(judged), backtest.FOLD_REPORT)
+    return stored
+
+
+def train_models_from_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = HIGH_CORRELATION,
+    models: Sequence[Recipe] = recipes.STANDARD_RECIPES,
+) -> DataFrame:
+    """Encode and correlate the stored warehouse, then train, save and evaluate the three models.
+
+    Returns each model's labelled rows. The held-out ones are predicted by its reloaded copy.
+    """
+    outputs = Outputs.for_job(spark, "train_models_from_warehouse", output_dir)
+    table = from_warehouse(read_exported(spark, data_dir))
+    stored = Experiment.on_table(table, F.col(EVENT_ID).cast("string"), outputs)
+    store_correlations(stored.encoded, outputs.section("correlations"), threshold)
+    named = stored.encoded.withColumn("fact", F.struct(EVENT_ID, "weaptype1_txt"))
+    experiment = Experiment(named, stored.dictionaries, outputs)
+
+    def predictions(recipe: Recipe) -> DataFrame:
+        rows = experiment.run(recipe, reload=True).predictions
+        name, actual = F.lit(recipe.name).alias("model_name"), F.col("actual").cast("bigint")
+        return rows.select(name, "fact.*", actual, "split", "predicted")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(predictions, r) for r in models]))
+
+
+def principal_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = 6
+) -> DataFrame:
+    """Reduce the warehouse's ten predictors to uncorrelated components, and store the loadings."""
+    outputs = Outputs.for_job(spark, "principal_components", output_dir)
+    encoded, _ = store_encoded(from_warehouse(read_exported(spark, data_dir)), outputs)
+    components = Components.fit(encoded, PREDICTORS)
+    outputs.write_rows("loadings", components.loadings(), LOADINGS)
+    reduced = components.project(encoded, n_components, EVENT_ID, OUTCOME, TARGET_TYPE)
+    return outputs.write("reduced", reduced)
+
+
 def save_outcome_model(
     incidents: DataFrame, outputs: Outputs, recipe: Recipe = recipes.SUCCESS_BOOSTING
 ) -> str:

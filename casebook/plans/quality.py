@@ -36,9 +36,9 @@ def missing_values_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_counts(raw, by=[_raw_year()]).drop("total_missing")
 
 
-def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_count(spark: SparkSession, data_dir: str, key: str = EVENT_ID) -> DataFrame:
     """How many raw rows repeat an incident key. Nothing is removed."""
-    return count_duplicates(read_incidents(spark, data_dir), EVENT_ID)
+    return count_duplicates(read_incidents(spark, data_dir), key)
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,26 +10,54 @@ from casebook.operators.rankings import folded_shares, shares, top_by_outcome
 from casebook.operators.trends import activity_spells, year_over_year, yearly_outcomes
 from casebook.plans.inputs import read_clean
 from casebook.schema import UNKNOWN
+from casebook.sources.outputs import Outputs
 
+TOP_COUNTRIES = 15
+TOP_GROUPS = 10
 
-def top_countries(incidents: DataFrame, top_n: int = 15) -> DataFrame:
+
+def top_countries(incidents: DataFrame, top_n: int = TOP_COUNTRIES) -> DataFrame:
     """The countries with the most incidents, by outcome."""
     return top_by_outcome(incidents, "country_txt", top_n)
 
 
-def top_groups(incidents: DataFrame, top_n: int = 10, exclude_unknown: bool = True) -> DataFrame:
+def top_groups(
+    incidents: DataFrame, top_n: int = TOP_GROUPS, exclude_unknown: bool = True
+) -> DataFrame:
     """The groups with the most incidents, by outcome."""
     return top_by_outcome(incidents, "gname", top_n, UNKNOWN if exclude_unknown else None)
 
 
-def top_countries_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 countries with the most incidents, and how many succeeded or failed in each."""
-    return top_countries(read_clean(spark, data_dir))
+def store_reports(
+    incidents: DataFrame,
+    outputs: Outputs,
+    n_countries: int = TOP_COUNTRIES,
+    n_groups: int = TOP_GROUPS,
+    exclude_unknown: bool = True,
+) -> dict[str, DataFrame]:
+    """Replace the four standard reports, and return them as they are stored."""
+    return outputs.write_all(
+        {
+            "top_countries": top_countries(incidents, n_countries),
+            "top_groups": top_groups(incidents, n_groups, exclude_unknown),
+            "weapon_shares": folded_shares(incidents, "weaptype1_txt"),
+            "yearly_trend": yearly_outcomes(incidents),
+        }
+    )
+
+
+def top_countries_by_outcome(
+    spark: SparkSession, data_dir: str, top_n: int = TOP_COUNTRIES
+) -> DataFrame:
+    """The countries with the most incidents, and how many succeeded or failed in each."""
+    return top_countries(read_clean(spark, data_dir), top_n)
 
 
-def top_groups_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active groups other than ``Unknown``, with their successes and failures."""
-    return top_groups(read_clean(spark, data_dir))
+def top_groups_by_outcome(
+    spark: SparkSession, data_dir: str, top_n: int = TOP_GROUPS, exclude_unknown: bool = True
+) -> DataFrame:
+    """The most active groups, by default without ``Unknown``, with their successes and failures."""
+    return top_groups(read_clean(spark, data_dir), top_n, exclude_unknown)
 
 
 def weapon_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +66,11 @@ def weapon_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_type.orderBy(F.desc("n"), "weaptype1_txt")
 
 
-def weapon_share_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weapon shares for a chart: the types under five percent make up one last row."""
-    return folded_shares(read_clean(spark, data_dir), "weaptype1_txt")
+def weapon_share_folded(
+    spark: SparkSession, data_dir: str, min_percentage: float = 5.0
+) -> DataFrame:
+    """Weapon shares for a chart: the rare types make up one last row."""
+    return folded_shares(read_clean(spark, data_dir), "weaptype1_txt", min_percentage)
 
 
 def yearly_trend_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables with 10,000 incidents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

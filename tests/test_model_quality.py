@@ -6,11 +6,13 @@ The baseline predicts from the attack type alone, the strongest single predictor
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from casebook.catalog import JOBS
 from casebook.models.features import PREDICTORS
+from casebook.models.training import Model
 from casebook.plans.backfills_sql import STREAM_CLEAN_UPDATES
 from casebook.plans.inputs import read_clean
 from casebook.plans.warehouse_reports_sql import EXTRACT_ANALYTIC_TABLE
@@ -20,12 +22,23 @@ pytestmark = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample_dir):
+def output_root(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, output_root):
     """The selected jobs, run side by side because boosting leaves most cores idle."""
+
+    def run(name):
+        # The delivered files of the next larger sample hold over 10,000 incidents.
+        size = "sf0.1" if name == "run_full_analysis" else "sf0.01"
+        return JOBS[name](spark, str(Path(sample_dir).with_name(size)), str(output_root / name))
+
     selected = (item for item in request.session.items if item.module is request.module)
     names = {item.callspec.params["job"] for item in selected}
     with ThreadPoolExecutor(len(names)) as pool:
-        yield {name: pool.submit(JOBS[name], spark, sample_dir) for name in names}
+        yield {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture
@@ -141,3 +154,54 @@ def test_fewer_predictors_do_about_as_well_on_untouched_rows(result):
     assert "attacktype1_txt" in selected.predictors
     assert not {"eventid", "fecha"} <= set(selected.predictors)
     assert selected.test_auc > first.test_auc - 0.02
+
+
+@pytest.mark.parametrize(
+    ("job", "n_trees", "depth"),
+    [
+        ("forest_success_classifier", 50, 20),
+        ("forest_target_regressor", 50, 20),
+        ("boosted_success_classifier", 200, 5),
+        ("boosted_target_regressor", 200, 5),
+    ],
+)
+def test_saved_models_have_all_their_trees(spark, result, output_root, job, n_trees, depth):
+    trees = Model.load(spark, str(output_root / job / job / "model")).trees.stages[-1].trees
+    assert (len(trees), max(tree.depth for tree in trees)) == (n_trees, depth)
+
+
+@pytest.mark.parametrize("job", ["permutation_importance"])
+def test_shuffling_shows_that_keys_and_dates_matter_little(result):
+    for name, rows in result.toPandas().groupby("model_name"):
+        ranks = rows.set_index("predictor")["rank"]
+        if name == "forest_target_regressor":
+            assert ranks.attacktype1_txt == 1
+        else:
+            telling = ["attacktype1_txt", "nkill", "nwound", "propvalue"]
+            assert ranks[telling].max() < ranks[["eventid", "fecha"]].min()
+
+
+@pytest.mark.parametrize("job", ["time_ordered_backtest"])
+def test_later_years_are_predicted_better_than_by_attack_type(result, incidents):
+    rows, gains, areas = with_attack_type(result, incidents), [], []
+    for fold, test in rows[rows.fold > 0].groupby("fold"):
+        simple = baseline(rows[rows.fold < fold], test, "success").fillna(0.5)
+        areas.append(pairwise_auc(test.success, test.score))
+        gains.append(areas[-1] - pairwise_auc(test.success, simple))
+    assert len(areas) == 4 and sum(areas) / 4 < 0.93 and sum(gains) > 0
+
+
+@pytest.mark.parametrize("job", ["train_models_from_warehouse"])
+def test_models_of_the_warehouse(result):
+    for name, test in result.where("split = 'test'").toPandas().groupby("model_name"):
+        if name == "forest_target_regressor":
+            assert r_squared(test.actual, test.predicted) > 0.15
+        else:
+            assert pairwise_auc(test.actual, test.predicted) > 0.75
+
+
+@pytest.mark.parametrize("job", ["run_full_analysis"])
+def test_the_whole_analysis_ends_in_useful_models(result):
+    stages = {row.stage: row for row in result.collect()}
+    assert stages["facts"].n_rows > 10_000 and stages["forest_regressor"].metric > 0.15
+    assert min(stages["forest_classifier"].metric, stages["boosted_classifier"].metric) > 0.75

@@ -15,7 +15,8 @@ from casebook.plans.cleaning_sql import CLEAN_INCIDENTS, INCIDENT_DATES
 from casebook.sources.folders import Progress
 from casebook.sources.outputs import Outputs
 from casebook.sources.scratch import new_folder, pin, shared_folder
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_rows
+from tests.tables import incident, write_tables
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
@@ -74,3 +75,19 @@ def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path, name, sql, folder
     cli.main(["run", name, odd_dir, str(tmp_path)])
     assert {path.name for path in tmp_path.glob("[!.]*/")} == folders
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "column", "expected"),
+    [
+        ("top_countries_by_outcome --top-n 1", "country_txt", ["Peru"]),
+        ("top_groups_by_outcome --top-n 1", "gname", ["Ash"]),
+        ("top_groups_by_outcome --top-n 1 --no-exclude-unknown", "gname", ["Unknown"]),
+        ("duplicate_key_count --key city", "duplicates", [2]),
+    ],
+)
+def test_the_command_line_passes_on_a_jobs_arguments(spark, tmp_path, arguments, column, expected):
+    places = [("Peru", "Unknown"), ("Peru", "Unknown"), ("Chad", "Ash")]
+    records = [incident(n, country_txt=c, gname=g) for n, (c, g) in enumerate(places)]
+    cli.main(["run", *arguments.split(), write_tables(tmp_path, incidents=records), str(tmp_path)])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")).select(column), zip(expected))
