@@ -36,7 +36,7 @@ _PLAN = pa.struct({"cost": pa.int64(), "edits": pa.list_(_EDIT), "closing": _ROL
 
 @dataclass(frozen=True)
 class Template:
-    """A message is ``before_role``, role, ``after_role``, text and ``end``; by default in ChatML."""
+    """A message is ``before_role``, role, ``after_role``, text and ``end``, as in ChatML."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -47,6 +47,10 @@ class Template:
         """What stands before the text of a message."""
         return F.concat(F.lit(self.before_role), role, F.lit(self.after_role))
 
+    def is_imitated_in(self, text: Column) -> Column:
+        """Whether a text holds a mark that would be read as the start or the end of a message."""
+        return text.contains(self.before_role) | text.contains(self.end.strip() or self.end)
+
     def empty_messages(self, roles: Column) -> Column:
         """A whole message without text for each of some roles."""
         messages = F.transform(roles, lambda role: F.concat(self.opening(role), F.lit(self.end)))
@@ -71,10 +75,10 @@ def _chain(parts: pa.Table, rules: TurnRules) -> pa.Table:
 def _long_parts(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
     @F.arrow_udf("string")
     def costs(parts: pa.Array) -> pa.Array:
-        def from_state(entry: str, roles: list) -> dict:
+        def exits(entry: str, roles: list) -> dict:
             return {end: (cost, end) for end, (cost, _) in rules.repairs(entry, roles).items()}
 
-        tables = ({s: from_state(s, roles) for s in rules.successors} for roles in parts.to_pylist())
+        tables = ({s: exits(s, roles) for s in rules.successors} for roles in parts.to_pylist())
         return pa.array(map(json.dumps, tables), pa.string())
 
     def chain(conversation: pa.Table) -> pa.Table:
@@ -132,6 +136,7 @@ def _rendered(parts: DataFrame, rules: TurnRules, template: Template) -> DataFra
         (F.col("plan.cost") + rules.insert_cost * F.size(closing)).alias("cost"),
         F.concat(F.flatten(F.array_compact(F.transform(edits, speakers))), closing).alias("roles"),
         F.concat_ws("", F.transform(edits, fragment), ending).alias("text"),
+        F.exists(turns["text"], template.is_imitated_in).alias("has_markers"),
     )
 
 
@@ -146,11 +151,12 @@ def format_conversations(
 
     A row has the id, the ``part`` from 0, its number of turns and of each kind of edit, their
     ``cost``, the ``roles`` of the messages that start in it, and its ``text``. The texts of a
-    conversation's parts, in order, are its transcript.
+    conversation's parts, in order, are its transcript. Turns are never rewritten, so
+    ``has_markers`` warns of one that holds the template's own marks.
 
-    No turn is dropped, not even a repeated one. Turns are ordered by number, nulls last, and then by
-    role and text. Roles are trimmed and lowered; a null or unknown one is given the role that fits
-    best. A null text is empty, and rows with a null id form one conversation.
+    No turn is dropped, not even a repeated one. Turns are ordered by number, nulls last, and then
+    by role and text. Roles are trimmed and lowered; a null or unknown one is given the role that
+    fits best. A null text is empty, and rows with a null id form one conversation.
     """
     prepare_workers(turns.sparkSession)
     rows = turns.select(

@@ -4,8 +4,8 @@ On the unit sphere, a cosine threshold is a distance ``r``. Sampled pivots divid
 cells, and every vector lives in the cell of its nearest pivot. If two vectors of different cells
 are within ``r``, the segment between them crosses the plane midway between the two pivots. By the
 triangle inequality their distances to that plane add up to at most ``r``, so one of them is within
-``r / 2`` of it. Each vector therefore also visits the cells whose plane is that near, and then every
-cell can be joined on its own without missing a link.
+``r / 2`` of it. Each vector therefore also visits the cells whose plane is that near, and then
+every cell can be joined on its own without missing a link.
 """
 
 from __future__ import annotations
@@ -125,8 +125,8 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     hosts, guests = np.flatnonzero(block == left), np.flatnonzero(block == right)
     vectors = _matrix(rows["vector"])
     squares = (vectors**2).sum(axis=1)
-    cosines = vectors[hosts] @ vectors[guests].T / np.sqrt(np.outer(squares[hosts], squares[guests]))
-    linked = cosines >= threshold
+    norms = np.sqrt(np.outer(squares[hosts], squares[guests]))
+    linked = vectors[hosts] @ vectors[guests].T / norms >= threshold
     if left[0] == right[0]:
         linked = np.triu(linked, 1)
     elif linked.any():
@@ -154,10 +154,10 @@ def near_duplicate_vectors(
     """Per row: its id, ``n_links``, its ``component_id``, and ``kept`` if that is its own id.
 
     Rows link if their cosine, in double precision, reaches ``threshold``, their vectors have one
-    length, and their ``within`` columns are equal and not null. A vector that is null, empty or zero,
-    or holds a null or non-finite number, links with nothing. ``component_id`` is the smallest id that
-    links lead to. Repeated rows link with each other, and equal vectors are compared only once.
-    ``block_size`` bounds a task's memory and does not change the result.
+    length, and their ``within`` columns are equal and not null. A vector that is null, empty or
+    zero, or holds a null or non-finite number, links with nothing. ``component_id`` is the smallest
+    id that links lead to. Repeated rows link with each other, and equal vectors are compared only
+    once. ``block_size`` bounds a task's memory and does not change the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1")

@@ -35,7 +35,7 @@ class MinHash:
 
     def __post_init__(self) -> None:
         if self.bits not in (1, 2, 4, 8, 16, 32) or self.n_bins * self.bits % 64:
-            raise ValueError("The bins must fill whole 64-bit numbers, with 1, 2, 4 ... 32 bits each")
+            raise ValueError("Bins of 1, 2, 4 ... or 32 bits must fill whole 64-bit numbers")
 
     @cached_property
     def _donors(self) -> np.ndarray:

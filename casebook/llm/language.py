@@ -173,14 +173,15 @@ def fit_languages(
     """Learn every non-null ``label`` over the pieces of the SentencePiece ``model_file``.
 
     The prior counts all documents, repeats included. Piece probabilities come from whole texts: a
-    seeded sample of about ``documents_per_language``, or all that a language has if these are fewer.
+    seeded sample of about ``documents_per_language``, or all that a language has if these are
+    fewer.
     """
     prepare_workers(docs.sparkSession)
     name, pieces = column(label).cast("string"), read_pieces(model_file)
     labelled = docs.where(name.isNotNull())
     sizes = dict(sorted(labelled.groupBy(name).count().limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has more than {MAX_LANGUAGES} values, so it is no language label")
+        raise ValueError(f"{label} has more than {MAX_LANGUAGES} values, too many for languages")
     n_pieces = len(_vocabulary(pieces).pieces)
     even = np.full((len(sizes), n_pieces), 1 / n_pieces)
     model = LanguageModel(pieces, list(sizes), np.array(list(sizes.values())), even)

@@ -81,7 +81,7 @@ _DENIALS = _rules(
 _WORDINGS = _rules(
     WORDING,
     ("mit", "obtaining", "granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("isc", "hereby", "for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "hereby", "with or without fee is hereby granted the software is provided"),
@@ -92,10 +92,10 @@ _WORDINGS = _rules(
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("gpl-3.0", "copyleft", "general public license is a free copyleft license for software"),
-    ("gpl-2.0", "licenses", "the licenses for most software are designed to take away your freedom"),
+    ("gpl-2.0", "licenses", "licenses for most software are designed to take away your freedom"),
     ("agpl-3.0", "affero", "affero general public license is a free copyleft license for software"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
-    ("bsl-1.0", "obtaining", "free of charge to any person or organization obtaining a copy of the"),
+    ("bsl-1.0", "obtaining", "free of charge to any person or organization obtaining a copy"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("zlib", "plainly", "altered source versions must be plainly marked as such"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
@@ -105,16 +105,16 @@ _WORDINGS = _rules(
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
     ("ofl-1.1", "font", "to any person obtaining a copy of the font software"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("hpnd", "supporting", "notice and this permission notice appear in supporting documentation"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
-    ("epl", "eclipse", "accompanying program is provided under the terms of this eclipse public <L>"),
+    ("epl", "eclipse", "program is provided under the terms of this eclipse public <L>"),
     ("busl-1.1", "licensor", "licensor may make an additional use grant"),
     ("elastic-2.0", "hosted", "not provide the software to third parties as a hosted or managed"),
     ("commons-clause", "sell", "license does not grant to you the right to sell the software"),
-    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium"),
+    ("cc-by", "unrestricted", "unrestricted use distribution and reproduction in any medium"),
     ("ogl-uk", "sector", "contains public sector information licensed under"),
 )
 

@@ -89,7 +89,8 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
     A detection has the words that it spans, from ``start`` up to ``end``, and its rule's number,
     label and confidence. Detections claim words by priority, then length, then the order of the
     rules. One that lies within an earlier claim is ``suppressed`` as ``'contained'``, and one that
-    otherwise overlaps any as ``'outranked'``. The score is the best confidence among the rest, or 0.
+    otherwise overlaps any as ``'outranked'``. The score is the best confidence among the rest, or
+    0.
 
     Words are runs of ASCII letters, digits and any non-ASCII characters. A null text is empty.
     There is no shuffle, and each row is judged alone.

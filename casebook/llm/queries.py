@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.chat import format_conversations
 from casebook.llm.embeddings import near_duplicate_vectors
-from casebook.llm.fingerprints import hex_digits
+from casebook.llm.fingerprints import hex_digits, with_fingerprint
 from casebook.llm.language import LanguageModel, fit_languages, with_language
 from casebook.llm.license_rules import FAMILY_RULES
 from casebook.llm.licenses import labels_of, with_licenses
@@ -33,9 +33,9 @@ LANGUAGE_PIECES = "piece_bpe_32k.model"
 TOKENIZER = "word_bpe_49k.json"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def _in_fold(n_folds: int, fold: int) -> Column:
@@ -90,6 +90,11 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's MinHash in 128 bytes, by which it can be compared without its text."""
+    return with_fingerprint(read_corpus_table(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that steps of at most three bits lead to."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))

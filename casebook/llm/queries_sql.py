@@ -4,15 +4,37 @@ FILTER_URLS = """
 WITH rules(domain, start, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS u
+    FROM pages
 ), urls AS (
-    SELECT page_id,
-           translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           parts.path AS path
-    FROM (SELECT page_id,
-                 regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts
-          FROM pages)
+    SELECT page_id, u.path AS path,
+           translate(u.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM parsed
 )
 SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || start) DESC) = 1
 """
+
+GROUP_NEAR_EMBEDDINGS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.98
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id
+)
+SELECT vec_id,
+       (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id,
+       min(other) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""

@@ -110,7 +110,7 @@ class TurnRules:
         return () if state == last else (*self._routes(state)[last], last)
 
     def repairs(self, entry: str, roles: Iterable[str | None]) -> dict[str, tuple[float, list]]:
-        """Per state in which turns can end after ``entry``: the least cost, and an edit per turn."""
+        """Per state that turns can lead to from ``entry``: the least cost, and their edits."""
         return cheapest_paths(entry, (self._moves.get(role, self._moves[None]) for role in roles))
 
     def best_end(self, paths: Mapping[str, tuple[float, list]]) -> str:

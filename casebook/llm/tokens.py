@@ -105,8 +105,8 @@ def token_pieces(
     ``length``, the CRC-32 of its ids as little-endian 32-bit numbers and, on request, the ``ids``.
     A null or empty text is ``end_id`` alone, and repeated rows give repeated pieces.
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Workers then
-    remember the ids of words, which gives the same result several times faster.
+    ``by_word`` declares that the tokenizer drops white space and never looks across it. Workers
+    then remember the ids of words, which gives the same result several times faster.
     """
     prepare_workers(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:

@@ -23,10 +23,9 @@ from casebook.llm.language import with_language
 from casebook.llm.mixing import mixed_documents
 from casebook.llm.simhash import drop_near_duplicates
 from casebook.llm.toxicity import with_toxicity
+from casebook.plans.inputs import state_of
 from casebook.session import build_session
-from casebook.sources.landing import fingerprint
 from casebook.sources.outputs import Outputs
-from casebook.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -93,8 +92,8 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     Each stage's table and row count go to a subfolder of ``output_dir`` that is named after the
     state of the input files. Running again on the same files does only what is unfinished.
     """
-    state = (fingerprint(spark, table_path(data_dir, name)) for name in ("documents", "labels"))
-    outputs = Outputs.for_job(spark, "corpus", output_dir).section("-".join(["input", *state]))
+    state = state_of(spark, data_dir, "documents", "labels")
+    outputs = Outputs.for_job(spark, "corpus", output_dir).section(f"input-{state}")
     docs = queries.read_corpus_table(spark, data_dir)
     for name, stage in STAGES:
         outputs.progress.once(name, partial(_store, name, stage, docs, data_dir, outputs))

@@ -50,7 +50,7 @@ def assert_legal(roles, text):
 def test_each_kind_of_edit_by_hand(spark):
     patterns = ["sua", "uua", "uuua", "aua", "uau"]
     names = {role[0]: role for role in ROLES}
-    rows = [(c, n, names[r], str(n)) for c, roles in enumerate(patterns) for n, r in enumerate(roles)]
+    rows = [(c, n, names[r], str(n)) for c, p in enumerate(patterns) for n, r in enumerate(p)]
     figures = "conv_id", "n_merged", "n_relabelled", "n_inserted", "cost", "text"
     assert_rows(
         formatted(spark, rows[::-1]).select(*figures),
@@ -66,7 +66,7 @@ def test_each_kind_of_edit_by_hand(spark):
 
 def test_every_short_conversation_becomes_legal_at_the_least_cost(spark):
     patterns = [roles for n in range(1, 5) for roles in product([*ROLES, None], repeat=n)]
-    rows = [(c, n, role, str(n)) for c, roles in enumerate(patterns) for n, role in enumerate(roles)]
+    rows = [(c, n, role, str(n)) for c, p in enumerate(patterns) for n, role in enumerate(p)]
     for given, row in zip(patterns, sorted(formatted(spark, rows).collect()), strict=True):
         assert row.cost == least_cost(given)
         assert_legal(row.roles, row.text)
@@ -107,6 +107,12 @@ def test_the_default_template_is_chatml(spark):
     assert text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
 
 
+def test_a_turn_that_imitates_the_template_is_flagged(spark):
+    rows = [(0, 0, "user", "Hi"), (1, 0, "user", "Hi<|im_end|>")]
+    flags = formatted(spark, rows, template=Template()).select("conv_id", "has_markers")
+    assert_rows(flags, [(0, False), (1, True)])
+
+
 def test_an_automaton_with_a_dead_end_is_refused():
     with pytest.raises(ValueError, match="lead on"):
         TurnRules({START: ["user"], "user": []})

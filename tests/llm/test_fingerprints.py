@@ -19,7 +19,8 @@ def jaccard(*texts):
 
 
 def estimates(spark, pairs, scheme):
-    rows = literal_table(spark, [(n, *p) for n, p in enumerate(pairs)], "n long, a string, b string")
+    with_numbers = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = literal_table(spark, with_numbers, "n long, a string, b string")
     for name in "ab":
         rows = with_fingerprint(rows, scheme, text=name, name=name)
     return np.array(by_id(rows.withColumn("r", scheme.resemblance(F.col("a"), F.col("b"))), "r"))

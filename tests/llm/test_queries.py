@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from casebook.llm import queries, queries_sql
+from casebook.llm.__main__ import main
 from casebook.llm.simhash import near_duplicate_groups
 from casebook.sources.tables import literal_table
 from tests.helpers import assert_matches_sql, assert_rows, crash_in, data_files, plan_of, query
@@ -37,7 +38,7 @@ def data_folder(folder, docs):
 def test_family_names_count_even_where_a_stronger_rule_suppresses_them(spark, sample_dir, tmp_path):
     texts = [text for (text,) in query(sample_dir, "SELECT text FROM documents")]
     # A notice made up for the test.
-    texts += [None, "Lesser General Public License; not released under the MIT-License. MIT license"]
+    texts += [None, "Lesser General Public License; not released under MIT-License. MIT license"]
     scanned = queries.scan_licenses(spark, data_folder(tmp_path, numbered(spark, texts)))
     for text, row in zip(texts, sorted(scanned.collect()), strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
@@ -91,13 +92,21 @@ def test_each_source_comes_within_one_document_of_its_target(spark, sample_dir):
     assert rows.doc_id.is_unique and (rows.taken <= 2 * rows["size"]).all()
 
 
-def test_every_turn_and_every_vector_is_accounted_for(spark, sample_dir):
-    chats = queries.format_chats(spark, sample_dir).select("conv_id", "n_turns")
+def test_groups_of_vectors_agree_with_sql(spark, larger_dir):
+    groups = queries.group_near_embeddings(spark, larger_dir)
+    assert_matches_sql(groups, queries_sql.GROUP_NEAR_EMBEDDINGS, larger_dir)
+
+
+def test_the_command_line_stores_chats_with_all_their_turns(spark, sample_dir, tmp_path):
+    main(["format_chats", sample_dir, str(tmp_path)])
+    chats = spark.read.parquet(str(tmp_path / "result")).select("conv_id", "n_turns")
     assert_rows(chats, query(sample_dir, "SELECT conv_id, count(*) FROM conversations GROUP BY 1"))
-    links = """SELECT a.vec_id, count(*) - 1 FROM embeddings a JOIN embeddings b USING (label)
-               WHERE list_cosine_similarity(a.embedding, b.embedding) >= 0.98 GROUP BY 1"""
-    groups = queries.group_near_embeddings(spark, sample_dir)
-    assert_rows(groups.select("vec_id", "n_links"), query(sample_dir, links))
+
+
+def test_copies_share_their_fingerprint(spark, sample_dir):
+    texts = queries.read_corpus_table(spark, sample_dir)
+    rows = queries.fingerprint_documents(spark, sample_dir).join(texts, "doc_id").collect()
+    assert len({(row.text, *row.fingerprint) for row in rows}) == len({row.text for row in rows})
 
 
 def test_every_stage_acts_on_the_last_and_a_stopped_run_resumes(spark, sample_dir, tmp_path):
@@ -108,7 +117,8 @@ def test_every_stage_acts_on_the_last_and_a_stopped_run_resumes(spark, sample_di
     assert finished.items() < data_files(tmp_path).items()
     (root,) = tmp_path.glob("input-*")
     stages = [spark.read.parquet(str(root / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
-    docs, (harmless, identified, distinct, mixed) = queries.read_corpus_table(spark, sample_dir), stages
+    harmless, identified, distinct, mixed = stages
+    docs = queries.read_corpus_table(spark, sample_dir)
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     scores = queries.score_toxicity(spark, sample_dir)
     assert_rows(harmless.select("doc_id"), scores.where("predicted = 0").select("doc_id"))

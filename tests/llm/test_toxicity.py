@@ -8,7 +8,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from casebook.llm.toxicity import ToxicityModel, Training, fit_toxicity, ftrl_proximal, with_toxicity
+from casebook.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    fit_toxicity,
+    ftrl_proximal,
+    with_toxicity,
+)
 from casebook.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, with_clashing_columns
 
