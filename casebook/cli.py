@@ -70,7 +70,8 @@ def _job_list() -> str:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
-    given = {name: getattr(args, name) for name in inspect.signature(job).parameters if name in args}
+    wanted = inspect.signature(job).parameters
+    given = {name: value for name, value in vars(args).items() if name in wanted}
     return Outputs(spark, args.output_dir).write("result", job(spark, **given))
 
 

@@ -23,7 +23,7 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def file_text(content: Column, encoding: str) -> Column:
-    """A whole file as a line reader sees it: without a byte-order mark, and with a last line end."""
+    """A whole file as a line reader sees it: no byte-order mark, and a last line end."""
     n = len(_BYTE_ORDER_MARK)
     start = F.when(F.substring(content, 1, n) == F.lit(_BYTE_ORDER_MARK), n + 1).otherwise(1)
     return F.concat(F.decode(F.substr(content, start), encoding), F.lit("\n"))

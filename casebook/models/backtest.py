@@ -27,7 +27,7 @@ FOLD_REPORT = (
 
 
 def with_year_folds(table: DataFrame, n_folds: int) -> DataFrame:
-    """The rows of the years 1 to 9999, with a ``fold`` that holds its share of the distinct years."""
+    """The rows of the years 1 to 9999, with the distinct years shared evenly by ``fold``."""
     dated = table.where(F.col("iyear").between(1, 9999))
     years = sorted(year for (year,) in dated.select("iyear").distinct().collect())
     number = F.array_position(F.lit(years).cast("array<bigint>"), F.col("iyear")) - 1
@@ -49,8 +49,8 @@ def score_by_earlier_folds(recipe: Recipe, table: DataFrame, *carried: str) -> D
 
     later = table.where(fold > 0).select(fold).distinct().collect()
     scores = run_together(table.sparkSession, [partial(score, n) for (n,) in later], at_once=2)
-    unscored = table.where(fold == 0).select(*carried, fold, F.lit(None).cast("double").alias("score"))
-    return reduce(DataFrame.union, scores, unscored)
+    first = table.where(fold == 0).select(*carried, fold)
+    return reduce(DataFrame.union, scores, first.withColumn("score", F.lit(None).cast("double")))
 
 
 def fold_report(scores: DataFrame) -> list[tuple]:

@@ -56,7 +56,8 @@ def convert_csv_folder(
     lines = pin(csv_files.as_json_lines(csv_files.read_chunks(outputs.spark, folder)))
     sound, malformed = (lines.where(F.col("status") == s) for s in (LOADED, QUARANTINED))
     n_parts = (sound.agg(F.sum(F.octet_length("line"))).first()[0] or 0) // part_bytes + 1
-    replace_folders(sound.select("line").coalesce(n_parts), outputs.path("json"), file_format="text")
+    parts = sound.select("line").coalesce(n_parts)
+    replace_folders(parts, outputs.path("json"), file_format="text")
     origins = sound.groupBy(_digest("line"), "file_name").agg(F.count("*").alias("copies"))
     tables = outputs.write_all({"sources": origins, "quarantine": malformed.drop("status")})
     stored = outputs.spark.read.text(outputs.path("json"), lineSep="\n")

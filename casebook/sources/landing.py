@@ -40,7 +40,9 @@ def with_other_names(known: Sequence[str], found: Iterable[str]) -> list[str]:
     return names
 
 
-def field_names(df: DataFrame, names: Column, known: Sequence[str] = DELIVERED_COLUMNS) -> list[str]:
+def field_names(
+    df: DataFrame, names: Column, known: Sequence[str] = DELIVERED_COLUMNS
+) -> list[str]:
     """The ``known`` fields of a delivery, followed by all other names in an array column."""
     found = df.select(F.explode(names)).distinct().limit(MAX_COLUMNS + 1).collect()
     return with_other_names(known, (name for (name,) in found))

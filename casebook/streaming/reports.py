@@ -51,8 +51,9 @@ class YearlyTrend(StreamJob):
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str, incidents: DataFrame):
         super().__init__(spark, source_dir, output_dir)
         records = incidents.where(has_event_id()).select(ROW_ID, EVENT_ID, *_DATED_OUTCOME)
-        first = _placements(as_unedited(first_per_key(convert_numbers(records), EVENT_ID, [ROW_ID])))
-        self.placements = self._keyed_table("placements", first.schema).create(first)
+        first = first_per_key(convert_numbers(records), EVENT_ID, [ROW_ID])
+        start = _placements(as_unedited(first))
+        self.placements = self._keyed_table("placements", start.schema).create(start)
         self.outputs.progress.once(
             "start", lambda: self._publish(_tally(self.placements.read(), 1), _STARTING_BATCH)
         )

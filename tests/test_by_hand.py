@@ -138,7 +138,8 @@ def test_wings_count_together_and_shares_include_the_unranked(run):
         | stored(GROUP, "id_grupo gname", *groups)
     )
     others = [("Peru", n + 2, name, 1, n % 2, 1 - n % 2, 100 / 13) for n, name in groups[:9]]
-    assert_rows(run("top_groups_per_country", **tables), [("Peru", 1, "l", 2, 1, 1, 200 / 13), *others])
+    leader = ("Peru", 1, "l", 2, 1, 1, 200 / 13)
+    assert_rows(run("top_groups_per_country", **tables), [leader, *others])
 
 
 def test_regression_errors(run):
@@ -203,7 +204,8 @@ def test_chi_square_counts_empty_cells_too(run):
 
 
 def test_quiet_years_are_filled_in(run):
-    rows = [*records("iyear", ["2000", "2000", "2002", "0"]), incident(9, iyear="2002", success="0")]
+    rows = records("iyear", ["2000", "2000", "2002", "0"])
+    rows.append(incident(9, iyear="2002", success="0"))
     assert_rows(
         run("country_year_over_year", incidents=rows).drop("country_txt"),
         [(2000, 2, 2, None, None, 2), (2001, 0, 0, -2, -100.0, 2), (2002, 2, 1, 2, None, 4)],
@@ -234,7 +236,8 @@ def test_only_updates_with_an_effect_are_differences(run):
 
 
 def test_versions_follow_the_time_of_editing(run):
-    feed, later = [update(1, 0, hour=2, city="Lima"), *[update(2, 0)] * 2], START + timedelta(hours=2)
+    feed = [update(1, 0, hour=2, city="Lima"), update(2, 0), update(2, 0)]
+    later = START + timedelta(hours=2)
     assert_rows(
         run("incident_history", incident_updates=feed).drop("eventid"),
         [(1, 2, False, START, later, []), (2, 1, False, later, None, ["city"])],
@@ -249,7 +252,8 @@ def test_the_first_arrival_of_some_bytes_is_not_a_repeat(run):
 
 def test_a_repair_follows_a_changed_warehouse(spark, tmp_path):
     for n_facts in (1, 3):
-        data_dir = write_tables(tmp_path / "data", **stored(FACTS, "id_ataque", *zip(range(n_facts))))
+        facts = stored(FACTS, "id_ataque", *zip(range(n_facts)))
+        data_dir = write_tables(tmp_path / "data", **facts)
         summary = JOBS["repair_warehouse_keys"](spark, data_dir, str(tmp_path / "output"))
         assert summary.where(summary.table_name == FACTS.name).first().n_rows == n_facts
 

@@ -234,7 +234,8 @@ def test_json_parts_follow_the_bytes_and_not_the_number_of_files(spark, landing,
 
 
 def test_json_numbers_keep_their_digits(spark, landing, tmp_path):
-    values = ["12345678.90", "0.12345678901234567890123", "1e400", "-0.0", "9" * 30, '[1.50,"2.50"]']
+    values = ["12345678.90", "0.12345678901234567890123", "1e400", "-0.0", "9" * 30]
+    values.append('[1.50,"2.50"]')
     lines = [f'{{"note": "a \\": 1.50, b", "nkill": {value} }}' for value in values]
     broken = ['{"nkill": 01.5}', '{"nkill": 1.}', '{"nkill": 1.5.5}', "{1.5: 2.5}"]
     (landing / "dump.jsonl").write_text("\n".join(lines + broken))

@@ -64,7 +64,9 @@ def test_a_fold_is_scored_without_anything_from_itself_or_later(spark, tmp_path)
 
 
 def test_models_are_trained_on_the_stored_warehouse(spark, odd_dir, tmp_path):
-    result = modelling.train_models_from_warehouse(spark, odd_dir, str(tmp_path), 0.0, SMALL_RECIPES)
+    result = modelling.train_models_from_warehouse(
+        spark, odd_dir, str(tmp_path), threshold=0.0, models=SMALL_RECIPES
+    )
     for recipe in SMALL_RECIPES:
         known = "success IN (0, 1)" if recipe.target == "success" else "targtype1_txt IS NOT NULL"
         columns = f"eventid, weaptype1_txt, {recipe.target}"

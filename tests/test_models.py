@@ -88,7 +88,7 @@ def test_only_its_depth_keeps_a_forest_from_learning_fine_detail(spark):
 
 
 @pytest.mark.parametrize("recipe", [FOREST, BOOSTING], ids=["forest", "boosting"])
-def test_a_training_run_saves_a_model_that_gives_its_scores_again(spark, experiment, odd_dir, recipe):
+def test_a_run_saves_a_model_that_gives_its_scores_again(spark, experiment, odd_dir, recipe):
     held_out = experiment.run(recipe).predictions.where("split = 'test'").select("_id", "predicted")
     scorer = Scorer.load(spark, experiment.outputs.path(f"{recipe.name}/model"))
     scores = scorer.score(from_incidents(read_clean(spark, odd_dir), "_id"), "_id")
