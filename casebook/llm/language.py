@@ -42,7 +42,6 @@ _WORD_START = " "
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 1e-3
 _WORDS_PER_LATTICE = 16_384
-_REMEMBERED_SCORES = 1_000_000
 _STRETCH = re.compile(rb"(?s).{1,%d}(?![\x80-\xbf])" % MAX_WORD_BYTES)
 
 
@@ -97,7 +96,7 @@ class LanguageModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._word_scores, _REMEMBERED_SCORES // max(4, len(self.languages)))
+        return WordMemo(self._word_scores)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per UTF-8 text, with its log-likelihood in each language."""

@@ -21,7 +21,6 @@ from casebook.llm.workers import prepare_workers, slices, text_bytes
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 128
 _WORD_END = "\n"
 _PIECE_COLUMNS = "piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -61,7 +60,7 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArra
     if not by_word:
         return lambda texts: _encode_texts(tokenizer, texts.to_pylist())
     tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
-    memo = WordMemo(partial(_encode_words, tokenizer), _REMEMBERED_WORDS)
+    memo = WordMemo(partial(_encode_words, tokenizer))
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words = split_at_spaces(texts)

@@ -55,14 +55,14 @@ def split_at_spaces(texts: pa.Array) -> pa.ListArray:
 
 
 class WordMemo:
-    """Computes a value once per distinct word, and remembers the first ``capacity`` words.
+    """Computes a value once per distinct word, and remembers the first that fit in ``max_bytes``.
 
     Frequent words come early, so these cover most of what follows.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array], capacity: int):
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array], max_bytes: int = 16 * 1024**2):
         self._compute = compute
-        self._capacity = capacity
+        self._max_bytes = max_bytes
         self._words = pa.array([], pa.binary())
         self._values = compute([])
 
@@ -72,5 +72,6 @@ class WordMemo:
         coded = pa.concat_arrays([self._words, words.view(pa.binary())]).dictionary_encode()
         fresh = self._compute(coded.dictionary[n_known:].to_pylist())
         values = pa.concat_arrays([self._values, fresh])
-        self._words, self._values = coded.dictionary[: self._capacity], values[: self._capacity]
+        if coded.dictionary.nbytes + values.nbytes <= self._max_bytes:
+            self._words, self._values = coded.dictionary, values
         return values, coded.indices[n_known:].to_numpy()
