@@ -59,16 +59,16 @@ def update_published_reports(
     """Apply the update feed, republish the four reports, and show each line before and after.
 
     "Before" is always the starting table, so running again after a stop or with a longer feed gives
-    what a fresh run would. A folder that was started from other raw incidents is refused.
+    what a fresh run would. Changed raw incidents start a new table, beside the old one.
     """
     outputs = Outputs.for_job(spark, "update_published_reports", output_dir)
-    outputs.progress.bind_to(state_of(spark, data_dir, "incidents"))
+    tables = outputs.section(f"input-{state_of(spark, data_dir, 'incidents')}")
     publish = partial(
         store_reports, n_countries=n_countries, n_groups=n_groups, exclude_unknown=exclude_unknown
     )
     raw = read_incidents(spark, data_dir)
     outputs.write("duplicates", count_duplicates(raw, duplicate_key))
-    start = outputs.write_once("clean_before", clean(first_records(raw)))
+    start = tables.write_once("clean_before", clean(first_records(raw)))
     before = publish(start, outputs.section("reports_before"))
-    updated = store_clean(upsert_incident_updates(spark, data_dir, outputs.root), outputs)
+    updated = store_clean(upsert_incident_updates(spark, data_dir, tables.root), outputs)
     return _compare(before=before, after=publish(updated, outputs.section("reports")))
