@@ -100,12 +100,12 @@ def test_one_withdrawal_reaches_the_stored_table_and_rewrites_one_bucket(
     job, table = CurrentIncidents(spark, *folders), tmp_path / "output" / "current"
     deliver([update(n, n) for n in range(1000)])
     job.catch_up()
-    files = data_files(table)
+    files = {path for path in data_files(table) if path.parent.parent == table}
     deliver([update(1000, 7, withdrawn=True)])
     job.catch_up()
     assert_rows(spark.read.parquet(str(table)).select("update_id"), zip({*range(1000)} - {7}))
-    rewritten = files.keys() - data_files(table).keys()
-    assert [len({path.parent.name for path in paths}) for paths in (files, rewritten)] == [8, 1]
+    rewritten = files - data_files(table).keys()
+    assert [len({path.parent for path in paths}) for paths in (files, rewritten)] == [8, 1]
 
 
 def test_a_small_batch_reads_only_its_own_bucket_of_placements(spark, folders, deliver, tmp_path):
