@@ -27,23 +27,21 @@ from casebook.llm.workers import prepare_workers
 from casebook.operators.joins import Lookup, attach
 from casebook.sources.scratch import pin
 
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 4096
 # Bounds the broadcast pivots to 32 MB. Fewer pivots mean larger cells, and the same links.
 MAX_PIVOT_NUMBERS = 2**22
 
+# Cells vary in size. At this average share of a block, most still fit in one.
+_FILL = 0.7
 _DISTANCES_AT_ONCE = 2**20
 # Rounding may only ever add a visit.
 _SLACK = 1e-6
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows, scaled by powers of two so that no square overflows."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
 def _on_sphere(vectors: pa.ListArray) -> np.ndarray:
-    rows = _matrix(vectors)
+    """Vectors of one length as unit rows. Scaling by a power of two keeps the squares in range."""
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -89,7 +87,7 @@ def _sample_pivots(classes: DataFrame, groups: DataFrame) -> np.ndarray:
 def _cell_members(classes: DataFrame, radius: float, block_size: int) -> DataFrame:
     """Each distinct vector once for its own cell, and once more for every cell that it visits."""
     n = F.count("*")
-    n_pivots = F.ceil(F.greatest(F.sqrt(n) / 4, n / (2 * block_size))).alias("n_pivots")
+    n_pivots = F.ceil(F.greatest(n**0.25, n / (_FILL * block_size))).alias("n_pivots")
     groups = pin(classes.groupBy("group").agg(n_pivots))
     sample = classes.sparkSession.sparkContext.broadcast(_sample_pivots(classes, groups))
     rows = attach(classes.select("node", "group", "copies", "vector"), Lookup(groups, ["group"]))
@@ -107,34 +105,35 @@ def _cell_members(classes: DataFrame, radius: float, block_size: int) -> DataFra
     )
 
 
-def _met_elsewhere(hosts: pa.RecordBatch, guests: pa.RecordBatch) -> np.ndarray:
-    """Vectors that visit each other's cells meet twice. The lower-numbered cell counts the link."""
-    guest_homes, codes = np.unique(guests["home"], return_inverse=True)
-    visited = hosts["visited"].flatten().to_numpy()
-    places = np.searchsorted(guest_homes[:-1], visited)
-    earlier = (guest_homes[places] == visited) & (visited < hosts["home"][0].as_py())
-    met = np.zeros((len(hosts), len(guest_homes)), bool)
-    met[hosts["visited"].value_parent_indices().to_numpy()[earlier], places[earlier]] = True
-    return met[:, codes]
+def _links(rows: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each strip of a tile's left block: its rows, those near them, and a matrix of links."""
+    homes, block, left, right = (rows[name].to_numpy() for name in ("home", "block", *TILE[1:]))
+    units, is_host, visited = _on_sphere(rows["vector"]), block == left, rows["visited"]
+    hosts, others = np.flatnonzero(is_host), np.flatnonzero(~is_host | (left == right))
+    visits = visited.value_parent_indices().to_numpy() << 32 | visited.flatten().to_numpy()
+    compared = units[others].T
+    for strip in np.array_split(hosts, len(hosts) * len(others) // _DISTANCES_AT_ONCE + 1):
+        close = units[strip] @ compared >= threshold
+        near = others[is_near := close.any(axis=0)]
+        cells, codes = np.unique(homes[near], return_inverse=True)
+        # Vectors that visit each other's cells meet in both. The lower-numbered one counts.
+        met = np.isin(strip[:, None] << 32 | cells, visits) & (cells < homes[strip, None])
+        is_new = ~met[:, codes] & (~is_host[near] | (strip[:, None] < near))
+        yield strip, near, close[:, is_near] & is_new
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Per linked vector of a tile: its number of links there, and the smallest node it reaches."""
     (rows,) = tile.combine_chunks().to_batches()
-    block, left, right = (rows[name].to_numpy() for name in ("block", *TILE[1:]))
-    hosts, guests = np.flatnonzero(block == left), np.flatnonzero(block == right)
-    vectors = _matrix(rows["vector"])
-    squares = (vectors**2).sum(axis=1)
-    norms = np.sqrt(np.outer(squares[hosts], squares[guests]))
-    linked = vectors[hosts] @ vectors[guests].T / norms >= threshold
-    if left[0] == right[0]:
-        linked = np.triu(linked, 1)
-    elif linked.any():
-        linked &= ~_met_elsewhere(rows.take(hosts), rows.take(guests))
-    a, b = (side[places] for side, places in zip((hosts, guests), np.nonzero(linked)))
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    n_links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(rows)).astype(np.int64)
-    found = {"node": nodes, "reached": smallest_reachable(nodes, a, b), "n_links": n_links}
+    copies, n_links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+    reached = rows["node"].to_numpy()
+    for strip, near, linked in _links(rows, threshold):
+        n_links[strip] += np.einsum("ij,j", linked, copies[near])
+        n_links[near] += np.einsum("ij,i", linked, copies[strip])
+        a, b = np.nonzero(linked & (reached[strip, None] != reached[near]))
+        if len(a):
+            reached = smallest_reachable(reached, strip[a], near[b])
+    found = {"node": rows["node"], "reached": reached, "n_links": n_links}
     return pa.table(found).filter(pa.array(n_links > 0))
 
 

@@ -14,39 +14,50 @@ from casebook.sources.scratch import pin
 
 TILE = ("cell", "left_block", "right_block")
 
+# Guests are not compared with each other, so more of them fit in a block.
+_GUESTS_PER_RESIDENT = 4
+# The first block of guests has no tiles of its own, and joins each resident block's tile instead.
+_FIRST_GUESTS = -1
+
 
 class Tiling:
     """The tiles of ``members``, which has a row per ``cell`` and ``node`` and is read repeatedly.
 
-    Two members of a cell meet in exactly one tile, on its opposite sides, provided that one of
-    them is ``resident``. In a tile of a block with itself, all members are on both sides.
+    A tile compares its left block with all its other members and, if the right block is the same,
+    with itself. Two members of a cell then meet exactly once, if one of them is ``resident``.
     """
 
     def __init__(self, members: DataFrame, resident: Column, block_size: int):
         self._members = members
         self._resident = resident
+        guests_per_block = _GUESTS_PER_RESIDENT * block_size
         sizes = members.groupBy("cell").agg(
             F.count("*").alias("n_members"),
             F.ceil(F.count_if(resident) / block_size).alias("home_blocks"),
-            F.ceil(F.count_if(~resident) / block_size).alias("guest_blocks"),
+            F.floor(F.count_if(~resident) / guests_per_block).alias("further_blocks"),
         )
         self._cells = pin(sizes.where("n_members > 1 AND home_blocks > 0"))
 
     def most_rows(self) -> int:
         """An upper bound on the number of :meth:`rows`, which is exact if all are resident."""
-        per_cell = F.expr("n_members * (home_blocks + guest_blocks)")
+        per_cell = F.expr("n_members * (home_blocks + further_blocks)")
         return self._cells.agg(F.sum(per_cell)).first()[0] or 0
 
     def rows(self) -> DataFrame:
         """Each member once per tile that it is in, with the ``TILE`` columns and its ``block``."""
-        homes, guests, draw = F.col("home_blocks"), F.col("guest_blocks"), F.xxhash64("node")
-        block = F.when(self._resident, F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
-        n_partners = F.when(self._resident, homes + guests).otherwise(homes)
+        homes, further, draw = F.col("home_blocks"), F.col("further_blocks"), F.xxhash64("node")
+        block = (
+            F.when(self._resident, F.pmod(draw, homes))
+            .when(F.pmod(draw, further + 1) < further, homes + F.pmod(draw, further + 1))
+            .otherwise(_FIRST_GUESTS)
+        )
+        n_partners = F.when(self._resident, homes + further).otherwise(homes)
         sized = attach(self._members, Lookup(self._cells, ["cell"])).where(homes.isNotNull())
         paired = sized.select(
             *self._members.columns,
             block.alias("block"),
             F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
         )
-        sides = F.least("block", "partner"), F.greatest("block", "partner")
+        own = F.nullif("block", F.lit(_FIRST_GUESTS))
+        sides = F.least(own, "partner"), F.greatest(own, "partner")
         return paired.withColumns(dict(zip(TILE[1:], sides))).drop("partner")
