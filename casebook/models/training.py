@@ -9,6 +9,7 @@ from posixpath import join
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,4 +113,8 @@ def fit(recipe: Recipe, training: DataFrame) -> Model:
         (class_weight(actual, n_rows, n_ones) if recipe.balanced else F.lit(1.0)).alias("weight"),
     )
     trees = recipe.learner(weightCol="weight", **recipe.settings).fit(examples)
+    if isinstance(trees, HasTrainingSummary):
+        # The summary would take the whole session to every scoring task, and a session that has
+        # ever observed metrics cannot be serialised.
+        trees._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
     return Model(recipe.task, fills, PipelineModel([trees]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.csv_text import (
@@ -125,13 +125,17 @@ def store_records(
     Deliveries nearly always share their fields, so those of one file are taken to be all. The load
     itself watches for others, and only if there are any are the files read again.
     """
-    header, seen = F.col("header"), Observation()
+    header = F.col("header")
     one_header = chunks.select(header).where(header.isNotNull()).take(1)
     names = with_other_names(known, (name for row in one_header for name in row.header))
     has_others = F.size(F.array_except(header, text_array(names))) > 0
-    watched = chunks.observe(seen, F.count_if(has_others).alias("others"))
-    intake = Intake.store(as_columns(watched, names), path)
-    if seen.get["others"]:
+    # A file with other fields leaves rows without a file name: its header, if nothing else.
+    marks = {
+        "file_name": F.when(~has_others, F.col("file_name")),
+        "holds_header": F.col("holds_header") & ~has_others,
+    }
+    intake = Intake.store(as_columns(chunks.withColumns(marks), names), path)
+    if not intake.records.where(F.col("file_name").isNull()).isEmpty():
         names = field_names(chunks, header, known)
         intake = Intake.store(as_columns(chunks, names), path)
     return StoredRecords(intake, names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from casebook.models import recipes
@@ -77,6 +78,12 @@ def test_a_fit_in_several_tasks_depends_neither_on_layout_nor_on_cores(spark, mo
     assert scores[0] == scores[1]
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark):
+    rows = spark.newSession().range(50).selectExpr("id AS nkill", "id % 2 AS success")
+    rows.observe(Observation(), F.count("*")).collect()
+    assert len(fit(replace(FOREST, predictors=["nkill"]), rows).predict(rows).collect()) == 50
+
+
 def test_only_its_depth_keeps_a_forest_from_learning_fine_detail(spark):
     cell = ["id % 16 AS a", "id div 16 % 16 AS b", "id div 256 % 16 AS c"]
     rows = spark.range(8192).selectExpr(*cell, "pmod(hash(id % 4096), 20) AS targtype1_txt")
