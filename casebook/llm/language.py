@@ -10,7 +10,6 @@ once; every pass then spreads these counts over the pieces in tasks, and adds th
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache, partial
@@ -26,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 
 from casebook.functions.draws import uniform_draw
 from casebook.functions.text import column, text_array
-from casebook.llm.lattice import MAX_WORD_BYTES, Lattice, Vocabulary
+from casebook.llm.lattice import Lattice, LongLattice, Vocabulary, lattices
 from casebook.llm.words import LETTERS, WordMemo, split_at_spaces
 from casebook.llm.workers import per_text, prepare_workers, text_bytes
 from casebook.schema import SEED
@@ -42,7 +41,6 @@ _WORD_START = " "
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 1e-3
 _WORDS_PER_LATTICE = 16_384
-_STRETCH = re.compile(rb"(?s).{1,%d}(?![\x80-\xbf])" % MAX_WORD_BYTES)
 
 
 def read_pieces(model_file: str) -> tuple[bytes, ...]:
@@ -63,19 +61,16 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return split_at_spaces(pa.array(folded, pa.binary()))
 
 
-def _lattices(pieces: tuple[bytes, ...], words: list[bytes]) -> Iterator[tuple[list[int], Lattice]]:
-    """Lattices of the lower-cased words, each with the number of the word behind every entry.
-
-    A run of letters that is too long for a lattice is entered as consecutive stretches.
-    """
+def _lattices(
+    pieces: tuple[bytes, ...], words: list[bytes]
+) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Lattices of the lower-cased words, each with the number of the word behind every entry."""
     for numbers in batched((n for n, word in enumerate(words) if word), _WORDS_PER_LATTICE):
         marked = b"\n".join([_WORD_START.encode() + words[n] for n in numbers])
-        entries, owners = marked.decode(errors="replace").lower().encode().split(b"\n"), [*numbers]
-        for long in [n for n, entry in enumerate(entries) if len(entry) > MAX_WORD_BYTES]:
-            entries[long], *rest = _STRETCH.findall(entries[long])
-            entries += rest
-            owners += [owners[long]] * len(rest)
-        yield owners, Lattice(_vocabulary(pieces), entries)
+        lowered = marked.decode(errors="replace").lower().encode().split(b"\n")
+        owners = np.array(numbers)
+        for places, lattice in lattices(_vocabulary(pieces), lowered):
+            yield owners[places], lattice
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import compress
+from math import exp, log1p
 
 import numpy as np
 
@@ -13,6 +15,13 @@ _GAIN = 30_000.0
 # Not a byte of any UTF-8 text, so no piece reaches across it.
 _STOP = b"\xff"
 
+# Occurrences of pieces: the byte positions where they start and end, and the pieces' numbers.
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _joined(words: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(_STOP.join([*words, b""]), np.uint8)
+
 
 class Vocabulary:
     """A trie of ``pieces``, to which every single byte is added so that any word can be spelled."""
@@ -29,30 +38,34 @@ class Vocabulary:
         self.piece_of_state = np.full(len(states) + 1, -1)
         self.piece_of_state[[states[piece] for piece in self.pieces]] = range(len(self.pieces))
 
+    def edges(self, text: np.ndarray, origins: np.ndarray) -> Iterator[Edges]:
+        """The pieces that start at some of the ``origins`` in ``text``, one length at a time."""
+        states, length = np.ones(len(origins), np.intp), 0
+        while len(origins):
+            states = self.steps[states, text[origins + length]]
+            alive, length = np.flatnonzero(states), length + 1
+            origins, states = origins[alive], states[alive].astype(np.intp)
+            pieces = self.piece_of_state[states]
+            if len(whole := np.flatnonzero(pieces >= 0)):
+                yield origins[whole], origins[whole] + length, pieces[whole]
+
 
 class Lattice:
-    """Every occurrence of a piece in some words, as an edge between two byte positions.
+    """Every occurrence of a piece in some short words, as an edge between two byte positions.
 
     Edges are kept in layers by their start within the word, so that a sum over all paths takes one
     array operation per layer for all the words together.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]):
-        text = np.frombuffer(_STOP.join([*words, b""]), np.uint8)
+        text = _joined(words)
         self._gains, self._n_positions = vocabulary.gains, len(text)
         self._ends = np.flatnonzero(text == _STOP[0])
         self._lengths = np.diff(self._ends, prepend=-1) - 1
         self._layers = []
         starts = self._starts = self._ends - self._lengths
         while len(starts := starts[text[starts] != _STOP[0]]):
-            origins, states, length = starts, np.ones(len(starts), np.intp), 0
-            while len(origins):
-                states = vocabulary.steps[states, text[origins + length]]
-                alive, length = np.flatnonzero(states), length + 1
-                origins, states = origins[alive], states[alive].astype(np.intp)
-                pieces = vocabulary.piece_of_state[states]
-                if len(whole := np.flatnonzero(pieces >= 0)):
-                    self._layers.append((origins[whole], origins[whole] + length, pieces[whole]))
+            self._layers += vocabulary.edges(text, starts)
             starts = starts + 1
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
@@ -78,3 +91,76 @@ class Lattice:
             backward[origins] += onward
             np.add.at(counts, pieces, forward[origins] * onward)
         return counts
+
+
+class LongLattice:
+    """The lattice of a single word of any length, summed edge by edge in logarithms."""
+
+    def __init__(self, vocabulary: Vocabulary, word: bytes):
+        by_length = vocabulary.edges(_joined([word]), np.arange(len(word), dtype=np.int32))
+        origins, targets, pieces = map(np.concatenate, zip(*by_length))
+        order = np.argsort(origins, kind="stable")
+        self._origins, self._targets, self._pieces = origins[order], targets[order], pieces[order]
+        self._n_positions = len(word) + 1
+
+    def _log_sums(self, origins: np.ndarray, targets: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """Per position, the log of the sum over all paths to it from the first of ``origins``."""
+        sums = memoryview(np.full(self._n_positions, -np.inf))
+        sums[origins[0]] = 0.0
+        for origin, target, log in zip(*map(memoryview, (origins, targets, logs))):
+            low, high = sums[target], sums[origin] + log
+            if low > high:
+                low, high = high, low
+            sums[target] = high + log1p(exp(low - high))
+        return np.asarray(sums)
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.log_likelihoods`, for the one word."""
+        logs = np.log(probabilities[self._pieces])
+        return self._log_sums(self._origins, self._targets, logs)[-1:]
+
+    def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.expected_counts`, for the one word."""
+        logs = np.log(probabilities[self._pieces])
+        forward = self._log_sums(self._origins, self._targets, logs)
+        backward = self._log_sums(self._targets[::-1], self._origins[::-1], logs[::-1])
+        shares = np.exp(forward[self._origins] + logs + backward[self._targets] - forward[-1])
+        return word_counts * np.bincount(self._pieces, shares, len(probabilities))
+
+
+def _cut_freely(vocabulary: Vocabulary, words: Sequence[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """Words in parts, cut only where no piece reaches across, and the word of each part.
+
+    All segmentations pass through such a place, so a word's sum is the product of its parts' sums.
+    """
+    text = _joined(words)
+    is_end = text == _STOP[0]
+    reach = np.arange(len(text))
+    for origins, targets, _ in vocabulary.edges(text, np.flatnonzero(~is_end)):
+        reach[origins] = targets
+    free = np.flatnonzero(np.maximum.accumulate(reach)[:-1] == np.arange(1, len(text))) + 1
+    # The first and last free places of each stretch suffice to make the parts short.
+    enters_stretch = np.diff(free // MAX_WORD_BYTES, prepend=-1, append=-1) != 0
+    cuts = free[(enters_stretch[:-1] | enters_stretch[1:]) & ~is_end[free]]
+    parts = np.insert(text, cuts, _STOP[0]).tobytes().split(_STOP)[:-1]
+    ends = np.flatnonzero(is_end)
+    return parts, np.searchsorted(ends, np.union1d(cuts, ends))
+
+
+def lattices(
+    vocabulary: Vocabulary, words: Sequence[bytes]
+) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Lattices that hold all segmentations of words of any length, with the word of each entry.
+
+    A word's log-likelihood and its expected counts are the sums over its entries.
+    """
+    is_short = np.fromiter(map(len, words), np.intp) <= MAX_WORD_BYTES
+    yield np.flatnonzero(is_short), Lattice(vocabulary, [*compress(words, is_short)])
+    if is_short.all():
+        return
+    parts, places = _cut_freely(vocabulary, [*compress(words, ~is_short)])
+    owners = np.flatnonzero(~is_short)[places]
+    fits = np.fromiter(map(len, parts), np.intp) <= MAX_WORD_BYTES
+    yield owners[fits], Lattice(vocabulary, [*compress(parts, fits)])
+    for part in np.flatnonzero(~fits):
+        yield owners[[part]], LongLattice(vocabulary, parts[part])
