@@ -4,6 +4,9 @@ All languages share the pieces of one public tokenizer, and each has its own pro
 them. A text's likelihood in a language is not that of one tokenization but the sum over all ways
 to spell it, by the forward algorithm. Pieces never span words, so this is a product over words.
 
+Some language is the likeliest even for noise or an unlearned script. So each text is also scored
+by a background of equally likely pieces, which explains such texts better than any language does.
+
 The probabilities are fitted by expectation-maximisation. Spark counts the words of each language
 once; every pass then spreads these counts over the pieces in tasks, and adds them up by shuffle.
 """
@@ -56,6 +59,11 @@ def _vocabulary(pieces: tuple[bytes, ...]) -> Vocabulary:
     return Vocabulary(pieces)
 
 
+def _background(pieces: tuple[bytes, ...]) -> np.ndarray:
+    n_pieces = len(_vocabulary(pieces).pieces)
+    return np.full(n_pieces, 1 / n_pieces)
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
     folded = [text.translate(LETTERS) for text in texts.to_pylist()]
     return split_at_spaces(pa.array(folded, pa.binary()))
@@ -83,29 +91,33 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def _word_scores(self, words: list[bytes]) -> pa.Array:
-        scores = np.zeros((len(words), len(self.languages)))
+        scores = np.zeros((len(words), len(self.languages) + 1))
+        candidates = [*self.probabilities, _background(self.pieces)]
         for owners, lattice in _lattices(self.pieces, words):
-            for language, probabilities in enumerate(self.probabilities):
-                np.add.at(scores[:, language], owners, lattice.log_likelihoods(probabilities))
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
+            for candidate, probabilities in enumerate(candidates):
+                np.add.at(scores[:, candidate], owners, lattice.log_likelihoods(probabilities))
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(candidates))
 
     @cached_property
     def _memo(self) -> WordMemo:
         return WordMemo(self._word_scores)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per UTF-8 text, with its log-likelihood in each language."""
+        """A row per UTF-8 text, with its log-likelihood in each language and in the background."""
         words = _words(texts)
         known, places = self._memo.look_up(words.values)
-        scores = known.flatten().to_numpy().reshape(-1, len(self.languages))
+        scores = known.flatten().to_numpy().reshape(-1, len(self.languages) + 1)
         starts = words.offsets.to_numpy()[:-1]
         return np.column_stack([np.add.reduceat(one[places], starts) for one in scores.T])
 
     def likeliest(self, texts: pa.Array) -> pa.Array:
-        """Per text, the ``index`` of its likeliest language and that language's ``posterior``."""
-        joint = self.log_likelihoods(texts) + np.log(self.n_documents)
+        """Per text, the ``index``, ``posterior`` and ``margin`` of its likeliest language."""
+        scores = self.log_likelihoods(texts)
+        joint = scores[:, :-1] + np.log(self.n_documents)
+        best = joint.argmax(axis=1)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([joint.argmax(axis=1), posterior], ["index", "posterior"])
+        figures = [best, posterior, scores[np.arange(len(texts)), best] - scores[:, -1]]
+        return pa.StructArray.from_arrays(figures, ["index", "posterior", "margin"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in one JSON file."""
@@ -176,8 +188,7 @@ def fit_languages(
     sizes = dict(sorted(labelled.groupBy(name).count().limit(MAX_LANGUAGES + 1).collect()))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values, too many for languages")
-    n_pieces = len(_vocabulary(pieces).pieces)
-    even = np.full((len(sizes), n_pieces), 1 / n_pieces)
+    even = np.tile(_background(pieces), (len(sizes), 1))
     model = LanguageModel(pieces, list(sizes), np.array(list(sizes.values())), even)
     if not sizes:
         return model
@@ -200,18 +211,23 @@ def fit_languages(
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the likeliest ``language`` of each whole text, and its posterior as ``language_score``.
 
-    A text that is null or has no letter is ``'und'`` with score 0, as is any text if the model
-    knows no language. Of equally likely languages the first in code-point order is taken.
+    ``language_margin`` is the log of how much likelier the text is in that language than in the
+    background. It is negative for noise and for scripts that the model has not learned.
+
+    A text that is null or has no letter is ``'und'`` with score and margin 0, as is any text if the
+    model knows no language. Of equally likely languages the first in code-point order is taken.
     """
-    unknown = {"language": F.lit(UNDETERMINED), "language_score": F.lit(0.0)}
+    zero = F.lit(0.0)
+    unknown = {"language": F.lit(UNDETERMINED), "language_score": zero, "language_margin": zero}
     if not model.languages:
         return docs.withColumns(unknown)
     shared = docs.sparkSession.sparkContext.broadcast(replace(model))
-    returns = "struct<index: bigint, posterior: double>"
+    returns = "struct<index: bigint, posterior: double, margin: double>"
     best = per_text(docs, text, lambda texts: shared.value.likeliest(texts), returns)
     found = {
         "language": text_array(model.languages)[F.col("language.index")],
         "language_score": F.col("language.posterior"),
+        "language_margin": F.col("language.margin"),
     }
     has_letter = column(text).cast("string").rlike(r"\p{L}")
     return docs.withColumn("language", best).withColumns(

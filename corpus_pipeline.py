@@ -30,6 +30,8 @@ from casebook.sources.outputs import Outputs
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_LANGUAGE_SCORE = 0.65
+# A piece that a language has never shown costs about 7, so a short text may have two of them.
+MIN_LANGUAGE_MARGIN = -20.0
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -49,13 +51,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the corpus's languages, whichever it is.
 
-    Null texts and those without a letter go. If no document has a ``lang`` to learn from, all stay.
+    Null texts, those without a letter, noise and texts in an unlearned script go. If no document
+    has a ``lang`` to learn from, all stay.
     """
     model = queries.language_model(docs)
     if not model.languages:
         return docs
-    identified = with_language(_wrapped(docs), model)
-    return identified.where(F.col("language_score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    is_clear = F.col("language_score") >= MIN_LANGUAGE_SCORE
+    is_learned = F.col("language_margin") >= MIN_LANGUAGE_MARGIN
+    return with_language(_wrapped(docs), model).where(is_clear & is_learned).select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
