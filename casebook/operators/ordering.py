@@ -54,7 +54,8 @@ def with_positions(
     rows = pin(ranges.withColumns(_range_labels(by) | {_SERIAL: F.monotonically_increasing_id()}))
     spans = rows.groupBy(_RANGE, _GROUP).agg(F.count("*").alias("n"), F.min(_SERIAL).alias("first"))
     shift = _sum_of_earlier_ranges("n") - F.col("first")
-    shifts = spans.select(_RANGE, _GROUP, shift.alias("_shift"))
+    # These few rows end up in one place anyway, and there the window needs no shuffle of its own.
+    shifts = spans.coalesce(1).select(_RANGE, _GROUP, shift.alias("_shift"))
     position = F.col(_SERIAL) + F.col("_shift") + start
     shifted = rows.join(F.broadcast(shifts), [_RANGE, _GROUP])
     return shifted.select(*df.columns, position.alias(name))
