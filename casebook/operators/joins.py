@@ -13,16 +13,20 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import filterfalse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from casebook.functions.text import column
+from casebook.sources.folders import folder_bytes
 
 # A key is dominant from this share of the rows on. Spark's adaptive skew join handles the rest.
 DOMINANT_SHARE = 0.001
 _SKETCH_COUNTERS = 20_000
 _FIELD_BYTES = 8
+# Spark refuses to broadcast more, whatever the session's limit.
+_MAX_BROADCAST_BYTES = 8 * 1024**3
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -77,7 +81,7 @@ def _filter_by_match(rows: DataFrame, keys: DataFrame, keep: Callable[[str], Col
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+    return min(int(number) * 1024 ** _BYTE_UNITS.index(unit), _MAX_BROADCAST_BYTES)
 
 
 def _variable_width(table: DataFrame) -> list[str]:
@@ -89,27 +93,49 @@ def _brings_text(lookup: Lookup) -> bool:
     return any(name not in lookup.on for name in _variable_width(lookup.table))
 
 
+def _least_row_bytes(table: DataFrame) -> int:
+    return _FIELD_BYTES * (len(table.columns) + 1)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     texts = (column(name).cast("string") for name in _variable_width(table))
-    return F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * (len(table.columns) + 1)
+    return F.octet_length(F.concat_ws("", *texts)) + _least_row_bytes(table)
+
 
+def _file_bytes(spark: SparkSession, source: JavaObject) -> int:
+    """The size of the stored table or checkpoint that a plan's leaf reads; otherwise 0."""
+    if source.nodeName() == "LogicalRelation":
+        return source.relation().sizeInBytes()
+    if source.nodeName() == "LogicalRDD" and (path := source.rdd().getCheckpointFile()).isDefined():
+        return folder_bytes(spark, path.get())
+    return 0
 
-def _file_bytes(table: DataFrame) -> int:
-    """The size of a table's files if it is just these, unfiltered; otherwise 0."""
+
+def _is_surely_large(table: DataFrame, limit: int) -> bool:
+    """Whether a table's files, or else the number of its rows, rule out a broadcast.
+
+    Counting stops at the first row too many, so its cost does not grow with the table.
+    """
     plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.relation().sizeInBytes() if plan.nodeName() == "LogicalRelation" else 0
+    sources = plan.collectLeaves()
+    sizes = (_file_bytes(table.sparkSession, sources.apply(n)) for n in range(sources.size()))
+    if sum(sizes) <= limit:
+        return False
+    if plan.nodeName() == "LogicalRelation":
+        return True
+    return len(table.select().offset(limit // _least_row_bytes(table)).take(1)) > 0
 
 
 def _fit_in_broadcast(spark: SparkSession, tables: Sequence[DataFrame]) -> list[bool]:
     """Compare each table's uncompressed size with the session's limit.
 
-    A table whose files exceed the limit is not read. The others are measured together in one job.
+    Tables that are surely large are not scanned. The others are measured together in one query.
     """
     limit = _broadcast_limit(spark)
     widths = {
         index: table.select(F.lit(index).alias("table"), _row_bytes(table).alias("bytes"))
         for index, table in enumerate(tables)
-        if limit > 0 and _file_bytes(table) <= limit
+        if limit > 0 and not _is_surely_large(table, limit)
     }
     if not widths:
         return [False] * len(tables)

@@ -13,6 +13,7 @@ from casebook.operators.components import component_roots
 from casebook.operators.hotspots import connect_cells
 from casebook.operators.joins import Lookup, attach, having_keys, lacking_keys
 from casebook.operators.ordering import with_positions, with_running_totals
+from casebook.sources.scratch import pin
 from casebook.sources.tables import literal_table
 from tests.helpers import assert_rows, plan_of
 
@@ -133,3 +134,25 @@ def test_a_long_diagonal_is_one_hotspot_and_the_date_line_parts_cells(spark):
     hotspots = connect_cells(literal_table(spark, cells, "cell_y long, cell_x long, n long"))
     alone = [(y, x, n, y, x, 1, n) for y, x, n in cells[90:]]
     assert_rows(hotspots, [(*cell, 0, 30, 90, 270) for cell in diagonal] + alone)
+
+
+@pytest.fixture(params=["stored", "pinned"])
+def many_members(request, cluster, tmp_path):
+    members = cluster.range(0, 400_000, numPartitions=4).select(F.col("id").alias("key"), F.rand(1))
+    if request.param == "pinned":
+        return pin(members)
+    members.write.parquet(str(tmp_path / "members"))
+    return cluster.read.parquet(str(tmp_path / "members"))
+
+
+def test_a_side_with_too_many_rows_is_ruled_out_without_reading_its_values(cluster, many_members):
+    unreadable = many_members.select("key", F.raise_error("read").cast("string").alias("name"))
+    joined = attach(cluster.range(10).toDF("key"), Lookup(unreadable, ["key"]))
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_a_few_rows_of_a_large_table_are_still_broadcast(cluster, many_members):
+    few = many_members.where("key < 3").select("key", F.col("key").cast("string").alias("name"))
+    joined = attach(cluster.range(2, 4).toDF("key"), Lookup(few, ["key"]))
+    assert "Broadcast" in plan_of(joined)
+    assert_rows(joined, [(2, "2"), (3, None)])
