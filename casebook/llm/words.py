@@ -28,14 +28,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class HashedWords:
     """The 64-bit ``hashes`` of a batch's words in order, with the text that ``owns`` each."""
 
     def __init__(self, texts: pa.Array, split: Callable[[bytes], list[bytes]]):
-        per_text = [
-            np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-            for words in map(split, texts.to_pylist())
-        ]
+        per_text = [_word_hashes(split(text)) for text in texts.to_pylist()]
         self.hashes = np.concatenate(per_text)
         self.owners = np.repeat(np.arange(len(texts)), [len(hashes) for hashes in per_text])
 
@@ -57,21 +58,46 @@ def split_at_spaces(texts: pa.Array) -> pa.ListArray:
 class WordMemo:
     """Computes a value once per distinct word, and remembers the first that fit in ``max_bytes``.
 
-    Frequent words come early, so these cover most of what follows.
+    Frequent words come early, so these cover most of what follows. They are found by a binary
+    search for their hash and confirmed by their bytes, so a collision costs only a computation.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array], max_bytes: int = 16 * 1024**2):
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array], max_bytes: int = 32 * 1024**2):
         self._compute = compute
-        self._max_bytes = max_bytes
+        self._free_bytes = max_bytes
         self._words = pa.array([], pa.binary())
         self._values = compute([])
+        self._sorted_hashes = np.empty(0, np.uint64)
+        self._places = np.empty(0, np.int32)
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A table of values, and the place in it of each of ``words``."""
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.view(pa.binary())]).dictionary_encode()
-        fresh = self._compute(coded.dictionary[n_known:].to_pylist())
-        values = pa.concat_arrays([self._values, fresh])
-        if coded.dictionary.nbytes + values.nbytes <= self._max_bytes:
-            self._words, self._values = coded.dictionary, values
-        return values, coded.indices[n_known:].to_numpy()
+        coded = words.view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = _word_hashes(distinct)
+        is_known, places = self._find(coded.dictionary, hashes)
+        computed = self._compute(distinct[~is_known].tolist())
+        values = pa.concat_arrays([self._values.take(places), computed])
+        self._remember(coded.dictionary.filter(~is_known), hashes[~is_known], computed)
+        ends = np.where(is_known, np.cumsum(is_known), len(places) + np.cumsum(~is_known))
+        return values, (ends - 1)[coded.indices.to_numpy()]
+
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some words are remembered, and where these are."""
+        if not len(self._words):
+            return np.zeros(len(words), bool), self._places
+        order, places = np.argsort(hashes), np.empty(len(words), np.int32)
+        places[order] = self._places[np.searchsorted(self._sorted_hashes[:-1], hashes[order])]
+        is_known = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        return is_known, places[is_known]
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, values: pa.Array) -> None:
+        n_bytes = words.nbytes + hashes.nbytes + values.nbytes + len(words) * self._places.itemsize
+        if len(words) and n_bytes <= self._free_bytes:
+            self._free_bytes -= n_bytes
+            order = np.argsort(hashes)
+            at = np.searchsorted(self._sorted_hashes, hashes[order])
+            self._sorted_hashes = np.insert(self._sorted_hashes, at, hashes[order])
+            self._places = np.insert(self._places, at, len(self._words) + order)
+            self._words = pa.concat_arrays([self._words, words])
+            self._values = pa.concat_arrays([self._values, values])
