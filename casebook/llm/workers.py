@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -16,39 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.text import column
-from casebook.sources.folders import write_bytes
-from casebook.sources.scratch import new_folder
+from casebook.shipping import ship_package
 
 BATCH_BYTES = 2 * 1024**2
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).parents[1]
-_supplied_applications: set[str] = set()
-_supply_lock = Lock()
-
-
-def _package_archive() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make this package importable in tasks, and keep Arrow batches small unless told otherwise.
-
-    A package that was imported from an archive came with ``--py-files`` and is there already.
-    """
+    """Make this package importable in tasks, and by default keep Arrow batches small."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    with _supply_lock:
-        if _PACKAGE.is_dir() and context.applicationId not in _supplied_applications:
-            archive = f"{new_folder(spark, 'library')}.zip"
-            write_bytes(spark, archive, _package_archive())
-            context.addPyFile(archive)
-            _supplied_applications.add(context.applicationId)
+    ship_package(spark)
 
 
 def text_bytes(name: str) -> Column:

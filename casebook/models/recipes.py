@@ -7,13 +7,12 @@ from dataclasses import dataclass, replace
 from enum import Enum
 from typing import Any
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.models.boosting import Boosting
 from casebook.models.features import OUTCOME, PREDICTORS, TARGET_TYPE
+from casebook.models.forest import Forest
 from casebook.schema import SEED
 
 
@@ -35,7 +34,7 @@ class Recipe:
     name: str
     task: Task
     target: str
-    learner: type[Estimator]
+    learner: type[Forest | Boosting]
     settings: Mapping[str, Any]
     balanced: bool = False
     predictors: Sequence[str] = PREDICTORS
@@ -56,7 +55,7 @@ class Recipe:
 
 
 # Only the depth limits a tree: it has at most a million leaves, and at most one per training row.
-FOREST = {"numTrees": 50, "maxDepth": 20, "seed": SEED, "cacheNodeIds": True}
+FOREST = {"numTrees": 50, "maxDepth": 20, "seed": SEED}
 # The least gain keeps rounding errors in equal residuals from passing for a useful split.
 BOOSTING = {
     "maxIter": 200,
@@ -71,21 +70,17 @@ SUCCESS_FOREST = Recipe(
     "forest_success_classifier",
     Task.PROBABILITY,
     OUTCOME,
-    RandomForestClassifier,
+    Forest,
     FOREST,
     balanced=True,
 )
 SUCCESS_BOOSTING = Recipe(
-    "boosted_success_classifier", Task.PROBABILITY, OUTCOME, GBTClassifier, BOOSTING
-)
-TARGET_CODE_FOREST = Recipe(
-    "forest_target_regressor", Task.NUMBER, TARGET_TYPE, RandomForestRegressor, FOREST
+    "boosted_success_classifier", Task.PROBABILITY, OUTCOME, Boosting, BOOSTING
 )
+TARGET_CODE_FOREST = Recipe("forest_target_regressor", Task.NUMBER, TARGET_TYPE, Forest, FOREST)
 TARGET_CODE_BOOSTING = Recipe(
-    "boosted_target_regressor", Task.NUMBER, TARGET_TYPE, GBTRegressor, BOOSTING
-)
-TARGET_CLASS_FOREST = Recipe(
-    "forest_target_classifier", Task.CLASS, TARGET_TYPE, RandomForestClassifier, FOREST
+    "boosted_target_regressor", Task.NUMBER, TARGET_TYPE, Boosting, BOOSTING
 )
+TARGET_CLASS_FOREST = Recipe("forest_target_classifier", Task.CLASS, TARGET_TYPE, Forest, FOREST)
 
 STANDARD_RECIPES = (SUCCESS_FOREST, TARGET_CODE_FOREST, SUCCESS_BOOSTING)

@@ -1,4 +1,4 @@
-"""Fitting a recipe with Spark ML, and using, saving and loading the result."""
+"""Fitting a recipe, and using, saving and loading the result."""
 
 from __future__ import annotations
 
@@ -8,22 +8,15 @@ from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.numbers import finite
+from casebook.models.binning import Target, bin_edges, cached_blocks
+from casebook.models.ensemble import Ensemble
 from casebook.models.features import missing_value_fills
 from casebook.models.recipes import Recipe, Task
-from casebook.schema import ROW_ID
-from casebook.sources.folders import claim, read_json, write_json
-from casebook.sources.scratch import pin
-
-# Each task reports on every open node, so more tasks mean more work in all. Their number grows with
-# the square root of the rows until this many rows fill a task.
-_ROWS_FOR_ONE_TASK = 5_000
-_MAX_ROWS_PER_TASK = 2_000_000
+from casebook.sources.folders import read_json, write_json
 
 _WITHOUT_EVIDENCE = {Task.PROBABILITY: 0.5, Task.NUMBER: 0.0, Task.CLASS: None}
 
@@ -49,23 +42,20 @@ class Model:
         if self.trees is None:
             constant = F.lit(_WITHOUT_EVIDENCE[self.task]).cast("double")
             return encoded.withColumn("predicted", constant)
-        features = encoded.withColumn("features", array_to_vector(_filled(self.fills)))
-        is_binary = self.task is Task.PROBABILITY
-        predicted = vector_to_array(F.col("probability"))[1] if is_binary else F.col("prediction")
-        return self.trees.transform(features).select(*encoded.columns, predicted.alias("predicted"))
+        scored = self.trees.transform(encoded.withColumn("features", _filled(self.fills)))
+        return scored.select(*encoded.columns, F.col("prediction").alias("predicted"))
 
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the error that the splits remove; all 0 without splits."""
         if self.trees is None:
             return dict.fromkeys(self.fills, 0.0)
-        return dict(zip(self.fills, self.trees.stages[-1].featureImportances.toArray().tolist()))
+        return dict(zip(self.fills, self.trees.stages[-1].importances()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees together with the handling of missing values."""
         is_fitted = self.trees is not None
         if is_fitted:
-            claim(spark, join(path, "trees"))
-            self.trees.write().overwrite().save(join(path, "trees"))
+            self.trees.stages[-1].save(path)
         description = {"task": self.task.value, "fills": dict(self.fills), "fitted": is_fitted}
         write_json(spark, join(path, "model.json"), description)
 
@@ -73,48 +63,40 @@ class Model:
     def load(cls, spark: SparkSession, path: str) -> Model:
         """A model stored by :meth:`save`."""
         description = read_json(spark, join(path, "model.json"))
-        trees = PipelineModel.load(join(path, "trees")) if description["fitted"] else None
+        trees = PipelineModel([Ensemble.load(spark, path)]) if description["fitted"] else None
         return cls(Task(description["task"]), description["fills"], trees)
 
 
-def class_weight(actual: Column, n_rows: int, n_ones: float) -> Column:
-    """The weight that gives classes 0 and 1 each half of the total.
+def class_weights(n_rows: int, n_ones: int) -> list[float]:
+    """The weights that give classes 0 and 1 each half of the total.
 
-    Its last bits are cleared so that all sums of weights are exact. The order in which tasks add
+    Their last bits are cleared so that all sums of weights are exact. The order in which tasks add
     them up then cannot break a tie between two splits.
     """
-    weight = n_rows / (2 * F.when(actual == 1, n_ones).otherwise(n_rows - n_ones).cast("double"))
     step = math.ulp(8.0 * n_rows)
-    return F.rint(weight / step) * step
-
-
-def _task_count(n_rows: int) -> int:
-    return math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
+    return [round(n_rows / (2 * max(n, 1)) / step) * step for n in (n_rows - n_ones, n_ones)]
 
 
 def fit(recipe: Recipe, training: DataFrame) -> Model:
     """Grow a recipe's trees on those of the encoded ``training`` rows whose target is known.
 
-    A forest draws its samples per task and in row order. So the rows are dealt to tasks by their
-    hash, sorted and pinned: they get the same draws on any cluster, from any layout of the input,
-    and again when a lost executor's share is recomputed halfway through a fit.
+    The trees are the same on any cluster, from any layout of the input, and again when a lost
+    executor's share is recomputed halfway through a fit.
     """
     fills, actual = missing_value_fills(recipe.predictors), F.col("actual")
-    place = F.xxhash64(*{ROW_ID}.intersection(training.columns), _filled(fills)).alias("place")
-    rows = recipe.labelled(training).select(place, _filled(fills).alias("values"), actual)
-    n_rows, n_ones, highest = rows.agg(F.count("*"), F.count_if(actual == 1), F.max(actual)).first()
+    rows = recipe.labelled(training).select(_filled(fills).alias("features"), actual)
+    figures = F.count("*"), F.count_if(actual == 1), F.max(F.abs(actual))
+    n_rows, n_ones, largest = rows.agg(*figures).first()
     if n_rows == 0:
         return Model(recipe.task, fills, None)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, int(highest) + 1)}}
-    dealt = rows.repartition(_task_count(n_rows), "place").sortWithinPartitions(*rows.columns)
-    examples = pin(dealt).select(
-        array_to_vector(F.col("values")).alias("features"),
-        actual.alias("label", metadata={} if recipe.task is Task.NUMBER else classes),
-        (class_weight(actual, n_rows, n_ones) if recipe.balanced else F.lit(1.0)).alias("weight"),
+    target = Target(
+        n_rows,
+        largest,
+        is_class=recipe.task is not Task.NUMBER,
+        width=max(2, int(largest) + 1) if recipe.task is Task.CLASS else 1,
+        class_weights=class_weights(n_rows, n_ones) if recipe.balanced else None,
     )
-    trees = recipe.learner(weightCol="weight", **recipe.settings).fit(examples)
-    if isinstance(trees, HasTrainingSummary):
-        # The summary would take the whole session to every scoring task, and a session that has
-        # ever observed metrics cannot be serialised.
-        trees._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    edges = bin_edges(rows, n_rows, len(fills))
+    with cached_blocks(rows, n_rows, edges) as blocks:
+        trees = recipe.learner(**recipe.settings).fit(training.sparkSession, blocks, target, edges)
     return Model(recipe.task, fills, PipelineModel([trees]))

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from posixpath import basename, dirname, join, split
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Arrow's file systems expect it, for use inside Python tasks."""
+    return quote(re.sub(r"\As3[an]:", "s3:", qualified(spark, path)), safe=":/@")
+
+
 def without_wildcards(path: str) -> str:
     """A path that Spark's readers take literally, and not as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

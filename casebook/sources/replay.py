@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.sources.folders import make_folder, qualified
+from casebook.sources.folders import arrow_uri, make_folder
 from casebook.sources.scratch import new_folder
 from casebook.sources.tables import read_table
 
@@ -29,7 +27,7 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     appears only when complete, which makes task retries and a watching stream safe.
     """
     make_folder(files.sparkSession, folder)
-    uri = quote(re.sub(r"\As3[an]:", "s3:", qualified(files.sparkSession, folder)), safe=":/@")
+    uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
