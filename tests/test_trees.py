@@ -63,3 +63,7 @@ def one_tree(rows):
 @pytest.fixture(scope="module")
 def spark_ml_tree(rows):
     return by_spark_ml(DecisionTreeRegressor(maxDepth=5), rows, "targtype1_txt")
+
+
+def test_a_regression_tree_grown_in_branches_predicts_as_spark_mls(rows, one_tree, spark_ml_tree):
+    assert_rows(scores(one_tree, rows), spark_ml_tree[1].select("id", "prediction"))
