@@ -2,7 +2,8 @@
 
 One city, the group ``Unknown`` or a null key can each cover a third of a table. A side table
 that is measured to be small is broadcast, and then skew does not matter. Any other is joined by
-shuffle, with the rows of dominant keys spread over all partitions by a salt.
+shuffle, with the rows of dominant keys spread over all partitions by a salt. If there are
+several such tables, only the keys go to them, so that the rows are not shuffled once for each.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import filterfalse
 
 from py4j.java_gateway import JavaObject
@@ -18,8 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from casebook.concurrency import run_together
 from casebook.functions.text import column
 from casebook.sources.folders import folder_bytes
+from casebook.sources.outputs import replace_table
+from casebook.sources.scratch import new_folder, pin
 
 # A key is dominant from this share of the rows on. Spark's adaptive skew join handles the rest.
 DOMINANT_SHARE = 0.001
@@ -28,6 +32,10 @@ _FIELD_BYTES = 8
 # Spark refuses to broadcast more, whatever the session's limit.
 _MAX_BROADCAST_BYTES = 8 * 1024**3
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+# To find the common keys, one row is drawn for so many bytes of the broadcast limit.
+_BYTES_PER_DRAW = 128
+_MAX_DRAWS = 1_000_000
+_ROW = "_row_number"
 
 
 @dataclass(frozen=True)
@@ -43,6 +51,18 @@ class Lookup:
     unique: bool = True
 
 
+@dataclass(frozen=True)
+class _DividedLookup:
+    """A large lookup as its ``common`` entries and, by row number, the ``rare`` ones that match.
+
+    ``columns`` gives the name that each of the lookup's columns has in either half.
+    """
+
+    common: Lookup
+    rare: DataFrame
+    columns: dict[str, tuple[str, str]]
+
+
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup to ``rows``. The rows that result are those of plain left joins.
 
@@ -52,15 +72,23 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     fits = _fit_in_broadcast(rows.sparkSession, [lookup.table for lookup in lookups])
     small = [lookup for lookup, is_small in zip(lookups, fits) if is_small]
     large = [lookup for lookup, is_small in zip(lookups, fits) if not is_small]
+    rows, divided, large = _divide_lookups(rows, large)
+    small += [lookup.common for lookup in divided]
     dominant = _dominant_values(rows, [_key_hash(lookup) for lookup in large])
     if large:
         # The first column is usually the row's own key. Using all would keep Spark from pruning.
         distinguishing = [rows.columns[0], *(name for lookup in lookups for name in lookup.on)]
         rows = rows.withColumn("_salt", _salt(rows.sparkSession, distinguishing))
     rows = reduce(_broadcast_join, filterfalse(_brings_text, small), rows)
+    for lookup in divided:
+        rows = rows.join(lookup.rare, _ROW, "left")
     for lookup, hashes in zip(large, dominant):
         rows = _salted_join(rows, lookup, hashes)
-    return reduce(_broadcast_join, filter(_brings_text, small), rows.drop("_salt"))
+    rows = reduce(_broadcast_join, filter(_brings_text, small), rows.drop("_salt", _ROW))
+    for lookup in divided:
+        for name, halves in lookup.columns.items():
+            rows = rows.withColumn(name, F.coalesce(*halves)).drop(*halves)
+    return rows
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -78,7 +106,7 @@ def _filter_by_match(rows: DataFrame, keys: DataFrame, keep: Callable[[str], Col
     return marked.where(keep("_listed")).select(*map(column, rows.columns))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
     return min(int(number) * 1024 ** _BYTE_UNITS.index(unit), _MAX_BROADCAST_BYTES)
@@ -131,7 +159,7 @@ def _fit_in_broadcast(spark: SparkSession, tables: Sequence[DataFrame]) -> list[
 
     Tables that are surely large are not scanned. The others are measured together in one query.
     """
-    limit = _broadcast_limit(spark)
+    limit = broadcast_limit(spark)
     widths = {
         index: table.select(F.lit(index).alias("table"), _row_bytes(table).alias("bytes"))
         for index, table in enumerate(tables)
@@ -147,6 +175,45 @@ def _key_hash(lookup: Lookup) -> Column:
     return F.xxhash64(*map(column, lookup.on))
 
 
+def _divide_lookups(
+    rows: DataFrame, large: Sequence[Lookup]
+) -> tuple[DataFrame, list[_DividedLookup], Sequence[Lookup]]:
+    """Store the rows with a number, if that lets several large lookups share one shuffle of them.
+
+    Returns the rows, the lookups that were divided for this, and the others. A draw of rows says
+    which keys are common; that decides only which way an entry takes to its rows.
+    """
+    spark = rows.sparkSession
+    n_draws = min(broadcast_limit(spark) // _BYTES_PER_DRAW, _MAX_DRAWS)
+    unique = [lookup for lookup in large if lookup.unique]
+    if len(unique) < 2 or n_draws * DOMINANT_SHARE < 1:
+        return rows, [], large
+    numbered = rows.withColumn(_ROW, F.monotonically_increasing_id())
+    rows = replace_table(numbered, new_folder(spark, "numbered"))
+    drawn = rows.sample(n_draws / max(rows.count(), n_draws), seed=0)
+    hashes = pin(drawn.select(F.array(*map(_key_hash, unique)).alias("hashes")))
+
+    def divide(index: int, lookup: Lookup) -> _DividedLookup:
+        on, table = list(lookup.on), lookup.table
+        added = (name for name in table.columns if name not in on)
+        names = {c: (f"_common_{index}_{n}", f"_rare_{index}_{n}") for n, c in enumerate(added)}
+        seen = F.broadcast(hashes.select(F.col("hashes")[index].alias("_hash")).distinct())
+        is_seen = _key_hash(lookup) == F.col("_hash")
+        common = pin(table.join(seen, is_seen, "left_semi"))
+        rare = rows.select(_ROW, *map(column, on)).join(seen, is_seen, "left_anti").join(table, on)
+        return _DividedLookup(
+            Lookup(common.withColumnsRenamed({c: name for c, (name, _) in names.items()}), on),
+            rare.select(_ROW, *(column(c).alias(name) for c, (_, name) in names.items())),
+            names,
+        )
+
+    halves = run_together(spark, [partial(divide, *entry) for entry in enumerate(unique)])
+    fits = _fit_in_broadcast(spark, [lookup.common.table for lookup in halves])
+    whole = [lookup for lookup, is_small in zip(unique, fits) if not is_small]
+    divided = [lookup for lookup, is_small in zip(halves, fits) if is_small]
+    return rows, divided, whole + [lookup for lookup in large if not lookup.unique]
+
+
 def _dominant_values(df: DataFrame, keys: Sequence[Column]) -> list[list]:
     """Per key, its at most ``1 / DOMINANT_SHARE`` dominant values, from one sketching scan."""
     if not keys:
