@@ -23,6 +23,7 @@ from casebook.functions.csv_text import (
 )
 from casebook.functions.text import text_array
 from casebook.schema import DELIVERED_COLUMNS, ROW_ID
+from casebook.session import default_settings, listing_settings
 from casebook.sources.landing import (
     Intake,
     delivery_number,
@@ -57,7 +58,8 @@ def read_chunks(
     """The ``*.csv`` files of a folder, or those in a list, as chunks of whole records."""
 
     def scan(whole: bool) -> DataFrame:
-        files = spark.read.text(paths, wholetext=whole, lineSep="\n", pathGlobFilter=CSV_FILES)
+        with default_settings(spark, listing_settings(spark)):
+            files = spark.read.text(paths, wholetext=whole, lineSep="\n", pathGlobFilter=CSV_FILES)
         # Conditions on file metadata prune the listing, so each file is opened by one scan only.
         wanted = (F.col("_metadata.file_size") <= max_whole_file_bytes) == whole
         split = F.col("_metadata.file_block_start").alias("split")

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from casebook.session import default_settings, listing_settings
 from casebook.sources.outputs import Outputs
 from casebook.sources.partitioned import PartitionedTable, by_key_bucket
 from casebook.sources.scratch import on_one_machine
@@ -30,27 +28,15 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SETTINGS_LOCK = Lock()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them as it starts."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    # By default, Spark starts a task per new file just to look up its size.
-    settings = _STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream copies as it starts."""
+    settings = _STATE_SETTINGS | listing_settings(spark)
     if on_one_machine(spark):
         # Each partition opens a store of its own, and streams do not merge small partitions.
-        settings["spark.sql.shuffle.partitions"] = cores
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 class StreamJob(ABC):
@@ -76,7 +62,7 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
         writer = self.writer().option("checkpointLocation", self.outputs.path("checkpoint"))
-        with _stream_settings(self.spark):
+        with default_settings(self.spark, _stream_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

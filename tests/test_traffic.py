@@ -51,3 +51,17 @@ def assert_plain_left_joins(rows, lookups, n_shuffles):
 def test_several_large_lookups_share_one_shuffle_of_the_rows(tight):
     lookups = [Lookup(side_table(tight, key), [key]) for key in "abc"]
     assert_plain_left_joins(keyed_rows(tight), lookups, 1)
+
+
+def test_listed_files_are_not_looked_up_in_a_task_each(spark, tmp_path):
+    context = spark.sparkContext
+    paths = [tmp_path / f"{n}.csv" for n in range(40 + 4 * context.defaultParallelism)]
+    for path in paths:
+        path.write_text("eventid\n1\n")
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    chunks = read_chunks(spark, list(map(str, paths)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    n_tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert 0 < n_tasks < len(paths) == chunks.count()
