@@ -67,3 +67,11 @@ def spark_ml_tree(rows):
 
 def test_a_regression_tree_grown_in_branches_predicts_as_spark_mls(rows, one_tree, spark_ml_tree):
     assert_rows(scores(one_tree, rows), spark_ml_tree[1].select("id", "prediction"))
+
+
+def test_boosting_on_blocks_gives_spark_mls_probabilities(rows):
+    settings = recipes.BOOSTING | {"maxIter": 3, "maxDepth": 3}
+    model = fitted(recipes.SUCCESS_BOOSTING, rows, **settings)
+    _, expected = by_spark_ml(GBTClassifier(**settings), rows, "success")
+    assert model.trees.stages[-1].nodes.where("node = 1").count() == 3
+    assert_rows(scores(model, rows), expected.select("id", vector_to_array("probability")[1]))
