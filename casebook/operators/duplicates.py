@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.text import column, names_where
 from casebook.operators.joins import Lookup, attach, having_keys
+from casebook.operators.sifting import on_possible_matches
 from casebook.sources.scratch import pin
 
 
@@ -68,11 +69,13 @@ def _repeated_keys(df: DataFrame, key: str, *figures: Column) -> DataFrame:
 def with_first_id(df: DataFrame, key: str, row_id: str, name: str) -> DataFrame:
     """Add ``name``: the smallest ``row_id`` with the row's key, or its own if the key is null.
 
-    Only the keys are grouped; the wide rows meet just the keys that repeat.
+    Only the keys are grouped; of the wide rows, just those whose key may repeat are joined.
     """
     repeated = _repeated_keys(df, key, F.min(row_id).alias(name))
     first_id = F.coalesce(name, row_id).alias(name)
-    return attach(df, Lookup(repeated, [key])).select(*map(column, df.columns), first_id)
+    lookup = Lookup(repeated, [key])
+    joined = on_possible_matches(df, repeated.select(key), lambda rows: attach(rows, lookup))
+    return joined.select(*map(column, df.columns), first_id)
 
 
 def compare_repeats(df: DataFrame, key: str, row_id: str | None = None) -> DataFrame:

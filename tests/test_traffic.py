@@ -65,3 +65,16 @@ def test_listed_files_are_not_looked_up_in_a_task_each(spark, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
     n_tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
     assert 0 < n_tasks < len(paths) == chunks.count()
+
+
+def test_only_rows_that_may_match_take_the_costly_way(tight):
+    rows, keys = tight.range(50_000), tight.range(0, 50_000, 5)
+    marked = on_possible_matches(rows, keys, lambda some: some.withColumn("seen", F.lit(True)))
+    assert marked.count() == 50_000 and marked.where("seen AND id % 5 = 0").count() == 10_000
+    assert marked.where("seen").count() < 11_000
+
+
+def test_first_ids_are_found_when_repeated_keys_are_too_many_to_broadcast(tight):
+    rows = tight.range(30_000).selectExpr("id", "nullif(id % 22000, 5) AS key")
+    expected = rows.selectExpr("*", "coalesce(key, id)")
+    assert_rows(with_first_id(rows, "key", "id", "first"), expected)
