@@ -78,3 +78,9 @@ def test_first_ids_are_found_when_repeated_keys_are_too_many_to_broadcast(tight)
     rows = tight.range(30_000).selectExpr("id", "nullif(id % 22000, 5) AS key")
     expected = rows.selectExpr("*", "coalesce(key, id)")
     assert_rows(with_first_id(rows, "key", "id", "first"), expected)
+
+
+def test_a_shared_shuffle_loses_no_repeated_member_or_bridge_row(tight):
+    lookups = [Lookup(side_table(tight, key, 9000), [key], unique=key != "c") for key in "abc"]
+    rows = keyed_rows(tight)
+    assert_plain_left_joins(rows.union(rows), lookups, 2)
