@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.text import is_filled, names_where
 from casebook.operators.duplicates import drop_copies, first_per_key, last_per_key
 from casebook.operators.ordering import with_running_totals
+from casebook.operators.sifting import on_possible_matches
 from casebook.schema import ANALYSIS_COLUMNS, EVENT_ID, ROW_ID
 from casebook.sources.scratch import pin
 
@@ -38,9 +41,14 @@ def without_redeliveries(updates: DataFrame) -> DataFrame:
 
 
 def first_records(incidents: DataFrame) -> DataFrame:
-    """The analysis fields of the earliest loaded record of each incident."""
+    """The analysis fields of the earliest loaded record of each incident.
+
+    Most incidents have a single record, which is not shuffled.
+    """
     identified = incidents.where(has_event_id()).select(ROW_ID, *ANALYSIS_COLUMNS)
-    return first_per_key(identified, EVENT_ID, [ROW_ID]).drop(ROW_ID)
+    repeated = identified.groupBy(EVENT_ID).count().where(F.col("count") > 1).select(EVENT_ID)
+    earliest = partial(first_per_key, key=EVENT_ID, order=[ROW_ID])
+    return on_possible_matches(identified, repeated, earliest).drop(ROW_ID)
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from posixpath import join
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import LongType, StructType
 
 from casebook.functions.dates import key_period
 from casebook.operators.joins import having_keys, lacking_keys
+from casebook.operators.sifting import on_possible_matches
 from casebook.schema import EVENT_ID
 from casebook.sources.folders import Progress, claim, commit_json, exists, list_names, read_json
 from casebook.sources.outputs import replace_folders
@@ -137,7 +139,9 @@ class PartitionedTable:
             affected = having_keys(self.read(), keys).union(arriving)
         change = _Change(change_id, partitioning.values(affected))
         # The rows that stay are grouped by partition already, so only the new ones are moved.
-        staying = lacking_keys(self._current(change.touched), keys)
+        stored = self._current(change.touched)
+        typed = keys.select(F.col(self.key).cast(stored.schema[self.key].dataType))
+        staying = on_possible_matches(stored, typed, partial(lacking_keys, keys=keys))
         rows = staying.unionByName(partitioning.arrange(arriving))
         replace_folders(rows, self._staging, partitioning.name)
         commit_json(self.spark, self._staged_change, change)

@@ -84,3 +84,10 @@ def test_a_shared_shuffle_loses_no_repeated_member_or_bridge_row(tight):
     lookups = [Lookup(side_table(tight, key, 9000), [key], unique=key != "c") for key in "abc"]
     rows = keyed_rows(tight)
     assert_plain_left_joins(rows.union(rows), lookups, 2)
+
+
+def test_incidents_with_one_record_bypass_the_choice_of_the_first(spark):
+    records = [incident(n, eventid=key, city=str(n)) for n, key in enumerate("aab")]
+    first = first_records(frame(spark, "incidents", records))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(first)
+    assert_rows(first.select("eventid", "city"), [("a", "0"), ("b", "2")])
