@@ -69,6 +69,11 @@ def test_a_regression_tree_grown_in_branches_predicts_as_spark_mls(rows, one_tre
     assert_rows(scores(one_tree, rows), spark_ml_tree[1].select("id", "prediction"))
 
 
+def test_a_shallow_forest_can_be_grown_from_histograms_alone(rows):
+    model = fitted(recipes.SUCCESS_FOREST, rows, numTrees=2, maxDepth=2, branch_rows=1)
+    assert [tree.depth for tree in model.trees.stages[-1].trees] == [2, 2]
+
+
 def test_boosting_on_blocks_gives_spark_mls_probabilities(rows):
     settings = recipes.BOOSTING | {"maxIter": 3, "maxDepth": 3}
     model = fitted(recipes.SUCCESS_BOOSTING, rows, **settings)
