@@ -54,6 +54,10 @@ def test_a_balanced_forest_is_the_same_when_no_task_holds_a_whole_tree(rows):
     assert_same_in_small_branches(recipes.SUCCESS_FOREST, rows)
 
 
+def test_a_forest_of_many_classes_is_the_same_when_no_task_holds_a_whole_tree(rows):
+    assert_same_in_small_branches(recipes.TARGET_CLASS_FOREST, rows)
+
+
 @pytest.fixture(scope="module")
 def one_tree(rows):
     settings = {"numTrees": 1, "bootstrap": False, "maxDepth": 5, "branch_rows": 900}
