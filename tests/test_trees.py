@@ -78,6 +78,13 @@ def test_a_shallow_forest_can_be_grown_from_histograms_alone(rows):
     assert [tree.depth for tree in model.trees.stages[-1].trees] == [2, 2]
 
 
+def test_scoring_in_bounded_batches_keeps_each_score_with_its_row(rows, one_tree, monkeypatch):
+    expected = scores(one_tree, rows).collect()
+    monkeypatch.setattr(ensemble, "_SCORED_ROWS", 15_000)
+    copies = rows.coalesce(1).withColumn("copy", F.explode(F.lit(list(range(11)))))
+    assert_rows(scores(one_tree, copies), expected * 11)
+
+
 def test_boosting_on_blocks_gives_spark_mls_probabilities(rows):
     settings = recipes.BOOSTING | {"maxIter": 3, "maxDepth": 3}
     model = fitted(recipes.SUCCESS_BOOSTING, rows, **settings)
