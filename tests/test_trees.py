@@ -85,6 +85,13 @@ def test_scoring_in_bounded_batches_keeps_each_score_with_its_row(rows, one_tree
     assert_rows(scores(one_tree, copies), expected * 11)
 
 
+def test_bins_are_even_for_keys_and_set_a_rare_flag_apart(spark):
+    rows = spark.range(64_000).selectExpr("array(double(id), double(id < 10)) AS features")
+    keys, flags = bin_edges(rows, 64_000, 2)
+    assert keys == pytest.approx([2000 * n for n in range(1, MAX_BINS)], abs=1000)
+    assert flags == [0.5] and bin_edges(rows.repartition(3), 64_000, 2) == [keys, flags]
+
+
 def test_boosting_on_blocks_gives_spark_mls_probabilities(rows):
     settings = recipes.BOOSTING | {"maxIter": 3, "maxDepth": 3}
     model = fitted(recipes.SUCCESS_BOOSTING, rows, **settings)
