@@ -85,6 +85,13 @@ def test_scoring_in_bounded_batches_keeps_each_score_with_its_row(rows, one_tree
     assert_rows(scores(one_tree, copies), expected * 11)
 
 
+def test_rows_that_no_split_can_part_are_merged_and_all_counted(spark):
+    rows = spark.range(250_000).selectExpr("array(double(id % 5)) AS features", "1d AS actual")
+    with cached_blocks(rows, 250_000, [[1.5]]) as blocks:
+        weights = [weight for _, block in blocks.collect() for weight in block.weight]
+    assert sorted(weights) == [100_000, 150_000]
+
+
 def test_bins_are_even_for_keys_and_set_a_rare_flag_apart(spark):
     rows = spark.range(64_000).selectExpr("array(double(id), double(id < 10)) AS features")
     keys, flags = bin_edges(rows, 64_000, 2)
