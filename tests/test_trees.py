@@ -73,6 +73,12 @@ def test_a_regression_tree_grown_in_branches_predicts_as_spark_mls(rows, one_tre
     assert_rows(scores(one_tree, rows), spark_ml_tree[1].select("id", "prediction"))
 
 
+def test_a_saved_forest_is_a_table_of_nodes(spark, one_tree, tmp_path):
+    one_tree.save(spark, str(tmp_path))
+    nodes = spark.read.parquet(str(tmp_path / "trees"))
+    assert_rows(nodes.select("tree", "node"), [(0, node) for node in range(1, 64)])
+
+
 def test_a_shallow_forest_can_be_grown_from_histograms_alone(rows):
     model = fitted(recipes.SUCCESS_FOREST, rows, numTrees=2, maxDepth=2, branch_rows=1)
     assert [tree.depth for tree in model.trees.stages[-1].trees] == [2, 2]
