@@ -98,6 +98,11 @@ def test_rows_that_no_split_can_part_are_merged_and_all_counted(spark):
     assert sorted(weights) == [100_000, 150_000]
 
 
+def test_a_forest_grown_in_branches_scores_alike_after_reloading(spark, rows, one_tree, tmp_path):
+    one_tree.save(spark, str(tmp_path))
+    assert_rows(scores(Model.load(spark, str(tmp_path)), rows), scores(one_tree, rows))
+
+
 def test_bins_are_even_for_keys_and_set_a_rare_flag_apart(spark):
     rows = spark.range(64_000).selectExpr("array(double(id), double(id < 10)) AS features")
     keys, flags = bin_edges(rows, 64_000, 2)
