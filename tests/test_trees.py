@@ -110,6 +110,11 @@ def test_bins_are_even_for_keys_and_set_a_rare_flag_apart(spark):
     assert flags == [0.5] and bin_edges(rows.repartition(3), 64_000, 2) == [keys, flags]
 
 
+def test_importances_from_the_table_of_nodes_are_spark_mls(one_tree, spark_ml_tree):
+    expected = spark_ml_tree[0].featureImportances.toArray()
+    assert list(one_tree.importances().values()) == pytest.approx(expected)
+
+
 def test_boosting_on_blocks_gives_spark_mls_probabilities(rows):
     settings = recipes.BOOSTING | {"maxIter": 3, "maxDepth": 3}
     model = fitted(recipes.SUCCESS_BOOSTING, rows, **settings)
