@@ -121,3 +121,11 @@ def test_boosting_on_blocks_gives_spark_mls_probabilities(rows):
     _, expected = by_spark_ml(GBTClassifier(**settings), rows, "success")
     assert model.trees.stages[-1].nodes.where("node = 1").count() == 3
     assert_rows(scores(model, rows), expected.select("id", vector_to_array("probability")[1]))
+
+
+def test_a_loaded_model_outlives_its_folder_being_replaced(spark, rows, one_tree, tmp_path):
+    model = fitted(recipes.SUCCESS_BOOSTING, rows, maxIter=2, maxDepth=2)
+    model.save(spark, str(tmp_path))
+    loaded = Model.load(spark, str(tmp_path))
+    one_tree.save(spark, str(tmp_path))
+    assert_rows(scores(loaded, rows), scores(model, rows))
