@@ -129,3 +129,9 @@ def test_a_loaded_model_outlives_its_folder_being_replaced(spark, rows, one_tree
     loaded = Model.load(spark, str(tmp_path))
     one_tree.save(spark, str(tmp_path))
     assert_rows(scores(loaded, rows), scores(model, rows))
+
+
+def test_boosted_trees_are_read_from_one_file_for_each_batch(spark, rows, tmp_path):
+    fitted(recipes.SUCCESS_BOOSTING, rows, maxIter=22, maxDepth=1).save(spark, str(tmp_path))
+    (file,) = (tmp_path / "trees").glob("*.parquet")
+    assert spark.read.parquet(str(file)).where("node = 1").count() == 22
