@@ -135,3 +135,11 @@ def test_boosted_trees_are_read_from_one_file_for_each_batch(spark, rows, tmp_pa
     fitted(recipes.SUCCESS_BOOSTING, rows, maxIter=22, maxDepth=1).save(spark, str(tmp_path))
     (file,) = (tmp_path / "trees").glob("*.parquet")
     assert spark.read.parquet(str(file)).where("node = 1").count() == 22
+
+
+def test_boosting_on_blocks_gives_spark_mls_estimates(rows):
+    settings = recipes.BOOSTING | {"maxIter": 3, "maxDepth": 3}
+    model = fitted(recipes.TARGET_CODE_BOOSTING, rows, **settings)
+    _, expected = by_spark_ml(GBTRegressor(**settings), rows, "targtype1_txt")
+    assert model.trees.stages[-1].nodes.where("node = 1").count() == 3
+    assert_rows(scores(model, rows), expected.select("id", "prediction"))
