@@ -21,17 +21,19 @@ from pyspark.sql import SparkSession
 from casebook.models.binning import MAX_BINS, Edges, Rows, Target, narrowed
 from casebook.models.ensemble import LIKELIEST, MEAN, NODES, Ensemble, node_table
 from casebook.models.splits import (
-    LEAF,
     Nodes,
     SplitRules,
     child_sizes,
     depth_of,
     histogram,
+    move_down,
     rows_at,
 )
 
 _ROWS_PER_TASK = 2_000_000
 _HISTOGRAM_CELLS = 500_000
+# Up to this share, carrying rows that have reached a leaf is cheaper than copying the others.
+_IDLE_SHARE = 0.15
 
 # Per tree: the nodes that it has so far, and those of them whose rows are wanted.
 _Frontier = Mapping[int, tuple[Nodes, np.ndarray]]
@@ -188,17 +190,14 @@ class Forest(SplitRules):
             if depth_of(nodes[0]) + 1 >= self.maxDepth or not len(children.node):
                 yield children
                 continue
-            inner = level.feature != LEAF
-            cells = np.arange(0, rows.bins.size, n_features) + level.feature.take(place)
-            goes_right = rows.bins.ravel().take(cells) > level.cut.take(place)
-            place = np.where(inner, 2 * np.cumsum(inner) - 2, -2).take(place) + goes_right
+            move_down(level, rows.bins, place)
             n_children = len(children.node)
             n_cells = n_children * len(totals) * candidates.shape[1] * MAX_BINS
             step = n_children // 2 if n_cells > _HISTOGRAM_CELLS else n_children
             for first in range(0, n_children, step):
                 part = children.node[first : first + step]
-                is_kept = (place >= first) & (place < first + step)
-                if is_kept.all():
+                is_kept = (place >= first) & (place < first + len(part))
+                if step == n_children and np.count_nonzero(~is_kept) <= _IDLE_SHARE * len(place):
                     pending.append((part, rows, place))
                 else:
                     kept = np.flatnonzero(is_kept)

@@ -6,7 +6,8 @@ parts of a tree that are grown in different tasks fit together without knowing o
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import numpy as np
 from casebook.models.binning import MAX_BINS, Rows
 
 LEAF = -1
-# So many rows are routed at a time, which keeps them in the processor's cache.
+# So many rows are routed or totalled at a time, which keeps them in the processor's cache.
 _ROUTED_ROWS = 16_384
 
 
@@ -40,6 +41,15 @@ class Nodes(NamedTuple):
         return cls(*map(np.concatenate, zip(*parts)))
 
 
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at these positions, or the last one beyond the end. Faster than indexing."""
+    return values.take(positions, axis=0, mode="clip")
+
+
+def _pieces(n_rows: int) -> Iterator[slice]:
+    return (slice(first, first + _ROUTED_ROWS) for first in range(0, n_rows, _ROUTED_ROWS))
+
+
 def route(node: np.ndarray, feature: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """For each row, the position of its leaf in a whole tree whose nodes are in ascending order."""
     inner = feature != LEAF
@@ -68,34 +78,56 @@ def rows_at(tree: Nodes, nodes: np.ndarray, bins: np.ndarray) -> tuple[np.ndarra
     return positions, place.take(positions)
 
 
+def amounts(weight: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Weight and weighted target as one complex number, so that one addition totals both."""
+    both = np.empty(len(weight), complex)
+    both.real = weight
+    np.multiply(both.real, target, out=both.imag)
+    return both
+
+
 def histogram(
     rows: Rows, place: np.ndarray, candidates: np.ndarray, width: int, counted: bool = False
 ) -> np.ndarray:
     """The weight, then ``width`` weighted sums of the target, by node, candidate feature and bin.
 
-    ``candidates`` has a row for each node. If that holds all the features, they are in order.
+    ``candidates`` has a row for each node. Rows whose ``place`` follows the last node are left out.
     With ``counted``, the number of rows comes last.
     """
-    (n_nodes, n_candidates), n_features = candidates.shape, rows.bins.shape[1]
-    totals = np.empty((1 + width + counted, n_nodes, n_candidates, MAX_BINS))
-    size, weight = n_nodes * MAX_BINS, rows.weight.astype(float, copy=False)
-    offset = place * MAX_BINS + (rows.target.astype(np.intp) * size if width > 1 else 0)
-    starts, amounts = np.arange(0, rows.bins.size, n_features), (weight, weight * rows.target)
-    for n, feature in enumerate(candidates.T):
-        if n_candidates == n_features:
-            cell = offset + rows.bins[:, n]
-        else:
-            cell = offset + rows.bins.ravel().take(starts + feature.take(place))
+    n_features, features = rows.bins.shape[1], np.ascontiguousarray(candidates.T)
+    shape = len(candidates) + 1, len(features), MAX_BINS
+    size = math.prod(shape)
+    sums = np.zeros(width * size, float if width > 1 else complex)
+    counts = np.zeros(counted * width * size)
+    for piece in _pieces(len(place)):
+        at, cells, amount = place[piece], rows.bins[piece].ravel(), rows.weight[piece]
+        starts, offset = np.arange(0, len(cells), n_features), at * (len(features) * MAX_BINS)
         if width > 1:
-            by_class = np.bincount(cell, weight, width * size).reshape(width, n_nodes, -1)
-            totals[0, :, n], totals[1 : 1 + width, :, n] = by_class.sum(axis=0), by_class
+            offset += rows.target[piece].astype(np.intp) * size
         else:
-            for total, amount in zip(totals, amounts):
-                total[:, n] = np.bincount(cell, amount, size).reshape(n_nodes, -1)
-        if counted:
-            counts = np.bincount(cell, minlength=width * size)
-            totals[-1, :, n] = counts.reshape(width, n_nodes, -1).sum(axis=0)
-    return totals
+            amount = amounts(amount, rows.target[piece])
+        for n, feature in enumerate(features):
+            cell = pick(feature, at)
+            cell += starts
+            np.add(offset, pick(cells, cell), out=cell)
+            np.add.at(sums[n * MAX_BINS :], cell, amount)
+            if counted:
+                np.add.at(counts[n * MAX_BINS :], cell, 1.0)
+    parts = (sums.reshape(width, -1).sum(axis=0), sums) if width > 1 else (sums.real, sums.imag)
+    counts = counts.reshape(width, -1).sum(axis=0)
+    return np.concatenate([*parts, counts]).reshape(-1, *shape)[:, :-1]
+
+
+def move_down(level: Nodes, bins: np.ndarray, place: np.ndarray) -> None:
+    """Turn each row's ``place`` in a level into that among its children, or the one after them."""
+    inner = np.append(level.feature != LEAF, False)
+    left = np.where(inner, 2 * np.cumsum(inner) - 2, 2 * inner.sum())
+    cut = np.where(inner, np.append(level.cut, 0), MAX_BINS).astype(np.uint8)
+    for piece in _pieces(len(place)):
+        at, cells = place[piece], bins[piece].ravel()
+        cell = pick(level.feature, at)
+        cell += np.arange(0, len(cells), bins.shape[1])
+        np.add(pick(left, at), pick(cells, cell) > pick(cut, at), out=at)
 
 
 @dataclass(frozen=True)
