@@ -43,18 +43,20 @@ class TreeShape(NamedTuple):
     numNodes: int
 
 
-def node_table(tree: int, nodes: Nodes) -> pa.Table:
-    """Nodes as rows of ``NODES``. Only leaves keep their value."""
-    is_leaf = nodes.feature == LEAF
-    ends = np.append(0, np.cumsum(is_leaf) * nodes.value.shape[1]).astype(np.int32)
+def node_table(tree: int, nodes: Nodes, prunable_to: Sequence[int] = ()) -> pa.Table:
+    """Nodes as rows of ``NODES``. Only leaves and the depths ``prunable_to`` keep their value."""
+    has_value = nodes.feature == LEAF
+    for depth in prunable_to:
+        has_value |= nodes.node >> depth == 1
+    ends = np.append(0, np.cumsum(has_value) * nodes.value.shape[1]).astype(np.int32)
     return pa.table(
         {
-            "tree": np.full(len(is_leaf), tree, np.int32),
+            "tree": np.full(len(has_value), tree, np.int32),
             "node": nodes.node,
             "feature": nodes.feature.astype(np.int32),
             "cut": nodes.cut.astype(np.int8),
             "gain": nodes.gain,
-            "value": pa.ListArray.from_arrays(ends, nodes.value[is_leaf].ravel()),
+            "value": pa.ListArray.from_arrays(ends, nodes.value[has_value].ravel()),
         }
     )
 
@@ -78,8 +80,9 @@ def _predictions(uri: str, link: str, bins: np.ndarray) -> pa.Array:
     total, n_trees = 0.0, 0
     for tree in _stored_trees(uri):
         node, feature, cut = (tree[name].to_numpy() for name in ("node", "feature", "cut"))
-        leaf = np.cumsum(feature == LEAF) - 1
-        values = tree["value"].combine_chunks().flatten().to_numpy().reshape(leaf[-1] + 1, -1)
+        lists = tree["value"].combine_chunks()
+        leaf = np.cumsum(np.diff(lists.offsets) > 0) - 1
+        values = lists.flatten().to_numpy().reshape(leaf[-1] + 1, -1)
         total += values.take(leaf.take(route(node, feature, cut, bins)), axis=0)
         n_trees += 1
     if link == LIKELIEST:
@@ -107,6 +110,15 @@ class Ensemble(Model):
         n_files = min(n_trees, math.ceil(n_trees * 2 ** (depth + 1) / _NODES_PER_FILE))
         return cls(nodes, edges, link, n_files)
 
+    def pruned(self, n_trees: int, depth: int) -> Ensemble:
+        """The trees down to a ``depth`` whose nodes have kept their value."""
+        is_last = F.col("node") >= 2**depth
+        as_leaf = {"feature": F.lit(LEAF), "cut": F.lit(0).cast("tinyint"), "gain": F.lit(0.0)}
+        nodes = self.nodes.where(F.col("node") < 2 ** (depth + 1)).withColumns(
+            {name: F.when(is_last, value).otherwise(F.col(name)) for name, value in as_leaf.items()}
+        )
+        return self.of(nodes, self.edges, self.link, n_trees, depth)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         uri, edges, link = arrow_uri(dataset.sparkSession, self._folder), self.edges, self.link
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,12 +60,14 @@ class Forest(SplitRules):
     """A random forest. Nodes of up to ``branch_rows`` different rows are finished in one task.
 
     That limit decides only where the work is done. The trees are the same for any value.
+    Cut off at a depth in ``prunable_to``, they are those that this ``maxDepth`` would give.
     """
 
     numTrees: int = 20
     bootstrap: bool = True
     featureSubsetStrategy: str = "auto"
     branch_rows: int = 400_000
+    prunable_to: Sequence[int] = ()
 
     def fit(self, spark: SparkSession, blocks: RDD, target: Target, edges: Edges) -> Ensemble:
         """Grow the trees on :func:`~casebook.models.binning.cached_blocks`."""
@@ -78,11 +80,12 @@ class Forest(SplitRules):
             parts = (pickle.loads(part.as_buffer()) for part in group["rows"])
             rows = _weighted(Rows(*map(np.concatenate, zip(*parts))), target)
             tree, node = group["tree"][0].as_py(), group["node"][0].as_py()
-            return node_table(tree, Nodes.joined(self._grow_branch(tree, node, rows, target)))
+            branch = Nodes.joined(self._grow_branch(tree, node, rows, target))
+            return node_table(tree, branch, self.prunable_to)
 
         def settled(tree: int) -> pa.Table:
             is_settled = ~np.isin(tops[tree].node, list(branches[tree]))
-            return node_table(tree, tops[tree]).filter(is_settled)
+            return node_table(tree, tops[tree], self.prunable_to).filter(is_settled)
 
         dealt = blocks.flatMap(partial(self._deal, frontier))
         nodes = (

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.concurrency import run_together
 from casebook.models.recipes import Recipe
-from casebook.models.training import Model, fit
+from casebook.models.training import Model, fit, fit_depths
 from casebook.operators.classification import classifier_summary, threshold_table
 from casebook.operators.correlation import pearson_pairs
 from casebook.operators.sampling import fold_number
@@ -30,14 +29,18 @@ def out_of_fold_scores(
     """Score every labelled row, at each ``max_depth``, by a model fitted on the other folds."""
     rows = encoded.withColumn("fold", fold_number(key, n_folds))
 
-    def score(depth: int, fold: int) -> DataFrame:
+    def score(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        model = fit(recipe.tuned(maxDepth=depth), rows.where(~held_out))
-        scored = model.predict(recipe.labelled(rows.where(held_out))).drop(*recipe.predictors)
+        models = fit_depths(recipe, rows.where(~held_out), depths)
+        unseen = recipe.labelled(rows.where(held_out))
+        scored = (
+            model.predict(unseen).withColumn("max_depth", F.lit(depth).cast("bigint"))
+            for depth, model in zip(depths, models)
+        )
         # Pinned here, each model goes only to the tasks that score with it.
-        return pin(scored.withColumn("max_depth", F.lit(depth).cast("bigint")))
+        return pin(reduce(DataFrame.union, scored).drop(*recipe.predictors))
 
-    trials = [partial(score, depth, fold) for depth, fold in product(depths, range(n_folds))]
+    trials = [partial(score, fold) for fold in range(n_folds)]
     # Each fit caches its own copy of the rows, so only a few run at a time.
     scores = run_together(encoded.sparkSession, trials, at_once=3)
     return reduce(DataFrame.unionByName, scores)

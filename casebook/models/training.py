@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from posixpath import join
 
 from pyspark.ml import PipelineModel
@@ -15,6 +15,7 @@ from casebook.functions.numbers import finite
 from casebook.models.binning import Target, bin_edges, cached_blocks
 from casebook.models.ensemble import Ensemble
 from casebook.models.features import missing_value_fills
+from casebook.models.forest import Forest
 from casebook.models.recipes import Recipe, Task
 from casebook.sources.folders import read_json, write_json
 
@@ -100,3 +101,21 @@ def fit(recipe: Recipe, training: DataFrame) -> Model:
     with cached_blocks(rows, n_rows, edges) as blocks:
         trees = recipe.learner(**recipe.settings).fit(training.sparkSession, blocks, target, edges)
     return Model(recipe.task, fills, PipelineModel([trees]))
+
+
+def fit_depths(recipe: Recipe, training: DataFrame, depths: Sequence[int]) -> list[Model]:
+    """What :func:`fit` gives at each ``maxDepth``.
+
+    A forest is grown only once, since its shallower trees are the tops of its deepest.
+    """
+    if recipe.learner is not Forest:
+        return [fit(recipe.tuned(maxDepth=depth), training) for depth in depths]
+    deepest = fit(recipe.tuned(maxDepth=max(depths), prunable_to=depths), training)
+
+    def pruned(depth: int) -> Model:
+        if deepest.trees is None or depth == max(depths):
+            return deepest
+        trees = deepest.trees.stages[-1].pruned(Forest(**recipe.settings).numTrees, depth)
+        return replace(deepest, trees=PipelineModel([trees]))
+
+    return [pruned(depth) for depth in depths]

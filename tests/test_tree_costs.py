@@ -3,11 +3,28 @@
 from __future__ import annotations
 
 import tracemalloc
+from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from casebook.models import recipes, training
 from casebook.models.binning import MAX_BINS, Rows
+from casebook.models.selection import out_of_fold_scores
 from casebook.models.splits import histogram
+from casebook.operators.sampling import fold_number
+from tests.helpers import assert_rows
+
+FOREST = replace(recipes.SUCCESS_FOREST.tuned(numTrees=2), predictors=["a", "b", "c"])
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    cells = ["id", "id AS a", "pmod(hash(id, 1), 7) AS b", "pmod(hash(id, 2), 90) AS c"]
+    rows = spark.range(3000, numPartitions=2).selectExpr(*cells)
+    return rows.selectExpr("*", "int(b * 10 + c + pmod(hash(id, 3), 60) > 90) AS success")
 
 
 def with_peak_bytes(work):
@@ -31,3 +48,17 @@ def test_totalling_a_level_takes_no_memory_per_row():
     assert np.array_equal(totals[0, 1, 0], np.bincount(bins[:, 2], weight))
     assert np.array_equal(totals[1, 1, 1], np.bincount(bins[:, 1], weight * target))
     assert peak < rows.weight.nbytes
+
+
+def test_one_forest_per_fold_gives_the_scores_of_every_depth(table):
+    recipe, depths = FOREST.tuned(branch_rows=300), [1, 4, 7]
+    with patch.object(training, "cached_blocks", wraps=training.cached_blocks) as binned:
+        scores = out_of_fold_scores(recipe, table, F.col("id"), depths, 2).where("fold = 0")
+    assert binned.call_count == 2
+    held_out = fold_number(F.col("id"), 2) == 0
+    for depth in depths:
+        alone = training.fit(FOREST.tuned(maxDepth=depth), table.where(~held_out))
+        assert_rows(
+            scores.where(F.col("max_depth") == depth).select("id", "predicted"),
+            alone.predict(table.where(held_out)).select("id", "predicted"),
+        )
