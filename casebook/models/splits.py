@@ -149,19 +149,31 @@ class SplitRules:
 
         The best split removes the most squared error. On class shares, that is Gini impurity.
         """
-        left = totals.cumsum(axis=-1).reshape(len(totals), len(nodes), -1)
-        whole = left[:, :, -1]
-        allowed = np.minimum(left[0], whole[0, :, None] - left[0]) > self.minInstancesPerNode - 1
-        allowed &= (totals[0].reshape(allowed.shape) > 0) & (depth_of(nodes[0]) < self.maxDepth)
-        owner, option = np.nonzero(allowed)
-        below = left[:, owner, option]
-        above = whole[:, owner] - below
+        may_split = depth_of(nodes[0]) < self.maxDepth
+        # Small nodes leave most bins empty, so only the filled ones are looked at.
+        filled = np.flatnonzero(totals[0] > 0)
+        left = totals.reshape(len(totals), -1).take(filled, axis=1)
+        n_options = candidates.shape[1] * MAX_BINS
+        starts = np.searchsorted(filled, np.arange(0, len(nodes) * n_options, MAX_BINS))
+        sums = np.add.reduceat(left, starts, axis=1)
+        # This starts the running total afresh at each candidate.
+        left[:, starts[1:]] -= sums[:, :-1]
+        left.cumsum(axis=1, out=left)
+        whole, owner = sums[:, :: candidates.shape[1]], filled // n_options
+        smaller = np.minimum(left[0], pick(whole[0], owner) - left[0])
+        allowed = (smaller > max(self.minInstancesPerNode - 1, 0)) & may_split
+        option = np.flatnonzero(allowed)
+        below, total = left[:, option], whole[:, pick(owner, option)]
+        above = total - below
         gap = np.square(below[1:] / below[0] - above[1:] / above[0]).sum(axis=0)
-        gains = np.zeros(allowed.shape)
-        gains[owner, option] = gap * (below[0] * above[0]) / whole[0, owner]
-
-        each, best = np.arange(len(nodes)), gains.argmax(axis=1)
-        gain, chosen = gains[each, best], left[:, each, best]
+        gains = np.zeros(len(filled))
+        gains[option] = gap * (below[0] * above[0]) / total[0]
+
+        each, firsts = np.arange(len(nodes)), starts[:: candidates.shape[1]]
+        gain = np.maximum.reduceat(gains, firsts)
+        tied = np.flatnonzero(gains == pick(gain, owner))
+        winner = tied[np.searchsorted(tied, firsts)]
+        best, chosen = filled[winner] % n_options * (gain > 0), left[:, winner]
         splits = (gain > 0) & (gain >= self.minInfoGain * whole[0])
         feature = np.where(splits, candidates[each, best // MAX_BINS], LEAF)
         sides = np.stack([chosen, whole - chosen], axis=-1)[:, splits].reshape(len(totals), -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casebook.models import recipes, training
 from casebook.models.binning import MAX_BINS, Rows
 from casebook.models.selection import out_of_fold_scores
-from casebook.models.splits import histogram
+from casebook.models.splits import SplitRules, histogram
 from casebook.operators.sampling import fold_number
 from tests.helpers import assert_rows
 
@@ -62,3 +62,14 @@ def test_one_forest_per_fold_gives_the_scores_of_every_depth(table):
             scores.where(F.col("max_depth") == depth).select("id", "predicted"),
             alone.predict(table.where(held_out)).select("id", "predicted"),
         )
+
+
+def test_splitting_small_nodes_of_many_classes_skips_their_empty_bins():
+    nodes, totals = np.arange(256, 512), np.zeros((21, 256, 4, MAX_BINS))
+    totals[[0, 3], :, :, 5], totals[[0, 9], :, :, 20] = 2, 2
+    candidates = np.tile([7, 1, 2, 3], (256, 1))
+    rules = SplitRules(maxDepth=20)
+    (level, children), peak = with_peak_bytes(lambda: rules.split(nodes, candidates, totals))
+    assert set(zip(level.feature, level.cut, level.gain)) == {(7, 5, 2.0)}
+    assert children.value.argmax(axis=1).tolist() == [2, 8] * 256
+    assert peak < totals.nbytes / 2
