@@ -99,6 +99,11 @@ def to_bins(features: pa.Array, edges: Edges) -> np.ndarray:
     return np.stack(bins, axis=1)
 
 
+def as_bytes(bins: np.ndarray) -> pa.Array:
+    """Each row of bins as one value."""
+    return pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)])
+
+
 @contextmanager
 def cached_blocks(rows: DataFrame, n_rows: int, edges: Edges) -> Iterator[RDD[tuple[int, Rows]]]:
     """All rows of ``features`` and ``actual`` in numbered blocks, spread over the executors.
@@ -108,9 +113,7 @@ def cached_blocks(rows: DataFrame, n_rows: int, edges: Edges) -> Iterator[RDD[tu
     """
 
     def binned(features: pa.Array) -> pa.Array:
-        buffers = [None, pa.py_buffer(to_bins(features, edges))]
-        fixed = pa.Array.from_buffers(pa.binary(len(edges)), len(features), buffers)
-        return fixed.cast(pa.binary())
+        return as_bytes(to_bins(features, edges)).cast(pa.binary())
 
     def packed(group: pa.Table) -> pa.Table:
         group = group.sort_by([("bins", "ascending"), ("actual", "ascending")])

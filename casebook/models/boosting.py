@@ -71,7 +71,7 @@ def _totals(state: RDD, target: Target, tree: Nodes, nodes: np.ndarray) -> np.nd
 
 def _with_tree(tree: Nodes, block: _Block) -> _Block:
     rows, margin = block
-    added = tree.value[:, 0].take(route(tree.node, tree.feature, tree.cut, rows.bins))
+    added = tree.value[:, 0].take(route(tree.node, tree.feature, tree.cut, rows.bins.T))
     return rows, added if margin is None else margin + added
 
 

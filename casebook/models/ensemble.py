@@ -20,8 +20,8 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.models.binning import Edges, to_bins
-from casebook.models.splits import LEAF, Nodes, depth_of, route
+from casebook.models.binning import Edges, as_bytes, to_bins
+from casebook.models.splits import LEAF, Nodes, depth_of, pick, route
 from casebook.shipping import ship_package
 from casebook.sources.folders import arrow_uri, read_json, write_json
 from casebook.sources.outputs import replace_table
@@ -77,13 +77,21 @@ def _stored_trees(uri: str) -> Iterator[pa.Table]:
 
 
 def _predictions(uri: str, link: str, bins: np.ndarray) -> pa.Array:
+    """Rows with the same bins go through the trees only once."""
+    coded = as_bytes(bins).dictionary_encode()
+    different = np.empty((len(coded.dictionary), bins.shape[1]), np.uint8)
+    different[coded.indices.to_numpy()] = bins
+    return _combined_leaves(uri, link, np.ascontiguousarray(different.T)).take(coded.indices)
+
+
+def _combined_leaves(uri: str, link: str, columns: np.ndarray) -> pa.Array:
     total, n_trees = 0.0, 0
     for tree in _stored_trees(uri):
         node, feature, cut = (tree[name].to_numpy() for name in ("node", "feature", "cut"))
         lists = tree["value"].combine_chunks()
         leaf = np.cumsum(np.diff(lists.offsets) > 0) - 1
         values = lists.flatten().to_numpy().reshape(leaf[-1] + 1, -1)
-        total += values.take(leaf.take(route(node, feature, cut, bins)), axis=0)
+        total += pick(values, pick(leaf, route(node, feature, cut, columns)))
         n_trees += 1
     if link == LIKELIEST:
         return pa.array(total.argmax(axis=1).astype(float))

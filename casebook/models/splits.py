@@ -50,20 +50,42 @@ def _pieces(n_rows: int) -> Iterator[slice]:
     return (slice(first, first + _ROUTED_ROWS) for first in range(0, n_rows, _ROUTED_ROWS))
 
 
-def route(node: np.ndarray, feature: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each row, the position of its leaf in a whole tree whose nodes are in ascending order."""
-    inner = feature != LEAF
+def route(
+    node: np.ndarray, feature: np.ndarray, cut: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """For each row, the position of its leaf in a whole tree whose nodes are in ascending order.
+
+    ``columns`` holds the bins of one feature after the other.
+    """
+    inner, n_rows = feature != LEAF, columns.shape[1]
     left = np.where(inner, 2 * np.cumsum(inner) - 1, np.arange(len(node)))
-    feature, cut = np.maximum(feature, 0), np.where(inner, cut, MAX_BINS).astype(np.uint8)
-    reached = np.zeros(len(bins), np.intp)
-    for first in range(0, len(bins), _ROUTED_ROWS):
-        cells, at = bins[first:][:_ROUTED_ROWS].ravel(), reached[first:][:_ROUTED_ROWS]
-        starts = np.arange(0, len(cells), bins.shape[1])
+    if 1 < len(node) < 256:
+        return _leaf_below(0, left.tolist(), feature.tolist(), cut.tolist(), columns)
+    # Adding a bin above the cut carries over into the position, and so leads to the right child.
+    step = (left << 8) + np.where(inner, 255 - cut.astype(np.intp), 0)
+    cells, start = columns.ravel(), np.maximum(feature, 0).astype(np.intp) * n_rows
+    reached = np.zeros(n_rows, np.intp)
+    for piece in _pieces(n_rows):
+        at, row = reached[piece], np.arange(*piece.indices(n_rows))
         for _ in range(depth_of(node[-1])):
-            np.add(left.take(at), cells.take(starts + feature.take(at)) > cut.take(at), out=at)
+            cell = pick(start, at)
+            cell += row
+            np.add(pick(step, at), pick(cells, cell), out=at)
+            at >>= 8
     return reached
 
 
+def _leaf_below(at: int, left: list, feature: list, cut: list, columns: np.ndarray) -> np.ndarray:
+    """In a small tree, trying every split on whole columns of bytes beats following each row."""
+    if feature[at] == LEAF:
+        return np.uint8(at)
+    low, high = (_leaf_below(left[at] + side, left, feature, cut, columns) for side in (0, 1))
+    leaf = (columns[feature[at]] > cut[at]).view(np.uint8)
+    leaf *= high - low
+    leaf += low
+    return leaf
+
+
 def depth_of(node: int) -> int:
     """The number of splits above a node."""
     return int(node).bit_length() - 1
@@ -73,7 +95,7 @@ def rows_at(tree: Nodes, nodes: np.ndarray, bins: np.ndarray) -> tuple[np.ndarra
     """The positions of the rows that end in one of ``nodes``, and that node's place among them."""
     places = np.full(len(tree.node), -1)
     places[np.searchsorted(tree.node, nodes)] = np.arange(len(nodes))
-    place = places.take(route(tree.node, tree.feature, tree.cut, bins))
+    place = places.take(route(tree.node, tree.feature, tree.cut, bins.T))
     positions = np.flatnonzero(place >= 0)
     return positions, place.take(positions)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.models import recipes, training
+from casebook.models import ensemble, recipes, training
 from casebook.models.binning import MAX_BINS, Rows
 from casebook.models.selection import out_of_fold_scores
 from casebook.models.splits import SplitRules, histogram
@@ -73,3 +73,22 @@ def test_splitting_small_nodes_of_many_classes_skips_their_empty_bins():
     assert set(zip(level.feature, level.cut, level.gain)) == {(7, 5, 2.0)}
     assert children.value.argmax(axis=1).tolist() == [2, 8] * 256
     assert peak < totals.nbytes / 2
+
+
+@pytest.mark.parametrize("depth", [3, 20])
+def test_rows_with_the_same_bins_are_scored_once(spark, table, tmp_path, depth):
+    training.fit(FOREST.tuned(numTrees=1, maxDepth=depth), table).save(spark, str(tmp_path))
+    nodes = {row.node: row for row in spark.read.parquet(str(tmp_path / "trees")).collect()}
+
+    def followed(bins):
+        at = nodes[1]
+        while not at.value:
+            at = nodes[2 * at.node + (bins[at.feature] > at.cut)]
+        return at.value[0]
+
+    different = np.unique(random_rows(500, 3).bins, axis=0)
+    uri, bins = (tmp_path / "trees").as_uri(), np.tile(different, (4, 1))
+    with patch.object(ensemble, "route", wraps=ensemble.route) as route:
+        scores = ensemble._predictions(uri, ensemble.MEAN, bins)
+    assert scores.to_pylist() == list(map(followed, bins.tolist()))
+    assert route.call_args.args[-1].size == different.size
