@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casebook.concurrency import run_together
 from casebook.models.recipes import Recipe
-from casebook.models.training import Model, fit, fit_depths
+from casebook.models.training import Model, fit, fit_depths, outline_of
 from casebook.operators.classification import classifier_summary, threshold_table
 from casebook.operators.correlation import pearson_pairs
 from casebook.operators.sampling import fold_number
@@ -88,13 +88,14 @@ def eliminate_predictors(
     strength = F.abs("r")
     pairs = pearson_pairs(training, recipe.predictors).where(strength >= min_correlation)
     correlated = [(row.col_a, row.col_b) for row in pairs.orderBy(strength.desc()).collect()]
-    model = fit(recipe, training)
+    outline = outline_of(recipe, training)
+    model = fit(recipe, training, outline)
     current = Step(None, None, recipe, model, held_out_auc(recipe, model, validation))
     steps = [current]
     while current.auc is not None and len(current.recipe.predictors) > 1:
         dropped, reason = next_to_drop(current.model.importances(), correlated)
         reduced = current.recipe.without(dropped)
-        model = fit(reduced, training)
+        model = fit(reduced, training, outline)
         auc = held_out_auc(reduced, model, validation)
         accepted = auc >= max(step.auc for step in steps) - tolerance
         steps.append(Step(dropped, reason, reduced, model, auc, accepted))

@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from posixpath import join
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,18 +79,25 @@ def class_weights(n_rows: int, n_ones: int) -> list[float]:
     return [round(n_rows / (2 * max(n, 1)) / step) * step for n in (n_rows - n_ones, n_ones)]
 
 
-def fit(recipe: Recipe, training: DataFrame) -> Model:
-    """Grow a recipe's trees on those of the encoded ``training`` rows whose target is known.
+class Outline(NamedTuple):
+    """The figures of a target on some training rows, and there the bins of each predictor."""
 
-    The trees are the same on any cluster, from any layout of the input, and again when a lost
-    executor's share is recomputed halfway through a fit.
-    """
-    fills, actual = missing_value_fills(recipe.predictors), F.col("actual")
-    rows = recipe.labelled(training).select(_filled(fills).alias("features"), actual)
+    target: Target
+    edges: Mapping[str, Sequence[float]]
+
+
+def _examples(recipe: Recipe, training: DataFrame) -> DataFrame:
+    features = _filled(missing_value_fills(recipe.predictors))
+    return recipe.labelled(training).select(features.alias("features"), "actual")
+
+
+def outline_of(recipe: Recipe, training: DataFrame) -> Outline | None:
+    """What a fit must know in advance, also with fewer predictors; ``None`` without rows."""
+    rows, actual = _examples(recipe, training), F.col("actual")
     figures = F.count("*"), F.count_if(actual == 1), F.max(F.abs(actual))
     n_rows, n_ones, largest = rows.agg(*figures).first()
     if n_rows == 0:
-        return Model(recipe.task, fills, None)
+        return None
     target = Target(
         n_rows,
         largest,
@@ -97,8 +105,23 @@ def fit(recipe: Recipe, training: DataFrame) -> Model:
         width=max(2, int(largest) + 1) if recipe.task is Task.CLASS else 1,
         class_weights=class_weights(n_rows, n_ones) if recipe.balanced else None,
     )
-    edges = bin_edges(rows, n_rows, len(fills))
-    with cached_blocks(rows, n_rows, edges) as blocks:
+    names = missing_value_fills(recipe.predictors)
+    return Outline(target, dict(zip(names, bin_edges(rows, n_rows, len(names)))))
+
+
+def fit(recipe: Recipe, training: DataFrame, outline: Outline | None = None) -> Model:
+    """Grow a recipe's trees on those of the encoded ``training`` rows whose target is known.
+
+    The trees are the same on any cluster, from any layout of the input, and again when a lost
+    executor's share is recomputed halfway through a fit. Fits on the same rows can share an
+    ``outline``, which saves each of them two passes.
+    """
+    fills, rows = missing_value_fills(recipe.predictors), _examples(recipe, training)
+    outline = outline or outline_of(recipe, training)
+    if outline is None:
+        return Model(recipe.task, fills, None)
+    target, edges = outline.target, [outline.edges[name] for name in fills]
+    with cached_blocks(rows, target.n_rows, edges) as blocks:
         trees = recipe.learner(**recipe.settings).fit(training.sparkSession, blocks, target, edges)
     return Model(recipe.task, fills, PipelineModel([trees]))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casebook.models import ensemble, recipes, training
 from casebook.models.binning import MAX_BINS, Rows
-from casebook.models.selection import out_of_fold_scores
+from casebook.models.selection import eliminate_predictors, out_of_fold_scores
 from casebook.models.splits import SplitRules, histogram
 from casebook.operators.sampling import fold_number
 from tests.helpers import assert_rows
@@ -92,3 +92,12 @@ def test_rows_with_the_same_bins_are_scored_once(spark, table, tmp_path, depth):
         scores = ensemble._predictions(uri, ensemble.MEAN, bins)
     assert scores.to_pylist() == list(map(followed, bins.tolist()))
     assert route.call_args.args[-1].size == different.size
+
+
+def test_an_elimination_places_the_bins_once(table):
+    past, later = table.where("id % 3 > 0"), table.where("id % 3 = 0")
+    with patch.object(training, "bin_edges", wraps=training.bin_edges) as placed:
+        steps = eliminate_predictors(FOREST.tuned(maxDepth=4), past, later)
+    assert len(steps) > 1 and placed.call_count == 1
+    alone = training.fit(steps[-1].recipe, past)
+    assert_rows(steps[-1].model.predict(later), alone.predict(later))
