@@ -18,7 +18,16 @@ from pyspark.sql import SparkSession
 
 from casebook.models.binning import MAX_BINS, Edges, Rows, Target
 from casebook.models.ensemble import LOGISTIC, NODES, SUM, Ensemble, node_table
-from casebook.models.splits import LEAF, Nodes, SplitRules, child_sizes, histogram, route, rows_at
+from casebook.models.splits import (
+    LEAF,
+    Nodes,
+    SplitRules,
+    child_sizes,
+    histogram,
+    placed,
+    route,
+    rows_at,
+)
 from casebook.sources.scratch import shared_folder
 
 _TREES_PER_CHECKPOINT = 20
@@ -56,7 +65,7 @@ def _totals(state: RDD, target: Target, tree: Nodes, nodes: np.ndarray) -> np.nd
         _freeze_imports()
         totals = None
         for rows, margin in blocks:
-            positions, place = rows_at(tree, nodes, rows.bins)
+            positions, place = placed(rows_at(tree, nodes, rows.bins.T, rows.weight > 0))
             if len(positions) < len(rows.bins):
                 rows, margin = rows.take(positions), None if margin is None else margin[positions]
             rows = rows._replace(target=target.summable(_residuals(rows, margin, target)))

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
 from casebook.models.binning import MAX_BINS, Edges, Rows, Target, narrowed
@@ -27,6 +27,7 @@ from casebook.models.splits import (
     depth_of,
     histogram,
     move_down,
+    placed,
     rows_at,
 )
 
@@ -37,6 +38,8 @@ _IDLE_SHARE = 0.15
 
 # Per tree: the nodes that it has so far, and those of them whose rows are wanted.
 _Frontier = Mapping[int, tuple[Nodes, np.ndarray]]
+# Rows, and per tree how often each of them was drawn, compressed.
+_Drawn = tuple[Rows, list[tuple[bytes, np.dtype]]]
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -71,6 +74,13 @@ class Forest(SplitRules):
 
     def fit(self, spark: SparkSession, blocks: RDD, target: Target, edges: Edges) -> Ensemble:
         """Grow the trees on :func:`~casebook.models.binning.cached_blocks`."""
+        drawn = blocks.map(self._draw).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            return self._grow(spark, drawn, target, edges)
+        finally:
+            drawn.unpersist()
+
+    def _grow(self, spark: SparkSession, blocks: RDD, target: Target, edges: Edges) -> Ensemble:
         tops, branches = self._grow_tops(blocks, target, len(edges))
         frontier = {t: (tops[t], np.array(sorted(sizes))) for t, sizes in branches.items() if sizes}
         n_rows = sum(sum(sizes.values()) for sizes in branches.values())
@@ -105,7 +115,7 @@ class Forest(SplitRules):
         """Split all large nodes. Returns the trees so far, and the rows in their small nodes."""
         root = Nodes.leaves(np.array([1]), np.zeros((1, target.width)))
         tops = dict.fromkeys(range(self.numTrees), root)
-        n_rows = blocks.map(lambda block: len(block[1].bins)).sum()
+        n_rows = blocks.map(lambda block: len(block[0].bins)).sum()
         if n_rows <= self.branch_rows:
             return tops, {tree: {1: n_rows} for tree in tops}
         branches, frontier = {tree: {} for tree in tops}, dict.fromkeys(tops, (root, root.node))
@@ -139,43 +149,48 @@ class Forest(SplitRules):
         salts = np.random.SeedSequence([self.seed % 2**64, tree]).generate_state(n, np.uint64)
         return _mixed(_mixed(nodes)[:, None] ^ salts).argsort(axis=1)[:, :size]
 
+    def _draw(self, block: tuple[int, Rows]) -> _Drawn:
+        """Every tree's draw from a block. Drawing costs more than a pass, so it is done once."""
+        (number, rows), bags = block, []
+        for tree in range(self.numTrees if self.bootstrap else 0):
+            generator = np.random.default_rng([self.seed % 2**64, tree, number])
+            draws = narrowed(generator.poisson(rows.weight))
+            # From a handful of rows none may be drawn, and a tree needs one.
+            while not draws.any():
+                draws = narrowed(generator.poisson(rows.weight))
+            bags.append((pa.compress(draws.tobytes(), "zstd", asbytes=True), draws.dtype))
+        return rows, bags
+
     def _bags(
-        self, frontier: _Frontier, block: tuple[int, Rows]
-    ) -> Iterator[tuple[int, Rows, np.ndarray]]:
-        """Per tree, its draw from a block as far as it reaches wanted nodes, and their places."""
-        number, rows = block
+        self, frontier: _Frontier, block: _Drawn
+    ) -> Iterator[tuple[int, Rows, list[np.ndarray]]]:
+        """Per tree, a block weighted by its draw, and the drawn rows' positions by wanted node."""
+        rows, bags = block
+        columns = np.ascontiguousarray(rows.bins.T)
         for tree, (top, nodes) in frontier.items():
-            bag = rows
             if self.bootstrap:
-                generator = np.random.default_rng([self.seed % 2**64, tree, number])
-                draws = generator.poisson(rows.weight)
-                # From a handful of rows none may be drawn, and a tree needs one.
-                while not draws.any():
-                    draws = generator.poisson(rows.weight)
-                bag = rows._replace(weight=narrowed(draws)).take(np.flatnonzero(draws > 0))
-            positions, place = rows_at(top, nodes, bag.bins)
-            yield tree, bag.take(positions), place
+                packed, kind = bags[tree]
+                draws = pa.decompress(packed, len(rows.bins) * kind.itemsize, "zstd")
+                rows = rows._replace(weight=np.frombuffer(draws, kind))
+            yield tree, rows, rows_at(top, nodes, columns, rows.weight > 0)
 
     def _histograms(
-        self, frontier: _Frontier, target: Target, blocks: Iterable[tuple[int, Rows]]
+        self, frontier: _Frontier, target: Target, blocks: Iterable[_Drawn]
     ) -> Iterable[tuple[int, np.ndarray]]:
         """Per tree, the histogram of its wanted nodes, followed by one that counts their rows."""
         totals = {}
         for block in blocks:
-            for tree, rows, place in self._bags(frontier, block):
+            for tree, rows, runs in self._bags(frontier, block):
                 candidates = self._candidates(tree, frontier[tree][1], rows.bins.shape[1], target)
-                weighted = _weighted(rows, target)
+                positions, place = placed(runs)
+                weighted = _weighted(rows.take(positions), target)
                 found = histogram(weighted, place, candidates, target.width, counted=True)
                 totals[tree] = totals.get(tree, 0) + found
         return totals.items()
 
-    def _deal(
-        self, frontier: _Frontier, block: tuple[int, Rows]
-    ) -> Iterator[tuple[int, int, bytes]]:
+    def _deal(self, frontier: _Frontier, block: _Drawn) -> Iterator[tuple[int, int, bytes]]:
         """A block's rows, packed by tree and wanted node."""
-        for tree, rows, place in self._bags(frontier, block):
-            order = np.argsort(narrowed(place), kind="stable")
-            runs = np.split(order, np.cumsum(np.bincount(place)))
+        for tree, rows, runs in self._bags(frontier, block):
             for node, positions in zip(frontier[tree][1].tolist(), runs):
                 if len(positions):
                     yield tree, node, pickle.dumps(rows.take(positions))

@@ -18,6 +18,8 @@ from casebook.models.binning import MAX_BINS, Rows
 LEAF = -1
 # So many rows are routed or totalled at a time, which keeps them in the processor's cache.
 _ROUTED_ROWS = 16_384
+# Near the root, a node's rows are handled faster as a mask than as a list of positions.
+_MASKED_LEVELS = 5
 
 
 class Nodes(NamedTuple):
@@ -91,13 +93,35 @@ def depth_of(node: int) -> int:
     return int(node).bit_length() - 1
 
 
-def rows_at(tree: Nodes, nodes: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the rows that end in one of ``nodes``, and that node's place among them."""
-    places = np.full(len(tree.node), -1)
-    places[np.searchsorted(tree.node, nodes)] = np.arange(len(nodes))
-    place = places.take(route(tree.node, tree.feature, tree.cut, bins.T))
-    positions = np.flatnonzero(place >= 0)
-    return positions, place.take(positions)
+def rows_at(
+    tree: Nodes, nodes: np.ndarray, columns: np.ndarray, among: np.ndarray
+) -> list[np.ndarray]:
+    """For each of these leaves, the positions of its rows ``among`` the marked ones.
+
+    Only the splits on the way to these leaves are tried.
+    """
+    found = dict.fromkeys(nodes.tolist())
+    on_the_way = {node >> up for node in found for up in range(depth_of(node))}
+    pending = [(1, among)]
+    while pending:
+        node, rows = pending.pop()
+        if rows.dtype == bool and (node in found or depth_of(node) == _MASKED_LEVELS):
+            rows = np.flatnonzero(rows)
+        if node in found:
+            found[node] = rows
+            continue
+        at, is_mask = tree.node.searchsorted(node), rows.dtype == bool
+        bins = columns[tree.feature[at]] if is_mask else pick(columns[tree.feature[at]], rows)
+        for child, compare in enumerate((np.less_equal, np.greater), start=2 * node):
+            if child in on_the_way:
+                goes = compare(bins, int(tree.cut[at]))
+                pending.append((child, rows & goes if is_mask else rows.compress(goes)))
+    return list(found.values())
+
+
+def placed(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All the positions from :func:`rows_at`, and for each the place of its leaf."""
+    return np.concatenate(runs), np.repeat(np.arange(len(runs)), [len(run) for run in runs])
 
 
 def amounts(weight: np.ndarray, target: np.ndarray) -> np.ndarray:

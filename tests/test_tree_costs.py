@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.models import ensemble, recipes, training
-from casebook.models.binning import MAX_BINS, Rows
+from casebook.models.binning import MAX_BINS, Rows, Target
+from casebook.models.forest import Forest
 from casebook.models.selection import eliminate_predictors, out_of_fold_scores
 from casebook.models.splits import SplitRules, histogram
 from casebook.operators.sampling import fold_number
@@ -101,3 +102,20 @@ def test_an_elimination_places_the_bins_once(table):
     assert len(steps) > 1 and placed.call_count == 1
     alone = training.fit(steps[-1].recipe, past)
     assert_rows(steps[-1].model.predict(later), alone.predict(later))
+
+
+def test_a_forest_draws_from_its_blocks_once_however_many_passes_it_takes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(block):
+        reads.add(1)
+        return block
+
+    blocks = spark.sparkContext.parallelize(enumerate([random_rows(1500, 3)] * 2), 2).map(counted)
+    target, edges = Target(30_000, 8.0, False, 1, None), [[0.5]] * 3
+    whole, divided = (
+        Forest(numTrees=2, maxDepth=8, branch_rows=n).fit(spark, blocks, target, edges)
+        for n in (3000, 10)
+    )
+    assert reads.value == 4
+    assert_rows(divided.nodes, whole.nodes)
