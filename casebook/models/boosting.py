@@ -10,6 +10,8 @@ import gc
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,33 @@ from casebook.models.splits import (
     LEAF,
     Nodes,
     SplitRules,
+    amounts,
     child_sizes,
-    histogram,
-    placed,
+    pick,
+    pieces,
     route,
     rows_at,
 )
 from casebook.sources.scratch import shared_folder
 
 _TREES_PER_CHECKPOINT = 20
+# At the other levels, PySpark compresses the blocks for each tree and unpacks them for each pass.
+_UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
 _ROOT = Nodes.leaves(np.array([1]), np.zeros((1, 1)))
 
-# Rows, with the sum of all the trees so far once there is one.
-_Block = tuple[Rows, np.ndarray | None]
+
+class _Block(NamedTuple):
+    """Rows with their bins by feature, and the sum of all the trees so far once there is one."""
+
+    columns: np.ndarray
+    actual: np.ndarray
+    weight: np.ndarray
+    margin: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, numbered: tuple[int, Rows]) -> _Block:
+        _, rows = numbered
+        return cls(np.ascontiguousarray(rows.bins.T), rows.target, rows.weight)
 
 
 @cache
@@ -44,9 +60,9 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def _residuals(rows: Rows, margin: np.ndarray | None, target: Target) -> np.ndarray:
+def _residuals(actual: np.ndarray, margin: np.ndarray | None, target: Target) -> np.ndarray:
     """What the next tree learns: the target, and after that the descent of log or squared loss."""
-    actual = 2.0 * rows.target - 1 if target.is_class else rows.target
+    actual = 2.0 * actual - 1 if target.is_class else actual
     if margin is None:
         return actual
     if target.is_class:
@@ -58,30 +74,48 @@ def _every_feature(nodes: np.ndarray, n_features: int) -> np.ndarray:
     return np.tile(np.arange(n_features), (len(nodes), 1))
 
 
-def _totals(state: RDD, target: Target, tree: Nodes, nodes: np.ndarray) -> np.ndarray:
+def _histogram(
+    blocks: Iterable[_Block], target: Target, tree: Nodes, nodes: np.ndarray, n_features: int
+) -> np.ndarray:
+    """Weights and residuals by node, feature and bin.
+
+    Features are totalled two at a time, in a table of both their bins, which halves the additions.
+    """
+    sums = np.zeros(((n_features + 1) // 2, len(nodes), MAX_BINS, MAX_BINS), complex)
+    for columns, actual, weight, margin in blocks:
+        pairs = columns[::2] * np.uint16(MAX_BINS)
+        pairs[: n_features // 2] += columns[1::2]
+        for place, run in enumerate(rows_at(tree, nodes, columns, weight > 0)):
+            for piece in pieces(len(run)):
+                is_all = len(run) == len(weight)
+                of = itemgetter(piece) if is_all else partial(pick, positions=run[piece])
+                residuals = _residuals(of(actual), None if margin is None else of(margin), target)
+                amount = amounts(of(weight), target.summable(residuals))
+                for table, pair in zip(sums[:, place], pairs):
+                    np.add.at(table.ravel(), of(pair), amount)
+    both = np.stack([sums.sum(axis=3), sums.sum(axis=2)], axis=1)
+    totals = both.reshape(-1, len(nodes), MAX_BINS)[:n_features].swapaxes(0, 1)
+    return np.stack([totals.real, totals.imag])
+
+
+def _totals(
+    state: RDD, target: Target, tree: Nodes, nodes: np.ndarray, n_features: int
+) -> np.ndarray:
     """The histogram of the residuals in some leaves of an unfinished tree."""
 
     def of_task(blocks: Iterable[_Block]) -> Iterator[tuple[bytes, int]]:
         _freeze_imports()
-        totals = None
-        for rows, margin in blocks:
-            positions, place = placed(rows_at(tree, nodes, rows.bins.T, rows.weight > 0))
-            if len(positions) < len(rows.bins):
-                rows, margin = rows.take(positions), None if margin is None else margin[positions]
-            rows = rows._replace(target=target.summable(_residuals(rows, margin, target)))
-            found = histogram(rows, place, _every_feature(nodes, rows.bins.shape[1]), 1)
-            totals = found if totals is None else totals + found
-        if totals is not None:
-            yield pa.compress(totals.tobytes(), "zstd", asbytes=True), totals.nbytes
+        totals = _histogram(blocks, target, tree, nodes, n_features)
+        yield pa.compress(totals.tobytes(), "zstd", asbytes=True), totals.nbytes
 
     parts = (pa.decompress(*part, "zstd") for part in state.mapPartitions(of_task).collect())
     return sum(map(np.frombuffer, parts)).reshape(2, len(nodes), -1, MAX_BINS)
 
 
 def _with_tree(tree: Nodes, block: _Block) -> _Block:
-    rows, margin = block
-    added = tree.value[:, 0].take(route(tree.node, tree.feature, tree.cut, rows.bins.T))
-    return rows, added if margin is None else margin + added
+    _freeze_imports()
+    added = pick(tree.value[:, 0], route(tree.node, tree.feature, tree.cut, block.columns))
+    return block._replace(margin=added if block.margin is None else block.margin + added)
 
 
 @dataclass(frozen=True)
@@ -96,7 +130,7 @@ class Boosting(SplitRules):
         if target.width > 1:
             raise ValueError("Boosting predicts a number or the probability of one class")
         shared_folder(spark)
-        state, cached, trees = blocks.map(lambda block: (block[1], None)), [], []
+        state, cached, trees = blocks.map(_Block.of), [], []
         try:
             for number in range(self.maxIter):
                 tree = self._grow(state, target, len(edges))
@@ -104,7 +138,7 @@ class Boosting(SplitRules):
                 trees.append(node_table(number, tree))
                 if len(cached) > 1:
                     cached.pop(0).unpersist()
-                state = state.map(partial(_with_tree, tree)).persist(StorageLevel.MEMORY_AND_DISK)
+                state = state.map(partial(_with_tree, tree)).persist(_UNCOMPRESSED)
                 cached.append(state)
                 if len(trees) % _TREES_PER_CHECKPOINT == 0:
                     state.checkpoint()
@@ -116,7 +150,7 @@ class Boosting(SplitRules):
         return Ensemble.of(nodes, edges, link, self.maxIter, self.maxDepth)
 
     def _grow(self, state: RDD, target: Target, n_features: int) -> Nodes:
-        levels, leaves, totals = [], _ROOT, _totals(state, target, _ROOT, _ROOT.node)
+        levels, leaves, totals = [], _ROOT, _totals(state, target, _ROOT, _ROOT.node, n_features)
         while True:
             candidates = _every_feature(leaves.node, n_features)
             level, leaves = self.split(leaves.node, candidates, totals)
@@ -126,6 +160,6 @@ class Boosting(SplitRules):
                 return tree
             side = child_sizes(level, candidates, totals[0]).argmin(axis=1)
             smaller = 2 * np.arange(len(side)) + side
-            found = _totals(state, target, tree, leaves.node[smaller])
+            found = _totals(state, target, tree, leaves.node[smaller], n_features)
             totals = np.repeat(totals[:, level.feature != LEAF] - found, 2, axis=1)
             totals[:, smaller] = found

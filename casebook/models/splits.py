@@ -48,7 +48,8 @@ def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return values.take(positions, axis=0, mode="clip")
 
 
-def _pieces(n_rows: int) -> Iterator[slice]:
+def pieces(n_rows: int) -> Iterator[slice]:
+    """So many rows, cut into stretches that fit the processor's cache."""
     return (slice(first, first + _ROUTED_ROWS) for first in range(0, n_rows, _ROUTED_ROWS))
 
 
@@ -67,7 +68,7 @@ def route(
     step = (left << 8) + np.where(inner, 255 - cut.astype(np.intp), 0)
     cells, start = columns.ravel(), np.maximum(feature, 0).astype(np.intp) * n_rows
     reached = np.zeros(n_rows, np.intp)
-    for piece in _pieces(n_rows):
+    for piece in pieces(n_rows):
         at, row = reached[piece], np.arange(*piece.indices(n_rows))
         for _ in range(depth_of(node[-1])):
             cell = pick(start, at)
@@ -145,7 +146,7 @@ def histogram(
     size = math.prod(shape)
     sums = np.zeros(width * size, float if width > 1 else complex)
     counts = np.zeros(counted * width * size)
-    for piece in _pieces(len(place)):
+    for piece in pieces(len(place)):
         at, cells, amount = place[piece], rows.bins[piece].ravel(), rows.weight[piece]
         starts, offset = np.arange(0, len(cells), n_features), at * (len(features) * MAX_BINS)
         if width > 1:
@@ -169,7 +170,7 @@ def move_down(level: Nodes, bins: np.ndarray, place: np.ndarray) -> None:
     inner = np.append(level.feature != LEAF, False)
     left = np.where(inner, 2 * np.cumsum(inner) - 2, 2 * inner.sum())
     cut = np.where(inner, np.append(level.cut, 0), MAX_BINS).astype(np.uint8)
-    for piece in _pieces(len(place)):
+    for piece in pieces(len(place)):
         at, cells = place[piece], bins[piece].ravel()
         cell = pick(level.feature, at)
         cell += np.arange(0, len(cells), bins.shape[1])

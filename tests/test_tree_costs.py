@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.models import ensemble, recipes, training
+from casebook.models import boosting, ensemble, recipes, training
 from casebook.models.binning import MAX_BINS, Rows, Target
 from casebook.models.forest import Forest
 from casebook.models.selection import eliminate_predictors, out_of_fold_scores
-from casebook.models.splits import SplitRules, histogram
+from casebook.models.splits import LEAF, Nodes, SplitRules, histogram
 from casebook.operators.sampling import fold_number
 from tests.helpers import assert_rows
 
@@ -119,3 +119,13 @@ def test_a_forest_draws_from_its_blocks_once_however_many_passes_it_takes(spark)
     )
     assert reads.value == 4
     assert_rows(divided.nodes, whole.nodes)
+
+
+@pytest.mark.parametrize("n_features", [1, 4, 5])
+def test_features_totalled_in_pairs_give_the_histogram_of_each(n_features):
+    rows, target = random_rows(50_000, n_features), Target(800_000, 8.0, False, 1, None)
+    stump = Nodes(np.array([1, 2, 3]), np.array([0, LEAF, LEAF]), np.array([9, 0, 0]), None, None)
+    blocks = [boosting._Block.of((number, rows)) for number in range(2)]
+    totals = boosting._histogram(blocks, target, stump, stump.node[1:], n_features)
+    place, features = (rows.bins[:, 0] > 9).astype(np.intp), np.tile(range(n_features), (2, 1))
+    assert np.array_equal(totals, 2 * histogram(rows, place, features, 1))
