@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.joins import having_keys
 from casebook.operators.profile import per_column
 from casebook.schema import EVENT_ID
+from casebook.sources.scratch import pin
 from casebook.sources.tables import literal_table
 from casebook.warehouse.keys import foreign_keys, stack
 from casebook.warehouse.star import DIMENSIONS, FACTS, INCIDENT_NAMES, Star
@@ -50,21 +56,65 @@ def usage_summary(star: Star, use: DataFrame) -> DataFrame:
     )
 
 
+def _lost_together(names: Sequence[str]) -> list[list[str]]:
+    """The columns of each dimension, and then all others."""
+    owners = {INCIDENT_NAMES.get(c, c): d for d in DIMENSIONS for c in d.attributes}
+    groups = ([c for c in names if owners.get(c) == owner] for owner in (*DIMENSIONS, None))
+    return [group for group in groups if group]
+
+
+def _changed_values(before: DataFrame, after: DataFrame, names: Sequence[str]) -> dict[str, int]:
+    pairs = before.alias("before").join(after.alias("after"), EVENT_ID)
+    differences = (F.count_if(F.expr(f"before.{c} != after.{c}")).alias(c) for c in names)
+    return pairs.agg(*differences).first().asDict()
+
+
 def round_trip_loss(loaded: DataFrame, analytic: DataFrame) -> DataFrame:
-    """Per column, the values that went into a load, came back, were lost and were changed."""
-    before = loaded.withColumnsRenamed(INCIDENT_NAMES).alias("before")
+    """Per column, the values that went into a load, came back, were lost and were changed.
+
+    Incidents meet as a mask of their non-null columns and a 64-bit digest per dimension. Only those
+    whose digests differ where both sides have values are then compared in full.
+    """
+    sides = loaded.withColumnsRenamed(INCIDENT_NAMES), analytic
     names = [name for name in analytic.columns if name != EVENT_ID]
-    pairs = before.join(analytic.alias("after"), EVENT_ID, "full").select(
-        *(F.expr(f"struct(before.{c} AS sent, after.{c} AS returned)").alias(c) for c in names)
+    bits, groups = {name: 1 << n for n, name in enumerate(names)}, _lost_together(names)
+    mask = sum(F.when(F.isnotnull(c), F.lit(bits[c]).cast("bigint")).otherwise(0) for c in names)
+    # The hash skips nulls, so without the flags it would miss a value that moved to a neighbour.
+    digests = [
+        F.xxhash64(*group, *map(F.isnull, group)).alias(f"digest_{n}")
+        for n, group in enumerate(groups)
+    ]
+    before, after = (
+        rows.select(EVENT_ID, mask.alias(name), *digests).alias(f"{name}_rows")
+        for rows, name in zip(sides, ["sent", "returned"])
+    )
+    in_both = F.col("sent").bitwiseAND(F.col("returned"))
+    doubts = (
+        (in_both.bitwiseAND(sum(map(bits.get, group))) != 0)
+        & F.expr(f"sent_rows.digest_{n} != returned_rows.digest_{n}")
+        for n, group in enumerate(groups)
     )
+    doubted = F.when(reduce(or_, doubts), F.col(EVENT_ID)).alias(EVENT_ID)
+    tally = pin(before.join(after, EVENT_ID, "full").groupBy("sent", "returned", doubted).count())
+    keys, changed = tally.select(EVENT_ID).dropna().distinct(), dict.fromkeys(names, 0)
+    if not keys.isEmpty():
+        changed = _changed_values(*(having_keys(rows, keys) for rows in sides), names)
+
+    def pair(name: str) -> Column:
+        flags = ((F.col(c).bitwiseAND(bits[name]) != 0).alias(c) for c in ("sent", "returned"))
+        return F.struct(*flags, F.lit(changed[name]).cast("bigint").alias("changed")).alias(name)
+
+    def rows_where(holds: Column) -> Column:
+        return F.coalesce(F.sum(F.when(holds, F.col("count"))), F.lit(0))
 
     def fates(pair: Column) -> dict[str, Column]:
         sent, returned = pair["sent"], pair["returned"]
         return {
-            "n_before": F.count(sent),
-            "n_after": F.count(returned),
-            "n_lost": F.count_if(sent.isNotNull() & returned.isNull()),
-            "n_changed": F.count_if(sent != returned),
+            "n_before": rows_where(sent),
+            "n_after": rows_where(returned),
+            "n_lost": rows_where(sent & ~returned),
+            "n_changed": F.coalesce(F.max(pair["changed"]), F.lit(0)),
         }
 
+    pairs = tally.fillna(0, ["sent", "returned"]).select("count", *map(pair, names))
     return per_column(pairs, names, fates)

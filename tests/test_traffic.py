@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from casebook.operators.joins import Lookup, attach
 from casebook.operators.sifting import on_possible_matches
 from casebook.operators.versions import first_records
 from casebook.sources.csv_files import read_chunks
+from casebook.sources.scratch import pin
+from casebook.sources.tables import literal_table
+from casebook.warehouse import audit
 from tests.helpers import assert_rows, plan_of
 from tests.tables import frame, incident
 
@@ -91,3 +95,23 @@ def test_incidents_with_one_record_bypass_the_choice_of_the_first(spark):
     first = first_records(frame(spark, "incidents", records))
     assert "BroadcastHashJoin LeftAnti" in plan_of(first)
     assert_rows(first.select("eventid", "city"), [("a", "0"), ("b", "2")])
+
+
+def test_a_round_trip_shuffles_no_text_that_came_back_or_was_lost(tight):
+    sent = tight.range(9000).selectExpr("id AS eventid", "md5(string(id)) AS city")
+    returned = sent.withColumn("city", F.expr("if(eventid % 9 > 0, city, null)"))
+    sides, plans = [rows.localCheckpoint() for rows in (sent, returned)], []
+    with patch.object(audit, "pin", lambda df: plans.append(plan_of(df)) or pin(df)):
+        with patch.object(audit, "having_keys", side_effect=AssertionError):
+            loss = audit.round_trip_loss(*sides)
+    assert_rows(loss, [("city", 9000, 8000, 1000, 0)])
+    inputs = re.findall(r"Exchange\nInput .*", "".join(plans))
+    assert inputs and not any("city#" in columns for columns in inputs)
+
+
+def test_a_round_trip_counts_changed_moved_repeated_and_unmatched_values(spark):
+    schema = "eventid bigint, provstate string, city string"
+    sent = [(1, "a", "b"), (2, "a", "b"), (3, "a", None), (4, "a", "b"), (None, "a", "b")]
+    returned = [(1, "a", "x"), (1, "a", "b"), (2, "b", None), (3, None, "a"), (None, "a", "y")]
+    loss = audit.round_trip_loss(*(literal_table(spark, rows, schema) for rows in (sent, returned)))
+    assert_rows(loss, [("provstate", 6, 4, 3, 1), ("city", 5, 4, 3, 1)])
