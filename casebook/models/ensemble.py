@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from posixpath import join
 from typing import NamedTuple
@@ -66,10 +67,22 @@ def _store(nodes: DataFrame, n_files: int, path: str) -> DataFrame:
     return replace_table(dealt.sortWithinPartitions("tree", "node"), path)
 
 
-def _stored_trees(uri: str) -> Iterator[pa.Table]:
+def _stored_files(uri: str) -> tuple[FileSystem, list[str]]:
     file_system, root = FileSystem.from_uri(uri)
     files = file_system.get_file_info(FileSelector(root))
-    for path in sorted(file.path for file in files if file.extension == "parquet"):
+    return file_system, sorted(file.path for file in files if file.extension == "parquet")
+
+
+def _file_contents(uri: str, numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, paths = _stored_files(uri)
+    for number in (n for batch in numbers for n in batch["id"].to_pylist()):
+        with pq.ParquetFile(paths[number], filesystem=file_system) as file:
+            yield from file.iter_batches(use_threads=False)
+
+
+def _stored_trees(uri: str) -> Iterator[pa.Table]:
+    file_system, paths = _stored_files(uri)
+    for path in paths:
         with pq.ParquetFile(path, filesystem=file_system) as file:
             table = file.read(["node", "feature", "cut", "value"], use_threads=False)
         roots = np.flatnonzero(table["node"].to_numpy() == 1)
@@ -167,9 +180,14 @@ class Ensemble(Model):
 
     def save(self, path: str) -> None:
         """Store the nodes and the bins that they refer to."""
-        _store(self.nodes, self.n_files, join(path, "trees"))
+        spark, n_stored = self.nodes.sparkSession, len(self.nodes.inputFiles())
+        ship_package(spark)
+        # The files are in order already, so a task for each copies them without a shuffle.
+        contents = partial(_file_contents, arrow_uri(spark, self._folder))
+        nodes = spark.range(n_stored, numPartitions=n_stored).mapInArrow(contents, NODES)
+        replace_table(nodes, join(path, "trees"))
         description = {"edges": self.edges, "link": self.link, "n_files": self.n_files}
-        write_json(self.nodes.sparkSession, join(path, "trees.json"), description)
+        write_json(spark, join(path, "trees.json"), description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:

@@ -16,7 +16,7 @@ from casebook.models.forest import Forest
 from casebook.models.selection import eliminate_predictors, out_of_fold_scores
 from casebook.models.splits import LEAF, Nodes, SplitRules, histogram
 from casebook.operators.sampling import fold_number
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 
 FOREST = replace(recipes.SUCCESS_FOREST.tuned(numTrees=2), predictors=["a", "b", "c"])
 
@@ -129,3 +129,12 @@ def test_features_totalled_in_pairs_give_the_histogram_of_each(n_features):
     totals = boosting._histogram(blocks, target, stump, stump.node[1:], n_features)
     place, features = (rows.bins[:, 0] > 9).astype(np.intp), np.tile(range(n_features), (2, 1))
     assert np.array_equal(totals, 2 * histogram(rows, place, features, 1))
+
+
+def test_saving_a_forest_does_not_shuffle_its_nodes(spark, table, tmp_path):
+    model = training.fit(FOREST, table)
+    with patch.object(ensemble, "replace_table", wraps=ensemble.replace_table) as write:
+        model.save(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(write.call_args.args[0])
+    loaded = training.Model.load(spark, str(tmp_path))
+    assert loaded.predict(table).collect() == model.predict(table).collect()
