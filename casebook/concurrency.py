@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,15 +13,32 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_in_turn = ContextVar("in_turn", default=False)
+
+
+@contextmanager
+def one_at_a_time() -> Iterator[None]:
+    """Have :func:`run_together` take its actions in turn, in the calling thread only.
+
+    Every query in flight costs the driver its plans, broadcasts and threads.
+    """
+    token = _in_turn.set(True)
+    try:
+        yield
+    finally:
+        _in_turn.reset(token)
+
 
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:
     """Run ``actions`` side by side, so that small jobs fill the cores that others leave idle.
 
-    Results come back in order. A failure is raised after all the actions have ended, so nothing
-    is still writing when the caller sees it.
+    Results come back in order. A failure is raised after all started actions have ended, so
+    nothing is still writing when the caller sees it.
     """
+    if _in_turn.get():
+        return [action() for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

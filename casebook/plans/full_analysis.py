@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casebook.concurrency import run_together
+from casebook.concurrency import one_at_a_time
 from casebook.models.experiment import Experiment
 from casebook.models.recipes import STANDARD_RECIPES, Recipe, Task
 from casebook.operators import profile
@@ -21,6 +21,7 @@ from casebook.plans.correlation import store_correlations
 from casebook.plans.ingest import load_csv_folder
 from casebook.plans.reports import store_reports
 from casebook.schema import DETAIL_COLUMNS, EVENT_ID, ROW_ID
+from casebook.session import release_unused
 from casebook.sources.landing import LOADED, QUARANTINED, SOURCE_COLUMNS, Intake, fingerprint
 from casebook.sources.outputs import Outputs
 from casebook.sources.replay import archived_files, unpack_files
@@ -45,6 +46,8 @@ class Analysis:
     Its outputs go to a subfolder of ``output_dir`` that is named after the state of these files.
     Each stage reads the stored outputs of earlier ones, so running again on the same files does
     only what is unfinished, and running on other files leaves this analysis as it is.
+
+    The stages and their queries run in turn, so their needs of Spark's driver memory do not add up.
     """
 
     def __init__(
@@ -67,27 +70,27 @@ class Analysis:
         raw = Intake(self.outputs.read("records", schema)).loaded.drop(*SOURCE_COLUMNS)
         counts = {"raw": intake[LOADED], "quarantined": intake[QUARANTINED]}
         counts["clean"] = self._stage("clean", lambda: store_clean(raw, self.outputs).count())
-        described = self._together(
-            checks=partial(self._check, raw), reports=self._report, warehouse=self._load
-        )
-        counts |= described["warehouse"]
+        self._stage("checks", partial(self._check, raw))
+        self._stage("reports", self._report)
+        counts |= self._stage("warehouse", self._load)
         counts["encoded"] = self._stage("encode", self._encode)
-        training = {stage: partial(self._train, recipe) for stage, recipe in self.recipes.items()}
-        metrics = self._together(correlation=self._correlate, **training)
-        counts["correlation"] = metrics.pop("correlation")
+        counts["correlation"] = self._stage("correlation", self._correlate)
+        metrics = {
+            stage: self._stage(stage, partial(self._train, recipe))
+            for stage, recipe in self.recipes.items()
+        }
         rows = [(stage, n, None) for stage, n in counts.items()]
         rows += [(stage, None, metric) for stage, metric in metrics.items()]
         return self.outputs.write_rows("summary", rows, "stage string, n_rows long, metric double")
 
     def _stage(self, name: str, work: Callable[[], Any]) -> Any:
         try:
-            return self.outputs.progress.once(name, work)
+            with one_at_a_time():
+                result = self.outputs.progress.once(name, work)
         except Exception as error:
             raise StageError(f"The {name} stage failed: {error}") from error
-
-    def _together(self, **stages: Callable[[], Any]) -> dict[str, Any]:
-        runs = [partial(self._stage, name, work) for name, work in stages.items()]
-        return dict(zip(stages, run_together(self.spark, runs)))
+        release_unused(self.spark)
+        return result
 
     def _ingest(self) -> dict[str, Any]:
         intake = load_csv_folder(self.input_dir, self.outputs)

@@ -5,6 +5,7 @@ The library works in any session with adaptive execution on; these settings only
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
@@ -35,6 +36,12 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let go of finished queries. Spark keeps their broadcasts until a garbage collection."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Look up files in a task per core. By default, each file gets a task just to find its size."""
     cores = spark.sparkContext.defaultParallelism

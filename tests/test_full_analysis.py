@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier, get_ident
+from unittest.mock import patch
 
+from casebook.concurrency import run_together
 from casebook.models import recipes
 from casebook.plans import full_analysis
 from casebook.plans.full_analysis import MODEL_STAGES, Analysis
@@ -64,3 +67,13 @@ def test_no_files_give_zero_rows_and_no_metrics(spark, empty_dir, tmp_path):
     assert figures(full_analysis.run_full_analysis(spark, empty_dir, str(tmp_path))) == summary
     assert [summary.pop(stage) for stage in ("correlation", *MODEL_STAGES)] == [55, *[None] * 3]
     assert list(summary.values()) == [0] * 7
+
+
+def test_a_stage_runs_its_queries_in_turn_and_then_lets_go_of_them(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    analysis = Analysis(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert analysis._stage("a", lambda: run_together(spark, [get_ident] * 3)) == [get_ident()] * 3
+    with patch.object(full_analysis, "release_unused") as release:
+        assert analysis._stage("b", lambda: release.call_count) == 0
+    release.assert_called_once_with(spark)
+    assert sorted(run_together(spark, [Barrier(2, timeout=30).wait] * 2)) == [0, 1]
