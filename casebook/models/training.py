@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 from posixpath import join
 from typing import NamedTuple
 
@@ -12,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.concurrency import run_together
 from casebook.functions.numbers import finite
 from casebook.models.binning import Target, bin_edges, cached_blocks
 from casebook.models.ensemble import Ensemble
@@ -116,14 +119,38 @@ def fit(recipe: Recipe, training: DataFrame, outline: Outline | None = None) ->
     executor's share is recomputed halfway through a fit. Fits on the same rows can share an
     ``outline``, which saves each of them two passes.
     """
-    fills, rows = missing_value_fills(recipe.predictors), _examples(recipe, training)
-    outline = outline or outline_of(recipe, training)
+    return _fit_on_same_rows([recipe], training, outline)[0]
+
+
+def _fit_on_same_rows(
+    recipes: Sequence[Recipe], training: DataFrame, outline: Outline | None = None
+) -> list[Model]:
+    """Bin the rows once for recipes that have the same task, target and predictors."""
+    # The outline of a balanced recipe has all that the others need, and the class weights too.
+    lead, spark = max(recipes, key=lambda recipe: recipe.balanced), training.sparkSession
+    fills = missing_value_fills(lead.predictors)
+    outline = outline or outline_of(lead, training)
     if outline is None:
-        return Model(recipe.task, fills, None)
-    target, edges = outline.target, [outline.edges[name] for name in fills]
-    with cached_blocks(rows, target.n_rows, edges) as blocks:
-        trees = recipe.learner(**recipe.settings).fit(training.sparkSession, blocks, target, edges)
-    return Model(recipe.task, fills, PipelineModel([trees]))
+        return [Model(recipe.task, fills, None) for recipe in recipes]
+    edges, models = [outline.edges[name] for name in fills], []
+    unweighted = replace(outline.target, class_weights=None)
+    with cached_blocks(_examples(lead, training), unweighted.n_rows, edges) as blocks:
+        for recipe in recipes:
+            target = outline.target if recipe.balanced else unweighted
+            trees = recipe.learner(**recipe.settings).fit(spark, blocks, target, edges)
+            models.append(Model(recipe.task, fills, PipelineModel([trees])))
+    return models
+
+
+def fit_all(recipes: Iterable[Recipe], training: DataFrame) -> dict[str, Model]:
+    """What :func:`fit` gives for each recipe, by name. Different targets run side by side."""
+    named, groups = {recipe.name: recipe for recipe in recipes}, {}
+    for recipe in named.values():
+        groups.setdefault((recipe.task, recipe.target, *recipe.predictors), []).append(recipe)
+    fits = [partial(_fit_on_same_rows, group, training) for group in groups.values()]
+    models = chain(*run_together(training.sparkSession, fits))
+    fitted = {recipe.name: model for recipe, model in zip(chain(*groups.values()), models)}
+    return {name: fitted[name] for name in named}
 
 
 def fit_depths(recipe: Recipe, training: DataFrame, depths: Sequence[int]) -> list[Model]:

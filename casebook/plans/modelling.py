@@ -140,8 +140,9 @@ def variable_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The ten predictors, ranked by their importance in each of the three standard models."""
-    experiment = _experiment(spark, data_dir, "variable_importance", output_dir)
-    return store_importances(experiment.fit_all(recipes.STANDARD_RECIPES), experiment.outputs)
+    outputs = Outputs.for_job(spark, "variable_importance", output_dir)
+    experiment = Experiment.for_fitting(read_clean(spark, data_dir), outputs)
+    return store_importances(experiment.fit_all(recipes.STANDARD_RECIPES), outputs)
 
 
 def permutation_importance(

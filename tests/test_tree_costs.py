@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from casebook.models import boosting, ensemble, recipes, training
 from casebook.models.binning import MAX_BINS, Rows, Target
+from casebook.models.experiment import SPLIT_KEY, Experiment
 from casebook.models.forest import Forest
 from casebook.models.selection import eliminate_predictors, out_of_fold_scores
 from casebook.models.splits import LEAF, Nodes, SplitRules, histogram
 from casebook.operators.sampling import fold_number
+from casebook.sources.outputs import Outputs
 from tests.helpers import assert_rows, plan_of
 
 FOREST = replace(recipes.SUCCESS_FOREST.tuned(numTrees=2), predictors=["a", "b", "c"])
@@ -138,3 +140,16 @@ def test_saving_a_forest_does_not_shuffle_its_nodes(spark, table, tmp_path):
     assert "Exchange" not in plan_of(write.call_args.args[0])
     loaded = training.Model.load(spark, str(tmp_path))
     assert loaded.predict(table).collect() == model.predict(table).collect()
+
+
+def test_models_of_one_target_share_their_binned_rows(spark, table, tmp_path):
+    boosted = replace(recipes.SUCCESS_BOOSTING.tuned(maxIter=2), predictors=FOREST.predictors)
+    other = replace(boosted, name="other", task=recipes.Task.NUMBER, target="b")
+    wanted = [boosted, other, FOREST.tuned(maxDepth=3)]
+    keyed = table.withColumn(SPLIT_KEY, F.col("id"))
+    experiment = Experiment(keyed, None, Outputs(spark, str(tmp_path)))
+    with patch.object(training, "cached_blocks", wraps=training.cached_blocks) as binned:
+        models = experiment.fit_all(wanted)
+    assert binned.call_count == 2 and list(models) == [recipe.name for recipe in wanted]
+    for recipe, model in zip(wanted, models.values()):
+        assert_rows(model.trees.stages[-1].nodes, experiment.fit(recipe).trees.stages[-1].nodes)
