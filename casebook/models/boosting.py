@@ -2,6 +2,9 @@
 
 Each level of each tree is one pass in which Spark totals the residuals by node and bin. Only the
 smaller child of a split is totalled; its sibling is what is left of the parent.
+
+The rows are cached once. Beside them lies each row's margin, the sum of the trees so far, which is
+all that a new tree rewrites. The pass that does so also totals the root of the next tree.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, CPickleSerializer, StorageLevel
 from pyspark.sql import SparkSession
 
 from casebook.models.binning import MAX_BINS, Edges, Rows, Target
@@ -112,10 +115,25 @@ def _totals(
     return sum(map(np.frombuffer, parts)).reshape(2, len(nodes), -1, MAX_BINS)
 
 
-def _with_tree(tree: Nodes, block: _Block) -> _Block:
+def _with_tree(tree: Nodes, target: Target, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """A block's margins after one more tree, and the histogram of the residuals that are left."""
     _freeze_imports()
-    added = pick(tree.value[:, 0], route(tree.node, tree.feature, tree.cut, block.columns))
-    return block._replace(margin=added if block.margin is None else block.margin + added)
+    columns = block.columns
+    margin = pick(tree.value[:, 0], route(tree.node, tree.feature, tree.cut, columns))
+    if block.margin is not None:
+        margin += block.margin
+    updated = block._replace(margin=margin)
+    return margin, _histogram([updated], target, _ROOT, _ROOT.node, len(columns))
+
+
+def _with_margin(pair: tuple[_Block, tuple[np.ndarray, np.ndarray]]) -> _Block:
+    block, (margin, _) = pair
+    return block._replace(margin=margin)
+
+
+def _cached(blocks: RDD) -> RDD:
+    """Cache each block on its own. Were they in batches, ``zip`` would repack them in each pass."""
+    return blocks._reserialize(CPickleSerializer()).persist(_UNCOMPRESSED)
 
 
 @dataclass(frozen=True)
@@ -130,27 +148,32 @@ class Boosting(SplitRules):
         if target.width > 1:
             raise ValueError("Boosting predicts a number or the probability of one class")
         shared_folder(spark)
-        state, cached, trees = blocks.map(_Block.of), [], []
+        rows, margins, trees = _cached(blocks.map(_Block.of)), [], []
         try:
+            rows.checkpoint()
+            state, root = rows, _totals(rows, target, _ROOT, _ROOT.node, len(edges))
             for number in range(self.maxIter):
-                tree = self._grow(state, target, len(edges))
+                tree = self._grow(state, target, root)
                 tree = tree._replace(value=tree.value * (self.stepSize if number else 1.0))
                 trees.append(node_table(number, tree))
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-                state = state.map(partial(_with_tree, tree)).persist(_UNCOMPRESSED)
-                cached.append(state)
+                if len(trees) == self.maxIter:
+                    break
+                margins.append(_cached(state.map(partial(_with_tree, tree, target))))
                 if len(trees) % _TREES_PER_CHECKPOINT == 0:
-                    state.checkpoint()
+                    margins[-1].checkpoint()
+                state, root = rows.zip(margins[-1]).map(_with_margin), margins[-1].values().sum()
+                if len(margins) > 1:
+                    margins.pop(0).unpersist()
         finally:
-            for rdd in cached:
+            for rdd in (rows, *margins):
                 rdd.unpersist()
         nodes = spark.createDataFrame(pa.concat_tables(trees).combine_chunks(), NODES)
         link = LOGISTIC if target.is_class else SUM
         return Ensemble.of(nodes, edges, link, self.maxIter, self.maxDepth)
 
-    def _grow(self, state: RDD, target: Target, n_features: int) -> Nodes:
-        levels, leaves, totals = [], _ROOT, _totals(state, target, _ROOT, _ROOT.node, n_features)
+    def _grow(self, state: RDD, target: Target, totals: np.ndarray) -> Nodes:
+        """One tree, from the ``totals`` of its root."""
+        levels, leaves, n_features = [], _ROOT, totals.shape[2]
         while True:
             candidates = _every_feature(leaves.node, n_features)
             level, leaves = self.split(leaves.node, candidates, totals)

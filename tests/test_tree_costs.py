@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import tracemalloc
 from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from casebook.models import boosting, ensemble, recipes, training
@@ -17,6 +19,7 @@ from casebook.models.forest import Forest
 from casebook.models.selection import eliminate_predictors, out_of_fold_scores
 from casebook.models.splits import LEAF, Nodes, SplitRules, histogram
 from casebook.operators.sampling import fold_number
+from casebook.sources.folders import folder_bytes
 from casebook.sources.outputs import Outputs
 from tests.helpers import assert_rows, plan_of
 
@@ -153,3 +156,21 @@ def test_models_of_one_target_share_their_binned_rows(spark, table, tmp_path):
     assert binned.call_count == 2 and list(models) == [recipe.name for recipe in wanted]
     for recipe, model in zip(wanted, models.values()):
         assert_rows(model.trees.stages[-1].nodes, experiment.fit(recipe).trees.stages[-1].nodes)
+
+
+def boosted_nodes(spark, rows, **settings):
+    blocks = spark.sparkContext.parallelize(enumerate([rows] * 2), 3)
+    target = Target(16 * len(rows.bins), 8.0, False, 1, None)
+    edges = [range(MAX_BINS - 1)] * rows.bins.shape[1]
+    return boosting.Boosting(**settings).fit(spark, blocks, target, edges).nodes
+
+
+def test_a_boosted_tree_rewrites_only_one_number_per_row(spark, monkeypatch):
+    rows = random_rows(30_000, 10)
+    expected = boosted_nodes(spark, rows, maxIter=3, maxDepth=2)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    with patch.object(RDD, "checkpoint", autospec=True, side_effect=RDD.checkpoint) as checkpoint:
+        assert_rows(boosted_nodes(spark, rows, maxIter=3, maxDepth=2), expected)
+    (last,) = checkpoint.call_args.args
+    assert 8 * 60_000 <= len(pickle.dumps(last.collect())) < 9 * 60_000
+    assert folder_bytes(spark, last.getCheckpointFile()) < 9 * 60_000
