@@ -227,7 +227,7 @@ def save_outcome_model(
     incidents: DataFrame, outputs: Outputs, recipe: Recipe = recipes.SUCCESS_BOOSTING
 ) -> str:
     """Fit a model on the training side of clean incidents, save it, and return its folder."""
-    experiment = Experiment.on_incidents(incidents, outputs.section("training"))
+    experiment = Experiment.for_fitting(incidents, outputs.section("training"))
     Scorer(experiment.fit(recipe), experiment.dictionaries).save(outputs.path("model"))
     return outputs.path("model")
 
