@@ -10,7 +10,7 @@ all that a new tree rewrites. The pass that does so also totals the root of the
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from operator import itemgetter
@@ -32,28 +32,61 @@ from casebook.models.splits import (
     pick,
     pieces,
     route,
-    rows_at,
 )
 from casebook.sources.scratch import shared_folder
 
 _TREES_PER_CHECKPOINT = 20
+# Three predictors of 32 bins fill a word.
+_WORD_BITS = 15
+# A task keeps half a megabyte of sums for each node and word.
+_NODES_PER_PASS = 64
 # At the other levels, PySpark compresses the blocks for each tree and unpacks them for each pass.
 _UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
 _ROOT = Nodes.leaves(np.array([1]), np.zeros((1, 1)))
 
 
+class _Field(NamedTuple):
+    """The bits of a row's words that hold the bin of one feature."""
+
+    word: int
+    shift: int
+    mask: int
+
+
+def _fields(n_bins: Sequence[int]) -> Iterator[_Field]:
+    word, shift = 0, 0
+    for width in ((n - 1).bit_length() for n in n_bins):
+        if shift + width > _WORD_BITS:
+            word, shift = word + 1, 0
+        yield _Field(word, shift, 2**width - 1)
+        shift += width
+
+
 class _Block(NamedTuple):
-    """Rows with their bins by feature, and the sum of all the trees so far once there is one."""
+    """Rows with their bins packed in words, and the sum of the trees so far once there is one."""
 
-    columns: np.ndarray
+    fields: list[_Field]
+    words: np.ndarray
     actual: np.ndarray
     weight: np.ndarray
     margin: np.ndarray | None = None
 
     @classmethod
-    def of(cls, numbered: tuple[int, Rows]) -> _Block:
+    def of(cls, numbered: tuple[int, Rows], n_bins: Sequence[int] = ()) -> _Block:
         _, rows = numbered
-        return cls(np.ascontiguousarray(rows.bins.T), rows.target, rows.weight)
+        fields = list(_fields(n_bins or [MAX_BINS] * rows.bins.shape[1]))
+        words = np.zeros((fields[-1].word + 1, len(rows.bins)), np.uint16)
+        for field, bins in zip(fields, rows.bins.T):
+            words[field.word] |= bins.astype(np.uint16) << field.shift
+        return cls(fields, words, rows.target, rows.weight)
+
+    def columns(self) -> np.ndarray:
+        """The bins by feature."""
+        columns = np.empty((len(self.fields), len(self.weight)), np.uint8)
+        for field, bins in zip(self.fields, columns):
+            bins[:] = self.words[field.word] >> field.shift
+            bins &= field.mask
+        return columns
 
 
 @cache
@@ -82,22 +115,32 @@ def _histogram(
 ) -> np.ndarray:
     """Weights and residuals by node, feature and bin.
 
-    Features are totalled two at a time, in a table of both their bins, which halves the additions.
+    The features of a word are totalled in one table of all their bins, with one addition per row.
     """
-    sums = np.zeros(((n_features + 1) // 2, len(nodes), MAX_BINS, MAX_BINS), complex)
-    for columns, actual, weight, margin in blocks:
-        pairs = columns[::2] * np.uint16(MAX_BINS)
-        pairs[: n_features // 2] += columns[1::2]
-        for place, run in enumerate(rows_at(tree, nodes, columns, weight > 0)):
-            for piece in pieces(len(run)):
-                is_all = len(run) == len(weight)
-                of = itemgetter(piece) if is_all else partial(pick, positions=run[piece])
-                residuals = _residuals(of(actual), None if margin is None else of(margin), target)
-                amount = amounts(of(weight), target.summable(residuals))
-                for table, pair in zip(sums[:, place], pairs):
-                    np.add.at(table.ravel(), of(pair), amount)
-    both = np.stack([sums.sum(axis=3), sums.sum(axis=2)], axis=1)
-    totals = both.reshape(-1, len(nodes), MAX_BINS)[:n_features].swapaxes(0, 1)
+    places = np.full(len(tree.node), len(nodes), np.min_scalar_type(len(nodes)))
+    places[tree.node.searchsorted(nodes)] = np.arange(len(nodes))
+    fields, sums = [], None
+    for block in blocks:
+        fields, words, actual, weight, margin = block
+        if sums is None:
+            sums = np.zeros((len(words), len(nodes) << _WORD_BITS), complex)
+        run = None
+        if len(tree.node) > 1:
+            place = pick(places, route(tree.node, tree.feature, tree.cut, block.columns()))
+            run = np.flatnonzero(place < len(nodes))
+        for piece in pieces(len(weight if run is None else run)):
+            of = itemgetter(piece) if run is None else partial(pick, positions=run[piece])
+            residuals = _residuals(of(actual), None if margin is None else of(margin), target)
+            amount = amounts(of(weight), target.summable(residuals))
+            offset = 0 if run is None else of(place).astype(np.intp) << _WORD_BITS
+            for table, word in zip(sums, words):
+                np.add.at(table, of(word) + offset, amount)
+    totals = np.zeros((len(nodes), n_features, MAX_BINS), complex)
+    filled = [np.flatnonzero(table.real > 0) for table in sums] if fields else []
+    for feature, (word, shift, mask) in enumerate(fields):
+        cells = filled[word]
+        first_bin = ((cells >> _WORD_BITS) * n_features + feature) * MAX_BINS
+        np.add.at(totals.ravel(), first_bin + (cells >> shift & mask), pick(sums[word], cells))
     return np.stack([totals.real, totals.imag])
 
 
@@ -105,6 +148,9 @@ def _totals(
     state: RDD, target: Target, tree: Nodes, nodes: np.ndarray, n_features: int
 ) -> np.ndarray:
     """The histogram of the residuals in some leaves of an unfinished tree."""
+    if len(nodes) > _NODES_PER_PASS:
+        halves = np.array_split(nodes, 2)
+        return np.hstack([_totals(state, target, tree, half, n_features) for half in halves])
 
     def of_task(blocks: Iterable[_Block]) -> Iterator[tuple[bytes, int]]:
         _freeze_imports()
@@ -118,7 +164,7 @@ def _totals(
 def _with_tree(tree: Nodes, target: Target, block: _Block) -> tuple[np.ndarray, np.ndarray]:
     """A block's margins after one more tree, and the histogram of the residuals that are left."""
     _freeze_imports()
-    columns = block.columns
+    columns = block.columns()
     margin = pick(tree.value[:, 0], route(tree.node, tree.feature, tree.cut, columns))
     if block.margin is not None:
         margin += block.margin
@@ -148,7 +194,8 @@ class Boosting(SplitRules):
         if target.width > 1:
             raise ValueError("Boosting predicts a number or the probability of one class")
         shared_folder(spark)
-        rows, margins, trees = _cached(blocks.map(_Block.of)), [], []
+        packed = partial(_Block.of, n_bins=[len(cuts) + 1 for cuts in edges])
+        rows, margins, trees = _cached(blocks.map(packed)), [], []
         try:
             rows.checkpoint()
             state, root = rows, _totals(rows, target, _ROOT, _ROOT.node, len(edges))

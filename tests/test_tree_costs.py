@@ -174,3 +174,22 @@ def test_a_boosted_tree_rewrites_only_one_number_per_row(spark, monkeypatch):
     (last,) = checkpoint.call_args.args
     assert 8 * 60_000 <= len(pickle.dumps(last.collect())) < 9 * 60_000
     assert folder_bytes(spark, last.getCheckpointFile()) < 9 * 60_000
+
+
+def test_bins_take_only_the_bits_they_need_and_give_the_histogram_of_each_feature():
+    n_bins = [32, 32, 32, 1, 32, 17, 32, 32, 10, 3, 11]
+    rows, target = random_rows(50_000, len(n_bins)), Target(400_000, 8.0, False, 1, None)
+    rows = rows._replace(bins=rows.bins % np.array(n_bins, np.uint8))
+    block = boosting._Block.of((0, rows), n_bins)
+    assert block.words.nbytes == 6 * 50_000 and np.array_equal(block.columns(), rows.bins.T)
+    stump = Nodes(np.array([1, 2, 3]), np.array([8, LEAF, LEAF]), np.array([6, 0, 0]), None, None)
+    totals = boosting._histogram([block], target, stump, stump.node[2:], len(n_bins))
+    place, features = (rows.bins[:, 8] <= 6).astype(np.intp), np.array([range(len(n_bins))])
+    assert np.array_equal(totals, histogram(rows, place, features, 1))
+
+
+def test_a_wide_boosted_level_is_the_same_when_totalled_in_parts(spark, monkeypatch):
+    rows = random_rows(2000, 4)
+    expected = boosted_nodes(spark, rows, maxIter=2)
+    monkeypatch.setattr(boosting, "_NODES_PER_PASS", 1)
+    assert_rows(boosted_nodes(spark, rows, maxIter=2), expected)
