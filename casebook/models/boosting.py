@@ -13,6 +13,7 @@ import gc
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import batched, zip_longest
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -40,6 +41,8 @@ _TREES_PER_CHECKPOINT = 20
 _WORD_BITS = 15
 # A task keeps half a megabyte of sums for each node and word.
 _NODES_PER_PASS = 64
+# Reading out the sums costs about as much as adding a block to them, so blocks share them.
+_BLOCKS_PER_HISTOGRAM = 16
 # At the other levels, PySpark compresses the blocks for each tree and unpacks them for each pass.
 _UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
 _ROOT = Nodes.leaves(np.array([1]), np.zeros((1, 1)))
@@ -80,15 +83,23 @@ class _Block(NamedTuple):
             words[field.word] |= bins.astype(np.uint16) << field.shift
         return cls(fields, words, rows.target, rows.weight)
 
-    def columns(self) -> np.ndarray:
-        """The bins by feature."""
-        columns = np.empty((len(self.fields), len(self.weight)), np.uint8)
-        for field, bins in zip(self.fields, columns):
+    def columns(self, features: Sequence[int] | None = None) -> np.ndarray:
+        """The bins of these features, by default of all."""
+        fields = self.fields if features is None else [self.fields[n] for n in features]
+        columns = np.empty((len(fields), len(self.weight)), np.uint8)
+        for field, bins in zip(fields, columns):
             bins[:] = self.words[field.word] >> field.shift
             bins &= field.mask
         return columns
 
 
+def _on_own_features(tree: Nodes) -> tuple[Nodes, np.ndarray]:
+    """The tree with its features numbered among those that it splits on, and those features."""
+    inner = tree.feature != LEAF
+    used = np.unique(tree.feature[inner])
+    return tree._replace(feature=np.where(inner, used.searchsorted(tree.feature), LEAF)), used
+
+
 @cache
 def _freeze_imports() -> None:
     """Keep a worker's modules out of the garbage collection that follows each short task."""
@@ -98,12 +109,16 @@ def _freeze_imports() -> None:
 
 def _residuals(actual: np.ndarray, margin: np.ndarray | None, target: Target) -> np.ndarray:
     """What the next tree learns: the target, and after that the descent of log or squared loss."""
-    actual = 2.0 * actual - 1 if target.is_class else actual
     if margin is None:
-        return actual
-    if target.is_class:
-        return 4 * actual / (1 + np.exp(2 * actual * margin))
-    return 2 * (actual - margin)
+        return 2.0 * actual - 1 if target.is_class else actual
+    if not target.is_class:
+        return 2 * (actual - margin)
+    signed = 4.0 * actual - 2
+    odds = signed * margin
+    np.exp(odds, out=odds)
+    odds += 1
+    signed *= 2
+    return np.divide(signed, odds, out=odds)
 
 
 def _every_feature(nodes: np.ndarray, n_features: int) -> np.ndarray:
@@ -119,6 +134,7 @@ def _histogram(
     """
     places = np.full(len(tree.node), len(nodes), np.min_scalar_type(len(nodes)))
     places[tree.node.searchsorted(nodes)] = np.arange(len(nodes))
+    tree, used = _on_own_features(tree)
     fields, sums = [], None
     for block in blocks:
         fields, words, actual, weight, margin = block
@@ -126,21 +142,23 @@ def _histogram(
             sums = np.zeros((len(words), len(nodes) << _WORD_BITS), complex)
         run = None
         if len(tree.node) > 1:
-            place = pick(places, route(tree.node, tree.feature, tree.cut, block.columns()))
+            place = route(tree.node, tree.feature, tree.cut, block.columns(used), places)
             run = np.flatnonzero(place < len(nodes))
         for piece in pieces(len(weight if run is None else run)):
             of = itemgetter(piece) if run is None else partial(pick, positions=run[piece])
             residuals = _residuals(of(actual), None if margin is None else of(margin), target)
             amount = amounts(of(weight), target.summable(residuals))
-            offset = 0 if run is None else of(place).astype(np.intp) << _WORD_BITS
+            offset = np.intp(0) if run is None else of(place).astype(np.intp) << _WORD_BITS
             for table, word in zip(sums, words):
                 np.add.at(table, of(word) + offset, amount)
     totals = np.zeros((len(nodes), n_features, MAX_BINS), complex)
-    filled = [np.flatnonzero(table.real > 0) for table in sums] if fields else []
-    for feature, (word, shift, mask) in enumerate(fields):
-        cells = filled[word]
-        first_bin = ((cells >> _WORD_BITS) * n_features + feature) * MAX_BINS
-        np.add.at(totals.ravel(), first_bin + (cells >> shift & mask), pick(sums[word], cells))
+    for word, table in enumerate(sums if fields else []):
+        cells = np.flatnonzero(table.real > 0)
+        found, first_bin = pick(table, cells), (cells >> _WORD_BITS) * (n_features * MAX_BINS)
+        for feature, field in enumerate(fields):
+            if field.word == word:
+                bins = cells >> field.shift & field.mask
+                np.add.at(totals.ravel()[feature * MAX_BINS :], first_bin + bins, found)
     return np.stack([totals.real, totals.imag])
 
 
@@ -161,18 +179,29 @@ def _totals(
     return sum(map(np.frombuffer, parts)).reshape(2, len(nodes), -1, MAX_BINS)
 
 
-def _with_tree(tree: Nodes, target: Target, block: _Block) -> tuple[np.ndarray, np.ndarray]:
-    """A block's margins after one more tree, and the histogram of the residuals that are left."""
+def _with_tree(
+    tree: Nodes, target: Target, blocks: Iterable[_Block]
+) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
+    """Each block's margins after one more tree, and a histogram of the residuals that are left.
+
+    Of the blocks that share a histogram, the first carries it and the others 0.
+    """
     _freeze_imports()
-    columns = block.columns()
-    margin = pick(tree.value[:, 0], route(tree.node, tree.feature, tree.cut, columns))
-    if block.margin is not None:
-        margin += block.margin
-    updated = block._replace(margin=margin)
-    return margin, _histogram([updated], target, _ROOT, _ROOT.node, len(columns))
+    tree, used = _on_own_features(tree)
+
+    def updated(block: _Block) -> _Block:
+        leaves = route(tree.node, tree.feature, tree.cut, block.columns(used))
+        margin = pick(tree.value[:, 0], leaves)
+        if block.margin is not None:
+            margin += block.margin
+        return block._replace(margin=margin)
+
+    for group in batched(map(updated, blocks), _BLOCKS_PER_HISTOGRAM):
+        root = _histogram(group, target, _ROOT, _ROOT.node, len(group[0].fields))
+        yield from zip_longest((block.margin for block in group), [root], fillvalue=0)
 
 
-def _with_margin(pair: tuple[_Block, tuple[np.ndarray, np.ndarray]]) -> _Block:
+def _with_margin(pair: tuple[_Block, tuple[np.ndarray, np.ndarray | int]]) -> _Block:
     block, (margin, _) = pair
     return block._replace(margin=margin)
 
@@ -205,7 +234,7 @@ class Boosting(SplitRules):
                 trees.append(node_table(number, tree))
                 if len(trees) == self.maxIter:
                     break
-                margins.append(_cached(state.map(partial(_with_tree, tree, target))))
+                margins.append(_cached(state.mapPartitions(partial(_with_tree, tree, target))))
                 if len(trees) % _TREES_PER_CHECKPOINT == 0:
                     margins[-1].checkpoint()
                 state, root = rows.zip(margins[-1]).map(_with_margin), margins[-1].values().sum()

@@ -54,15 +54,21 @@ def pieces(n_rows: int) -> Iterator[slice]:
 
 
 def route(
-    node: np.ndarray, feature: np.ndarray, cut: np.ndarray, columns: np.ndarray
+    node: np.ndarray,
+    feature: np.ndarray,
+    cut: np.ndarray,
+    columns: np.ndarray,
+    labels: np.ndarray | None = None,
 ) -> np.ndarray:
     """For each row, the position of its leaf in a whole tree whose nodes are in ascending order.
 
-    ``columns`` holds the bins of one feature after the other.
+    ``columns`` holds the bins of one feature after the other. With ``labels``, a byte for each
+    node, a row gets its leaf's label instead.
     """
     inner, n_rows = feature != LEAF, columns.shape[1]
     left = np.where(inner, 2 * np.cumsum(inner) - 1, np.arange(len(node)))
     if 1 < len(node) < 256:
+        left = left if labels is None else np.where(inner, left, labels)
         return _leaf_below(0, left.tolist(), feature.tolist(), cut.tolist(), columns)
     # Adding a bin above the cut carries over into the position, and so leads to the right child.
     step = (left << 8) + np.where(inner, 255 - cut.astype(np.intp), 0)
@@ -75,16 +81,16 @@ def route(
             cell += row
             np.add(pick(step, at), pick(cells, cell), out=at)
             at >>= 8
-    return reached
+    return reached if labels is None else pick(labels, reached)
 
 
 def _leaf_below(at: int, left: list, feature: list, cut: list, columns: np.ndarray) -> np.ndarray:
     """In a small tree, trying every split on whole columns of bytes beats following each row."""
     if feature[at] == LEAF:
-        return np.uint8(at)
+        return np.uint8(left[at])
     low, high = (_leaf_below(left[at] + side, left, feature, cut, columns) for side in (0, 1))
     leaf = (columns[feature[at]] > cut[at]).view(np.uint8)
-    leaf *= high - low
+    leaf *= np.subtract(high, low)
     leaf += low
     return leaf
 

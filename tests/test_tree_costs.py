@@ -12,7 +12,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from casebook.models import boosting, ensemble, recipes, training
+from casebook.models import boosting, ensemble, recipes, splits, training
 from casebook.models.binning import MAX_BINS, Rows, Target
 from casebook.models.experiment import SPLIT_KEY, Experiment
 from casebook.models.forest import Forest
@@ -193,3 +193,51 @@ def test_a_wide_boosted_level_is_the_same_when_totalled_in_parts(spark, monkeypa
     expected = boosted_nodes(spark, rows, maxIter=2)
     monkeypatch.setattr(boosting, "_NODES_PER_PASS", 1)
     assert_rows(boosted_nodes(spark, rows, maxIter=2), expected)
+
+
+def test_the_blocks_of_a_task_share_their_root_histograms(spark, monkeypatch):
+    rows, target = random_rows(300, 4), Target(96_000, 8.0, False, 1, None)
+    together = Rows(*(np.concatenate([values] * 40) for values in rows))
+
+    def grown(blocks):
+        numbered = spark.sparkContext.parallelize(enumerate(blocks), 1)
+        learner = boosting.Boosting(maxIter=3, maxDepth=2)
+        return learner.fit(spark, numbered, target, [range(MAX_BINS - 1)] * 4).nodes
+
+    expected = grown([together])
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    with patch.object(RDD, "checkpoint", autospec=True, side_effect=RDD.checkpoint) as checkpoint:
+        assert_rows(grown([rows] * 40), expected)
+    (last,) = checkpoint.call_args.args
+    roots = last.values().collect()
+    assert len(roots) == 40 and sum(map(np.any, roots)) == 3
+
+
+def test_a_boosted_level_unpacks_only_the_features_that_were_split_on():
+    rows, target = random_rows(5000, 10), Target(40_000, 8.0, False, 1, None)
+    stump = Nodes(np.array([1, 2, 3]), np.array([7, LEAF, LEAF]), np.array([9, 0, 0]), None, None)
+    unpacked = []
+
+    class Watched(boosting._Block):
+        def columns(self, *features):
+            unpacked.append(super().columns(*features))
+            return unpacked[-1]
+
+    totals = boosting._histogram([Watched.of((0, rows))], target, stump, stump.node[1:], 10)
+    place, features = (rows.bins[:, 7] > 9).astype(np.intp), np.tile(range(10), (2, 1))
+    assert np.array_equal(totals, histogram(rows, place, features, 1))
+    assert [columns.shape for columns in unpacked] == [(1, 5000)]
+
+
+def test_boosting_carries_on_after_a_tree_without_splits(spark):
+    rows = random_rows(200, 3)._replace(target=np.full(200, 4.0))
+    nodes = boosted_nodes(spark, rows, maxIter=2)
+    assert_rows(nodes.select("tree", "node", F.col("value")[0]), [(0, 1, 4.0), (1, 1, 0.0)])
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_rows_can_be_routed_straight_to_the_labels_of_their_leaves(depth):
+    node, columns = np.arange(1, 2 ** (depth + 1)), random_rows(2000, 5).bins.T.copy()
+    tree = node, np.where(node < 2**depth, node % 5, LEAF), node * 7 % (MAX_BINS - 1)
+    labels, leaves = (node * 37).astype(np.uint8), splits.route(*tree, columns)
+    assert np.array_equal(splits.route(*tree, columns, labels), labels[leaves])
